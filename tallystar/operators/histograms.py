@@ -72,7 +72,7 @@ def _with_empty_bins(occupied: DataFrame, by: Sequence[str]) -> DataFrame:
             F.expr("IF(bin = _bins - 1, _high, _low + (bin + 1) * _width) AS upper_edge"),
             "count",
             F.expr("try_divide(count, _n * _width) AS density"),
-            F.expr("_so_far / _n AS cumulative"),
+            F.expr("IF(bin < _bin, 0, _so_far) / _n AS cumulative"),
         )
     )
 

@@ -9,6 +9,7 @@ from tallystar.functions.labels import rate_label
 from tallystar.operators import matchups, stratified
 from tallystar.operators.joins import lookup, measured
 from tallystar.operators.ordered import first_per_group
+from tallystar.operators.shrinkage import shrink_rates
 from tallystar.plans.inputs import read_table
 from tallystar.sources.snapshots import save_result
 
@@ -69,10 +70,19 @@ def mix_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts.drop("successes").withColumnsRenamed(_BASEBALL_TERMS)
 
 
+def batting_rate_shrinkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's career average, pulled towards a prior learned from all players: far if they batted little."""
+    careers = stratified.rate_cells(_lines(spark, data_dir), ["player_id"], "hits", "at_bats")
+    return shrink_rates(careers.withColumnsRenamed(_BASEBALL_TERMS), "hits", "at_bats")
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct lines whose figures are possible."""
+    return read_table(spark, data_dir, "batting_lines").where("at_bats > 0 AND hits BETWEEN 0 AND at_bats").distinct()
+
+
 def _seasons(spark: SparkSession, data_dir: str, group: list[str]) -> DataFrame:
-    """Hits and at-bats per group and season, from the distinct lines whose figures are possible."""
-    lines = read_table(spark, data_dir, "batting_lines").where("at_bats > 0 AND hits BETWEEN 0 AND at_bats").distinct()
-    return stratified.rate_cells(lines, [*group, "season"], "hits", "at_bats")
+    return stratified.rate_cells(_lines(spark, data_dir), [*group, "season"], "hits", "at_bats")
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
