@@ -15,6 +15,7 @@ from tallystar.plans.catalog import all_jobs
 from tallystar.plans.inputs import SCHEMAS
 from tallystar.session import build_session
 from tallystar.sources.deliveries import LINES_SCHEMA, read_delivery
+from tallystar.sources.scratch import scratch_scope
 from tallystar.sources.snapshots import Snapshot, publish, save_result
 from tallystar.warehouse import validation
 from tallystar.warehouse.intake import append_contracts, merge_changes
@@ -136,7 +137,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tallystar").setLevel(logging.INFO)
-    return args.command(SparkSession.getActiveSession() or build_session(args.master), args) or 0
+    with scratch_scope():
+        return args.command(SparkSession.getActiveSession() or build_session(args.master), args) or 0
 
 
 def _delivered_lines(spark: SparkSession, args: Namespace, delivery_id: int) -> DataFrame:

@@ -60,11 +60,13 @@ def normal_quantile(u: Column) -> Column:
     """The inverse of `normal_cdf`, for `u` strictly between 0 and 1."""
     offset = u - 0.5
     depth = F.sqrt(-F.ln(F.least(u, 1.0 - u)))
-    tail = F.when(depth <= 5, _rational(depth - 1.6, _QUANTILE_TAIL)).otherwise(
-        _rational(depth - 5.0, _QUANTILE_FAR)
+    # Spark computes a repeated term only once outside of conditional branches, so all regions are evaluated.
+    regions = F.array(
+        F.abs(offset) * _rational(0.180625 - offset * offset, _QUANTILE_CENTRE),
+        _rational(depth - 1.6, _QUANTILE_TAIL),
+        _rational(depth - 5.0, _QUANTILE_FAR),
     )
-    centre = offset * _rational(0.180625 - offset * offset, _QUANTILE_CENTRE)
-    return F.when(F.abs(offset) <= 0.425, centre).otherwise(F.signum(offset) * tail)
+    return F.signum(offset) * regions[F.when(F.abs(offset) <= 0.425, 0).when(depth <= 5, 1).otherwise(2)]
 
 
 def log_gamma_ratio(x: Column, step: Column) -> Column:

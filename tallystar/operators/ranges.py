@@ -39,15 +39,16 @@ def count_reached(df: DataFrame, name: str, steps: int, reached: str) -> DataFra
     return df
 
 
-def _sample(df: DataFrame) -> tuple[DataFrame, int]:
+def _sample(df: DataFrame, fine: bool = False) -> tuple[DataFrame, int]:
     """A sample of `df`, and the number of its rows that stand for one range of the whole.
 
     Ranges of 32 * sqrt(rows) keep both their size and their number moderate: a trillion rows make about
-    31,000 ranges of 32 million. The sample has at most about a million rows.
+    31,000 ranges of 32 million. `fine` ones are an eighth of that. The sample has about a million rows at most.
     """
     rows = df.count()
     wanted = df.sparkSession.conf.get(ROWS_PER_RANGE, None)
-    range_rows = max(int(wanted) if wanted else 32 * math.isqrt(rows), math.ceil(rows / MAX_CUTS), 1)
+    balanced = (4 if fine else 32) * math.isqrt(rows)
+    range_rows = max(int(wanted or balanced), math.ceil(rows / MAX_CUTS), 1)
     stride = min(_SAMPLES_PER_RANGE, range_rows)
     return df.sample(stride / range_rows, seed=0), stride
 
@@ -73,9 +74,9 @@ class Ranges:
     most_cuts: int = 0
 
     @classmethod
-    def plan(cls, df: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> Ranges:
-        """Choose cuts from two narrow passes over `df`. They also suit any table with fewer of the same keys."""
-        sample, stride = _sample(df.select(*by, _sort_key(order).alias("_key")))
+    def plan(cls, df: DataFrame, order: Sequence[str], by: Sequence[str] = (), *, fine: bool = False) -> Ranges:
+        """Choose cuts from two narrow passes over `df`. `fine` ranges pay off when most will be skipped."""
+        sample, stride = _sample(df.select(*by, _sort_key(order).alias("_key")), fine)
         every_nth = f"filter(sort_array(collect_list(_key)), (key, i) -> i > 0 AND i % {stride} = 0)"
         cuts = sample.groupBy(*by).agg(F.array_distinct(F.expr(every_nth)).alias("_cuts"))
         found = cuts.where("size(_cuts) > 0").toArrow()

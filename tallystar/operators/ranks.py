@@ -74,9 +74,9 @@ def rank_values(
     but never shuffled or sorted, so a median costs little more than scanning.
     """
     values = df.select(*by, column(value).alias("value")).where(is_finite("value"))
-    ranges = Ranges.plan(values, ["value"], by)
-
     spans = [level if isinstance(level, tuple) else (level, level) for level in near]
+    ranges = Ranges.plan(values, ["value"], by, fine=(0, 1) not in spans)
+
     wanted = " OR ".join(
         f"(_from <= {Percentile(high).ceiling_sql} AND {Percentile(low).floor_sql} < _to)" for low, high in spans
     )

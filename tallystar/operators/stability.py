@@ -1,24 +1,16 @@
-"""How far an estimate can be trusted: convergence, spread between replicates and sampling error."""
+"""How far an estimate can be trusted: how it converges, and how it varies between replicates and samples."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.functions.numeric import clamp, is_finite, population_variance, ratio, varies
-from tallystar.functions.randomness import keyed_bits
-from tallystar.operators.grids import spread, with_steps
-from tallystar.operators.groups import join_groups
+from tallystar.functions.numeric import clamp, is_finite, population_variance, ratio
 from tallystar.operators.ordered import number_rows, running_sums
 
-# One 64-bit hash yields four 16-bit draws. A draw's Poisson(1) weight is the number of these limits it reaches.
-_DRAWS_PER_HASH = 4
-_POISSON_LIMITS = [round(share * 2**16) for share in accumulate(math.exp(-1) / math.factorial(k) for k in range(8))]
-
 
 def proportion_convergence(
     df: DataFrame,
@@ -94,58 +86,3 @@ def error_scaling(
     )
     anchor = F.first("observed_std").over(Window.partitionBy(*by).orderBy("sample_size"))
     return spreads.withColumn("theory_std", anchor * F.sqrt(min(sizes) / F.col("sample_size")))
-
-
-def bootstrap_mean(
-    df: DataFrame,
-    value: str,
-    key: str,
-    by: Sequence[str] = (),
-    *,
-    resamples: int = 200,
-    seed: int = 0,
-    min_rows: int = 30,
-) -> DataFrame:
-    """Per group: ``n``, the ``mean``, its bootstrap ``std_error`` and a band of one error around the resamples' mean.
-
-    This is the Poisson bootstrap: each resample takes each row a Poisson(1) number of times, drawn from the
-    row's `key`, so no resample is ever built. Groups with fewer than `min_rows` rows get no error or band.
-    """
-    rows = df.where(is_finite(value))
-    sizes = rows.groupBy(*by).agg(
-        F.count("*").alias("n"), ratio(F.sum(value), F.count("*")).alias("mean"), varies(value).alias("_varies")
-    )
-    spreads = (
-        _resample_means(rows, value, keyed_bits(seed, "bootstrap", key), by, resamples)
-        .groupBy(*by)
-        .agg(F.avg("_mean").alias("_centre"), F.stddev_pop("_mean").alias("_error"))
-    )
-    enough = F.col("n") >= min_rows
-    error = F.when(enough, F.expr("IF(_varies, _error, 0)"))
-    centre = F.expr("IF(_varies, _centre, mean)")
-    return join_groups(sizes.where("n > 0"), spreads, by).select(
-        *by, "n", "mean", error.alias("std_error"), (centre - error).alias("band_low"), (centre + error).alias("band_high")
-    )
-
-
-def _resample_means(rows: DataFrame, value: str, row_bits: Column, by: Sequence[str], resamples: int) -> DataFrame:
-    lanes = range(_DRAWS_PER_HASH)
-    # Adding a limit's complement carries into bit 16 exactly if the draw reaches it, which avoids branching.
-    weights = {
-        f"_weight_{lane}": F.expr(
-            " + ".join(f"((((_bits >> {16 * lane}) & 65535) + {2**16 - limit}) >> 16)" for limit in _POISSON_LIMITS)
-        )
-        for lane in lanes
-    }
-    means = [F.expr(f"try_divide(sum({weight} * _x), sum({weight}))") for weight in weights]
-    # Drawing costs far more than moving a row, so the rows are first spread evenly over the tasks.
-    seeded = spread(rows.select(*by, F.col(value).cast("double").alias("_x"), row_bits.alias("_seed")), "_seed")
-    return (
-        with_steps(seeded, "_batch", 0, (resamples - 1) // _DRAWS_PER_HASH)
-        .withColumn("_bits", F.xxhash64("_seed", "_batch"))
-        .withColumns(weights)
-        .groupBy(*by, "_batch")
-        .agg(F.array(*means).alias("_means"))
-        .select(*by, "_batch", F.posexplode("_means").alias("_lane", "_mean"))
-        .where(f"_batch * {_DRAWS_PER_HASH} + _lane < {resamples}")
-    )

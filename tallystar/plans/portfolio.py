@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tallystar.functions.dates import key_year
 from tallystar.functions.numeric import MONEY_TOTAL
 from tallystar.operators import inequality, sampling
+from tallystar.operators.bootstrap import bootstrap_mean
 from tallystar.operators.histograms import frequency_table, histogram
 from tallystar.operators.ordered import with_slice
 from tallystar.operators.percentiles import percentiles
 from tallystar.operators.profiles import approx_distinct
 from tallystar.operators.regression import correlation_matrix, linear_fit
-from tallystar.operators.stability import bootstrap_mean
 from tallystar.plans.inputs import read_star
 from tallystar.sources.scratch import materialize
 from tallystar.warehouse.rules import audit_measures

@@ -23,6 +23,7 @@ SESSION_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Recording a Python call site for every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

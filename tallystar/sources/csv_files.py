@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, ByteType, StructField, StructType
 
-# Spark's defaults would trim outer spaces, escape with a backslash and rewrite carriage returns in values.
+# Spark's defaults would trim outer spaces, escape with a backslash, and lose carriage returns and NULs in values.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -27,6 +27,16 @@ FILE_KEY = ["delivery_id", "table_name", "file_no"]
 MISSING_MARKERS = ("", "NaN", "NaT")
 
 _FIELD = '"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
+
+# The unquoted fields of a line, or null if its quoting is broken. Most lines have no quotes and are only split.
+_FIELDS = rf"""
+CASE WHEN NOT contains(line_text, '"') THEN split(line_text, ',')
+     WHEN line_text RLIKE r'\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z' THEN transform(
+         regexp_extract_all(line_text || ',', r'({_FIELD}),'),
+         field -> IF(startswith(field, '"'), replace(substring(field, 2, length(field) - 2), '""', '"'), field))
+END
+"""
+
 _INTEGER = "-?[0-9]+"
 
 # The written form of each type. A cast then rules out numbers that are too large and days that do not exist.
@@ -64,29 +74,30 @@ def read_delivery(spark: SparkSession, folder: str, delivery_id: int, specs: Seq
 
 
 def split_records(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
-    """The records of the given tables, each with its raw ``fields``, or null there if it is malformed.
+    """The records of the given tables, each with one of ``texts`` per declared column unless it is ``malformed``.
 
-    ``positions`` tells for each declared column which field holds it, from 1, or 0 if the file lacks it. A record
-    is malformed if its quoting is broken, if its field count differs from the header's, or if that header is
-    missing, repeats a name or has an unknown one.
+    A text is null for a missing value. ``positions`` tells which field of the file held each column, from 1, or
+    0 if none did. A record is malformed if its quoting is broken, if its field count differs from the header's,
+    or if that header is missing, repeats a name or has an unknown one.
     """
     lines = lines.where(F.col("table_name").isin([spec.name for spec in specs]))
-    fields = F.expr(
-        f"""CASE WHEN NOT contains(line_text, '"') THEN split(line_text, ',')
-                 WHEN line_text RLIKE r'\\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\\z'
-                 THEN regexp_extract_all(line_text || ',', r'({_FIELD}),') END"""
-    )
     declared = F.split(mapped("table_name", {spec.name: ",".join(spec.names) for spec in specs}), ",")
     headers = (
         lines.where("line_no = 1")
-        .select(*FILE_KEY, fields.alias("fields"), declared.alias("declared"))
-        .withColumn("names", F.expr(f"transform(fields, name -> {_unquoted('name')})"))
-        .where("size(array_intersect(names, declared)) = size(names) AND names IS NOT NULL")
-        .selectExpr(*FILE_KEY, "size(names) AS width", "transform(declared, name -> int(array_position(names, name))) AS positions")
+        .select(*FILE_KEY, F.expr(_FIELDS).alias("names"), declared.alias("declared"))
+        .selectExpr(
+            *FILE_KEY,
+            "IF(array_intersect(names, declared) = names, size(names), NULL) AS width",
+            "transform(declared, name -> int(array_position(names, name))) AS positions",
+        )
     )
-    records = lookup(lines.where("line_no > 1 AND line_text != ''"), measured(headers), FILE_KEY, "left")
-    return records.withColumn("fields", fields).selectExpr(
-        *FILE_KEY, "line_no", "positions", "IF(size(fields) = width, fields, NULL) AS fields"
+    text = "get(fields, position - 1)"
+    texts = f"transform(positions, position -> IF({text} IN {MISSING_MARKERS}, NULL, {text}))"
+    return (
+        lookup(lines.where("line_no > 1 AND line_text != ''"), measured(headers), FILE_KEY, "left")
+        .withColumn("fields", F.expr(_FIELDS))
+        .withColumn("malformed", F.expr("(size(fields) = width) IS NOT TRUE"))
+        .selectExpr(*FILE_KEY, "line_no", "malformed", "positions", f"IF(malformed, NULL, {texts}) AS texts")
     )
 
 
@@ -96,37 +107,24 @@ def typed_records(lines: DataFrame, spec: TableSpec) -> DataFrame:
     Missing and ill-typed fields are null, as is every column of a malformed record. A column that the file lacks
     takes its default, if it has one, and ``<column>_defaulted`` says so.
     """
-    texts = split_records(lines, [spec]).selectExpr(
-        "*",
-        *[f"{field_text(f'positions[{i}]')} AS _{c.name}" for i, c in enumerate(spec.columns)],
-        *[
-            f"fields IS NOT NULL AND positions[{i}] = 0 AS {c.name}_defaulted"
-            for i, c in enumerate(spec.columns)
-            if c.default is not None
-        ],
+    slots = list(enumerate(spec.columns))
+    typed = split_records(lines, [spec]).selectExpr(
+        "*", *[f"{typed_value(f'texts[{slot}]', column.type)} AS {column.name}" for slot, column in slots]
     )
-    defaults = {c.name: c.default for c in spec.columns if c.default is not None}
-    ill_typed = " + ".join(f"int(_{name} IS NOT NULL AND {name} IS NULL)" for name in spec.names)
-    return (
-        texts.selectExpr("*", *[f"{typed_value(f'_{c.name}', c.type)} AS {c.name}" for c in spec.columns])
-        .withColumns({name: F.when(F.col(f"{name}_defaulted"), value).otherwise(F.col(name)) for name, value in defaults.items()})
-        .selectExpr(
-            "delivery_id",
-            "file_no",
-            "line_no",
-            *spec.names,
-            "fields IS NULL AS malformed",
-            f"{ill_typed} AS ill_typed",
-            *[f"{name}_defaulted" for name in defaults],
-        )
+    flags = []
+    for slot, column in slots:
+        if column.default is not None:
+            absent = F.expr(f"NOT malformed AND positions[{slot}] = 0")
+            typed = typed.withColumn(column.name, F.when(absent, column.default).otherwise(F.col(column.name)))
+            flags.append(absent.alias(f"{column.name}_defaulted"))
+    ill_typed = " + ".join(
+        f"IF({column.name} IS NULL AND texts[{slot}] IS NOT NULL, 1, 0)"
+        for slot, column in slots
+        if column.type in TYPE_FORMS
+    )
+    return typed.select(
+        "delivery_id", "file_no", "line_no", *spec.names, "malformed", F.expr(ill_typed).alias("ill_typed"), *flags
     )
-
-
-def field_text(position: str) -> str:
-    """SQL for the unquoted text at a position of ``fields``; null if there is none or it marks a missing value."""
-    field = f"get(fields, {position} - 1)"
-    markers = ", ".join(f"'{marker}', '\"{marker}\"'" for marker in MISSING_MARKERS)
-    return f"IF({field} IN ({markers}), NULL, {_unquoted(field)})"
 
 
 def typed_value(text: str, column_type: str) -> str:
@@ -134,7 +132,3 @@ def typed_value(text: str, column_type: str) -> str:
     if column_type == "string":
         return text
     return f"IF({text} RLIKE r'\\A{TYPE_FORMS[column_type]}\\z', try_cast({text} AS {column_type}), NULL)"
-
-
-def _unquoted(field: str) -> str:
-    return f"""IF(startswith({field}, '"'), replace(substring({field}, 2, length({field}) - 2), '""', '"'), {field})"""

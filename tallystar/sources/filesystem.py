@@ -47,6 +47,10 @@ class FileSystem:
             raise OSError(f"could not create {self.root}/{path}")
         return False
 
+    def discard(self) -> None:
+        """Remove the folder. This is only for scratch tables that the running job has written itself."""
+        self._client.delete(self._path_class(self.root), True)
+
     def _glob(self, pattern: str):
         return self._client.globStatus(self._absolute(pattern)) or []
 

@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallystar.sources.filesystem import FileSystem
+
+_materialized: ContextVar[list[FileSystem] | None] = ContextVar("materialized", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The library's folder under ``spark.checkpoint.dir``, which every executor can reach.
@@ -40,9 +46,24 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     folder = fresh_folder(spark, "table")
     df.write.parquet(folder)
+    if (made := _materialized.get()) is not None:
+        made.append(FileSystem(spark, folder))
     return spark.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that `materialize` wrote inside the block when it ends. Store or use results before then."""
+    made: list[FileSystem] = []
+    token = _materialized.set(made)
+    try:
+        yield
+    finally:
+        _materialized.reset(token)
+        for folder in made:
+            folder.discard()
+
+
 def inline_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few literal rows as a table whose size Spark knows and that needs no Python workers to read."""
     struct = StructType.fromDDL(schema)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallystar.sources.keyed_tables import KeyedTable
+from tallystar.sources.scratch import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -34,9 +35,13 @@ class LiveTable:
         """Process what has arrived and stop, or with an interval such as ``"1 minute"`` keep running."""
         writer = self.stream.writeStream.outputMode("update").option("checkpointLocation", f"{self.location}/progress")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.foreachBatch(lambda batch, _: self.apply(batch)).start()
+        return writer.foreachBatch(self._process).start()
 
     def catch_up(self) -> DataFrame:
         """Process what has arrived and return the stored table."""
         self.start().awaitTermination()
         return self.read()
+
+    def _process(self, batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope():
+            self.apply(batch)

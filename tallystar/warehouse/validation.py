@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.labels import mapped
 from tallystar.operators.joins import lookup
-from tallystar.sources.deliveries import TYPE_FORMS, field_text, split_records, typed_value
+from tallystar.sources.deliveries import TYPE_FORMS, split_records, typed_value
 from tallystar.sources.specs import ColumnSpec
 from tallystar.warehouse.calendar import build_calendar
 from tallystar.warehouse.schema import DATES, DELIVERED_TABLES, FOREIGN_KEYS
@@ -101,11 +101,11 @@ def _cells(lines: DataFrame, wanted: Callable[[ColumnSpec], bool]) -> DataFrame:
     ill_typed = " ".join(f"WHEN '{name}' THEN {typed_value('text', name)} IS NULL" for name in TYPE_FORMS)
     return (
         split_records(lines, DELIVERED_TABLES)
-        .select("*", F.inline(F.element_at(by_table, F.expr("IF(fields IS NULL, '*', table_name)"))))
-        .withColumn("text", F.expr(field_text("positions[slot]")))
+        .select("*", F.inline(F.element_at(by_table, F.expr("IF(malformed, '*', table_name)"))))
+        .withColumn("text", F.expr("texts[slot]"))
         .selectExpr(
             "*",
-            f"""CASE WHEN fields IS NULL THEN 'malformed'
+            f"""CASE WHEN malformed THEN 'malformed'
                      WHEN text IS NULL THEN IF(required AND NOT (has_default AND positions[slot] = 0), 'not_null', NULL)
                      WHEN type = 'string' THEN IF(length(text) > max_length, 'length', NULL)
                      WHEN CASE type {ill_typed} END THEN 'type' END AS rule""",

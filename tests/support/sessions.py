@@ -4,6 +4,13 @@ from pyspark.sql import SparkSession
 
 from tallystar.session import BROADCAST_BYTES, ROWS_PER_RANGE, build_session
 
+# The session and the folder of tables, as fixture names, that whole jobs are tried with.
+SCENARIOS = {
+    "typical": ("spark", "sample_dir"),
+    "awkward": ("large_spark", "awkward_dir"),
+    "empty": ("spark", "empty_dir"),
+}
+
 
 def local_session(folder: Path) -> SparkSession:
     settings = {

@@ -1,0 +1,80 @@
+"""With default settings, a key or a value that holds a third of the rows never lands in one task."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from tallystar.operators.joins import fits_broadcast, lookup
+from tallystar.operators.matchups import member_records, pool_matchups
+from tallystar.operators.ordered import number_rows
+from tallystar.operators.ranks import rank_rows, rank_values
+from tallystar.plans import listings, reports
+from tallystar.session import BROADCAST_BYTES
+from tallystar.sources.scratch import materialize
+
+ROWS = 300_000
+
+
+@pytest.fixture(scope="module")
+def cluster(spark):
+    """A session with many tasks per shuffle and none of Spark's own remedies for skew."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(BROADCAST_BYTES, "100000")
+    return session
+
+
+@pytest.fixture(scope="module")
+def skewed(cluster):
+    return cluster.range(0, ROWS, numPartitions=16).withColumn("key", F.expr("IF(id % 3 = 0, 0, id % 10000)"))
+
+
+def largest_task_share(df):
+    """The share of the rows that the busiest task of the last shuffle produces. All columns are computed."""
+    tasks = df.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max(F.to_json(F.struct("*"))))
+    sizes = [task.rows for task in tasks.collect()]
+    return max(sizes) / sum(sizes)
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("by", [[], ["key"]])
+def test_numbering_splits_large_groups(skewed, by):
+    assert largest_task_share(number_rows(skewed, "position", ["id"], by)) < 0.2
+
+
+def test_ranking_spreads_a_frequent_value(skewed):
+    assert largest_task_share(rank_rows(skewed, "key")) < 0.2
+
+
+def test_a_median_ranks_only_the_values_around_it(skewed):
+    assert rank_values(skewed, "id", near=[0.5]).count() < ROWS / 20
+
+
+def test_a_table_too_large_to_broadcast_is_joined_with_its_hot_key_spread(cluster, skewed):
+    names = cluster.range(10_000).selectExpr("id AS key", "string(id) AS name")
+    joined = lookup(skewed, names, "key")
+    assert "SortMergeJoin" in plan_of(joined)
+    assert largest_task_share(joined) < 0.2
+    assert joined.where("name = string(key)").count() == joined.count() == ROWS
+
+
+def test_a_table_that_compresses_well_is_judged_by_its_rows(cluster):
+    constant = materialize(cluster.range(0, 100_000, numPartitions=4).selectExpr("0L AS a", "1L AS b"))
+    assert not fits_broadcast(constant)
+    assert fits_broadcast(materialize(constant.limit(100)))
+
+
+def test_the_matchups_of_one_large_pool_are_complete_and_spread(cluster):
+    cells = cluster.range(300).selectExpr("1 AS pool", "id", "2026 AS season", "1 AS successes", "3 AS trials")
+    pairs = pool_matchups(member_records(materialize(cells), "pool", "id", "season"), "pool", members_per_tile=30)
+    assert pairs.count() == pairs.select("member_a", "member_b").distinct().count() == 300 * 299 // 2
+    assert largest_task_share(pairs) < 0.2
+
+
+def test_scans_read_only_what_a_job_needs(spark, sample_dir):
+    assert "ReadSchema: struct<product_sk:bigint,status:string>" in plan_of(reports.status_mix(spark, sample_dir))
+    assert "EqualTo(status,Active)" in plan_of(listings.lapsed_clients(spark, sample_dir))

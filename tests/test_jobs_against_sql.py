@@ -9,6 +9,7 @@ import pytest
 
 from tallystar.plans.catalog import all_jobs
 from tests.support.results import assert_same_table, run_sql
+from tests.support.sessions import SCENARIOS
 
 JOBS = all_jobs()
 STATEMENTS = {
@@ -29,7 +30,6 @@ WITHOUT_SQL = {
     "weighted_assign",
 }
 
-SCENARIOS = {"typical": ("spark", "sample_dir"), "awkward": ("large_spark", "awkward_dir"), "empty": ("spark", "empty_dir")}
 UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "Scan ExistingRDD")
 
 
