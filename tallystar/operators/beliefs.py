@@ -40,10 +40,11 @@ class BeliefModel:
         """For each tally, 1 if the row's outcome counts towards it, else 0."""
         seen = F.col("outcome")
         labels = [outcome.label for outcome in self.outcomes if outcome.label is not None]
-        return {
-            outcome.tally: F.when(~seen.isin(labels) if outcome.label is None else seen == outcome.label, 1).otherwise(0)
+        matches = {
+            outcome.tally: ~seen.isin(labels) if outcome.label is None else seen == outcome.label
             for outcome in self.outcomes
         }
+        return {tally: F.when(seen.isNotNull() & match, 1).otherwise(0) for tally, match in matches.items()}
 
     def tallies(self) -> list[Column]:
         """Aggregates: how often each kind of outcome occurred."""

@@ -38,7 +38,9 @@ def bootstrap_mean(
     sizes = rows.groupBy(*by).agg(
         F.count("*").alias("n"), ratio(F.sum(value), F.count("*")).alias("mean"), varies(value).alias("_varies")
     )
-    seeded = rows.select(*by, F.col(value).cast("double").alias("_x"), keyed_bits(seed, "bootstrap", key).alias("_seed"))
+    seeded = rows.select(
+        *by, F.col(value).cast("double").alias("_x"), keyed_bits(seed, "bootstrap", key).alias("_seed")
+    )
     spreads = (
         _weighted_sums(seeded, by, resamples)
         .groupBy(*by, "_resample")

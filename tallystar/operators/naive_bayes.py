@@ -28,7 +28,9 @@ class NaiveBayes:
 
     @classmethod
     def train(cls, df: DataFrame, features: Sequence[str], label: str) -> NaiveBayes:
-        values = [F.struct(F.lit(name).alias("feature"), F.col(name).cast("string").alias("value")) for name in features]
+        values = [
+            F.struct(F.lit(name).alias("feature"), F.col(name).cast("string").alias("value")) for name in features
+        ]
         counts = materialize(
             df.dropna(subset=label)
             .select(label, F.inline(F.array(*values)))
@@ -46,6 +48,7 @@ class NaiveBayes:
                 F.expr("(sum(true_rows) + 1) / (sum(true_rows + false_rows) + 2) AS prior"),
             )
         )
+        # There is one row per feature, however many values the features have.
         likelihoods = counts.join(F.broadcast(per_feature), "feature").selectExpr(
             "feature",
             "value",

@@ -28,7 +28,8 @@ def tail_mass(df: DataFrame, value: str, low: float, high: float, by: Sequence[s
 
 def heavy_tail_profile(df: DataFrame, value: str, low: float, high: float, by: Sequence[str] = ()) -> DataFrame:
     """`moments`, `tail_mass` and the median together, which shows whether the mean can be trusted."""
-    return join_groups(_profile(df, value, by, _moment_figures() + _tail_figures(low, high)), medians(df, value, by), by)
+    profile = _profile(df, value, by, _moment_figures() + _tail_figures(low, high))
+    return join_groups(profile, medians(df, value, by), by)
 
 
 def ecdf(df: DataFrame, value: str, key: str, by: Sequence[str] = (), step: int = 1) -> DataFrame:

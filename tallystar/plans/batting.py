@@ -38,10 +38,9 @@ def reversals_against_regulars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's busiest player against each of its others, flagged if pooling reverses their comparison."""
     records = _records(spark, data_dir)
     at_bats = F.expr("aggregate(map_values(record), 0L, (total, season) -> total + season.trials)")
-    regulars = first_per_group(records.withColumn("at_bats", at_bats), [F.desc("at_bats"), "member"], [_LEAGUE])
-    pairs = lookup(
-        records.selectExpr(_LEAGUE, "member AS member_b"), measured(regulars.selectExpr(_LEAGUE, "member AS member_a")), _LEAGUE
-    )
+    busiest = first_per_group(records.withColumn("at_bats", at_bats), [F.desc("at_bats"), "member"], [_LEAGUE])
+    regulars = measured(busiest.selectExpr(_LEAGUE, "member AS member_a"))
+    pairs = lookup(records.selectExpr(_LEAGUE, "member AS member_b"), regulars, _LEAGUE)
     chosen = matchups.named_matchups(records, pairs.where("member_a != member_b"), _LEAGUE)
     return matchups.simpson_reversals(chosen, _LEAGUE).withColumnsRenamed(_BASEBALL_TERMS)
 

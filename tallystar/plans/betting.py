@@ -36,13 +36,19 @@ def betting_strategy_study(spark: SparkSession, data_dir: str, output: str | Non
     """Each strategy's ruin rate, time to ruin and final balances. The sessions are stored beside the result."""
     sessions = materialize(first_shortfall(spark, data_dir))
     result = ledgers.cohort_outcomes(sessions, ["strategy"], "ruined", "steps_completed", "final_balance")
-    names = {"members": "sessions", "failures": "ruined", "failure_rate": "ruin_rate", "mean_steps_failed": "mean_steps_ruined"}
+    names = {
+        "members": "sessions",
+        "failures": "ruined",
+        "failure_rate": "ruin_rate",
+        "mean_steps_failed": "mean_steps_ruined",
+    }
     return save_result("betting_strategy_study", result.withColumnsRenamed(names), output, sessions=sessions)
 
 
 def running_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's balance before and after every bet, including those placed on credit."""
-    return ledgers.running_balances(_bets(spark, data_dir), BETS).select(*SESSION, "step_no", "balance_before", "balance")
+    balances = ledgers.running_balances(_bets(spark, data_dir), BETS)
+    return balances.select(*SESSION, "step_no", "balance_before", "balance")
 
 
 def cohort_examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +64,9 @@ def session_outcome_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
         "IF(ruined, double(steps_completed), double(final_balance)) AS value",
     )
     outcomes = materialize(outcomes.where("value >= 0"))
-    bounds = outcomes.groupBy("measure").agg(F.lit(0.0).alias("low"), (F.max("value") + mapped("measure", _HEADROOM)).alias("high"))
+    bounds = outcomes.groupBy("measure").agg(
+        F.lit(0.0).alias("low"), (F.max("value") + mapped("measure", _HEADROOM)).alias("high")
+    )
     return histogram(outcomes, "value", 39, ["measure", "strategy"], bounds).selectExpr(
         "measure", "strategy", "bin", "lower_edge", "count AS sessions", "density"
     )

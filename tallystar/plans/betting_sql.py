@@ -9,7 +9,8 @@ _SESSION = "WINDOW session AS (PARTITION BY strategy, bettor_id ORDER BY step_no
 _STEPS = f"""(
     SELECT *, min(step_no) FILTER (balance_before < stake) OVER (PARTITION BY strategy, bettor_id) AS shortfall_step,
            coalesce(step_no < shortfall_step, true) AS completed
-    FROM (SELECT *, row_number() OVER session AS steps_done, 1000 + sum(coalesce(net_change, 0)) OVER session AS balance,
+    FROM (SELECT *, row_number() OVER session AS steps_done,
+                 1000 + sum(coalesce(net_change, 0)) OVER session AS balance,
                  balance - coalesce(net_change, 0) AS balance_before
           FROM {_BETS} {_SESSION})
 )"""
@@ -22,7 +23,8 @@ FROM {_STEPS} GROUP BY ALL
 """
 
 BETTING_STRATEGY_STUDY = f"""
-SELECT strategy, count(*) AS sessions, count(*) FILTER (s.ruined) AS ruined, count(*) FILTER (NOT s.ruined) AS survivors,
+SELECT strategy, count(*) AS sessions, count(*) FILTER (s.ruined) AS ruined,
+       count(*) FILTER (NOT s.ruined) AS survivors,
        avg(s.ruined::INT) AS ruin_rate, coalesce(avg(steps_completed) FILTER (s.ruined), 0) AS mean_steps_ruined,
        avg(final_balance) AS mean_final, coalesce(avg(final_balance) FILTER (NOT s.ruined), 0) AS mean_final_survivors,
        median(final_balance::DOUBLE) AS median_final

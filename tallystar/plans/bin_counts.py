@@ -50,7 +50,8 @@ def bin_count_study(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def count_model_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each bin has each count, minus the binomial, Poisson and normal predictions."""
-    residuals = model_checks.count_model_residuals(_per_bin(count_matrix(spark, data_dir)), "bin_count", BIN_COUNT, ["bin"])
+    counts = _per_bin(count_matrix(spark, data_dir))
+    residuals = model_checks.count_model_residuals(counts, "bin_count", BIN_COUNT, ["bin"])
     return residuals.withColumn("bin_count", F.col("bin_count").cast("int"))
 
 

@@ -12,7 +12,7 @@ from tallystar.operators.joins import lookup
 from tallystar.operators.ordered import with_surrogate_keys
 from tallystar.plans.inputs import SCHEMAS, read_star, read_table, stream_table
 from tallystar.sources.scratch import fresh_folder
-from tallystar.sources.snapshots import Snapshot, publish, save_result
+from tallystar.sources.snapshots import LAST_WRITE, Snapshot, publish, save_result
 from tallystar.streaming.monitors import live_contract_states
 from tallystar.warehouse import rules
 from tallystar.warehouse.intake import append_contracts, merge_changes
@@ -58,9 +58,10 @@ def contract_upsert(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def archive_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the messages that an archive table lacks, keeping their ids, and count the rows loaded per day."""
-    archive = Snapshot.latest(spark, output or fresh_folder(spark, "archive")).with_empty({_MESSAGES: SCHEMAS[_MESSAGES]})
+    location = output or fresh_folder(spark, "archive")
+    archive = Snapshot.latest(spark, location).with_empty({_MESSAGES: SCHEMAS[_MESSAGES]})
     new = read_table(spark, data_dir, _MESSAGES).distinct().join(archive.table(_MESSAGES), "message_id", "left_anti")
-    loaded = archive.with_rows(_MESSAGES, new).commit().last_rows(_MESSAGES)
+    loaded = archive.with_rows(_MESSAGES, new).commit().table(_MESSAGES, LAST_WRITE)
     return loaded.groupBy(F.col("changed_at").cast("date").alias("changed_on")).agg(
         F.count("*").alias("rows_loaded"), F.max("message_id").alias("last_message_id")
     )

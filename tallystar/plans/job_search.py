@@ -72,7 +72,9 @@ def outcome_likelihood_fit(spark: SparkSession, data_dir: str) -> DataFrame:
         hit_if_false=REJECTION.if_false,
         iterations=20,
     )
-    return fit.withColumnsRenamed({"entities": "searches", "hit_if_true": "p_reject_fit", "hit_if_false": "p_reject_unfit"})
+    return fit.withColumnsRenamed(
+        {"entities": "searches", "hit_if_true": "p_reject_fit", "hit_if_false": "p_reject_unfit"}
+    )
 
 
 def belief_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

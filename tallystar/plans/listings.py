@@ -40,21 +40,34 @@ def large_long_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contracts_with_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contract with the product that was sold."""
-    return read_star(spark, data_dir).contracts_with("contract_sk", "product_name", "provider", "risk_level", "contract_value")
+    return read_star(spark, data_dir).contracts_with(
+        "contract_sk", "product_name", "provider", "risk_level", "contract_value"
+    )
 
 
 def contract_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contract with attributes of all four dimensions, as one flat table for other tools."""
     return read_star(spark, data_dir).contracts_with(
-        "contract_sk", "region", "city", "acquisition_channel", "product_category", "full_date", "day_name", "contract_value"
+        "contract_sk",
+        "region",
+        "city",
+        "acquisition_channel",
+        "product_category",
+        "full_date",
+        "day_name",
+        "contract_value",
     )
 
 
 def standard_commissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contract's commission beside the standard one of its category; null if the category has no rule."""
-    contracts = read_star(spark, data_dir).contracts_with("contract_sk", "product_category", "contract_value", "commission")
+    contracts = read_star(spark, data_dir).contracts_with(
+        "contract_sk", "product_category", "contract_value", "commission"
+    )
     standard = F.round(F.expr("contract_value * rate"), 2).cast(MONEY)
-    return with_rules(contracts).select("contract_sk", "product_category", "commission", standard.alias("standard_commission"))
+    return with_rules(contracts).select(
+        "contract_sk", "product_category", "commission", standard.alias("standard_commission")
+    )
 
 
 def largest_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +116,9 @@ def client_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 def people_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advisers and clients in one mailing list. Namesakes each keep their row."""
     star = read_star(spark, data_dir)
-    advisers = star.advisers.select(F.lit("adviser").alias("role"), full_name().alias("name"), F.col("region").alias("town"))
+    advisers = star.advisers.select(
+        F.lit("adviser").alias("role"), full_name().alias("name"), F.col("region").alias("town")
+    )
     clients = star.clients.select(F.lit("client").alias("role"), full_name().alias("name"), F.col("city").alias("town"))
     return advisers.unionByName(clients)
 

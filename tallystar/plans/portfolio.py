@@ -126,7 +126,8 @@ def contracts_per_client_frequency(spark: SparkSession, data_dir: str) -> DataFr
 def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how many different clients each region serves, per year and in all years together."""
     contracts = read_star(spark, data_dir).contracts_with("region", "client_sk", "signing_date_sk")
-    estimates = approx_distinct(contracts.withColumn("year_num", key_year("signing_date_sk")), "client_sk", ["region"], "year_num")
+    dated = contracts.withColumn("year_num", key_year("signing_date_sk"))
+    estimates = approx_distinct(dated, "client_sk", ["region"], within="year_num")
     return estimates.withColumnsRenamed({"rows": "contracts", "estimate": "clients_estimate"})
 
 

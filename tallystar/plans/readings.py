@@ -34,7 +34,8 @@ _IN_CIRCLE = "x * x + y * y <= 1"
 
 def hit_rate_convergence_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How the share of uniform points inside the quarter circle closes in on pi as points accumulate."""
-    result = stability.proportion_convergence(_points(spark, data_dir), F.expr(_IN_CIRCLE), _RECORDED, math.pi, scale=4.0)
+    points = _points(spark, data_dir)
+    result = stability.proportion_convergence(points, F.expr(_IN_CIRCLE), _RECORDED, target=math.pi, scale=4.0)
     return save_result("hit_rate_convergence_study", result, output)
 
 
@@ -98,7 +99,8 @@ def cleaned_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """A histogram of 100 bins over the range of each series."""
-    return histogram(_draws(spark, data_dir), "x", 100, _SERIES).withColumnRenamed("count", "readings").drop("cumulative")
+    counts = histogram(_draws(spark, data_dir), "x", 100, _SERIES)
+    return counts.withColumnRenamed("count", "readings").drop("cumulative")
 
 
 def series_axes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +115,8 @@ def thinned_ecdf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def thinned_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 100th reading of each series in recorded order, for a chart that shows drift."""
-    return ordered.thin_rows(_draws(spark, data_dir).select("series", "draw_id", "x").where(is_finite("x")), 100, _RECORDED, _SERIES)
+    finite = _draws(spark, data_dir).select("series", "draw_id", "x").where(is_finite("x"))
+    return ordered.thin_rows(finite, 100, _RECORDED, _SERIES)
 
 
 def pit_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +128,8 @@ def pit_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def quantile_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading moved to the same rank in a Cauchy, an exponential and a normal distribution."""
     targets = {"as_cauchy": RESONANCE, "as_exponential": MODELS["exponential"], "as_normal": MODELS["normal"]}
-    return model_checks.quantile_map(_draws(spark, data_dir).select("draw_id", "series", "x"), "x", targets, _SERIES).drop("x")
+    draws = _draws(spark, data_dir).select("draw_id", "series", "x")
+    return model_checks.quantile_map(draws, "x", targets, _SERIES).drop("x")
 
 
 def continuous_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,9 @@ CLEANED_READINGS = """
 SELECT * REPLACE (IF(isnan(x), NULL, x) AS x, IF(isnan(y), NULL, y) AS y) FROM sample_draws
 """
 
-_SERIES_BOUNDS = f"(SELECT series, min(x) AS lo, max(x) AS hi, count(*) AS size, 100 AS bins FROM {_READINGS} GROUP BY 1)"
+_SERIES_BOUNDS = f"""(
+    SELECT series, min(x) AS lo, max(x) AS hi, count(*) AS size, 100 AS bins FROM {_READINGS} GROUP BY series
+)"""
 
 SERIES_HISTOGRAM = f"""
 SELECT series, bin, lower_edge, upper_edge, hits AS readings, density
@@ -132,6 +134,7 @@ WITH means AS (
     SELECT series, sample_size, count(*) AS blocks, stddev_pop(mean) AS observed_std FROM means
     GROUP BY ALL HAVING count(*) >= 2
 )
-SELECT *, max(observed_std) FILTER (sample_size = 100) OVER (PARTITION BY series) * sqrt(100 / sample_size) AS theory_std
+SELECT *,
+       max(observed_std) FILTER (sample_size = 100) OVER (PARTITION BY series) * sqrt(100 / sample_size) AS theory_std
 FROM spreads
 """

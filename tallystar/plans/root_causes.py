@@ -11,7 +11,7 @@ from tallystar.operators.naive_bayes import NaiveBayes
 from tallystar.operators.stratified import mix_adjusted_rates, mix_shift, pooled_rates, rate_cells
 from tallystar.plans.inputs import read_star, read_table
 from tallystar.sources.snapshots import result_location, save_result
-from tallystar.warehouse.schema import CANCELLED
+from tallystar.warehouse.schema import CANCELLED, Star
 
 CANCELLATION_FEATURES = ("product_category", "provider", "experience_level", "acquisition_channel")
 FIRST_SCORED_DAY = 20260101
@@ -34,7 +34,8 @@ def root_cause_study(spark: SparkSession, data_dir: str, output: str | None = No
 
 def root_cause_posterior(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's share of a year's cancellations, as its earlier rate predicts and as it turned out."""
-    forecast = forecast_sources(_contracts(spark, data_dir, "provider"), "provider", "year_num", F.col("cancelled"))
+    contracts = _with_outcome(read_star(spark, data_dir), "provider")
+    forecast = forecast_sources(contracts, "provider", "year_num", F.col("cancelled"))
     return forecast.select("year_num", "provider", "share", "prior_rate", "total_probability", "posterior", "observed")
 
 
@@ -65,20 +66,22 @@ def cancellation_mix_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cancellation_bayes_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn and store a cancellation model from earlier contracts, and score the current ones with it."""
-    contracts = _contracts(spark, data_dir, "contract_sk", *CANCELLATION_FEATURES)
-    earlier = F.col("signing_date_sk") < FIRST_SCORED_DAY
-    model = NaiveBayes.train(contracts.where(earlier), CANCELLATION_FEATURES, "cancelled")
+    star, earlier = read_star(spark, data_dir), F.col("signing_date_sk") < FIRST_SCORED_DAY
+    history = _with_outcome(star.where(earlier), *CANCELLATION_FEATURES)
+    model = NaiveBayes.train(history, CANCELLATION_FEATURES, "cancelled")
     stored = model.save(result_location(spark, "cancellation_model", output))
-    scored = stored.score(contracts.where(~earlier), CANCELLATION_FEATURES, "cancel_probability")
+    current = _with_outcome(star.where(~earlier), "contract_sk", *CANCELLATION_FEATURES)
+    scored = stored.score(current, CANCELLATION_FEATURES, "cancel_probability")
     return scored.select("contract_sk", "cancel_probability", "cancelled")
 
 
-def _contracts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    contracts = read_star(spark, data_dir).contracts_with(*columns, "signing_date_sk", "status")
+def _with_outcome(star: Star, *columns: str) -> DataFrame:
+    """The named columns of each contract, its signing year and whether it was cancelled."""
+    contracts = star.contracts_with(*columns, "signing_date_sk", "status")
     return contracts.withColumns({"year_num": key_year("signing_date_sk"), "cancelled": F.col("status") == CANCELLED})
 
 
 def _cells(spark: SparkSession, data_dir: str, group: str, *periods: str) -> DataFrame:
     """Cancellations and contracts per group, any periods, and product category."""
-    contracts = _contracts(spark, data_dir, group, "product_category")
+    contracts = _with_outcome(read_star(spark, data_dir), group, "product_category")
     return rate_cells(contracts, [group, *periods, "product_category"], F.col("cancelled").cast("int"), F.lit(1))

@@ -65,7 +65,7 @@ def category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_value_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the value signed in each year is now active, cancelled or completed."""
     totals = [
-        money_sum(F.when(F.col("status") == status, F.col("contract_value")).otherwise(0)).alias(f"{status.lower()}_eur")
+        money_sum(F.expr(f"IF(status = '{status}', contract_value, 0)")).alias(f"{status.lower()}_eur")
         for status in (ACTIVE, CANCELLED, COMPLETED)
     ]
     return read_star(spark, data_dir).contracts.groupBy(key_year("signing_date_sk").alias("year_num")).agg(*totals)
@@ -91,8 +91,12 @@ def category_mix_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category: the share of contracts cancelled, their agreed duration, and the value of those that last."""
-    contracts = read_star(spark, data_dir).contracts_with("product_category", "status", "duration_months", "contract_value")
-    outcomes = cohort_outcomes(contracts, ["product_category"], F.col("status") == CANCELLED, "duration_months", "contract_value")
+    contracts = read_star(spark, data_dir).contracts_with(
+        "product_category", "status", "duration_months", "contract_value"
+    )
+    outcomes = cohort_outcomes(
+        contracts, ["product_category"], F.col("status") == CANCELLED, "duration_months", "contract_value"
+    )
     return outcomes.selectExpr(
         "product_category",
         "members AS contracts",
@@ -155,4 +159,6 @@ def commission_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _earnings(contracts: DataFrame) -> DataFrame:
-    return contracts.groupBy("adviser_sk").agg(F.count("*").alias("contracts"), money_sum("commission").alias("commission_eur"))
+    return contracts.groupBy("adviser_sk").agg(
+        F.count("*").alias("contracts"), money_sum("commission").alias("commission_eur")
+    )

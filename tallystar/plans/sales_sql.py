@@ -3,7 +3,8 @@
 from tallystar.plans.common_sql import SOLD, YEAR, percent
 
 PREMIUM_INCOME = """
-SELECT count(*) AS active_contracts, sum(premium_monthly) AS premium_monthly_eur, avg(premium_monthly) AS avg_premium_eur
+SELECT count(*) AS active_contracts, sum(premium_monthly) AS premium_monthly_eur,
+       avg(premium_monthly) AS avg_premium_eur
 FROM fact_contracts WHERE status = 'Active'
 """
 

@@ -43,7 +43,8 @@ def screening_posterior_study(spark: SparkSession, data_dir: str, output: str |
 
 def screening_verification_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The accuracy observed in everyone's first test, per risk group, beside what Bayes' rule predicts."""
-    counts = materialize(_matrix(_first_tests(spark, data_dir), "risk_group").select("risk_group", "tp", "fn", "fp", "tn"))
+    matrix = _matrix(_first_tests(spark, data_dir), "risk_group")
+    counts = materialize(matrix.select("risk_group", "tp", "fn", "fp", "tn"))
     result = diagnostics.observed_vs_expected(counts, _prior(), STATED_ACCURACY, ["risk_group"])
     return save_result("screening_verification_study", result, output, confusion_counts=counts)
 
@@ -80,14 +81,20 @@ def false_positive_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Given a false positive, the probability that each lab produced it."""
     uninfected = _confirmed_tests(spark, data_dir, "lab").where("NOT infected")
     return observed_sources(uninfected, "lab", F.col("test_positive")).selectExpr(
-        "lab", "items AS tests", "failures AS false_positives", "share", "failure_rate AS false_positive_rate", "posterior"
+        "lab",
+        "items AS tests",
+        "failures AS false_positives",
+        "share",
+        "failure_rate AS false_positive_rate",
+        "posterior",
     )
 
 
 def replicate_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the precision of first tests varies between fortnights, and how far it strays from the prediction."""
     replicates = _matrix(_first_tests(spark, data_dir).dropna(subset="round_no"), "risk_group", "round_no")
-    spread = stability.replicate_stability(replicates, "precision", STATED_ACCURACY.posterior(_prior(), 1), ["risk_group"])
+    predicted = STATED_ACCURACY.posterior(_prior(), positives=1)
+    spread = stability.replicate_stability(replicates, "precision", predicted, ["risk_group"])
     return spread.withColumnsRenamed({"replicates": "rounds", "mean": "mean_precision", "std_dev": "std_precision"})
 
 

@@ -98,7 +98,8 @@ LEFT JOIN taken USING (tests) GROUP BY ALL
 
 SCREENING_MONITOR_STREAM = f"""
 SELECT tested_at::DATE AS test_day, lab, count(*) AS tests, count(*) FILTER (test_positive) AS positives,
-       count(*) FILTER (NOT infected) AS uninfected, count(*) FILTER (NOT infected AND test_positive) AS false_positives,
+       count(*) FILTER (NOT infected) AS uninfected,
+       count(*) FILTER (NOT infected AND test_positive) AS false_positives,
        positives / tests AS positive_rate, false_positives / nullif(uninfected, 0) AS false_positive_rate
 FROM {_TESTS} WHERE tested_at IS NOT NULL AND test_positive IS NOT NULL GROUP BY test_day, lab
 """

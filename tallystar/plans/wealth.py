@@ -10,6 +10,7 @@ from tallystar.operators import histograms, inequality, pareto, percentiles, pro
 from tallystar.operators.ranks import MEDIAN, rank_values, summarize_ranks
 from tallystar.operators.regression import linear_fit
 from tallystar.plans.inputs import read_table
+from tallystar.sources.scratch import materialize
 from tallystar.sources.snapshots import save_result
 
 # The least wealth that welfare guarantees, and the wealth above which a household has capital to invest.
@@ -29,7 +30,14 @@ def wealth_inequality_study(spark: SparkSession, data_dir: str, output: str | No
     panel = _panel(spark, data_dir)
     summary = inequality.inequality_summary(panel, "wealth", _PERIOD).join(panel.groupBy(_PERIOD).count(), _PERIOD)
     result = summary.selectExpr(
-        "period_no", "n", "count - n AS rejected", "gini", "mean", "median", "mean_to_median", "top_share_by_threshold AS top1_share"
+        "period_no",
+        "n",
+        "count - n AS rejected",
+        "gini",
+        "mean",
+        "median",
+        "mean_to_median",
+        "top_share_by_threshold AS top1_share",
     )
     return save_result("wealth_inequality_study", result, output)
 
@@ -114,8 +122,9 @@ def trimmed_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def saver_spender_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and median wealth of the thriftiest and of the most free-spending tenth of the households."""
     known = _panel(spark, data_dir).where(is_finite("wealth"))
-    members = percentiles.outer_cohorts(known, "spending_bias", 0.1, ("saver", "spender"), _PERIOD)
+    cohorts = percentiles.outer_cohorts(known, "spending_bias", 0.1, ("saver", "spender"), _PERIOD)
     by = ["period_no", "cohort", "threshold"]
+    members = materialize(cohorts.select(*by, "wealth"))
     mean = F.expr("sum(value * copies) / max(n)")
     summary = summarize_ranks(rank_values(members, "wealth", by), by, mean_wealth=mean, median_wealth=MEDIAN.value())
     return summary.withColumnRenamed("n", "households")

@@ -16,7 +16,8 @@ def _sorted(rows: str, *percents: int, column: str = "wealth") -> str:
 
 
 _TAILS = f"""(
-    SELECT *, len(tail) AS m, tail[1] AS scale, len(tail) / nullif(list_sum([ln(x / tail[1]) FOR x IN tail]), 0) AS alpha
+    SELECT *, len(tail) AS m, tail[1] AS scale,
+           len(tail) / nullif(list_sum([ln(x / tail[1]) FOR x IN tail]), 0) AS alpha
     FROM (SELECT *, [x FOR x IN v IF x > p80] AS tail FROM {_sorted(_HOLDINGS, 80)})
 )"""
 
@@ -132,7 +133,8 @@ GROUP BY ALL
 """
 
 SPENDING_EFFECT = f"""
-SELECT period_no, count(*) AS n, IF(count(DISTINCT spending_bias) > 1, regr_slope(wealth, spending_bias), NULL) AS slope,
+SELECT period_no, count(*) AS n,
+       IF(count(DISTINCT spending_bias) > 1, regr_slope(wealth, spending_bias), NULL) AS slope,
        avg(wealth) - slope * avg(spending_bias) AS intercept,
        IF(slope IS NOT NULL AND count(DISTINCT wealth) > 1, corr(wealth, spending_bias), NULL) AS pearson_r
 FROM {_WITH_BIAS} GROUP BY period_no

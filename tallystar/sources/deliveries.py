@@ -70,7 +70,8 @@ def read_delivery(spark: SparkSession, folder: str, delivery_id: int, specs: Seq
 
     # Row ids rise within a split but depend on how the files are read, so they are fixed before being reused.
     lines = materialize(union_all(lines_of(spec.name) for spec in specs))
-    return materialize(number_rows(lines, "line_no", ["_split", "_row"], FILE_KEY).select(*FILE_KEY, "line_no", "line_text"))
+    numbered = number_rows(lines, "line_no", ["_split", "_row"], FILE_KEY)
+    return materialize(numbered.select(*FILE_KEY, "line_no", "line_text"))
 
 
 def split_records(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:

@@ -43,6 +43,7 @@ class FileSystem:
             stream.close()
         if not self._client.exists(target) and self._client.rename(pending, target):
             return True
+        self._client.delete(pending, False)
         if not self._client.exists(target):
             raise OSError(f"could not create {self.root}/{path}")
         return False

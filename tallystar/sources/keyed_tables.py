@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.operators.joins import attach
+from tallystar.operators.groups import join_groups
+from tallystar.operators.joins import fits_broadcast
 from tallystar.operators.ordered import first_per_group
 from tallystar.sources.snapshots import Snapshot
 
@@ -49,9 +50,20 @@ class KeyedTable:
         return Snapshot.latest(self.spark, self.location).with_empty({_TABLE: f"{self.schema}, _version bigint"})
 
     def _winners(self, snapshot: Snapshot, only: DataFrame | None = None) -> DataFrame:
-        rows = snapshot.table(_TABLE)
+        base, changes = snapshot.table(_TABLE, slice(1)), snapshot.table(_TABLE, slice(1, None))
         if only is not None:
-            rows = attach(rows, only.select(*self.keys), self.keys, "left_semi")
+            base, changes = self._matching(base, only), self._matching(changes, only)
         if len(snapshot.paths(_TABLE)) <= 1:
-            return rows
-        return first_per_group(rows, [F.desc(name) for name in (*self.newest, "_version")], self.keys)
+            return base
+        if only is None and fits_broadcast(changed := changes.select(*self.keys)):
+            # With few changes, most of the base has no rival and need not be shuffled.
+            rivals = self._matching(base, F.broadcast(changed))
+            return self._newest(rivals, changes).unionByName(self._matching(base, F.broadcast(changed), "left_anti"))
+        return self._newest(base, changes)
+
+    def _matching(self, rows: DataFrame, other: DataFrame, how: str = "left_semi") -> DataFrame:
+        return join_groups(rows, other.select(*self.keys), self.keys, how)
+
+    def _newest(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        newest_first = [F.desc(name) for name in (*self.newest, "_version")]
+        return first_per_group(base.unionByName(changes), newest_first, self.keys)

@@ -21,6 +21,8 @@ from tallystar.sources.csv_files import read_csv, write_csv
 from tallystar.sources.filesystem import FileSystem
 from tallystar.sources.scratch import shared_folder
 
+ALL_WRITES, LAST_WRITE = slice(None), slice(-1, None)
+
 _CONCURRENT_WRITES = 8
 
 
@@ -63,13 +65,14 @@ class Snapshot:
     def paths(self, name: str) -> list[str]:
         return [f"{self.location}/{name}/{folder}" for folder in self.tables[name].folders]
 
-    def table(self, name: str) -> DataFrame:
+    def table(self, name: str, writes: slice = ALL_WRITES) -> DataFrame:
+        """A table's rows, or only those that some of its `writes` added, counted from the oldest."""
         if name not in self.tables:
             raise LookupError(f"no table {name} has been published at {self.location}")
-        schema = StructType.fromDDL(self.tables[name].schema)
-        if self.tables[name].file_format == "csv":
-            return read_csv(self.spark, self.paths(name), schema)
-        return self.spark.read.schema(schema).parquet(*self.paths(name))
+        stored, paths = self.tables[name], self.paths(name)[writes]
+        if stored.file_format == "csv":
+            return read_csv(self.spark, paths, stored.schema)
+        return self.spark.read.schema(stored.schema).parquet(*paths)
 
     def with_empty(self, schemas: Mapping[str, str]) -> Snapshot:
         """A draft that also holds these tables, typed but without rows. Existing tables stay as they are."""
@@ -99,11 +102,6 @@ class Snapshot:
         grown = replace(stored, folders=stored.folders + added.folders)
         return replace(self, tables={**self.tables, name: grown})
 
-    def last_rows(self, name: str) -> DataFrame:
-        """The rows that the latest write added to a table."""
-        newest = replace(self.tables[name], folders=self.tables[name].folders[-1:])
-        return replace(self, tables={name: newest}).table(name)
-
     def commit(self, **notes: Any) -> Snapshot:
         """Make this draft the current state, unless someone else has committed since it was begun."""
         done = replace(self, version=self.version + 1, notes={**self.notes, **notes})

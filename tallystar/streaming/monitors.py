@@ -41,7 +41,12 @@ def live_screening_rates(tests: DataFrame, location: str) -> LiveTable:
             F.expr("count_if(NOT infected) AS uninfected"),
             F.expr("count_if(NOT infected AND test_positive) AS false_positives"),
         )
-        .withColumns({"positive_rate": ratio("positives", "tests"), "false_positive_rate": ratio("false_positives", "uninfected")})
+        .withColumns(
+            {
+                "positive_rate": ratio("positives", "tests"),
+                "false_positive_rate": ratio("false_positives", "uninfected"),
+            }
+        )
     )
     return LiveTable.of_aggregate(daily, ["test_day", "lab"], location)
 

@@ -14,7 +14,7 @@ from tallystar.operators.joins import attach, measured
 from tallystar.operators.ledgers import Ledger, first_shortfall
 from tallystar.sources.keyed_tables import KeyedTable
 from tallystar.sources.scratch import materialize
-from tallystar.sources.snapshots import Snapshot
+from tallystar.sources.snapshots import LAST_WRITE, Snapshot
 from tallystar.streaming.live_tables import LiveTable
 
 _STEPS = "steps"
@@ -51,13 +51,15 @@ def _apply_steps(batch: DataFrame, ledger: Ledger, sessions: KeyedTable) -> None
     balance. Only a session with an earlier step, which includes one from a repeated batch, is worked out afresh.
     """
     before = Snapshot.latest(sessions.spark, f"{sessions.location}/history")
-    arrived = before.with_rows(_STEPS, batch).commit().last_rows(_STEPS)
+    arrived = before.with_rows(_STEPS, batch).commit().table(_STEPS, LAST_WRITE)
 
     touched = measured(arrived.groupBy(*ledger.session).agg(F.min(ledger.step).alias("_first_new")))
     affected = materialize(
         join_groups(touched, sessions.read(only=touched), ledger.session, "left")
         .where("(_first_new >= shortfall_step) IS NOT TRUE")
-        .selectExpr(*ledger.session, "_first_new <= last_step AS _afresh", "IF(_afresh, NULL, final_balance) AS _carried")
+        .selectExpr(
+            *ledger.session, "_first_new <= last_step AS _afresh", "IF(_afresh, NULL, final_balance) AS _carried"
+        )
     )
 
     rows = attach(arrived, affected, ledger.session)

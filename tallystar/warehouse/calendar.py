@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import date_key
+from tallystar.session import DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY, FIRST_DAY, LAST_DAY
 from tallystar.warehouse.schema import DATES
 
-FIRST_DAY, LAST_DAY = date(2020, 1, 1), date(2026, 12, 31)
-
 # German month and weekday names, in calendar order from January and from Monday.
 MONTH_NAMES = (
     "Januar", "Februar", "März", "April", "Mai", "Juni", "Juli", "August", "September", "Oktober", "November",
@@ -21,29 +20,36 @@ MONTH_NAMES = (
 DAY_NAMES = ("Montag", "Dienstag", "Mittwoch", "Donnerstag", "Freitag", "Samstag", "Sonntag")
 
 
+def calendar_span(spark: SparkSession) -> tuple[date, date]:
+    """The first and the last day that the session's settings give the calendar."""
+    first, last = spark.conf.get(FIRST_DAY, DEFAULT_FIRST_DAY), spark.conf.get(LAST_DAY, DEFAULT_LAST_DAY)
+    return date.fromisoformat(first), date.fromisoformat(last)
+
+
 def build_calendar(
     spark: SparkSession,
-    first: date = FIRST_DAY,
-    last: date = LAST_DAY,
+    span: tuple[date, date] | None = None,
     month_names: Sequence[str] = MONTH_NAMES,
     day_names: Sequence[str] = DAY_NAMES,
 ) -> DataFrame:
-    """The table ``dim_date``: one row per day from `first` to `last`. Monday is day 1 of the week."""
-    day = F.col("full_date")
-    day_of_week = F.weekday(day) + 1
+    """The table ``dim_date``: one row per day of `span`, ends included. Monday is day 1 of the week."""
+    first, last = span or calendar_span(spark)
     days = spark.range(0, (last - first).days + 1, numPartitions=1).select(
-        F.date_add(F.lit(first), F.col("id").cast("int")).alias("full_date")
+        F.date_add(F.lit(first), F.col("id").cast("int")).alias("full_date"),
+        F.lit(list(month_names)).alias("month_names"),
+        F.lit(list(day_names)).alias("day_names"),
+    )
+    attributes = days.withColumn("date_sk", date_key("full_date")).selectExpr(
+        "date_sk",
+        "full_date",
+        "day(full_date) AS day_num",
+        "month(full_date) AS month_num",
+        "month_names[month(full_date) - 1] AS month_name",
+        "quarter(full_date) AS quarter_num",
+        "year(full_date) AS year_num",
+        "weekday(full_date) + 1 AS day_of_week",
+        "day_names[weekday(full_date)] AS day_name",
+        "weekday(full_date) >= 5 AS is_weekend",
+        "full_date = last_day(full_date) AS is_month_end",
     )
-    attributes = {
-        "date_sk": date_key(day),
-        "day_num": F.dayofmonth(day),
-        "month_num": F.month(day),
-        "month_name": F.element_at(F.lit(list(month_names)), F.month(day)),
-        "quarter_num": F.quarter(day),
-        "year_num": F.year(day),
-        "day_of_week": day_of_week,
-        "day_name": F.element_at(F.lit(list(day_names)), day_of_week),
-        "is_weekend": day_of_week > 5,
-        "is_month_end": day == F.last_day(day),
-    }
-    return DATES.conform(days.withColumns(attributes))
+    return DATES.conform(attributes)

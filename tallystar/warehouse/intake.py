@@ -14,8 +14,8 @@ from tallystar.operators.joins import join_star
 from tallystar.operators.ordered import first_per_group, number_rows
 from tallystar.sources.keyed_tables import KeyedTable
 from tallystar.sources.scratch import materialize
-from tallystar.sources.snapshots import Snapshot
-from tallystar.warehouse.calendar import FIRST_DAY, LAST_DAY
+from tallystar.sources.snapshots import LAST_WRITE, Snapshot
+from tallystar.warehouse.calendar import calendar_span
 from tallystar.warehouse.rules import derive_measures
 from tallystar.warehouse.schema import CONTRACTS, Star
 
@@ -48,7 +48,7 @@ def screen_messages(messages: DataFrame, star: Star) -> DataFrame:
     }
     checked = join_star(derive_measures(messages, star.products), known, "left")
     sound = F.expr("_adviser AND _client AND NOT lookup_failed AND duration_months > 0")
-    sound &= F.col("signing_date").between(FIRST_DAY, LAST_DAY)
+    sound &= F.col("signing_date").between(*calendar_span(messages.sparkSession))
     sound &= F.coalesce(*[broken_rule(c) for c in CONTRACTS.columns if c.name in messages.columns]).isNull()
     return checked.withColumn("sound", F.coalesce(sound, F.lit(False))).drop("_adviser", "_client")
 
@@ -65,14 +65,16 @@ def append_contracts(messages: DataFrame, star: Star, location: str) -> AppendRe
     unsound = screened.where("NOT sound").select("message_id").distinct().count()
 
     first_sound = first_per_group(screened.where("sound"), ["message_id"], ["contract_id"])
-    new = materialize(first_sound.join(stored, "contract_id", "left_anti"))
+    # Narrowing the stored ids to the reported ones first spares the fact table a shuffle when messages are few.
+    known = stored.select("contract_id").join(first_sound, "contract_id", "left_semi")
+    new = materialize(first_sound.join(known, "contract_id", "left_anti"))
     highest_key = stored.agg(F.zeroifnull(F.max("contract_sk"))).scalar()
     keyed = number_rows(new, "_arrival", ["message_id"]).withColumns(
         {"contract_sk": highest_key + F.col("_arrival"), "signing_date_sk": date_key("signing_date")}
     )
 
     draft = current.with_rows(CONTRACTS.name, keyed.select(CONTRACTS.names))
-    rows = draft.last_rows(CONTRACTS.name)
+    rows = draft.table(CONTRACTS.name, LAST_WRITE)
     report = AppendReport(rows, rows.count(), unsound)
     if report.appended:
         draft.commit()
@@ -94,8 +96,8 @@ def merge_changes(messages: DataFrame, contracts: DataFrame, location: str) -> D
     """
     states = KeyedTable(messages.sparkSession, location, _STATE_SCHEMA, ["contract_id"], MESSAGE_ORDER)
     if not states.exists():
-        booked = first_per_group(contracts, [F.desc("contract_sk")], ["contract_id"])
-        states.upsert(booked.selectExpr(*STATE_COLUMNS, "NULL AS message_id", "NULL AS changed_at", "'kept' AS origin"))
+        booked = contracts.selectExpr(*STATE_COLUMNS, "NULL AS message_id", "NULL AS changed_at", "'kept' AS origin")
+        states.upsert(booked)
 
     winners = materialize(latest_messages(messages).select(*STATE_COLUMNS, *MESSAGE_ORDER))
     earlier = states.read(only=winners).select("contract_id", "origin")

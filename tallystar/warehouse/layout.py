@@ -33,7 +33,8 @@ def write_clustered(contracts: DataFrame, location: str, **parquet_options: Any)
     # The contract key comes last so that even one crowded cell of the curve is split over several files.
     order = ["signing_year", key_month("signing_date_sk"), "_z", CONTRACTS.key]
     arranged = placed.repartitionByRange(*order).sortWithinPartitions(*order).select(*contracts.columns, "signing_year")
-    return publish({CONTRACTS.name: arranged}, location, partitionBy="signing_year", **_PARQUET_OPTIONS | parquet_options)
+    options = _PARQUET_OPTIONS | parquet_options
+    return publish({CONTRACTS.name: arranged}, location, partitionBy="signing_year", **options)
 
 
 def read_clustered(stored: Snapshot, signed_between: tuple[int, int] | None = None) -> DataFrame:

@@ -48,7 +48,10 @@ def reload_warehouse(lines: DataFrame, warehouse: Warehouse, *, only_newest: boo
         outcome = _failure(delivery) or (PUBLISHED if number in published or number >= oldest_wanted else SUPERSEDED)
         if outcome == PUBLISHED and number not in published:
             published[number] = read
-            tables = {spec.name: records(spec).where(F.col("delivery_id") == number).select(spec.names) for spec in DELIVERED_TABLES}
+            tables = {
+                spec.name: records(spec).where(F.col("delivery_id") == number).select(spec.names)
+                for spec in DELIVERED_TABLES
+            }
             warehouse.replace(tables, read, delivery_id=number, published=published)
         logger.log(logging.WARNING if outcome in FAILED_OUTCOMES else logging.INFO, "delivery %d: %s", number, outcome)
         stored = published.get(max((key for key in published if key <= number), default=None), {})

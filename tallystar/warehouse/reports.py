@@ -50,6 +50,7 @@ def top_advisers(star: Star, count: int = 10) -> DataFrame:
     """The advisers with the most commission. Ties share a rank; a tie at the cut goes to the lower key."""
     earned = star.contracts.groupBy("adviser_sk").agg(money_sum("commission").alias("total_commission"))
     best_first = F.desc("total_commission")
+    # Cutting first leaves the ranks as they are, and the window then sees only the few leaders.
     leaders = earned.join(star.advisers, "adviser_sk").orderBy(best_first, "adviser_sk").limit(count)
     return leaders.select(
         F.rank().over(Window.orderBy(best_first)).cast("long").alias("commission_rank"),
@@ -74,7 +75,9 @@ def monthly_ytd(star: Star) -> DataFrame:
 
 def client_age_groups(star: Star, as_of: date) -> DataFrame:
     """Clients, contracts and value per age group on the `as_of` date, counting clients who signed nothing."""
-    signed = star.contracts.groupBy("client_sk").agg(F.count("*").alias("contracts"), F.sum("contract_value").alias("value"))
+    signed = star.contracts.groupBy("client_sk").agg(
+        F.count("*").alias("contracts"), F.sum("contract_value").alias("value")
+    )
     age_group = band_label(age_in_years("date_of_birth", as_of), AGE_BOUNDS, AGE_GROUPS)
     return (
         star.clients.join(signed, "client_sk", "left")
@@ -90,6 +93,7 @@ def client_age_groups(star: Star, as_of: date) -> DataFrame:
 
 def quarter_over_quarter(star: Star, precision: int = 6) -> DataFrame:
     """The value signed per quarter, and its change since the last quarter that had any contracts."""
+    # The window sees one row per quarter of the calendar.
     previous = F.lag("quarter_total").over(Window.orderBy("year_num", "quarter_num"))
     return (
         star.contracts_with("year_num", "quarter_num", "contract_value")
@@ -109,7 +113,10 @@ def status_mix(star: Star) -> DataFrame:
         .groupBy("product_category")
         .agg(
             F.count("*").alias("total_contracts"),
-            *[F.count_if(F.col("status") == status).alias(f"{status.lower()}_cnt") for status in (ACTIVE, CANCELLED, COMPLETED)],
+            *[
+                F.count_if(F.col("status") == status).alias(f"{status.lower()}_cnt")
+                for status in (ACTIVE, CANCELLED, COMPLETED)
+            ],
         )
         .withColumn("cancellation_rate_pct", percent("cancelled_cnt", "total_contracts"))
         .orderBy(F.desc("cancellation_rate_pct"))
@@ -125,14 +132,18 @@ def weekend_share(star: Star) -> DataFrame:
             money_sum(F.expr("IF(is_weekend, 0, contract_value)")).alias("weekday_revenue_eur"),
             money_sum(F.expr("IF(is_weekend, contract_value, 0)")).alias("weekend_revenue_eur"),
         )
-        .withColumn("weekend_share_pct", percent("weekend_revenue_eur", F.expr("weekday_revenue_eur + weekend_revenue_eur")))
+        .withColumn(
+            "weekend_share_pct", percent("weekend_revenue_eur", F.expr("weekday_revenue_eur + weekend_revenue_eur"))
+        )
         .orderBy(F.desc_nulls_last("weekend_share_pct"))
     )
 
 
 def advisers_without_cancellations(star: Star) -> DataFrame:
     """Advisers who have contracts and no cancelled one, in dictionary order of their names."""
-    cancellations = star.contracts.groupBy("adviser_sk").agg(F.count_if(F.col("status") == CANCELLED).alias("cancelled"))
+    cancellations = star.contracts.groupBy("adviser_sk").agg(
+        F.count_if(F.col("status") == CANCELLED).alias("cancelled")
+    )
     return (
         star.advisers.join(cancellations.where("cancelled = 0"), "adviser_sk", "left_semi")
         .orderBy(dictionary_order("last_name"), dictionary_order("first_name"))

@@ -35,16 +35,20 @@ CENT = Decimal("0.01")
 
 
 def with_rules(df: DataFrame, rules: Mapping[str, CategoryRule] = CATEGORY_RULES, *, strict: bool = False) -> DataFrame:
-    """Add the fields of each row's `CategoryRule`. An unknown ``product_category`` gives nulls, or fails if `strict`."""
+    """Add the fields of each row's `CategoryRule`. An unknown category gives nulls, or fails if `strict`."""
     return df.withColumns(
         {
-            field: mapped("product_category", {name: getattr(rule, field) for name, rule in rules.items()}, strict=strict)
+            field: mapped(
+                "product_category", {name: getattr(rule, field) for name, rule in rules.items()}, strict=strict
+            )
             for field in CategoryRule._fields
         }
     )
 
 
-def derive_measures(df: DataFrame, products: DataFrame, rules: Mapping[str, CategoryRule] = CATEGORY_RULES) -> DataFrame:
+def derive_measures(
+    df: DataFrame, products: DataFrame, rules: Mapping[str, CategoryRule] = CATEGORY_RULES
+) -> DataFrame:
     """Add ``product_category``, ``commission`` and ``premium_monthly``, each rounded once to cents.
 
     ``lookup_failed`` marks rows whose product or category is unknown; they get no amounts.
@@ -68,7 +72,8 @@ def audit_measures(contracts: DataFrame, rules: Mapping[str, CategoryRule] = CAT
     """
     checks = {
         "value": "contract_value NOT BETWEEN min_value AND max_value",
-        "commission": f"abs(commission - contract_value * rate) > {CENT} + abs(contract_value * rate) * {COMMISSION_LEEWAY}",
+        "commission": f"""abs(commission - contract_value * rate)
+                              > {CENT} + abs(contract_value * rate) * {COMMISSION_LEEWAY}""",
         "premium": f"""IF(has_premium AND duration_months > 0,
                           premium_monthly IS NULL
                               OR abs(premium_monthly * duration_months - contract_value) > {CENT} * duration_months,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tallystar.operators.joins import join_star
 from tallystar.sources.specs import ColumnSpec, TableSpec
@@ -123,6 +123,10 @@ class Star:
     def by_name(self) -> dict[str, DataFrame]:
         return {spec.name: self.table(spec.name) for spec in STAR_TABLES}
 
+    def where(self, condition: Column) -> Star:
+        """The same star with only some of its contracts, chosen before any join."""
+        return Star(lambda name: self.contracts.where(condition) if name == CONTRACTS.name else self.table(name))
+
     def contracts_with(self, *columns: str) -> DataFrame:
         """The named columns of each contract, joined in from whichever dimensions hold them.
 

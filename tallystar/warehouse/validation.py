@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.labels import mapped
-from tallystar.operators.joins import lookup
 from tallystar.sources.deliveries import TYPE_FORMS, split_records, typed_value
 from tallystar.sources.specs import ColumnSpec
 from tallystar.warehouse.calendar import build_calendar
@@ -71,7 +70,10 @@ def assess_deliveries(lines: DataFrame) -> DataFrame:
     tables = [spec.name for spec in DELIVERED_TABLES]
     contents = lines.groupBy("delivery_id").agg(
         F.expr(" AND ".join(f"bool_or(table_name = '{table}')" for table in tables)).alias("complete"),
-        *[F.expr(f"count_if(table_name = '{table}' AND line_no > 1 AND line_text != '') AS {table}") for table in tables],
+        *[
+            F.expr(f"count_if(table_name = '{table}' AND line_no > 1 AND line_text != '') AS {table}")
+            for table in tables
+        ],
     )
     return contents.join(faults, "delivery_id", "left").fillna({"faulty": False})
 
@@ -130,9 +132,10 @@ def _key_usage(cells: DataFrame) -> DataFrame:
 
 def _with_calendar(usage: DataFrame) -> DataFrame:
     """Count the calendar, which is not delivered, as the holder of its date keys."""
-    date_columns = [key for key, spec in FOREIGN_KEYS.items() if spec is DATES]
-    days = build_calendar(usage.sparkSession).select(
-        F.explode(F.lit(date_columns)).alias("key_column"), F.col(DATES.key).cast("string").alias("key_value"), DATES.key
+    (signing_day,) = [key for key, spec in FOREIGN_KEYS.items() if spec is DATES]
+    days = build_calendar(usage.sparkSession).selectExpr(
+        f"'{signing_day}' AS key_column", f"string({DATES.key}) AS key_value", "true AS on_calendar"
     )
-    dated = lookup(usage, days, ["key_column", "key_value"], "left")
-    return dated.withColumn("holders", F.expr(f"IF({DATES.key} IS NULL, holders, 1)")).drop(DATES.key)
+    # The calendar has one row per day, whatever the size of the delivery.
+    dated = usage.join(F.broadcast(days), ["key_column", "key_value"], "left")
+    return dated.withColumn("holders", F.expr("IF(on_calendar, 1, holders)")).drop("on_calendar")

@@ -20,7 +20,21 @@ from tests.support.deliveries import awkward_deliveries
 
 BIG = 2**40
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf]
-NAMES = ["Sänger", "Schulz", "sander", "Stein", 'O"Neil', "a,b", " padded ", "two\nlines", "cr\r\nlf", "", "Zoë", "𝒳", "#1"]
+NAMES = [
+    "Sänger",
+    "Schulz",
+    "sander",
+    "Stein",
+    'O"Neil',
+    "a,b",
+    " padded ",
+    "two\nlines",
+    "cr\r\nlf",
+    "",
+    "Zoë",
+    "𝒳",
+    "#1",
+]
 CATEGORIES = ["Insurance", "Pension", "Investment", "Mortgage", "insurance", "Leasing"]
 STATUSES = ["Active"] * 4 + ["Cancelled"] * 3 + ["Completed", "cancelled", "Active ", ""]
 DAY_KEYS = [20200101, 20200229, 20201231, 20210102, 20210103, 20240615, 20250310, 20251231, 20260101, 20261231]
@@ -54,7 +68,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "wealth_panel": _panel(rng),
         "bet_ledger": _repeated(rng, _bets(rng)),
         "batting_lines": _repeated(rng, _batting(rng)),
-        "lineitem": [(rng.choice([None, 0, 1, 1, BIG]), rng.choice(["R", "N", "r", None])) for _ in range(60)] + [(9, "N")],
+        "lineitem": _supplies(rng),
     }
 
 
@@ -83,7 +97,16 @@ def _advisers(rng: Random) -> list[tuple]:
     regions, levels = ["Köln", "Köln", "köln", "Ulm", "Ulm "], ["Junior", "Mid", "Senior", "Trainee"]
     hired = [date(2020, 2, 29), date(2019, 12, 31), date(2024, 6, 30)]
     return [
-        (key, f"A{key}", rng.choice(NAMES), rng.choice(NAMES), rng.choice(regions), rng.choice(levels), rng.choice(hired), key % 3 > 0)
+        (
+            key,
+            f"A{key}",
+            rng.choice(NAMES),
+            rng.choice(NAMES),
+            rng.choice(regions),
+            rng.choice(levels),
+            rng.choice(hired),
+            key % 3 > 0,
+        )
         for key in [*range(30), BIG]
     ]
 
@@ -100,7 +123,14 @@ def _clients(rng: Random) -> list[tuple]:
 
 def _products(rng: Random) -> list[tuple]:
     return [
-        (key, f"P{key}", rng.choice(["Plan", "plan", "Ärger"]), CATEGORIES[key % 6], rng.choice("XYZ"), rng.choice(["Low", "High"]))
+        (
+            key,
+            f"P{key}",
+            rng.choice(["Plan", "plan", "Ärger"]),
+            CATEGORIES[key % 6],
+            rng.choice("XYZ"),
+            rng.choice(["Low", "High"]),
+        )
         for key in [*range(11), 50, BIG]
     ]
 
@@ -116,7 +146,10 @@ def _contracts(rng: Random) -> list[tuple]:
         rows.append((*keys, day, value, commission, rng.choice([premium, None]), months, rng.choice(STATUSES)))
     tied = Decimal("9000000.00")
     rows += [(adviser, 1, 1, 20220101, Decimal("0.00"), tied, None, 12, "Active") for adviser in range(15, 28)]
-    rows += [(1, 1, 1, day, Decimal(value), Decimal("0.00"), None, 1, "Active") for day, value in ((20220401, "0.01"), (20220701, "1.01"))]
+    rows += [
+        (1, 1, 1, day, Decimal(value), Decimal("0.00"), None, 1, "Active")
+        for day, value in ((20220401, "0.01"), (20220701, "1.01"))
+    ]
     return [(BIG + 3 * number, f"C{number}", *row) for number, row in enumerate(rows)]
 
 
@@ -147,7 +180,9 @@ def _tests(rng: Random) -> list[tuple]:
 
 def _applications(rng: Random) -> list[tuple]:
     outcomes = ["rejection"] * 5 + ["interview", "offer", "Rejection", "", None]
-    rows = [(_hot(rng, 25), rng.choice(["A", "B", "C", "a", None]), rng.choice(outcomes), _moment(rng)) for _ in range(300)]
+    rows = [
+        (_hot(rng, 25), rng.choice(["A", "B", "C", "a", None]), rng.choice(outcomes), _moment(rng)) for _ in range(300)
+    ]
     rows += [(30, "B", None, _moment(rng))]
     rows += [(31, "A", outcome, datetime(2026, 1, 1)) for outcome in ["interview"] * 450 + ["rejection"] * 1510]
     return [(BIG + number, *row) for number, row in enumerate(rows)]
@@ -220,6 +255,17 @@ def _batting(rng: Random) -> list[tuple]:
         for week in range(4)
     ]
     most = 2**31 - 1
-    rows += [(player, 8, season, week, most - player, most - player + 20) for player in (20, 21) for season in (1, 2) for week in range(3)]
+    rows += [
+        (player, 8, season, week, most - player, most - player + 20)
+        for player in (20, 21)
+        for season in (1, 2)
+        for week in range(3)
+    ]
     careers = {30: [(12, 48), (183, 582), (190, 654)], 31: [(104, 411), (45, 140), (163, 495)]}
-    return rows + [(player, 9, season, 1, *line) for player, lines in careers.items() for season, line in enumerate(lines)]
+    return rows + [
+        (player, 9, season, 1, *line) for player, lines in careers.items() for season, line in enumerate(lines)
+    ]
+
+
+def _supplies(rng: Random) -> list[tuple]:
+    return [(rng.choice([None, 0, 1, 1, BIG]), rng.choice(["R", "N", "r", None])) for _ in range(60)] + [(9, "N")]

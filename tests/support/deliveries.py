@@ -12,8 +12,17 @@ SOUND_FILES = [
     ("dim_adviser", [ADVISER_HEADER, '1,A1,Ada,"Lo, ""Ve""",Ulm,Mid,2020-02-29,0', ""]),
     ("dim_adviser", [ADVISER_HEADER.removesuffix(",is_active"), f"002,A2,{'𝒳' * 50},Bo, Ulm,Junior,2021-01-01"]),
     ("dim_client", [CLIENT_HEADER, "1,K1,Cy,Do,1990-01-01,NaN,Ulm,Austria,Web"]),
-    ("dim_client", ['"city",client_id,client_sk,first_name,last_name,date_of_birth,acquisition_channel', "Ulm,K2,-2,Ed,Fu,1900-01-01,Event"]),
-    ("dim_product", ["product_sk,product_id,product_name,product_category,provider,risk_level", "5000000000,P1,Plan,Pension,X,Low"]),
+    (
+        "dim_client",
+        [
+            '"city",client_id,client_sk,first_name,last_name,date_of_birth,acquisition_channel',
+            "Ulm,K2,-2,Ed,Fu,1900-01-01,Event",
+        ],
+    ),
+    (
+        "dim_product",
+        ["product_sk,product_id,product_name,product_category,provider,risk_level", "5000000000,P1,Plan,Pension,X,Low"],
+    ),
     ("fact_contracts", [CONTRACT_HEADER, "", '1,C1,1,1,5000000000,20200101,100,5.5,"",12,Active']),
     ("fact_contracts", [CONTRACT_HEADER, '"2",c1,2,-2,5000000000,20261231,-0.01,0,NaT,-32768,nan']),
     ("fact_contracts", ["a header that no record depends on"]),

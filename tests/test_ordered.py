@@ -109,4 +109,5 @@ def test_checkpoint_medians_of_a_whole_table(large_table):
 
 def test_a_long_run_of_integers_is_complete(table):
     run = with_integers(table([(-5, 200_000)], "low int, high int"), "n", "low", "high")
-    assert tuple(run.selectExpr("count(*)", "count(DISTINCT n)", "min(n)", "max(n)").first()) == (200_006, 200_006, -5, 200_000)
+    figures = run.selectExpr("count(*)", "count(DISTINCT n)", "min(n)", "max(n)")
+    assert tuples(figures) == [(200_006, 200_006, -5, 200_000)]

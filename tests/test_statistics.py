@@ -48,7 +48,9 @@ def test_a_population_that_follows_the_model_shows_no_gap(spark):
 
 def test_belief_after_two_rejections_and_an_interview(table):
     outcomes = ["rejection", "rejection", None, "any other text"]
-    events = table([(1, step, 0.2, seen) for step, seen in enumerate(outcomes)], "id int, at int, prior double, outcome string")
+    events = table(
+        [(1, step, 0.2, seen) for step, seen in enumerate(outcomes)], "id int, at int, prior double, outcome string"
+    )
     trajectory = values(beliefs.belief_trajectory(events, MODEL, ["id"], ["at"]), "belief", "step_no")
     assert trajectory == close([0.2, 0.130024, 0.082021, 0.334482])
     assert values(beliefs.final_beliefs(events, MODEL, ["id"]), "belief") == trajectory[-1:]
@@ -117,7 +119,9 @@ def test_pareto_tail_of_four_doubling_values(numbers):
 
 def test_thirteen_doubled_losses_exhaust_a_thousand(table):
     stakes = [Decimal("0.10") * 2**step for step in range(14)]
-    bets = table([(1, step, x, -x) for step, x in enumerate(stakes)], "id int, step int, stake decimal(18,2), won decimal(18,2)")
+    bets = table(
+        [(1, step, x, -x) for step, x in enumerate(stakes)], "id int, step int, stake decimal(18,2), won decimal(18,2)"
+    )
     ledger = ledgers.Ledger(["id"], "step", "stake", "won", Decimal(1000))
     outcome = ("ruined", "steps_completed", "final_balance")
     assert tuples(ledgers.first_shortfall(bets, ledger), *outcome) == [(True, 13, Decimal("180.90"))]
@@ -175,7 +179,9 @@ def test_two_class_fit_survives_chances_that_reach_one(table):
     entities = [("a", 3, 0), ("a", 5_000, 0), ("b", 1, 0)]
     start = {"priors": {"a": 0.25, "b": 0.5}, "hit_if_true": 0.5, "hit_if_false": 0.75, "iterations": 3}
     fit = fit_two_classes(table(entities, "kind string, yes int, no int"), "kind", "yes", "no", **start)
-    priors, *_ = brute_force.two_class_fit(entities, {"a": Decimal(0.25), "b": Decimal(0.5)}, Decimal(0.5), Decimal(0.75), 3)
+    priors, *_ = brute_force.two_class_fit(
+        entities, {"a": Decimal(0.25), "b": Decimal(0.5)}, Decimal(0.5), Decimal(0.75), 3
+    )
     assert tuples(fit) == [("a", 2, approx(float(priors["a"])), 1, 1), ("b", 1, approx(float(priors["b"])), 1, 1)]
 
 
@@ -197,8 +203,11 @@ def test_beta_prior_is_the_best_also_on_the_bounds(table, records):
 
 
 def test_a_stored_classifier_scores_seen_and_unseen_values(spark, table, tmp_path):
-    training = table([("red", True), ("red", True), ("red", False), ("blue", False), (None, False)], "colour string, hit boolean")
+    training = table(
+        [("red", True), ("red", True), ("red", False), ("blue", False), (None, False)], "colour string, hit boolean"
+    )
     NaiveBayes.train(training, ["colour"], "hit").save(str(tmp_path))
-    scored = NaiveBayes.load(spark, str(tmp_path)).score(table([("green",), ("red",)], "colour string"), ["colour"], "p")
+    model = NaiveBayes.load(spark, str(tmp_path))
+    scored = model.score(table([("green",), ("red",)], "colour string"), ["colour"], "p")
     odds = [3 / 4 * (1 / 6) / (1 / 7), 3 / 4 * (3 / 6) / (2 / 7)]
     assert values(scored, "p", "colour") == approx([x / (1 + x) for x in odds])

@@ -6,7 +6,16 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallystar.plans import betting, betting_sql, intake, intake_sql, job_search, job_search_sql, screening, screening_sql
+from tallystar.plans import (
+    betting,
+    betting_sql,
+    intake,
+    intake_sql,
+    job_search,
+    job_search_sql,
+    screening,
+    screening_sql,
+)
 from tallystar.plans.inputs import SCHEMAS
 from tallystar.sources.keyed_tables import KeyedTable
 from tallystar.streaming.live_tables import LiveTable

@@ -58,7 +58,10 @@ def test_a_stopped_load_changes_nothing_and_a_restart_finishes_it(table, warehou
         reload_warehouse(lines, warehouse)
     star = warehouse.star()
     assert tuples(star.advisers, "adviser_sk", "last_name", "is_active") == [(1, 'Lo, "Ve"', False), (2, "Bo", True)]
-    assert tuples(star.contracts, "contract_sk", "commission", "status") == [(1, Decimal("5.50"), "Active"), (2, 0, "nan")]
+    assert tuples(star.contracts, "contract_sk", "commission", "status") == [
+        (1, Decimal("5.50"), "Active"),
+        (2, 0, "nan"),
+    ]
 
     log = tuples(reload_warehouse(lines, warehouse))
     finished = warehouse.snapshot()
@@ -162,7 +165,11 @@ def test_advisers_are_listed_in_dictionary_order(table):
 def test_typed_columns_are_checked_for_nulls_range_and_length(table):
     spec = TableSpec("t", (ColumnSpec("n", "smallint"), ColumnSpec("text", "string", 2, required=False)))
     rows = table([(1, "𝒳𝒳"), (None, None), (40_000, "abc"), (-40_000, "")], "n bigint, text string")
-    assert tuples(constraints.column_violations(rows, spec)) == [("n", "not_null", 1), ("n", "type", 2), ("text", "length", 1)]
+    assert tuples(constraints.column_violations(rows, spec)) == [
+        ("n", "not_null", 1),
+        ("n", "type", 2),
+        ("text", "length", 1),
+    ]
 
 
 def test_a_missing_or_short_table_does_not_reconcile(spark):
