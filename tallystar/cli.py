@@ -42,9 +42,10 @@ def load(spark: SparkSession, args: Namespace) -> int:
 
 
 def check(spark: SparkSession, args: Namespace) -> int:
-    """Store what is wrong with delivered records, without loading them. The exit status is 1 if anything is."""
+    """Store what is wrong with deliveries, without loading them. The exit status is 1 if anything is."""
     lines = _delivered_lines(spark, args, 1)
     findings = {
+        "incomplete_deliveries": validation.delivery_contents(lines).where("NOT complete"),
         "column_faults": validation.column_faults(lines),
         "duplicate_keys": validation.duplicate_keys(lines),
         "orphaned_contracts": validation.orphaned_contracts(lines).where("orphans > 0"),
@@ -96,6 +97,7 @@ def run(spark: SparkSession, args: Namespace) -> None:
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallystar", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     parser.add_argument("--rows", type=int, default=20, help="how many result rows to print")
     commands = parser.add_subparsers(dest="name", required=True)
     commands.add_parser("jobs", help="List the ready-made jobs.")
@@ -137,8 +139,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tallystar").setLevel(logging.INFO)
+    settings = dict(setting.split("=", 1) for setting in args.conf)
+    spark = SparkSession.getActiveSession() or build_session(args.master, settings)
     with scratch_scope():
-        return args.command(SparkSession.getActiveSession() or build_session(args.master), args) or 0
+        return args.command(spark, args) or 0
 
 
 def _delivered_lines(spark: SparkSession, args: Namespace, delivery_id: int) -> DataFrame:

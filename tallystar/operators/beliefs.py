@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.numeric import ColumnOrName, column
-from tallystar.functions.odds import evidence, posterior
+from tallystar.functions.odds import evidence, posterior, total_probability
 from tallystar.operators.grids import with_steps
 from tallystar.operators.ordered import running_sums
 
@@ -54,9 +54,14 @@ class BeliefModel:
         """The number of outcomes behind a row of tallies."""
         return reduce(add, [F.col(outcome.tally) for outcome in self.outcomes])
 
-    def belief(self) -> Column:
-        """The belief that follows from a row's prior and tallies."""
-        shifts = [evidence(outcome.tally, outcome.if_true, outcome.if_false) for outcome in self.outcomes]
+    def belief(self, one_more: Column | None = None) -> Column:
+        """The belief that follows from a row's prior and tallies, with `one_more` outcome in the tally it names."""
+        shifts = []
+        for outcome in self.outcomes:
+            times = F.col(outcome.tally)
+            if one_more is not None:
+                times += (one_more == outcome.tally).cast("int")
+            shifts.append(evidence(times, outcome.if_true, outcome.if_false))
         return posterior("prior", reduce(add, shifts))
 
 
@@ -78,6 +83,19 @@ def belief_trajectory(events: DataFrame, model: BeliefModel, entity: Sequence[st
     return steps.unionByName(starts, allowMissingColumns=True)
 
 
+def next_outcome_scenarios(final: DataFrame, model: BeliefModel) -> DataFrame:
+    """For each row of `final_beliefs` and each kind of ``next_outcome``: its ``chance`` and the ``belief_after`` it."""
+    kinds = [
+        F.struct(
+            F.lit(outcome.tally).alias("next_outcome"),
+            total_probability("belief", outcome.if_true, outcome.if_false).alias("chance"),
+        )
+        for outcome in model.outcomes
+    ]
+    scenarios = final.select("*", F.inline(F.array(*kinds)))
+    return scenarios.withColumn("belief_after", model.belief(one_more=F.col("next_outcome")))
+
+
 def attempts_to_target(rate: ColumnOrName, target: float) -> Column:
     """The fewest independent attempts that give a `target` chance of one success; null if the rate is 0."""
     rate = column(rate)

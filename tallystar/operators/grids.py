@@ -27,12 +27,6 @@ def log_point(number: Column, size: Column, points: int) -> Column:
     return F.when(number >= points - 1, size).otherwise(F.floor(F.pow(size, number / max(points - 1, 1))))
 
 
-def log_points(size: Column, points: int) -> Column:
-    """The ascending array of the distinct values of `log_point`."""
-    numbers = F.sequence(F.lit(0), F.lit(points - 1))
-    return F.array_distinct(F.transform(numbers, lambda number: log_point(number, size, points)))
-
-
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Spread a table over all shuffle partitions before a step that multiplies its rows.
 

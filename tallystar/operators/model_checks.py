@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.distributions import Binomial, ContinuousModel, InvertibleModel, Normal, Poisson
 from tallystar.functions.numeric import is_finite, ratio
 from tallystar.operators.histograms import frequency_table, histogram
-from tallystar.operators.ranks import rank_rows
+from tallystar.operators.ranks import rank_rows, rank_values, summarize_ranks
 
 
 def pit_calibration(
@@ -22,11 +22,14 @@ def pit_calibration(
     By the probability integral transform, the right model gives density 1 in every bin. Groups without a model
     are left out.
     """
-    key, x = F.col(group), F.col(value)
-    level = F.coalesce(*[F.when(key == name, model.cdf(x)) for name, model in models.items()])
-    # Spark copies a computed column into every filter on it, but not one that comes out of a generator.
-    levels = df.where(key.isin(*models) & is_finite(x)).select(group, F.explode(F.array(level)).alias("_level"))
-    return histogram(levels, "_level", bins, [group], (0, 1))
+    return histogram(_model_levels(df, value, group, models), "_level", bins, [group], (0, 1))
+
+
+def kolmogorov_distance(df: DataFrame, value: str, group: str, models: Mapping[str, ContinuousModel]) -> DataFrame:
+    """Per modelled group: ``n`` and the exact largest ``distance`` between its empirical and its model CDF."""
+    ranked = rank_values(_model_levels(df, value, group, models), "_level", [group])
+    distance = F.expr("max(greatest(value - below / n, (below + copies) / n - value))")
+    return summarize_ranks(ranked, [group], distance=distance)
 
 
 def quantile_map(
@@ -101,3 +104,11 @@ def dispersion_check(df: DataFrame, value: str, model: Binomial, by: Sequence[st
         "max_count",
         closer.alias("closer_model"),
     )
+
+
+def _model_levels(df: DataFrame, value: str, group: str, models: Mapping[str, ContinuousModel]) -> DataFrame:
+    """The ``_level`` of each finite value under its group's model CDF."""
+    key, x = F.col(group), F.col(value)
+    level = F.coalesce(*[F.when(key == name, model.cdf(x)) for name, model in models.items()])
+    # Spark copies a computed column into every filter on it, but not one that comes out of a generator.
+    return df.where(key.isin(*models) & is_finite(x)).select(group, F.explode(F.array(level)).alias("_level"))

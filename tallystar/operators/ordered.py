@@ -28,23 +28,23 @@ def running_sums(
     """Add, for each named amount, its sum over the group's rows up to and including this one. Null adds 0.
 
     `totals` names further columns, each holding the whole group's sum of one of the amounts. With `distinct`,
-    repeated rows count once; asking for that here lets the ranges be planned without the shuffle it takes.
+    repeated rows count once, which is cheaper than removing them first.
     """
     totals = totals or {}
     ranges = Ranges.plan(df, order, by)
-    df = df.distinct() if distinct else df
     terms = {f"_{name}": F.zeroifnull(amount) for name, amount in amounts.items()}
     rows = df.withColumns(terms)
 
     so_far = ranges.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ranges.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = ranges.label(rows).withColumns(
+    local = ranges.label(rows, distinct=distinct).withColumns(
         {name: F.sum(f"_{name}").over(so_far) for name in amounts}
         | {total: F.sum(f"_{name}").over(whole) for total, name in totals.items()}
     )
 
     types = dict(local.dtypes)
-    return ranges.annotate(local, ranges.summary(rows, {term: term for term in terms})).select(
+    per_range = ranges.summary(rows, {term: term for term in terms}, distinct=distinct)
+    return ranges.annotate(local, per_range).select(
         *df.columns,
         *[(F.col(name) + F.zeroifnull(f"_{name}_before")).cast(types[name]).alias(name) for name in amounts],
         *[F.coalesce(f"_{name}_overall", total).cast(types[total]).alias(total) for total, name in totals.items()],
@@ -68,15 +68,14 @@ def with_previous(
 ) -> DataFrame:
     """Add, under the given names, the `values` of the group's previous row; null in its first row."""
     ranges = Ranges.plan(df, order, by)
-    df = df.distinct() if distinct else df
     carried = F.struct(*[F.col(value).alias(name) for name, value in values.items()])
     handed_over = (
-        ranges.label(df, only_cut=True)
+        ranges.cut_groups(df, distinct=distinct)
         .groupBy(*by, RANGE)
         .agg(F.max_by(carried, F.struct(*order)).alias("_last"))
         .withColumn("_last", F.lag("_last").over(Window.partitionBy(*by).orderBy(RANGE)))
     )
-    local = ranges.label(df).withColumn("_previous", F.lag(carried).over(ranges.window))
+    local = ranges.label(df, distinct=distinct).withColumn("_previous", F.lag(carried).over(ranges.window))
     joined = ranges.annotate(local, handed_over).withColumn("_previous", F.coalesce("_previous", "_last"))
     return joined.select(*df.columns, "_previous.*")
 
@@ -125,7 +124,7 @@ def top_per_group(
 ) -> DataFrame:
     """The first `count` rows of each group, numbered in column `rank`.
 
-    Spark applies the limit in every input partition before it shuffles, so a large group does no harm.
+    Spark applies a limit of up to 1,000 in every input partition before it shuffles, so large groups do no harm.
     """
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return df.withColumn(rank, position).where(F.col(rank) <= count).withColumn(rank, F.col(rank).cast("long"))

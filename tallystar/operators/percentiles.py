@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.numeric import clamp, is_finite
-from tallystar.operators.grids import log_point, log_points
+from tallystar.operators.grids import log_point
 from tallystar.operators.joins import attach, measured
 from tallystar.operators.ordered import number_rows
 from tallystar.operators.ranges import RANGE, Ranges
@@ -125,24 +125,13 @@ def checkpoint_medians(
     only the rows of that range are ranked for it.
     """
     entries = materialize(_checkpoint_entries(df, value, order, by, points))
-    rows = Ranges.plan(entries, ["value"], by).label(entries)
-
-    earlier_ranges = Window.partitionBy(*by, "n").orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    middle_ranges = (
-        rows.groupBy(*by, "_size", RANGE, "_entry")
-        .count()
-        .withColumn("n", F.explode(log_points(F.col("_size"), points)))
-        .where("_entry <= n")
-        .groupBy(*by, "n", RANGE)
-        .agg(F.sum("count").alias("_here"))
-        .withColumn("_before", F.zeroifnull(F.sum("_here").over(earlier_ranges)))
-        .where(f"_before <= {MEDIAN.ceiling_sql} AND {MEDIAN.floor_sql} < _before + _here")
-    )
+    rows = Ranges.plan(entries, ["value"], by, fine=True).label(entries)
+    middle_ranges = _middle_ranges(rows.groupBy(*by, "_size", RANGE, "_entry").count(), by, points)
 
     earlier_values = Window.partitionBy(*by, "n").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
     return (
         attach(rows, measured(middle_ranges), [*by, RANGE])
-        .where("_entry <= n")
+        .where("_entry <= _point")
         .groupBy(*by, "n", "value")
         .agg(F.count("*").alias("copies"), F.min("_before").alias("_before"))
         .withColumn(
@@ -155,12 +144,30 @@ def checkpoint_medians(
 
 
 def _checkpoint_entries(df: DataFrame, value: str, order: Sequence[str], by: Sequence[str], points: int) -> DataFrame:
-    """Each value with its group's ``_size`` and the first checkpoint, ``_entry``, that takes it in."""
+    """Each value with its group's ``_size`` and, as ``_entry``, the number of the first checkpoint to include it."""
     finite = df.where(is_finite(value)).select(*by, *order, F.col(value).alias("value"))
     position, size = F.col("_position"), F.col("_size")
     # Inverting the spacing can miss by one through rounding, so the neighbours are tried too.
     estimate = F.zeroifnull(F.ceil(F.try_divide(F.ln(position), F.ln(size)) * (points - 1)))
-    candidates = [log_point(F.col("_estimate") + offset, size, points) for offset in (-1, 0, 1)]
-    entry = F.coalesce(*[F.when(candidate >= position, candidate) for candidate in candidates])
+    candidates = [F.greatest(F.col("_estimate") + offset, F.lit(0)) for offset in (-1, 0, 1)]
+    entry = F.coalesce(*[F.when(log_point(number, size, points) >= position, number) for number in candidates])
     numbered = number_rows(finite, "_position", order, by, size="_size").withColumn("_estimate", estimate)
     return numbered.select(*by, "value", "_size", entry.alias("_entry"))
+
+
+def _middle_ranges(counts: DataFrame, by: Sequence[str], points: int) -> DataFrame:
+    """For each checkpoint ``_point`` of ``n`` values: the ranges that hold its median, and the values ``_before``."""
+    over_time = Window.partitionBy(*by, RANGE).orderBy("_entry")
+    earlier_ranges = Window.partitionBy(*by, "_point").orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    point, size = F.col("_point"), F.col("_size")
+    return (
+        counts.withColumns(
+            {"_here": F.sum("count").over(over_time), "_until": F.lead("_entry", 1, points).over(over_time) - 1}
+        )
+        .withColumn("_point", F.explode(F.sequence("_entry", "_until")))
+        .withColumn("n", log_point(point, size, points))
+        .where((point == 0) | (F.col("n") > log_point(point - 1, size, points)))
+        .withColumn("_before", F.zeroifnull(F.sum("_here").over(earlier_ranges)))
+        .where(f"_before <= {MEDIAN.ceiling_sql} AND {MEDIAN.floor_sql} < _before + _here")
+        .select(*by, RANGE, "_point", "n", "_before")
+    )

@@ -66,46 +66,61 @@ class Ranges:
     """Where the large groups of a table are cut. `cuts` is None if every group is small enough as it is.
 
     The cuts are fixed values, so all readers of the table and all retried tasks agree on a row's range.
+    `crowded` says that the rows with one single position in the order would fill a range by themselves. With
+    `isolated_cuts`, rows that equal a cut get a range of their own, and exactly those ranges have odd numbers.
     """
 
     by: Sequence[str]
     order: Sequence[str]
     cuts: DataFrame | None = None
     most_cuts: int = 0
+    crowded: bool = False
+    isolated_cuts: bool = False
 
     @classmethod
     def plan(cls, df: DataFrame, order: Sequence[str], by: Sequence[str] = (), *, fine: bool = False) -> Ranges:
         """Choose cuts from two narrow passes over `df`. `fine` ranges pay off when most will be skipped."""
         sample, stride = _sample(df.select(*by, _sort_key(order).alias("_key")), fine)
         every_nth = f"filter(sort_array(collect_list(_key)), (key, i) -> i > 0 AND i % {stride} = 0)"
-        cuts = sample.groupBy(*by).agg(F.array_distinct(F.expr(every_nth)).alias("_cuts"))
-        found = cuts.where("size(_cuts) > 0").toArrow()
-        if not found.num_rows:
+        found = (
+            sample.groupBy(*by)
+            .agg(F.expr(every_nth).alias("_picks"))
+            .where("size(_picks) > 0")
+            .selectExpr("*", "array_distinct(_picks) AS _cuts", "size(_cuts) < size(_picks) AS _crowded")
+            .drop("_picks")
+        )
+        fixed = found.toArrow()
+        if not fixed.num_rows:
             return cls(by, order)
-        most_cuts = pc.max(pc.list_value_length(found["_cuts"])).as_py()
-        return cls(by, order, df.sparkSession.createDataFrame(found, cuts.schema), most_cuts)
+        cuts = df.sparkSession.createDataFrame(fixed, found.schema).drop("_crowded")
+        most_cuts = pc.max(pc.list_value_length(fixed["_cuts"])).as_py()
+        return cls(by, order, cuts, most_cuts, pc.any(fixed["_crowded"]).as_py())
 
     @property
     def window(self) -> WindowSpec:
         """The rows of one range, in order."""
         return Window.partitionBy(*self.by, RANGE).orderBy(*self.order)
 
-    def label(self, df: DataFrame, *, only_cut: bool = False, isolate_cuts: bool = False) -> DataFrame:
-        """Add `RANGE`, which rises with the order within a group.
+    def label(self, df: DataFrame, *, distinct: bool = False) -> DataFrame:
+        """Add `RANGE`, which rises with the order within a group. With `distinct`, drop repeated rows too.
 
-        With `only_cut`, groups without cuts are left out. With `isolate_cuts`, rows that equal a cut get a
-        range to themselves, and exactly those ranges have odd numbers.
+        Repeats are normally dropped where they meet in `window`, which takes no shuffle of its own. Only if
+        one row has enough copies to crowd a task are they merged beforehand.
         """
-        if self.cuts is None:
-            return df.withColumn(RANGE, F.lit(0)).where(F.lit(not only_cut))
-        keyed = df.withColumn("_key", _sort_key(self.order))
-        rows = join_groups(keyed, F.broadcast(self.cuts), self.by, "inner" if only_cut else "left")
-        rows = count_reached(rows, RANGE, self.most_cuts, "_key >= get(_cuts, {i} - 1)")
-        if isolate_cuts:
-            rows = rows.withColumn(RANGE, F.expr(f"2 * {RANGE} - IF(_key = get(_cuts, {RANGE} - 1), 1, 0)"))
-        return rows.drop("_key", "_cuts")
-
-    def summary(self, df: DataFrame, amounts: Mapping[str, ColumnOrName], **label_options: bool) -> DataFrame:
+        if distinct and self.crowded:
+            return self._labelled(df.distinct(), "left")
+        rows = self._labelled(df, "left")
+        if distinct:
+            is_first = F.rank().over(self.window) == F.row_number().over(self.window)
+            rows = rows.withColumn("_first", is_first).where("_first").drop("_first")
+        return rows
+
+    def cut_groups(self, df: DataFrame, *, distinct: bool = False) -> DataFrame:
+        """Like `label`, but only the rows of groups that have cuts, to be aggregated by range."""
+        rows = self._labelled(df, "inner")
+        return rows.distinct() if distinct else rows
+
+    def summary(self, df: DataFrame, amounts: Mapping[str, ColumnOrName], *, distinct: bool = False) -> DataFrame:
         """One row per occupied range of the cut groups.
 
         For each named amount, ``<name>_here`` is its sum in the range, ``<name>_before`` its sum in the group's
@@ -115,7 +130,7 @@ class Ranges:
         earlier = across.rowsBetween(Window.unboundedPreceding, -1)
         overall = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return (
-            self.label(df, only_cut=True, **label_options)
+            self.cut_groups(df, distinct=distinct)
             .groupBy(*self.by, RANGE)
             .agg(*[F.sum(amount).alias(f"{name}_here") for name, amount in amounts.items()])
             .withColumns(
@@ -128,6 +143,15 @@ class Ranges:
         """Join one row per range, of which there are at most ``2 * MAX_CUTS``. Uncut groups get nulls."""
         return join_groups(labelled, F.broadcast(per_range), [*self.by, RANGE], "left")
 
+    def _labelled(self, df: DataFrame, how: str) -> DataFrame:
+        if self.cuts is None:
+            return df.withColumn(RANGE, F.lit(0)).where(F.lit(how == "left"))
+        rows = join_groups(df.withColumn("_key", _sort_key(self.order)), F.broadcast(self.cuts), self.by, how)
+        rows = count_reached(rows, RANGE, self.most_cuts, "_key >= get(_cuts, {i} - 1)")
+        if self.isolated_cuts:
+            rows = rows.withColumn(RANGE, F.expr(f"2 * {RANGE} - IF(_key = get(_cuts, {RANGE} - 1), 1, 0)"))
+        return rows.drop("_key", "_cuts")
+
 
 def _sort_key(order: Sequence[str]) -> Column:
     return F.col(order[0]) if len(order) == 1 else F.struct(*order)

@@ -7,6 +7,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -116,9 +117,9 @@ def rank_rows(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     SQL's RANK is ``below + 1``. A value frequent enough to crowd a task is all but certain to be a cut. Its rows
     take their figures from the range summary, so they need not meet and stay spread as they were read.
     """
-    ranges = Ranges.plan(df, [value], by)
+    ranges = replace(Ranges.plan(df, [value], by), isolated_cuts=True)
     on_cut = F.col(RANGE) % 2 == 1
-    rows = ranges.label(df, isolate_cuts=True).withColumn("_spread", F.when(on_cut, F.spark_partition_id()))
+    rows = ranges.label(df).withColumn("_spread", F.when(on_cut, F.spark_partition_id()))
 
     window = Window.partitionBy(*by, RANGE, "_spread").orderBy(value)
     local = rows.withColumns(
@@ -128,7 +129,7 @@ def rank_rows(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
             "n": F.count("*").over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
         }
     )
-    return ranges.annotate(local, ranges.summary(df, {"_rows": F.lit(1)}, isolate_cuts=True)).select(
+    return ranges.annotate(local, ranges.summary(df, {"_rows": F.lit(1)})).select(
         *df.columns,
         (F.col("below") + F.zeroifnull("_rows_before")).alias("below"),
         F.when(on_cut, F.col("_rows_here")).otherwise(F.col("_through") - F.col("below")).alias("copies"),

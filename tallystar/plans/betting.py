@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.labels import mapped
 from tallystar.functions.numeric import ratio
 from tallystar.operators import ledgers
-from tallystar.operators.histograms import histogram
+from tallystar.operators.histograms import frequency_table, histogram
 from tallystar.operators.ordered import with_previous
 from tallystar.operators.stability import proportion_convergence
 from tallystar.plans.inputs import read_table, stream_table
@@ -77,6 +77,12 @@ def loss_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledgers.loss_streaks(_bets(spark, data_dir), ["bettor_id"], "step_no", "net_change", BANKROLL)
 
 
+def streak_length_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often runs of losses have each length, beside a fair coin's halving from one length to the next."""
+    lengths = frequency_table(loss_streaks(spark, data_dir), "losses").withColumnRenamed("count", "streaks")
+    return lengths.withColumn("fair_frequency", F.pow(0.5, "losses"))
+
+
 def doubling_discipline(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the bettors of each strategy really double their stake after a loss."""
     previous = {"last_stake": "stake", "last_change": "net_change"}

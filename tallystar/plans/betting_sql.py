@@ -74,6 +74,13 @@ SELECT bettor_id, min(step_no) AS first_step, max(step_no) AS last_step, count(*
 FROM settled WHERE net_change < 0 GROUP BY bettor_id, island
 """
 
+STREAK_LENGTH_CHECK = f"""
+WITH runs AS ({LOSS_STREAKS})
+SELECT losses, count(bettor_id) AS streaks, count(bettor_id) / max(n) AS frequency, pow(0.5, losses) AS fair_frequency
+FROM (SELECT count(*) AS n, unnest(generate_series(min(losses), max(losses))) AS losses FROM runs)
+LEFT JOIN runs USING (losses) GROUP BY losses
+"""
+
 DOUBLING_DISCIPLINE = f"""
 SELECT strategy, count(*) AS bets_after_loss, count(*) FILTER (stake = 2 * last_stake::DECIMAL(28, 2)) AS doubled,
        doubled / bets_after_loss AS doubled_share

@@ -40,6 +40,12 @@ def discouraged_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return _outlook(spark, data_dir).where("belief < prior / 2").select(*SEARCH, "prior", "belief", "belief_drop")
 
 
+def next_outcome_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each search's belief would stand after one more rejection or interview, and how likely each is."""
+    scenarios = beliefs.next_outcome_scenarios(_outlook(spark, data_dir), MODEL)
+    return scenarios.select(*SEARCH, "belief", "next_outcome", "chance", "belief_after")
+
+
 def applications_needed_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applications that the average applicant for each role type needs for a good chance of an interview."""
     roles = _outlook(spark, data_dir).groupBy("role_type")

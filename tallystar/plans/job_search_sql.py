@@ -25,6 +25,15 @@ DISCOURAGED_SEARCHES = f"""
 SELECT applicant_id, role_type, prior, belief, belief_drop FROM {_SEARCHES} WHERE belief < prior / 2
 """
 
+NEXT_OUTCOME_SCENARIOS = f"""
+SELECT applicant_id, role_type, belief, 'interviews' AS next_outcome, interview_rate AS chance,
+       0.45 * belief / chance AS belief_after
+FROM {_SEARCHES}
+UNION ALL
+SELECT applicant_id, role_type, belief, 'rejections', 1 - interview_rate AS chance, 0.55 * belief / chance
+FROM {_SEARCHES}
+"""
+
 APPLICATIONS_NEEDED_BY_ROLE = f"""
 SELECT *, {_NEEDED} AS applications_needed
 FROM (SELECT role_type, count(*) AS searches, avg(interview_rate) AS interview_rate FROM {_SEARCHES} GROUP BY ALL)

@@ -125,6 +125,13 @@ def pit_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.selectExpr("series", "bin", "count AS readings", "density")
 
 
+def model_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each series strays from its model at worst, and whether that is more than chance allows at 5%."""
+    models = MODELS | {"resonance": RESONANCE, "uniform": Beta(1, 1)}
+    distances = model_checks.kolmogorov_distance(_draws(spark, data_dir), "x", "series", models)
+    return distances.withColumn("misfit", F.col("distance") * F.sqrt("n") > math.sqrt(math.log(2 / 0.05) / 2))
+
+
 def quantile_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading moved to the same rank in a Cauchy, an exponential and a normal distribution."""
     targets = {"as_cauchy": RESONANCE, "as_exponential": MODELS["exponential"], "as_normal": MODELS["normal"]}

@@ -89,6 +89,17 @@ SELECT risk_group, count(*) AS rounds, avg(found) AS mean_precision, stddev_pop(
 FROM fortnights GROUP BY ALL
 """
 
+RETEST_CONFIRMATION = f"""
+WITH runs AS (
+    SELECT *, row_number() OVER history AS positives FROM {_CONFIRMED}
+    WINDOW history AS (PARTITION BY person_id ORDER BY tested_at NULLS LAST, test_id)
+    QUALIFY positives <= 3 AND count(*) FILTER (test_positive) OVER history = positives
+)
+SELECT risk_group, positives, count(*) AS persons, avg(infected::INT) AS observed,
+       1 / (1 + (1 - prior) / prior * pow(0.05 / 0.97, positives)) AS expected
+FROM runs WHERE prior IS NOT NULL GROUP BY risk_group, prior, positives
+"""
+
 RETEST_FREQUENCY = f"""
 WITH taken AS (SELECT person_id, count(*) AS tests FROM {_TESTS} GROUP BY ALL)
 SELECT tests, count(person_id) AS persons, count(person_id) / max(n) AS frequency

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.numeric import clamp, is_finite
+from tallystar.functions.numeric import clamp, is_finite, ratio
 from tallystar.operators import histograms, inequality, pareto, percentiles, profiles
+from tallystar.operators.joins import lookup, measured
+from tallystar.operators.ordered import first_per_group, top_per_group, with_previous
 from tallystar.operators.ranks import MEDIAN, rank_values, summarize_ranks
 from tallystar.operators.regression import linear_fit
 from tallystar.plans.inputs import read_table
@@ -20,6 +22,9 @@ CAPITAL_THRESHOLD = 20.0
 # A spending bias beyond this, either way, makes a household a spender or a saver.
 NOTABLE_BIAS = 0.1
 
+# Losing this fraction of one's wealth within a period counts as a heavy loss.
+HEAVY_LOSS = 0.2
+
 PERCENTS = (5, 10, 25, 50, 75, 80, 90, 95, 99)
 
 _PERIOD = ["period_no"]
@@ -130,6 +135,29 @@ def saver_spender_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.withColumnRenamed("n", "households")
 
 
+def saver_spender_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole history of the first three households that entered the panel in each outer tenth of spending."""
+    panel = _panel(spark, data_dir)
+    entries = first_per_group(panel.where(is_finite("spending_bias")), _PERIOD, ["household_id"])
+    biases = materialize(entries.select("household_id", "spending_bias"))
+    cohorts = percentiles.outer_cohorts(biases, "spending_bias", 0.1, ("saver", "spender"))
+    examples = measured(top_per_group(cohorts, 3, ["household_id"], ["cohort"]).select("household_id", "cohort"))
+    histories = lookup(panel.where(is_finite("wealth")), examples, "household_id")
+    return histories.select("cohort", "household_id", "period_no", "wealth")
+
+
+def wealth_shocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crashes and private misfortune: the median growth since the period before, and who lost a fifth or more."""
+    held = _panel(spark, data_dir).drop("spending_bias").where(is_finite("wealth"))
+    paired = with_previous(held, {"last_period": "period_no", "last_wealth": "wealth"}, _PERIOD, ["household_id"])
+    comparable = paired.where("last_period = period_no - 1 AND last_wealth > 0")
+    growth = materialize(comparable.select("period_no", (ratio("wealth", "last_wealth") - 1).alias("growth")))
+    losses = growth.groupBy(_PERIOD).agg(
+        F.count("*").alias("households"), F.count_if(F.col("growth") <= -HEAVY_LOSS).alias("heavy_losses")
+    )
+    return losses.join(percentiles.medians(growth, "growth", _PERIOD, "median_growth"), _PERIOD)
+
+
 def spending_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much wealth goes with each unit of spending bias, as a least-squares line."""
     return linear_fit(_panel(spark, data_dir), "spending_bias", "wealth", _PERIOD)

@@ -132,6 +132,27 @@ FROM (SELECT *, 'saver' AS cohort, p10 AS threshold FROM households WHERE spendi
 GROUP BY ALL
 """
 
+SAVER_SPENDER_HISTORIES = f"""
+WITH entries AS (
+    SELECT household_id, 0 AS period_no, arg_min(spending_bias, p.period_no) AS bias
+    FROM wealth_panel AS p WHERE isfinite(spending_bias) GROUP BY household_id
+), judged AS (
+    SELECT * EXCLUDE (v) FROM entries JOIN {_sorted("entries", 10, 90, column="bias")} USING (period_no)
+), examples AS (
+    (SELECT 'saver' AS cohort, household_id FROM judged WHERE bias <= p10 ORDER BY household_id LIMIT 3)
+    UNION ALL
+    (SELECT 'spender', household_id FROM judged WHERE bias >= p90 ORDER BY household_id LIMIT 3)
+)
+SELECT cohort, household_id, period_no, wealth FROM examples JOIN {_FINITE} USING (household_id)
+"""
+
+WEALTH_SHOCKS = f"""
+SELECT now.period_no, count(*) AS households, count(*) FILTER (now.wealth / old.wealth - 1 <= -0.2) AS heavy_losses,
+       median(now.wealth / old.wealth - 1) AS median_growth
+FROM {_FINITE} AS now JOIN {_FINITE} AS old ON now.household_id = old.household_id AND now.period_no = old.period_no + 1
+WHERE old.wealth > 0 GROUP BY ALL
+"""
+
 SPENDING_EFFECT = f"""
 SELECT period_no, count(*) AS n,
        IF(count(DISTINCT spending_bias) > 1, regr_slope(wealth, spending_bias), NULL) AS slope,

@@ -22,6 +22,7 @@ from tallystar.sources.specs import TableSpec
 
 LINES_SCHEMA = "delivery_id bigint, table_name string, file_no bigint, line_no bigint, line_text string"
 FILE_KEY = ["delivery_id", "table_name", "file_no"]
+IS_RECORD = "line_no > 1 AND line_text != ''"
 
 # Field contents that mean "no value", whether quoted or not.
 MISSING_MARKERS = ("", "NaN", "NaT")
@@ -75,11 +76,11 @@ def read_delivery(spark: SparkSession, folder: str, delivery_id: int, specs: Seq
 
 
 def split_records(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
-    """The records of the given tables, each with one of ``texts`` per declared column unless it is ``malformed``.
+    """The records of the given tables, each with its unquoted ``fields``, or null there if it is malformed.
 
-    A text is null for a missing value. ``positions`` tells which field of the file held each column, from 1, or
-    0 if none did. A record is malformed if its quoting is broken, if its field count differs from the header's,
-    or if that header is missing, repeats a name or has an unknown one.
+    ``positions`` tells for each declared column which field holds it, or -1 if the file lacks it. A record is
+    malformed if its quoting is broken, if its field count differs from the header's, or if that header is
+    missing, repeats a name or has an unknown one.
     """
     lines = lines.where(F.col("table_name").isin([spec.name for spec in specs]))
     declared = F.split(mapped("table_name", {spec.name: ",".join(spec.names) for spec in specs}), ",")
@@ -89,16 +90,13 @@ def split_records(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
         .selectExpr(
             *FILE_KEY,
             "IF(array_intersect(names, declared) = names, size(names), NULL) AS width",
-            "transform(declared, name -> int(array_position(names, name))) AS positions",
+            "transform(declared, name -> int(array_position(names, name)) - 1) AS positions",
         )
     )
-    text = "get(fields, position - 1)"
-    texts = f"transform(positions, position -> IF({text} IN {MISSING_MARKERS}, NULL, {text}))"
     return (
-        lookup(lines.where("line_no > 1 AND line_text != ''"), measured(headers), FILE_KEY, "left")
+        lookup(lines.where(IS_RECORD), measured(headers), FILE_KEY, "left")
         .withColumn("fields", F.expr(_FIELDS))
-        .withColumn("malformed", F.expr("(size(fields) = width) IS NOT TRUE"))
-        .selectExpr(*FILE_KEY, "line_no", "malformed", "positions", f"IF(malformed, NULL, {texts}) AS texts")
+        .selectExpr(*FILE_KEY, "line_no", "positions", "IF(size(fields) = width, fields, NULL) AS fields")
     )
 
 
@@ -109,27 +107,33 @@ def typed_records(lines: DataFrame, spec: TableSpec) -> DataFrame:
     takes its default, if it has one, and ``<column>_defaulted`` says so.
     """
     slots = list(enumerate(spec.columns))
-    typed = split_records(lines, [spec]).selectExpr(
-        "*", *[f"{typed_value(f'texts[{slot}]', column.type)} AS {column.name}" for slot, column in slots]
+    typed = (
+        split_records(lines, [spec])
+        .selectExpr("*", *[f"get(fields, positions[{slot}]) AS _{column.name}" for slot, column in slots])
+        .selectExpr("*", *[f"{typed_value(f'_{column.name}', column.type)} AS {column.name}" for _, column in slots])
     )
     flags = []
     for slot, column in slots:
         if column.default is not None:
-            absent = F.expr(f"NOT malformed AND positions[{slot}] = 0")
+            absent = F.expr(f"fields IS NOT NULL AND positions[{slot}] < 0")
             typed = typed.withColumn(column.name, F.when(absent, column.default).otherwise(F.col(column.name)))
             flags.append(absent.alias(f"{column.name}_defaulted"))
     ill_typed = " + ".join(
-        f"IF({column.name} IS NULL AND texts[{slot}] IS NOT NULL, 1, 0)"
-        for slot, column in slots
+        f"IF({column.name} IS NULL AND {is_present(f'_{column.name}')}, 1, 0)"
+        for column in spec.columns
         if column.type in TYPE_FORMS
     )
-    return typed.select(
-        "delivery_id", "file_no", "line_no", *spec.names, "malformed", F.expr(ill_typed).alias("ill_typed"), *flags
-    )
+    checks = [F.isnull("fields").alias("malformed"), F.expr(ill_typed).alias("ill_typed")]
+    return typed.select("delivery_id", "file_no", "line_no", *spec.names, *checks, *flags)
+
+
+def is_present(text: str) -> str:
+    """SQL for whether a field holds a value; null if there is no such field."""
+    return f"NOT array_contains(array{MISSING_MARKERS}, {text})"
 
 
 def typed_value(text: str, column_type: str) -> str:
-    """SQL for a field's text as a value of the column's type; null if it is ill-typed."""
+    """SQL for a field's text as a value of the column's type; null if it is missing or ill-typed."""
     if column_type == "string":
-        return text
+        return f"IF({is_present(text)}, {text}, NULL)"
     return f"IF({text} RLIKE r'\\A{TYPE_FORMS[column_type]}\\z', try_cast({text} AS {column_type}), NULL)"

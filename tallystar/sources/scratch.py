@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallystar.session import is_local
 from tallystar.sources.filesystem import FileSystem
 
 _materialized: ContextVar[list[FileSystem] | None] = ContextVar("materialized", default=None)
@@ -26,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.split("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tallystar-"))
         root = context.getCheckpointDir()

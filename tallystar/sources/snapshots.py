@@ -65,6 +65,11 @@ class Snapshot:
     def paths(self, name: str) -> list[str]:
         return [f"{self.location}/{name}/{folder}" for folder in self.tables[name].folders]
 
+    def pattern(self, name: str) -> str:
+        """A table's `paths` as one path or glob, for readers that take only one."""
+        folders = self.tables[name].folders or ["empty"]
+        return f"{self.location}/{name}/" + (folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}")
+
     def table(self, name: str, writes: slice = ALL_WRITES) -> DataFrame:
         """A table's rows, or only those that some of its `writes` added, counted from the oldest."""
         if name not in self.tables:
@@ -92,13 +97,13 @@ class Snapshot:
         written = {name: write.result() for name, write in writes.items()}
         return replace(self, tables={**self.tables, **written})
 
-    def with_rows(self, name: str, rows: DataFrame) -> Snapshot:
+    def with_rows(self, name: str, rows: DataFrame, **write_options: Any) -> Snapshot:
         """A draft with `rows` appended to a table, matched by column name. Stored rows are not rewritten."""
         stored = self.tables.get(name) or StoredTable(rows.schema.toNullable().toDDL())
         schema = StructType.fromDDL(stored.schema)
         if sorted(rows.columns) != sorted(schema.names):
             raise ValueError(f"{name} has the columns {schema.names}, not {rows.columns}")
-        added = self._write(name, rows.to(schema), stored.file_format, {})
+        added = self._write(name, rows.to(schema), stored.file_format, write_options)
         grown = replace(stored, folders=stored.folders + added.folders)
         return replace(self, tables={**self.tables, name: grown})
 

@@ -14,14 +14,20 @@ _TABLE = "files"
 def replay_table(spark: SparkSession, path: str, schema: str, location: str, batches: int = 3) -> DataFrame:
     """The Parquet table at `path` as a stream of about `batches` batches.
 
-    A table with enough files is streamed where it lies. Any other is first cut into files under `location`, once,
-    so that a restarted stream finds the files its checkpoint knows.
+    A table with enough files is streamed where it lies. Otherwise its files are cut into pieces under `location`,
+    each only once, so that a restarted stream finds the pieces its checkpoint knows. Either way, a later run picks
+    up the files that have been added since.
     """
     table = spark.read.schema(schema).parquet(path)
+    files = table.inputFiles()
     inbox = Snapshot.latest(spark, f"{location}/inbox")
-    if not inbox.tables and len(table.inputFiles()) < max(batches, 2):
-        inbox = inbox.with_tables({_TABLE: table}, maxRecordsPerFile=math.ceil(table.count() / batches)).commit()
-    if inbox.tables:
-        table, (path,) = inbox.table(_TABLE), inbox.paths(_TABLE)
-    files_per_batch = math.ceil(len(table.inputFiles()) / batches)
+    if inbox.tables or len(files) < max(batches, 2):
+        taken = inbox.notes.get("taken", [])
+        new = sorted(set(files) - set(taken))
+        if new or not inbox.tables:
+            rows = spark.read.schema(schema).parquet(*new)
+            pieces = inbox.with_rows(_TABLE, rows, maxRecordsPerFile=math.ceil(rows.count() / batches))
+            inbox = pieces.commit(taken=taken + new)
+        table, path = inbox.table(_TABLE), inbox.pattern(_TABLE)
+    files_per_batch = max(math.ceil(len(table.inputFiles()) / batches), 1)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)

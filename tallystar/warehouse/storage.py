@@ -61,10 +61,7 @@ class Warehouse:
         name = "`" + database.replace("`", "``") + "`"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(f'{current.location}/_catalog')}")
         for spec in STAR_TABLES:
-            table = f"{name}.{spec.name}"
-            folders = current.tables[spec.name].folders or ["empty"]
-            pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
-            location = _quoted(f"{current.location}/{spec.name}/{pattern}")
+            table, location = f"{name}.{spec.name}", _quoted(current.pattern(spec.name))
             if self.spark.catalog.tableExists(table):
                 self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
             else:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.labels import mapped
-from tallystar.sources.deliveries import TYPE_FORMS, split_records, typed_value
+from tallystar.sources.deliveries import IS_RECORD, TYPE_FORMS, is_present, split_records, typed_value
 from tallystar.sources.specs import ColumnSpec
 from tallystar.warehouse.calendar import build_calendar
 from tallystar.warehouse.schema import DATES, DELIVERED_TABLES, FOREIGN_KEYS
@@ -31,7 +31,9 @@ def column_faults(lines: DataFrame) -> DataFrame:
 
     A malformed record counts once, under the column name ``*``.
     """
-    broken = _cells(lines, lambda column: True).where("rule IS NOT NULL")
+    # A plain filter would be pushed below the rules as one expression too large for the JVM to compile.
+    only_if_broken = F.explode(F.when(F.isnotnull("rule"), F.array("rule")))
+    broken = _cells(lines, lambda column: True).withColumn("rule", only_if_broken)
     return broken.groupBy("delivery_id", "table_name", "column_name", "rule").agg(F.count("*").alias("violations"))
 
 
@@ -63,19 +65,19 @@ def orphaned_contracts(lines: DataFrame) -> DataFrame:
     )
 
 
+def delivery_contents(lines: DataFrame) -> DataFrame:
+    """One row per delivery: whether it is ``complete``, and under each table's name the number of its records."""
+    tables = [spec.name for spec in DELIVERED_TABLES]
+    complete = " AND ".join(f"bool_or(table_name = '{table}')" for table in tables)
+    records = [F.expr(f"count_if(table_name = '{table}' AND {IS_RECORD}) AS {table}") for table in tables]
+    return lines.groupBy("delivery_id").agg(F.expr(complete).alias("complete"), *records)
+
+
 def assess_deliveries(lines: DataFrame) -> DataFrame:
-    """One row per delivery: whether it is ``complete``, whether it is ``faulty``, and a record count per table."""
+    """`delivery_contents`, and whether any record of the delivery is ``faulty``."""
     usage = _with_calendar(_key_usage(_cells(lines, lambda column: True)))
     faults = usage.groupBy("delivery_id").agg(F.expr(f"bool_or(broken > 0 OR holders > 1 OR {_ORPHAN}) AS faulty"))
-    tables = [spec.name for spec in DELIVERED_TABLES]
-    contents = lines.groupBy("delivery_id").agg(
-        F.expr(" AND ".join(f"bool_or(table_name = '{table}')" for table in tables)).alias("complete"),
-        *[
-            F.expr(f"count_if(table_name = '{table}' AND line_no > 1 AND line_text != '') AS {table}")
-            for table in tables
-        ],
-    )
-    return contents.join(faults, "delivery_id", "left").fillna({"faulty": False})
+    return delivery_contents(lines).join(faults, "delivery_id", "left").fillna({"faulty": False})
 
 
 def _cells(lines: DataFrame, wanted: Callable[[ColumnSpec], bool]) -> DataFrame:
@@ -103,12 +105,13 @@ def _cells(lines: DataFrame, wanted: Callable[[ColumnSpec], bool]) -> DataFrame:
     ill_typed = " ".join(f"WHEN '{name}' THEN {typed_value('text', name)} IS NULL" for name in TYPE_FORMS)
     return (
         split_records(lines, DELIVERED_TABLES)
-        .select("*", F.inline(F.element_at(by_table, F.expr("IF(malformed, '*', table_name)"))))
-        .withColumn("text", F.expr("texts[slot]"))
+        .select("*", F.inline(F.element_at(by_table, F.expr("IF(fields IS NULL, '*', table_name)"))))
+        .withColumn("text", F.expr("get(fields, positions[slot])"))
+        .withColumn("text", F.when(F.expr(is_present("text")), F.col("text")))
         .selectExpr(
             "*",
-            f"""CASE WHEN malformed THEN 'malformed'
-                     WHEN text IS NULL THEN IF(required AND NOT (has_default AND positions[slot] = 0), 'not_null', NULL)
+            f"""CASE WHEN fields IS NULL THEN 'malformed'
+                     WHEN text IS NULL THEN IF(required AND NOT (has_default AND positions[slot] < 0), 'not_null', NULL)
                      WHEN type = 'string' THEN IF(length(text) > max_length, 'length', NULL)
                      WHEN CASE type {ill_typed} END THEN 'type' END AS rule""",
         )

@@ -16,13 +16,14 @@ STATEMENTS = {
     name: getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None) for name, job in JOBS.items()
 }
 
-# These are random, approximate or iterative, and are held against their guarantees in test_jobs_without_sql.
+# These are random, approximate, iterative or need the normal distribution; see test_jobs_without_sql.
 WITHOUT_SQL = {
     "approx_distinct_clients",
     "approx_gini",
     "approx_wealth_quantiles",
     "batting_rate_shrinkage",
     "bootstrap_mean_error",
+    "model_distances",
     "outcome_likelihood_fit",
     "quantile_map",
     "resonance_peak_fit",

@@ -124,6 +124,23 @@ def test_quantile_map_sends_mid_ranks_through_each_target(tables):
         assert row[2:] == approx(expected, rel=1e-10, abs=0)
 
 
+def test_model_distance_is_the_largest_gap_at_any_reading(tables):
+    models = {
+        "uniform": lambda x: np.clip(x, 0, 1),
+        "resonance": lambda x: 0.5 + np.arctan(x) / math.pi,
+        "normal": np.vectorize(NormalDist().cdf),
+        "exponential": lambda x: 1 - np.exp(-np.maximum(x, 0) / 2),
+        "beta": lambda x: 1 - (1 - np.clip(x, 0, 1)) ** 5 * (1 + 5 * np.clip(x, 0, 1)),
+    }
+    expected = {}
+    for series, values in tables.groups("SELECT series, x FROM sample_draws WHERE isfinite(x)").items():
+        if series in models:
+            levels, steps = models[series](np.array(values)), np.linspace(0, 1, len(values) + 1)
+            distance = max(np.max(levels - steps[:-1]), np.max(steps[1:] - levels))
+            expected[series] = (len(values), approx(distance), distance * math.sqrt(len(values)) > 1.3581)
+    assert {row[0]: row[1:] for row in tables.run(readings.model_distances)} == expected
+
+
 def test_cauchy_fit_reaches_the_maximum(tables):
     series = tables.groups("SELECT series, x FROM sample_draws WHERE isfinite(x)")
     rows = tables.run(readings.resonance_peak_fit)

@@ -1,4 +1,6 @@
-"""With default settings, a key or a value that holds a third of the rows never lands in one task."""
+"""What the plans must do to scale. Above all, a key with a third of the rows never lands in one task."""
+
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,8 +8,9 @@ from pyspark.sql import functions as F
 from tallystar.operators.joins import fits_broadcast, lookup
 from tallystar.operators.matchups import member_records, pool_matchups
 from tallystar.operators.ordered import number_rows
+from tallystar.operators.ranges import Ranges
 from tallystar.operators.ranks import rank_rows, rank_values
-from tallystar.plans import listings, reports
+from tallystar.plans import listings, loading, readings, reports
 from tallystar.session import BROADCAST_BYTES
 from tallystar.sources.scratch import materialize
 
@@ -46,6 +49,16 @@ def test_numbering_splits_large_groups(skewed, by):
     assert largest_task_share(number_rows(skewed, "position", ["id"], by)) < 0.2
 
 
+def test_repeats_cost_a_shuffle_of_their_own_only_when_one_row_has_too_many(skewed):
+    def merged_before_the_window(df):
+        labelled = Ranges.plan(df, ["key"]).label(df, distinct=True)
+        assert labelled.count() == 10_000
+        return "HashAggregate" in plan_of(labelled)
+
+    assert merged_before_the_window(skewed.select("key"))
+    assert not merged_before_the_window(skewed.selectExpr("id % 10000 AS key"))
+
+
 def test_ranking_spreads_a_frequent_value(skewed):
     assert largest_task_share(rank_rows(skewed, "key")) < 0.2
 
@@ -78,3 +91,11 @@ def test_the_matchups_of_one_large_pool_are_complete_and_spread(cluster):
 def test_scans_read_only_what_a_job_needs(spark, sample_dir):
     assert "ReadSchema: struct<product_sk:bigint,status:string>" in plan_of(reports.status_mix(spark, sample_dir))
     assert "EqualTo(status,Active)" in plan_of(listings.lapsed_clients(spark, sample_dir))
+
+
+@pytest.mark.parametrize("job", [loading.staged_contracts_scan, loading.check_columns, readings.quantile_map])
+def test_generated_code_stays_small_enough_for_the_jvm_to_compile(spark, sample_dir, capsys, job):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    job(session, sample_dir).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000

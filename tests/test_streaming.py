@@ -78,3 +78,13 @@ def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, tmp_p
         stream = replay_table(spark, str(tmp_path / "table"), "id bigint", str(tmp_path / "job"), batches=3)
         LiveTable(stream, str(tmp_path / "job"), lambda batch: sizes.append(batch.count()), list).catch_up()
     assert sorted(sizes) == [2, 4, 4]
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_a_later_replay_takes_only_the_files_added_since(spark, tmp_path, files):
+    seen = []
+    for first in (0, 10):
+        spark.range(first, first + 10, numPartitions=files).write.mode("append").parquet(str(tmp_path / "table"))
+        stream = replay_table(spark, str(tmp_path / "table"), "id bigint", str(tmp_path / "job"), batches=3)
+        LiveTable(stream, str(tmp_path / "job"), lambda batch: seen.extend(tuples(batch)), list).catch_up()
+    assert sorted(seen) == [(number,) for number in range(20)]
