@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from difflib import get_close_matches
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,13 +127,14 @@ def build_parser() -> ArgumentParser:
     reporting.add_argument("--only", nargs="+", choices=list(report_pack(date.today())), metavar="REPORT")
 
     running = add(run, "data")
-    running.add_argument("job", choices=list(all_jobs()), metavar="JOB")
+    running.add_argument("job", type=_job_name, help="a name that the jobs command lists")
     running.add_argument("--output", metavar="PATH", help="where to keep the result, and a stream's progress")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
     if args.name == "jobs":
         for name, job in all_jobs().items():
             print(f"{name:36}{inspect.getdoc(job).splitlines()[0]}")
@@ -141,8 +143,17 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tallystar").setLevel(logging.INFO)
     settings = dict(setting.split("=", 1) for setting in args.conf)
     spark = SparkSession.getActiveSession() or build_session(args.master, settings)
-    with scratch_scope():
-        return args.command(spark, args) or 0
+    try:
+        with scratch_scope():
+            return args.command(spark, args) or 0
+    except FileNotFoundError as error:
+        parser.exit(2, f"{parser.prog}: error: {error}\n")
+
+
+def _job_name(text: str) -> str:
+    if text not in all_jobs():
+        raise ArgumentTypeError(f"unknown job; did you mean {get_close_matches(text, all_jobs(), 1, 0)[0]}?")
+    return text
 
 
 def _delivered_lines(spark: SparkSession, args: Namespace, delivery_id: int) -> DataFrame:

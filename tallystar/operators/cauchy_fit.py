@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,15 +12,19 @@ from tallystar.operators.joins import attach
 from tallystar.operators.ranks import MEDIAN, Percentile, rank_values, summarize_ranks
 from tallystar.sources.scratch import materialize
 
+# Below these, the slope and the curvature of a mean log-likelihood are rounding noise.
+_LEAST_SLOPE = 1e-14
+_LEAST_CURVATURE = 1e-13
+
 
 def cauchy_fit(
     df: DataFrame, value: str, by: Sequence[str] = (), tolerance: float = 1e-5, max_iterations: int = 100
 ) -> DataFrame:
     """Per group: ``n``, ``peak``, ``full_width`` and the ``mean_log_likelihood`` at the fit.
 
-    The fit starts from the median and quartiles. Each iteration is one aggregation over the values, and a group
-    drops out once it is within `tolerance` half widths of its maximum. If one value makes up half of a group
-    there is no unique maximum, and the three figures are null.
+    The fit starts from the median and quartiles, which also serve as its origin and unit. Each iteration is one
+    aggregation over the values, and a group drops out once it is within `tolerance` half widths of its maximum.
+    If one value makes up half of a group there is no unique maximum, and the three figures are null.
     """
     values = df.select(*by, F.col(value).cast("double").alias("_x")).where(is_finite("_x"))
     starts = materialize(
@@ -29,44 +32,46 @@ def cauchy_fit(
             rank_values(values, "_x", by, near=[0.25, 0.5, 0.75]),
             by,
             fittable=F.expr("2 * max(copies) < max(n)"),
-            peak=MEDIAN.value(),
-            half_width=(Percentile(0.75).upper() - Percentile(0.25).lower()) / 2,
+            origin=MEDIAN.value(),
+            unit=Percentile(0.75).upper() - Percentile(0.25).lower(),
         )
     )
-    finished = [starts.where("NOT fittable").select(*by, "n")]
-    guesses = starts.where("fittable").drop("fittable")
+    fits = starts.where("NOT fittable").select(*by, "n")
+    guesses = starts.where("fittable").selectExpr(*by, "n", "origin", "unit", "0D AS centre", "0.5D AS half_width")
+    settled = (F.col("distance") <= tolerance) | (F.hypot("u", "v") <= _LEAST_SLOPE)
     for _ in range(max_iterations):
         steps = materialize(_newton_steps(attach(values, guesses, by), by))
-        settled = F.col("distance") <= tolerance
-        finished.append(
-            steps.where(settled).select(*by, "n", "peak", F.expr("2 * half_width AS full_width"), "mean_log_likelihood")
-        )
+        fits = fits.unionByName(_in_original_units(steps.where(settled), by), allowMissingColumns=True)
         guesses = _advance(steps.where(~settled), by)
         if guesses.isEmpty():
-            return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), finished)
+            return fits
     raise ArithmeticError(f"the Cauchy fit did not settle within {max_iterations} iterations")
 
 
 def _newton_steps(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """The Newton step from each group's guess, measured in half widths.
 
-    Seen as a point of the hyperbolic half plane, (peak, half width) has a concave log-likelihood. Each value
+    Seen as a point of the hyperbolic half plane, (centre, half width) has a concave log-likelihood. Each value
     pulls on it with a unit vector (u, v); the gradient is their mean, and the Hessian is made of their moments.
     """
     return (
-        rows.withColumn("_angle", F.expr("2 * atan((_x - peak) / half_width)"))
-        .withColumns({"_u": F.sin("_angle"), "_v": -F.cos("_angle")})
-        .groupBy(*by, "n", "peak", "half_width")
+        rows.withColumn("_z", F.expr("((_x - origin) / unit - centre) / half_width"))
+        .withColumns({"_u": F.expr("2 * _z / (1 + _z * _z)"), "_v": F.expr("1 - 2 / (1 + _z * _z)")})
+        .groupBy(*by, "n", "origin", "unit", "centre", "half_width")
         .agg(
             F.expr("avg(_u) AS u"),
             F.expr("avg(_v) AS v"),
-            F.expr("avg(_u * _u) AS uu"),
+            F.expr(f"avg(_u * _u) + {_LEAST_CURVATURE} AS uu"),
+            F.expr(f"avg(_v * _v) + {_LEAST_CURVATURE} AS vv"),
             F.expr("avg(_u * _v) AS uv"),
-            F.expr("avg(_v * _v) AS vv"),
-            F.expr("ln(half_width / pi()) - 2 * avg(ln(hypot(half_width, _x - peak))) AS mean_log_likelihood"),
+            F.expr("2 * avg(ln(hypot(1, _z))) AS falloff"),
+        )
+        .withColumns(
+            {
+                "sideways": F.expr("(uu * u + uv * v) / (uu * vv - uv * uv)"),
+                "upward": F.expr("(uv * u + vv * v) / (uu * vv - uv * uv)"),
+            }
         )
-        .withColumn("determinant", F.expr("greatest(uu * vv - uv * uv, 1e-30D)"))
-        .selectExpr("*", "(uu * u + uv * v) / determinant AS sideways", "(uv * u + vv * v) / determinant AS upward")
         .withColumn("distance", F.hypot("sideways", "upward"))
     )
 
@@ -75,11 +80,23 @@ def _advance(steps: DataFrame, by: Sequence[str]) -> DataFrame:
     """Follow the geodesic for ``ln(1 + 2 * distance) / 2``, a damping under which the likelihood always rises."""
     return (
         steps.withColumn("length", F.expr("log1p(2 * distance) / 2"))
-        .withColumn("stretch", F.expr("half_width / (exp(-length) + (1 - upward / distance) * sinh(length))"))
-        .select(
+        .withColumn("stretched", F.expr("half_width / (exp(-length) + (1 - upward / distance) * sinh(length))"))
+        .selectExpr(
             *by,
             "n",
-            F.expr("peak + stretch * sideways / distance * sinh(length) AS peak"),
-            F.col("stretch").alias("half_width"),
+            "origin",
+            "unit",
+            "centre + stretched * sideways / distance * sinh(length) AS centre",
+            "stretched AS half_width",
         )
     )
+
+
+def _in_original_units(steps: DataFrame, by: Sequence[str]) -> DataFrame:
+    return steps.selectExpr(
+        *by,
+        "n",
+        "origin + centre * unit AS peak",
+        "2 * half_width * unit AS full_width",
+        "-ln(pi() * half_width) - ln(unit) - falloff AS mean_log_likelihood",
+    )

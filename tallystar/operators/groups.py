@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 def join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on `by` with null keys matching each other. Without keys, `right` must have at most one row."""
     if not by:
+        if how not in ("inner", "left"):
+            raise ValueError(f"a {how} join needs grouping columns")
         joined = left.withColumn("_single", right.select(F.struct("*")).scalar())
         if how == "inner":
             joined = joined.where("_single IS NOT NULL")

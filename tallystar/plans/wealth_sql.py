@@ -149,7 +149,8 @@ SELECT cohort, household_id, period_no, wealth FROM examples JOIN {_FINITE} USIN
 WEALTH_SHOCKS = f"""
 SELECT now.period_no, count(*) AS households, count(*) FILTER (now.wealth / old.wealth - 1 <= -0.2) AS heavy_losses,
        median(now.wealth / old.wealth - 1) AS median_growth
-FROM {_FINITE} AS now JOIN {_FINITE} AS old ON now.household_id = old.household_id AND now.period_no = old.period_no + 1
+FROM {_FINITE} AS now JOIN {_FINITE} AS old
+  ON now.household_id = old.household_id AND now.period_no = old.period_no::BIGINT + 1
 WHERE old.wealth > 0 GROUP BY ALL
 """
 

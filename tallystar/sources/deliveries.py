@@ -9,13 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.labels import mapped
 from tallystar.operators.constraints import union_all
 from tallystar.operators.joins import lookup, measured
-from tallystar.operators.ordered import number_rows
 from tallystar.sources.filesystem import FileSystem
 from tallystar.sources.scratch import materialize
 from tallystar.sources.specs import TableSpec
@@ -54,13 +53,21 @@ TYPE_FORMS = {
 def read_delivery(spark: SparkSession, folder: str, delivery_id: int, specs: Sequence[TableSpec]) -> DataFrame:
     """The lines of one delivery on disk, where a table is the files ``<table>*.csv`` or ``<table>/*.csv``.
 
-    A file's number is a hash of its path.
+    A file's number is a hash of its path. A large file is read in splits, and its lines are numbered from the
+    sizes of those splits without being shuffled.
     """
     files = FileSystem(spark, folder)
-
-    def lines_of(table: str) -> DataFrame:
-        patterns = [pattern for pattern in (f"{table}*.csv", f"{table}/*.csv") if files.last_match(pattern)]
-        return spark.read.text([f"{files.root}/{pattern}" for pattern in patterns]).select(
+    places = [
+        (spec.name, subfolder, pattern)
+        for spec in specs
+        for subfolder, pattern in (("", f"{spec.name}*.csv"), (f"{spec.name}/", "*.csv"))
+        if files.last_match(subfolder + pattern)
+    ]
+    if not places:
+        raise FileNotFoundError(f"{files.root} has no CSV file of any table")
+
+    def lines_of(table: str, subfolder: str, pattern: str) -> DataFrame:
+        return spark.read.text(f"{files.root}/{subfolder}", pathGlobFilter=pattern).select(
             F.lit(delivery_id).cast("bigint").alias("delivery_id"),
             F.lit(table).alias("table_name"),
             F.xxhash64("_metadata.file_path").alias("file_no"),
@@ -69,10 +76,13 @@ def read_delivery(spark: SparkSession, folder: str, delivery_id: int, specs: Seq
             F.col("value").alias("line_text"),
         )
 
-    # Row ids rise within a split but depend on how the files are read, so they are fixed before being reused.
-    lines = materialize(union_all(lines_of(spec.name) for spec in specs))
-    numbered = number_rows(lines, "line_no", ["_split", "_row"], FILE_KEY)
-    return materialize(numbered.select(*FILE_KEY, "line_no", "line_text"))
+    # Row ids count up within a split but depend on how the files are read, so they are fixed before being reused.
+    lines = materialize(union_all(lines_of(*place) for place in places))
+    split = [*FILE_KEY, "_split"]
+    lines_so_far = F.sum(F.count("*")).over(Window.partitionBy(*FILE_KEY).orderBy("_split"))
+    shifts = lines.groupBy(*split).agg((lines_so_far - F.max("_row")).alias("_shift"))
+    numbered = lookup(lines, measured(shifts), split)
+    return materialize(numbered.selectExpr(*FILE_KEY, "_row + _shift AS line_no", "line_text"))
 
 
 def split_records(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:

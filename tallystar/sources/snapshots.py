@@ -73,7 +73,7 @@ class Snapshot:
     def table(self, name: str, writes: slice = ALL_WRITES) -> DataFrame:
         """A table's rows, or only those that some of its `writes` added, counted from the oldest."""
         if name not in self.tables:
-            raise LookupError(f"no table {name} has been published at {self.location}")
+            raise FileNotFoundError(f"no table {name} has been published at {self.location}")
         stored, paths = self.tables[name], self.paths(name)[writes]
         if stored.file_format == "csv":
             return read_csv(self.spark, paths, stored.schema)

@@ -1,5 +1,7 @@
 """The command line, from delivered files to stored reports."""
 
+import pytest
+
 from tallystar.cli import main
 from tallystar.plans.catalog import all_jobs
 from tallystar.sources.snapshots import Snapshot
@@ -43,6 +45,18 @@ def test_a_job_run_again_replaces_its_result(spark, awkward_dir, empty_dir, tmp_
             assert Snapshot.latest(spark, str(tmp_path)).table(job).isEmpty() != has_rows
 
 
+def test_wrong_locations_and_names_are_explained(spark, tmp_path, capsys):
+    mistakes = {
+        ("load", "--csv", tmp_path / "nowhere", "--warehouse", tmp_path): "has no CSV file",
+        ("report", "--warehouse", tmp_path, "--output", tmp_path): "no table fact_contracts has been published",
+        ("run", "top_advisrs", "--data", tmp_path): "did you mean top_advisers?",
+    }
+    for arguments, message in mistakes.items():
+        with pytest.raises(SystemExit):
+            run(*arguments)
+        assert message in capsys.readouterr().err
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert run("jobs") == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

@@ -175,6 +175,14 @@ def test_cauchy_fit_copes_with_flat_likelihoods_and_any_scale(table):
     assert not samples
 
 
+def test_cauchy_fit_ends_where_doubles_can_tell_no_more(table):
+    rows = [("adjacent", 3.25 + n * math.ulp(3.25)) for n in (0, 1, 4)]
+    rows += [("ridge", x) for x in (0.0, 1e-9, 5.0, 5.0 + 3e-9)]
+    fits = {fit.name: fit for fit in cauchy_fit(table(rows, "name string, x double"), "x", ["name"]).collect()}
+    assert fits["adjacent"].full_width / math.ulp(3.25) == approx(brute_force.cauchy_fit(np.array([0, 1, 4]))[1], 1e-4)
+    assert fits["ridge"].mean_log_likelihood == approx(-math.log(5 * math.pi))
+
+
 def test_two_class_fit_survives_chances_that_reach_one(table):
     entities = [("a", 3, 0), ("a", 5_000, 0), ("b", 1, 0)]
     start = {"priors": {"a": 0.25, "b": 0.5}, "hit_if_true": 0.5, "hit_if_false": 0.75, "iterations": 3}
