@@ -18,6 +18,15 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def computed_once(value: ColumnOrName) -> Column:
+    """The value as a column that Spark will not look through. At most one such column fits in a projection.
+
+    Spark copies a computed column's formula into the filters and join keys that use it, and those of the columns
+    before it into that, which can multiply its size at each step. It stops at the output of a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def is_finite(value: ColumnOrName) -> Column:
     """True for real numbers, false for NaN and infinities, null for null."""
     value = column(value)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.distributions import Binomial, ContinuousModel, InvertibleModel, Normal, Poisson
-from tallystar.functions.numeric import is_finite, ratio
+from tallystar.functions.numeric import computed_once, is_finite, ratio
 from tallystar.operators.histograms import frequency_table, histogram
 from tallystar.operators.ranks import rank_rows, rank_values, summarize_ranks
 
@@ -110,5 +110,4 @@ def _model_levels(df: DataFrame, value: str, group: str, models: Mapping[str, Co
     """The ``_level`` of each finite value under its group's model CDF."""
     key, x = F.col(group), F.col(value)
     level = F.coalesce(*[F.when(key == name, model.cdf(x)) for name, model in models.items()])
-    # Spark copies a computed column into every filter on it, but not one that comes out of a generator.
-    return df.where(key.isin(*models) & is_finite(x)).select(group, F.explode(F.array(level)).alias("_level"))
+    return df.where(key.isin(*models) & is_finite(x)).select(group, computed_once(level).alias("_level"))

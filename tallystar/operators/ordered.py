@@ -32,22 +32,19 @@ def running_sums(
     """
     totals = totals or {}
     ranges = Ranges.plan(df, order, by)
-    terms = {f"_{name}": F.zeroifnull(amount) for name, amount in amounts.items()}
-    rows = df.withColumns(terms)
-
     so_far = ranges.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ranges.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = ranges.label(rows, distinct=distinct).withColumns(
-        {name: F.sum(f"_{name}").over(so_far) for name in amounts}
-        | {total: F.sum(f"_{name}").over(whole) for total, name in totals.items()}
+    local = ranges.label(df, distinct=distinct).withColumns(
+        {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
+        | {total: F.sum(amounts[name]).over(whole) for total, name in totals.items()}
     )
+    per_range = ranges.summary(df, {f"_{name}": amount for name, amount in amounts.items()}, distinct=distinct)
 
+    sums = {name: F.zeroifnull(name) + F.zeroifnull(f"_{name}_before") for name in amounts}
+    sums |= {total: F.coalesce(f"_{name}_overall", F.zeroifnull(total)) for total, name in totals.items()}
     types = dict(local.dtypes)
-    per_range = ranges.summary(rows, {term: term for term in terms}, distinct=distinct)
     return ranges.annotate(local, per_range).select(
-        *df.columns,
-        *[(F.col(name) + F.zeroifnull(f"_{name}_before")).cast(types[name]).alias(name) for name in amounts],
-        *[F.coalesce(f"_{name}_overall", total).cast(types[total]).alias(total) for total, name in totals.items()],
+        *df.columns, *[value.cast(types[name]).alias(name) for name, value in sums.items()]
     )
 
 

@@ -15,13 +15,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallystar.functions.numeric import ColumnOrName
+from tallystar.functions.numeric import ColumnOrName, computed_once
 from tallystar.operators.groups import join_groups
 from tallystar.session import ROWS_PER_RANGE
 
 RANGE = "_range"
 
-# A table is cut at most this often, which bounds everything below that is gathered or broadcast.
+# However large a table is, it gets no more than about this many cuts. That bounds all that is gathered or broadcast.
 MAX_CUTS = 2**16
 _SAMPLES_PER_RANGE = 16
 
@@ -36,7 +36,7 @@ def count_reached(df: DataFrame, name: str, steps: int, reached: str) -> DataFra
     for bit in reversed(range(steps.bit_length())):
         probe = f"({name} + {1 << bit})"
         df = df.withColumn(name, F.expr(f"IF({reached.format(i=probe)}, {probe}, {name})"))
-    return df
+    return df.withColumn(name, computed_once(name))
 
 
 def _sample(df: DataFrame, fine: bool = False) -> tuple[DataFrame, int]:
@@ -82,11 +82,13 @@ class Ranges:
         """Choose cuts from two narrow passes over `df`. `fine` ranges pay off when most will be skipped."""
         sample, stride = _sample(df.select(*by, _sort_key(order).alias("_key")), fine)
         every_nth = f"filter(sort_array(collect_list(_key)), (key, i) -> i > 0 AND i % {stride} = 0)"
+        # The picks are sorted, and array_distinct would take quadratic time on keys of several columns.
+        without_repeats = "filter(_picks, (key, i) -> i = 0 OR NOT key <=> _picks[i - 1])"
         found = (
             sample.groupBy(*by)
             .agg(F.expr(every_nth).alias("_picks"))
             .where("size(_picks) > 0")
-            .selectExpr("*", "array_distinct(_picks) AS _cuts", "size(_cuts) < size(_picks) AS _crowded")
+            .selectExpr("*", f"{without_repeats} AS _cuts", "size(_cuts) < size(_picks) AS _crowded")
             .drop("_picks")
         )
         fixed = found.toArrow()
@@ -140,13 +142,14 @@ class Ranges:
         )
 
     def annotate(self, labelled: DataFrame, per_range: DataFrame) -> DataFrame:
-        """Join one row per range, of which there are at most ``2 * MAX_CUTS``. Uncut groups get nulls."""
+        """Join one row per range, of which there are at most two per cut. Uncut groups get nulls."""
         return join_groups(labelled, F.broadcast(per_range), [*self.by, RANGE], "left")
 
     def _labelled(self, df: DataFrame, how: str) -> DataFrame:
         if self.cuts is None:
             return df.withColumn(RANGE, F.lit(0)).where(F.lit(how == "left"))
-        rows = join_groups(df.withColumn("_key", _sort_key(self.order)), F.broadcast(self.cuts), self.by, how)
+        cuts = F.broadcast(self.cuts) if self.by else self.cuts
+        rows = join_groups(df.withColumn("_key", _sort_key(self.order)), cuts, self.by, how)
         rows = count_reached(rows, RANGE, self.most_cuts, "_key >= get(_cuts, {i} - 1)")
         if self.isolated_cuts:
             rows = rows.withColumn(RANGE, F.expr(f"2 * {RANGE} - IF(_key = get(_cuts, {RANGE} - 1), 1, 0)"))

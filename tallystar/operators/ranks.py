@@ -74,7 +74,9 @@ def rank_values(
     and the distinct values on either side are certain to be returned. Other ranges of a large group are counted
     but never shuffled or sorted, so a median costs little more than scanning.
     """
-    values = df.select(*by, column(value).alias("value")).where(is_finite("value"))
+    values = df.select(*by, column(value).alias("value"))
+    floating = values.dtypes[-1][1] in ("float", "double")
+    values = values.where(is_finite("value") if floating else F.isnotnull("value"))
     spans = [level if isinstance(level, tuple) else (level, level) for level in near]
     ranges = Ranges.plan(values, ["value"], by, fine=(0, 1) not in spans)
 

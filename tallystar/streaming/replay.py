@@ -18,8 +18,7 @@ def replay_table(spark: SparkSession, path: str, schema: str, location: str, bat
     each only once, so that a restarted stream finds the pieces its checkpoint knows. Either way, a later run picks
     up the files that have been added since.
     """
-    table = spark.read.schema(schema).parquet(path)
-    files = table.inputFiles()
+    files = spark.read.schema(schema).parquet(path).inputFiles()
     inbox = Snapshot.latest(spark, f"{location}/inbox")
     if inbox.tables or len(files) < max(batches, 2):
         taken = inbox.notes.get("taken", [])
@@ -28,6 +27,6 @@ def replay_table(spark: SparkSession, path: str, schema: str, location: str, bat
             rows = spark.read.schema(schema).parquet(*new)
             pieces = inbox.with_rows(_TABLE, rows, maxRecordsPerFile=math.ceil(rows.count() / batches))
             inbox = pieces.commit(taken=taken + new)
-        table, path = inbox.table(_TABLE), inbox.pattern(_TABLE)
-    files_per_batch = max(math.ceil(len(table.inputFiles()) / batches), 1)
+        files, path = inbox.table(_TABLE).inputFiles(), inbox.pattern(_TABLE)
+    files_per_batch = max(math.ceil(len(files) / batches), 1)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tallystar.operators.joins import fits_broadcast, lookup
 from tallystar.operators.matchups import member_records, pool_matchups
 from tallystar.operators.ordered import number_rows
-from tallystar.operators.ranges import Ranges
+from tallystar.operators.ranges import MAX_CUTS, Ranges
 from tallystar.operators.ranks import rank_rows, rank_values
 from tallystar.plans import listings, loading, readings, reports
-from tallystar.session import BROADCAST_BYTES
+from tallystar.session import BROADCAST_BYTES, ROWS_PER_RANGE
 from tallystar.sources.scratch import materialize
 
 ROWS = 300_000
@@ -49,6 +49,14 @@ def test_numbering_splits_large_groups(skewed, by):
     assert largest_task_share(number_rows(skewed, "position", ["id"], by)) < 0.2
 
 
+def test_the_most_cuts_that_any_table_can_get_are_bounded_and_manageable(spark):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_RANGE, "1")
+    rows = session.range(3 * MAX_CUTS).selectExpr("id DIV 7 AS day", "id")
+    assert Ranges.plan(rows, ["day", "id"]).most_cuts == MAX_CUTS - 1
+    assert number_rows(rows, "position", ["day", "id"]).where("position = id + 1").count() == 3 * MAX_CUTS
+
+
 def test_repeats_cost_a_shuffle_of_their_own_only_when_one_row_has_too_many(skewed):
     def merged_before_the_window(df):
         labelled = Ranges.plan(df, ["key"]).label(df, distinct=True)
