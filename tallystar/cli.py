@@ -32,7 +32,7 @@ Command = Callable[[SparkSession, Namespace], int | None]
 def load(spark: SparkSession, args: Namespace) -> int:
     """Reload the warehouse from CSV. The exit status is 1 if the newest delivery could not be loaded."""
     warehouse = Warehouse(spark, args.warehouse)
-    following = warehouse.snapshot().notes.get("delivery_id", 0) + 1
+    following = max(warehouse.deliveries(), default=0) + 1
     log = reload_warehouse(_delivered_lines(spark, args, following), warehouse)
     newest_first = log.orderBy(F.desc("delivery_id"), "table_name")
     newest_first.show(args.rows, truncate=False)

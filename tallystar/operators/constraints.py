@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.operators.unions import row_counts, union_all
 from tallystar.sources.specs import ColumnSpec, TableSpec
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
 def normalize_missing(df: DataFrame, defaults: Mapping[str, Any] | None = None) -> DataFrame:
     """Turn NaN into null, and add absent columns with their defaults. An explicit null is never filled."""
     cleaned = {name: F.nanvl(name, F.lit(None).cast(kind)) for name, kind in df.dtypes if kind in ("float", "double")}
@@ -71,13 +67,6 @@ def constraint_violations(tables: Mapping[str, DataFrame], specs: Sequence[Table
     return union_all(map(of_table, specs))
 
 
-def row_counts(tables: Mapping[str, DataFrame], name: str = "row_count") -> DataFrame:
-    """One row per ``table_name`` with its number of rows."""
-    return union_all(
-        df.agg(F.lit(table).alias("table_name"), F.count("*").alias(name)) for table, df in tables.items()
-    )
-
-
 def reconcile_counts(source: Mapping[str, DataFrame], stored: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: ``rows_read``, ``rows_stored`` and whether they are ``reconciled``. A missing table is not."""
     both = row_counts(source, "rows_read").join(row_counts(stored, "rows_stored"), "table_name", "full")

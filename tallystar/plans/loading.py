@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.dates import key_month
 from tallystar.functions.numeric import MONEY_TOTAL, money_sum
-from tallystar.operators.constraints import constraint_violations, reconcile_counts, row_counts, union_all
+from tallystar.operators.constraints import constraint_violations, reconcile_counts
+from tallystar.operators.unions import row_counts, union_all
 from tallystar.plans.inputs import read_star, read_table
 from tallystar.sources.deliveries import typed_records
 from tallystar.sources.scratch import fresh_folder

@@ -32,8 +32,10 @@ def contract_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contract_value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contract values up to a million euros per category, on bins that all categories share."""
-    counts = histogram(_values(spark, data_dir), "contract_value", 40, _CATEGORY, (0, 1_000_000))
+    """Contract values per category, on bins that span the whole book so that the categories can be compared."""
+    values = _values(spark, data_dir)
+    span = values.selectExpr("double(min(contract_value)) AS low", "double(max(contract_value)) AS high")
+    counts = histogram(values, "contract_value", 100, _CATEGORY, span)
     return counts.withColumnRenamed("count", "contracts")
 
 

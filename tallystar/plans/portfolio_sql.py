@@ -10,7 +10,8 @@ FROM (SELECT product_category, list_sort(list(contract_value)) AS v FROM {SOLD}
 _VALUE_BINS = histogram(
     "product_category",
     f"(SELECT product_category, contract_value::DOUBLE AS x FROM {SOLD})",
-    "(SELECT DISTINCT product_category, 0 AS lo, 1000000 AS hi, 40 AS bins FROM dim_product)",
+    f"""(SELECT DISTINCT product_category, min(contract_value) OVER ()::DOUBLE AS lo,
+                max(contract_value) OVER ()::DOUBLE AS hi, 100 AS bins FROM {SOLD})""",
 )
 
 CONTRACT_VALUE_HISTOGRAM = f"""

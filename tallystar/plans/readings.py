@@ -55,11 +55,11 @@ def coordinate_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each uniform point in polar form, with its ring, a Gaussian weight and the logarithms of its distance."""
-    return _points(spark, data_dir).where("abs(x) <= 1 AND abs(y) <= 1").selectExpr(
+    return _points(spark, data_dir).selectExpr(
         "draw_id",
         "sqrt(x * x + y * y) AS radius",
         "atan2(y, x) * 180 / pi() AS degrees",
-        "ceil(radius * 10) AS ring",
+        "IF(radius <= 1, ceil(radius * 10), NULL) AS ring",
         "abs(1 - radius) AS gap_to_circle",
         "exp(-pow(radius, 2) / 2) AS weight",
         "ln(radius) AS ln_radius",

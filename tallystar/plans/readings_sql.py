@@ -34,9 +34,10 @@ FROM {_POINTS} GROUP BY ALL
 
 POINT_GEOMETRY = f"""
 SELECT draw_id, sqrt(x * x + y * y) AS radius, degrees(atan2(y + 0, x + 0)) AS degrees,
-       ceil(radius * 10)::BIGINT AS ring, abs(1 - radius) AS gap_to_circle, exp(-radius * radius / 2) AS weight,
+       IF(radius <= 1, ceil(radius * 10), NULL)::BIGINT AS ring,
+       abs(1 - radius) AS gap_to_circle, exp(-radius * radius / 2) AS weight,
        ln(nullif(radius, 0)) AS ln_radius, log10(nullif(radius, 0)) AS log10_radius
-FROM {_POINTS} WHERE x BETWEEN -1 AND 1 AND y BETWEEN -1 AND 1
+FROM {_POINTS}
 """
 
 HEAVY_TAIL_STUDY = """

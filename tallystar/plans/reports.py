@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.labels import label_order
-from tallystar.operators.constraints import row_counts
+from tallystar.operators.unions import row_counts
 from tallystar.plans.inputs import read_star
 from tallystar.sources.snapshots import result_location
 from tallystar.warehouse import reports

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.labels import mapped
 from tallystar.operators import diagnostics, stability
 from tallystar.operators.attribution import observed_sources
 from tallystar.operators.histograms import frequency_table
-from tallystar.operators.ordered import first_per_group, top_per_group
+from tallystar.operators.ordered import first_per_group, running_sums
 from tallystar.plans.inputs import read_table, stream_table
 from tallystar.sources.scratch import fresh_folder, materialize
 from tallystar.sources.snapshots import save_result
@@ -99,16 +99,16 @@ def replicate_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retest_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many persons are infected after one, two or three opening positives, beside what Bayes' rule predicts.
+    """How many persons are infected after each number of opening positives, beside what Bayes' rule predicts.
 
     The prediction takes repeated tests to err independently, so a growing gap shows that they do not.
     """
     tests = _confirmed_tests(spark, data_dir, "person_id", "risk_group", "tested_at")
-    opening = top_per_group(tests, 3, _test_order(), ["person_id"], "positives")
-    unbroken = F.bool_and("test_positive").over(Window.partitionBy("person_id").orderBy("positives"))
+    tallies = {"taken": F.lit(1), "positives": F.col("test_positive").cast("int")}
+    order = ["undated", "tested_at", "test_id"]
     return (
-        opening.withColumn("unbroken", unbroken)
-        .where(F.col("unbroken") & F.col("risk_group").isin(*PRIORS))
+        running_sums(materialize(tests).withColumn("undated", F.isnull("tested_at")), tallies, order, ["person_id"])
+        .where((F.col("positives") == F.col("taken")) & F.col("risk_group").isin(*PRIORS))
         .groupBy("risk_group", "positives")
         .agg(F.count("*").alias("persons"), F.expr("avg(int(infected)) AS observed"))
         .withColumn("expected", STATED_ACCURACY.posterior(_prior(), F.col("positives")))
@@ -131,10 +131,6 @@ def _prior() -> Column:
     return mapped("risk_group", PRIORS)
 
 
-def _test_order() -> list[Column]:
-    return [F.asc_nulls_last("tested_at"), F.asc("test_id")]
-
-
 def _matrix(tests: DataFrame, *by: str) -> DataFrame:
     return diagnostics.confusion_matrix(tests, "infected", "test_positive", by)
 
@@ -148,5 +144,5 @@ def _confirmed_tests(spark: SparkSession, data_dir: str, *columns: str) -> DataF
 def _first_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's earliest confirmed test, if its group has a prior. Retests follow positives and would bias."""
     confirmed = read_table(spark, data_dir, _TESTS).dropna(subset=["infected", "test_positive"])
-    earliest = first_per_group(confirmed, _test_order(), ["person_id"])
+    earliest = first_per_group(confirmed, [F.asc_nulls_last("tested_at"), "test_id"], ["person_id"])
     return earliest.where(F.col("risk_group").isin(*PRIORS))

@@ -93,7 +93,7 @@ RETEST_CONFIRMATION = f"""
 WITH runs AS (
     SELECT *, row_number() OVER history AS positives FROM {_CONFIRMED}
     WINDOW history AS (PARTITION BY person_id ORDER BY tested_at NULLS LAST, test_id)
-    QUALIFY positives <= 3 AND count(*) FILTER (test_positive) OVER history = positives
+    QUALIFY count(*) FILTER (test_positive) OVER history = positives
 )
 SELECT risk_group, positives, count(*) AS persons, avg(infected::INT) AS observed,
        1 / (1 + (1 - prior) / prior * pow(0.05 / 0.97, positives)) AS expected

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.labels import mapped
-from tallystar.operators.constraints import union_all
 from tallystar.operators.joins import lookup, measured
+from tallystar.operators.unions import union_all
 from tallystar.sources.filesystem import FileSystem
 from tallystar.sources.scratch import materialize
 from tallystar.sources.specs import TableSpec

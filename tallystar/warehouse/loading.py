@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from functools import cache
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -11,7 +10,6 @@ from pyspark.sql import functions as F
 from tallystar.sources.deliveries import typed_records
 from tallystar.sources.scratch import inline_table
 from tallystar.sources.snapshots import publish
-from tallystar.sources.specs import TableSpec
 from tallystar.warehouse.schema import DELIVERED_TABLES
 from tallystar.warehouse.storage import Warehouse
 from tallystar.warehouse.validation import assess_deliveries
@@ -31,37 +29,39 @@ def reload_warehouse(lines: DataFrame, warehouse: Warehouse, *, only_newest: boo
     The warehouse remembers what it has published, so a second run, or a restart, does only the remaining work and
     never goes back to older data. With `only_newest`, sound deliveries other than the last are passed over too.
     """
-    published = {int(key): counts for key, counts in warehouse.create().notes.get("published", {}).items()}
+    warehouse.create()
     # Each delivery is a transaction of its own, so their verdicts, one row each, steer the loop below.
-    deliveries = sorted(assess_deliveries(lines).collect(), key=lambda delivery: delivery.delivery_id)
-    sound = [delivery.delivery_id for delivery in deliveries if delivery.complete and not delivery.faulty]
-    oldest_wanted = max([*published, *(sound if only_newest else sound[:1])], default=None)
+    verdicts = assess_deliveries(lines, trusted=list(warehouse.deliveries())).collect()
+    verdicts.sort(key=lambda verdict: verdict.delivery_id)
+    sound = [verdict.delivery_id for verdict in verdicts if verdict.complete and not verdict.faulty]
+    wanted = sound[-1:] if only_newest else sound
+    records = {spec: typed_records(lines, spec) for spec in DELIVERED_TABLES}
 
-    @cache
-    def records(spec: TableSpec) -> DataFrame:
-        return typed_records(lines, spec)
+    for verdict in verdicts:
+        number = verdict.delivery_id
+        if number in wanted and all(number > published for published in warehouse.deliveries()):
+            own = F.col("delivery_id") == number
+            tables = {spec.name: rows.where(own).select(spec.names) for spec, rows in records.items()}
+            warehouse.publish_delivery(number, tables, {name: verdict[name] for name in tables})
+    return _store_log(verdicts, warehouse)
 
+
+def _store_log(verdicts: list[Row], warehouse: Warehouse) -> DataFrame:
+    """What became of each delivery, and what the warehouse held once it had been dealt with."""
+    published = warehouse.deliveries()
     log = []
-    for delivery in deliveries:
-        number = delivery.delivery_id
-        read = {spec.name: delivery[spec.name] for spec in DELIVERED_TABLES}
-        outcome = _failure(delivery) or (PUBLISHED if number in published or number >= oldest_wanted else SUPERSEDED)
-        if outcome == PUBLISHED and number not in published:
-            published[number] = read
-            tables = {
-                spec.name: records(spec).where(F.col("delivery_id") == number).select(spec.names)
-                for spec in DELIVERED_TABLES
-            }
-            warehouse.replace(tables, read, delivery_id=number, published=published)
+    for verdict in verdicts:
+        number = verdict.delivery_id
+        outcome = PUBLISHED if number in published else _reason_for_refusal(verdict)
         logger.log(logging.WARNING if outcome in FAILED_OUTCOMES else logging.INFO, "delivery %d: %s", number, outcome)
-        stored = published.get(max((key for key in published if key <= number), default=None), {})
-        log += [(number, table, outcome, count, stored.get(table, 0)) for table, count in read.items()]
-
+        in_force = max((earlier for earlier in published if earlier <= number), default=None)
+        stored = published.get(in_force, {})
+        log += [(number, spec.name, outcome, verdict[spec.name], stored.get(spec.name, 0)) for spec in DELIVERED_TABLES]
     attempts = inline_table(warehouse.spark, log, _LOG_SCHEMA)
     return publish({"attempts": attempts}, f"{warehouse.location}/load_log").table("attempts")
 
 
-def _failure(delivery: Row) -> str | None:
-    if not delivery.complete:
+def _reason_for_refusal(verdict: Row) -> str:
+    if not verdict.complete:
         return MISSING_FILE
-    return REJECTED if delivery.faulty else None
+    return REJECTED if verdict.faulty else SUPERSEDED

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.operators.constraints import row_counts
+from tallystar.operators.unions import row_counts
 from tallystar.sources.snapshots import Snapshot, publish
 from tallystar.warehouse.calendar import build_calendar
 from tallystar.warehouse.schema import DATES, DELIVERED_TABLES, STAR_TABLES, Star
@@ -37,20 +36,21 @@ class Warehouse:
             return current
         return current.with_empty({spec.name: spec.ddl for spec in STAR_TABLES}).commit()
 
-    def replace(
-        self, tables: Mapping[str, DataFrame], expected_rows: Mapping[str, int] | None = None, **notes: Any
-    ) -> Snapshot:
-        """Replace the four delivered tables and the calendar, all or none.
+    def deliveries(self) -> dict[int, dict[str, int]]:
+        """The deliveries that have been published so far, each with the rows that were stored per table."""
+        return {int(number): counts for number, counts in self.snapshot().notes.get("deliveries", {}).items()}
 
-        With `expected_rows`, the written tables are counted first and a difference leaves the old state in place.
-        """
-        frames = {spec.name: spec.conform(tables[spec.name]) for spec in DELIVERED_TABLES}
-        draft = self.snapshot().with_tables(frames | {DATES.name: build_calendar(self.spark)})
-        if expected_rows is not None:
-            stored = dict(row_counts({name: draft.table(name) for name in expected_rows}).collect())
-            if stored != expected_rows:
-                raise ReconciliationError(f"read {dict(expected_rows)} but stored {stored}")
-        return draft.commit(**notes)
+    def replace(self, tables: Mapping[str, DataFrame]) -> Snapshot:
+        """Replace the four delivered tables and the calendar, all or none."""
+        return self._draft(tables).commit()
+
+    def publish_delivery(self, number: int, tables: Mapping[str, DataFrame], records: Mapping[str, int]) -> Snapshot:
+        """Like `replace`, but only if the stored tables turn out to have as many rows as there were `records`."""
+        draft = self._draft(tables)
+        stored = dict(row_counts({name: draft.table(name) for name in records}).collect())
+        if stored != records:
+            raise ReconciliationError(f"delivery {number}: read {dict(records)} but stored {stored}")
+        return draft.commit(delivery_id=number, deliveries=self.deliveries() | {number: stored})
 
     def register(self, database: str) -> None:
         """Make the current state available to SQL as five tables of `database`, which is created if absent.
@@ -67,6 +67,10 @@ class Warehouse:
             else:
                 self.spark.sql(f"CREATE TABLE {table} ({spec.ddl}) USING parquet LOCATION {location}")
 
+    def _draft(self, tables: Mapping[str, DataFrame]) -> Snapshot:
+        frames = {spec.name: spec.conform(tables[spec.name]) for spec in DELIVERED_TABLES}
+        return self.snapshot().with_tables(frames | {DATES.name: build_calendar(self.spark)})
+
 
 def export_csv(star: Star, output: str) -> Snapshot:
     """Write each of the five tables as a folder of CSV files, together and in place of an earlier export."""

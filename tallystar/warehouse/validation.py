@@ -8,7 +8,7 @@ keys and orphans together, without a join and without minding how often one key
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,9 +73,10 @@ def delivery_contents(lines: DataFrame) -> DataFrame:
     return lines.groupBy("delivery_id").agg(F.expr(complete).alias("complete"), *records)
 
 
-def assess_deliveries(lines: DataFrame) -> DataFrame:
-    """`delivery_contents`, and whether any record of the delivery is ``faulty``."""
-    usage = _with_calendar(_key_usage(_cells(lines, lambda column: True)))
+def assess_deliveries(lines: DataFrame, trusted: Sequence[int] = ()) -> DataFrame:
+    """`delivery_contents`, and whether any record is ``faulty``. The `trusted` deliveries are not checked again."""
+    unchecked = lines.where(~F.col("delivery_id").isin(list(trusted)))
+    usage = _with_calendar(_key_usage(_cells(unchecked, lambda column: True)))
     faults = usage.groupBy("delivery_id").agg(F.expr(f"bool_or(broken > 0 OR holders > 1 OR {_ORPHAN}) AS faulty"))
     return delivery_contents(lines).join(faults, "delivery_id", "left").fillna({"faulty": False})
 

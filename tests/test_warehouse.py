@@ -77,7 +77,7 @@ def test_a_stopped_load_changes_nothing_and_a_restart_finishes_it(table, warehou
 def test_counts_that_do_not_add_up_stop_a_publication(spark, warehouse, awkward_dir):
     before = warehouse.create()
     with pytest.raises(ReconciliationError):
-        warehouse.replace(read_star(spark, awkward_dir).by_name(), {CONTRACTS.name: 1})
+        warehouse.publish_delivery(1, read_star(spark, awkward_dir).by_name(), {CONTRACTS.name: 1})
     assert warehouse.create() == before
 
 
