@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.numeric import compare_fractions, ratio
 from tallystar.operators.grids import spread
-from tallystar.operators.joins import lookup, measured, with_group_figures
+from tallystar.operators.joins import lookup, with_group_figures
+from tallystar.sources.scratch import materialize
 
 _MEMBERS_PER_TILE = 256
 
 
 def member_records(cells: DataFrame, pool: str, member: str, stratum: str) -> DataFrame:
-    """One row per pool and ``member``, with its ``record``, from the output of `rate_cells`."""
+    """One row per pool and ``member``, with its ``record``, from `rate_cells`. Both sides of a matchup read it."""
     entry = F.struct(stratum, F.struct("successes", "trials"))
     records = cells.groupBy(pool, F.col(member).alias("member"))
-    return measured(records.agg(F.map_from_entries(F.collect_list(entry)).alias("record")))
+    return materialize(records.agg(F.map_from_entries(F.collect_list(entry)).alias("record")))
 
 
 def named_matchups(records: DataFrame, pairs: DataFrame, pool: str) -> DataFrame:

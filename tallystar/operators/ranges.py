@@ -39,23 +39,29 @@ def count_reached(df: DataFrame, name: str, steps: int, reached: str) -> DataFra
     return df.withColumn(name, computed_once(name))
 
 
-def _sample(df: DataFrame, fine: bool = False) -> tuple[DataFrame, int]:
-    """A sample of `df`, and the number of its rows that stand for one range of the whole.
+def _range_rows(df: DataFrame) -> tuple[int, int]:
+    """How many rows of `df` go into a normal range, and how many into a fine one.
 
-    Ranges of 32 * sqrt(rows) keep both their size and their number moderate: a trillion rows make about
-    31,000 ranges of 32 million. `fine` ones are an eighth of that. The sample has about a million rows at most.
+    At 32 * sqrt(rows) both the size and the number of ranges stay moderate: a trillion rows make about 31,000
+    ranges of 32 million. Fine ranges are an eighth of that.
     """
     rows = df.count()
     wanted = df.sparkSession.conf.get(ROWS_PER_RANGE, None)
-    balanced = (4 if fine else 32) * math.isqrt(rows)
-    range_rows = max(int(wanted or balanced), math.ceil(rows / MAX_CUTS), 1)
+    smallest = max(math.ceil(rows / MAX_CUTS), 1)
+    normal, fine = (max(int(wanted or scale * math.isqrt(rows)), smallest) for scale in (32, 4))
+    return normal, fine
+
+
+def _sample(df: DataFrame, range_rows: int) -> tuple[DataFrame, int]:
+    """A sample of `df`, of about a million rows at most, and how many of them stand for one range of the whole."""
     stride = min(_SAMPLES_PER_RANGE, range_rows)
     return df.sample(stride / range_rows, seed=0), stride
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that hold more than a range of rows, each with the number of ``_parts`` to spread it over."""
-    sample, stride = _sample(df.select(*keys))
+    range_rows, _ = _range_rows(df)
+    sample, stride = _sample(df.select(*keys), range_rows)
     parts = sample.groupBy(*keys).agg((F.count("*") / stride).cast("int").alias("_parts")).where("_parts > 1")
     found = parts.toArrow()
     return F.broadcast(df.sparkSession.createDataFrame(found, parts.schema)) if found.num_rows else None
@@ -79,15 +85,20 @@ class Ranges:
 
     @classmethod
     def plan(cls, df: DataFrame, order: Sequence[str], by: Sequence[str] = (), *, fine: bool = False) -> Ranges:
-        """Choose cuts from two narrow passes over `df`. `fine` ranges pay off when most will be skipped."""
-        sample, stride = _sample(df.select(*by, _sort_key(order).alias("_key")), fine)
+        """Choose cuts from two narrow passes over `df`.
+
+        `fine` ranges pay off when most will be skipped. A group that fits a normal range stays whole either way.
+        """
+        normal_rows, fine_rows = _range_rows(df)
+        range_rows = fine_rows if fine else normal_rows
+        sample, stride = _sample(df.select(*by, _sort_key(order).alias("_key")), range_rows)
         every_nth = f"filter(sort_array(collect_list(_key)), (key, i) -> i > 0 AND i % {stride} = 0)"
         # The picks are sorted, and array_distinct would take quadratic time on keys of several columns.
         without_repeats = "filter(_picks, (key, i) -> i = 0 OR NOT key <=> _picks[i - 1])"
         found = (
             sample.groupBy(*by)
             .agg(F.expr(every_nth).alias("_picks"))
-            .where("size(_picks) > 0")
+            .where(F.size("_picks") >= normal_rows // range_rows)
             .selectExpr("*", f"{without_repeats} AS _cuts", "size(_cuts) < size(_picks) AS _crowded")
             .drop("_picks")
         )

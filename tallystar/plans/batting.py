@@ -11,6 +11,7 @@ from tallystar.operators.joins import lookup, measured
 from tallystar.operators.ordered import first_per_group
 from tallystar.operators.shrinkage import shrink_rates
 from tallystar.plans.inputs import read_table
+from tallystar.sources.scratch import scratch_scope
 from tallystar.sources.snapshots import save_result
 
 _LEAGUE = "league_id"
@@ -28,6 +29,7 @@ _BASEBALL_TERMS = {
 }
 
 
+@scratch_scope()
 def simpson_paradox_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every two players of a league who share two seasons or more, flagged if pooling reverses their comparison."""
     result = matchups.simpson_reversals(matchups.pool_matchups(_records(spark, data_dir), _LEAGUE), _LEAGUE)

@@ -14,7 +14,7 @@ from tallystar.operators.histograms import frequency_table, histogram
 from tallystar.operators.ordered import with_previous
 from tallystar.operators.stability import proportion_convergence
 from tallystar.plans.inputs import read_table, stream_table
-from tallystar.sources.scratch import fresh_folder, materialize
+from tallystar.sources.scratch import fresh_folder, materialize, scratch_scope
 from tallystar.sources.snapshots import save_result
 from tallystar.streaming.shortfalls import live_shortfall_alerts
 
@@ -32,6 +32,7 @@ def first_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.withColumnRenamed("amount_required", "stake_required").drop("last_step")
 
 
+@scratch_scope()
 def betting_strategy_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each strategy's ruin rate, time to ruin and final balances. The sessions are stored beside the result."""
     sessions = materialize(first_shortfall(spark, data_dir))

@@ -14,6 +14,7 @@ from tallystar.operators.joins import measured
 from tallystar.operators.regression import correlation_matrix
 from tallystar.plans.inputs import read_table
 from tallystar.plans.readings import READINGS_PER_EXPERIMENT
+from tallystar.sources.scratch import scratch_scope
 from tallystar.sources.snapshots import publish, result_location
 
 BINS = 5
@@ -31,6 +32,7 @@ def count_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("complete", F.col("total") == READINGS_PER_EXPERIMENT)
 
 
+@scratch_scope()
 def bin_count_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The spread of each bin's count, and whether a binomial or a Poisson model explains it better.
 

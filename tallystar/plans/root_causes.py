@@ -10,6 +10,7 @@ from tallystar.operators.attribution import forecast_sources, observed_sources
 from tallystar.operators.naive_bayes import NaiveBayes
 from tallystar.operators.stratified import mix_adjusted_rates, mix_shift, pooled_rates, rate_cells
 from tallystar.plans.inputs import read_star, read_table
+from tallystar.sources.scratch import scratch_scope
 from tallystar.sources.snapshots import result_location, save_result
 from tallystar.warehouse.schema import CANCELLED, Star
 
@@ -17,6 +18,7 @@ CANCELLATION_FEATURES = ("product_category", "provider", "experience_level", "ac
 FIRST_SCORED_DAY = 20260101
 
 
+@scratch_scope()
 def root_cause_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Given a returned item, the probability that each supplier delivered it."""
     items = read_table(spark, data_dir, "lineitem")

@@ -11,7 +11,7 @@ from tallystar.operators.attribution import observed_sources
 from tallystar.operators.histograms import frequency_table
 from tallystar.operators.ordered import first_per_group, running_sums
 from tallystar.plans.inputs import read_table, stream_table
-from tallystar.sources.scratch import fresh_folder, materialize
+from tallystar.sources.scratch import fresh_folder, materialize, scratch_scope
 from tallystar.sources.snapshots import save_result
 from tallystar.streaming.monitors import live_screening_rates
 
@@ -41,6 +41,7 @@ def screening_posterior_study(spark: SparkSession, data_dir: str, output: str |
     return save_result("screening_posterior_study", result, output)
 
 
+@scratch_scope()
 def screening_verification_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The accuracy observed in everyone's first test, per risk group, beside what Bayes' rule predicts."""
     matrix = _matrix(_first_tests(spark, data_dir), "risk_group")

@@ -54,7 +54,10 @@ def materialize(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the tables that `materialize` wrote inside the block when it ends. Store or use results before then."""
+    """Remove the tables that `materialize` writes inside a block, or a decorated function, when that ends.
+
+    Results that depend on those tables must be stored or used before then.
+    """
     made: list[FileSystem] = []
     token = _materialized.set(made)
     try:

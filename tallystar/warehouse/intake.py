@@ -13,7 +13,7 @@ from tallystar.operators.constraints import broken_rule
 from tallystar.operators.joins import join_star
 from tallystar.operators.ordered import first_per_group, number_rows
 from tallystar.sources.keyed_tables import KeyedTable
-from tallystar.sources.scratch import materialize
+from tallystar.sources.scratch import materialize, scratch_scope
 from tallystar.sources.snapshots import LAST_WRITE, Snapshot
 from tallystar.warehouse.calendar import calendar_span
 from tallystar.warehouse.rules import derive_measures
@@ -53,6 +53,7 @@ def screen_messages(messages: DataFrame, star: Star) -> DataFrame:
     return checked.withColumn("sound", F.coalesce(sound, F.lit(False))).drop("_adviser", "_client")
 
 
+@scratch_scope()
 def append_contracts(messages: DataFrame, star: Star, location: str) -> AppendReport:
     """Add each contract that the fact table at `location` lacks, from its first sound message.
 
@@ -88,6 +89,7 @@ def latest_messages(messages: DataFrame) -> DataFrame:
     return first_per_group(usable, [F.desc(name) for name in MESSAGE_ORDER], ["contract_id"])
 
 
+@scratch_scope()
 def merge_changes(messages: DataFrame, contracts: DataFrame, location: str) -> DataFrame:
     """Merge messages into the current-state table at `location`, which starts as `contracts`, and return it.
 

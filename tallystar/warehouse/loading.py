@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallystar.sources.deliveries import typed_records
-from tallystar.sources.scratch import inline_table
+from tallystar.sources.scratch import inline_table, scratch_scope
 from tallystar.sources.snapshots import publish
 from tallystar.warehouse.schema import DELIVERED_TABLES
 from tallystar.warehouse.storage import Warehouse
@@ -22,6 +22,7 @@ _LOG_SCHEMA = "delivery_id bigint, table_name string, outcome string, records_re
 logger = logging.getLogger(__name__)
 
 
+@scratch_scope()
 def reload_warehouse(lines: DataFrame, warehouse: Warehouse, *, only_newest: bool = False) -> DataFrame:
     """Attempt each delivery in turn, oldest first, and store and return a log with a row per delivery and table.
 
