@@ -2,6 +2,7 @@ from datetime import date
 from decimal import Decimal
 from itertools import product
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tallystar.sources.csv_files import read_csv, write_csv
 from tallystar.sources.deliveries import read_delivery
 from tallystar.sources.keyed_tables import KeyedTable
-from tallystar.sources.scratch import fresh_folder, materialize, scratch_scope
+from tallystar.sources.scratch import fresh_folder, materialize, scratch_scope, shared_folder
 from tallystar.sources.snapshots import ConcurrentWriteError, Snapshot, publish
 from tallystar.warehouse.schema import ADVISERS, DELIVERED_TABLES
 from tests.support.results import tuples, values
@@ -115,3 +116,9 @@ def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_removes_only_its_own(
         inside = first_file(materialize(spark.range(1)))
         assert inside.exists() and inside.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert outside.exists() and not inside.parent.exists()
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))

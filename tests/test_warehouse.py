@@ -11,7 +11,9 @@ from tallystar.operators import constraints
 from tallystar.plans import intake, reports, reports_sql, sales, sales_sql
 from tallystar.plans.inputs import read_star, read_table
 from tallystar.plans.intake_sql import CONTRACT_UPSERT
+from tallystar.session import LAST_DAY
 from tallystar.sources.deliveries import LINES_SCHEMA
+from tallystar.sources.scratch import inline_table
 from tallystar.sources.snapshots import Snapshot
 from tallystar.sources.specs import ColumnSpec, TableSpec
 from tallystar.warehouse.calendar import build_calendar
@@ -37,6 +39,14 @@ def test_calendar_covers_seven_years(spark):
     assert tuple(days.first()) == (20200101, date(2020, 1, 1), 1, 1, "Januar", 1, 2020, 3, "Mittwoch", False, False)
 
 
+def test_a_longer_calendar_admits_later_contracts(spark):
+    session = spark.newSession()
+    lines = inline_table(session, delivery(1, [*SOUND_FILES, contract(signing_date_sk="20270101")]), LINES_SCHEMA)
+    assert values(assess_deliveries(lines), "faulty") == [True]
+    session.conf.set(LAST_DAY, "2027-12-31")
+    assert values(assess_deliveries(lines), "faulty") == [False]
+
+
 def test_each_fault_alone_spoils_a_delivery(table):
     extras = {"nothing wrong": contract(), **FAULTY_FILES}
     lines = [line for number, extra in enumerate(extras.values()) for line in delivery(number, [*SOUND_FILES, extra])]
