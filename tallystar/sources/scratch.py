@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallystar.session import is_local
+from tallystar.session import is_local, overridden
 from tallystar.sources.filesystem import FileSystem
 
+P = ParamSpec("P")
+
 _materialized: ContextVar[list[FileSystem] | None] = ContextVar("materialized", default=None)
 
 
@@ -44,11 +48,33 @@ def materialize(df: DataFrame) -> DataFrame:
 
     This cuts the lineage in a way that outlives any executor, and gives the table a measured size.
     """
+    return _materialize(df, _materialized.get())
+
+
+def condensed(operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make an operator materialize its result and remove the intermediate tables that it wrote on the way."""
+
+    @wraps(operator)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        outer_scope = _materialized.get()
+        with scratch_scope():
+            return _materialize(operator(*args, **kwargs), outer_scope)
+
+    return run
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let actions in a block delete their shuffle files when they end, and not at some later garbage collection."""
+    return overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
+def _materialize(df: DataFrame, scope: list[FileSystem] | None) -> DataFrame:
     spark = df.sparkSession
     folder = fresh_folder(spark, "table")
-    df.write.parquet(folder)
-    if (made := _materialized.get()) is not None:
-        made.append(FileSystem(spark, folder))
+    if scope is not None:
+        scope.append(FileSystem(spark, folder))
+    with freeing_shuffles(spark):
+        df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
