@@ -110,7 +110,7 @@ def _best_of_chosen(
 
     found = [np.empty((3, 0), np.int64)]
     for part in row_slices(len(query_ids) if len(ids) else 0, len(ids) * lists):
-        entries = np.stack([of_queries[part] @ of_candidates.T for of_queries, of_candidates in slices]).astype(np.int64)
+        entries = np.stack([asking[part] @ offered.T for asking, offered in slices]).astype(np.int64)
         barred = (query_ids[part, None] == ids) & exclude_same_id
         entries[:, barred] = -_SCORE_LIMIT
         query, candidate = np.nonzero(choose(entries, asked[part]) & ~barred)

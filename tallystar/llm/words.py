@@ -67,12 +67,16 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def cut_words(texts: pa.Array, opens_word: Callable[[np.ndarray], np.ndarray]) -> Words:
-    """Cut texts without losing a byte. `opens_word` marks the UTF-8 bytes before which a cut is made."""
+    """Cut texts without losing a byte. `opens_word` marks the UTF-8 bytes before which a cut is made.
+
+    It may look one byte ahead: the last byte of a text, for which that would be the next text's, is never cut off.
+    """
     _, offset_buffer, byte_buffer = (wide := texts.cast(pa.large_string())).buffers()
     bounds = np.frombuffer(offset_buffer, np.int64)[wide.offset : wide.offset + len(wide) + 1]
     data = np.frombuffer(byte_buffer or b"", np.uint8)[bounds[0] : bounds[-1]]
     bounds = bounds - bounds[0]
     marks = np.append(opens_word(data), True)
+    marks[bounds[1:] - 1] = False
     marks[bounds] = True
     cuts = np.flatnonzero(marks)
     coded = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
