@@ -1,123 +1,111 @@
-"""Candidate pairs from a forest of chosen-path trees (Christiani, Pagh and Sivertsen, 2018).
+"""A set similarity join over a forest of chosen-path trees (Christiani, Pagh and Sivertsen, 2018).
 
 A node draws, on average, ``1 / threshold`` positions of the MinHash signature and sends each of its documents to one
 child per position, named by the document's token there. So a pair at the threshold expects to stay together in one
 child, while a less similar pair soon parts. Small nodes are compared exhaustively and the others branch on.
 
-Spark branches the nodes that are too large for a task, and tasks grow the rest of each tree in memory. A document
-has a ``component_id``, and two that are already connected are never paired.
+Spark branches the nodes that are too large for a task, and tasks grow the rest of each tree in memory. They do so
+twice: on signatures alone, to find the documents that may have a partner, and then with the texts of just those.
+Pairs never leave a task. It reports one link per document that it has connected, so the rows that are shuffled do not
+grow with the square of a group's size.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import accumulate
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.llm.arrays import bounded_slices, equal_runs, scramble, sorted_distinct, unroll
-from tallystar.llm.shingles import SIGNATURE_TOKENS, TOKEN_BYTES, signature_matrix
+from tallystar.llm.components import connected_components, with_component
+from tallystar.llm.shingles import SIGNATURE_TOKENS, TOKEN_BYTES, shingle_sets
+from tallystar.llm.subtrees import BRANCH_ODDS, MAX_DEPTH, Forest, Places, connect, exact_comparison, first_of_equals
+from tallystar.llm.words import small_batches
 from tallystar.operators.joins import lookup
 from tallystar.operators.unions import union_all
 from tallystar.sources.scratch import materialize
 
-LEVELS_PER_SHUFFLE = 3
-MAX_DEPTH = 9
+_LEVELS_PER_SHUFFLE = 3
 _SCOUTING_TREES = 4
-_PAIRS_AT_ONCE = 50_000
-_ODDS = 2**16
-
-
-@dataclass(frozen=True)
-class Forest:
-    """How the trees grow. A node of up to `leaf_size` documents is a leaf, and one of up to `task_size` fits a task."""
-
-    threshold: float
-    recall: float
-    leaf_size: int
-    task_size: int
-    seed: int
-
-    @property
-    def trees(self) -> int:
-        """Enough that a pair at the threshold meets as often as `recall` asks, even if every leaf is at full depth."""
-        extra, whole = math.modf(1 / self.threshold)
-        together = 1.0
-        for _ in range(MAX_DEPTH):
-            lost = 1 - self.threshold * together
-            together = 1 - lost**whole * (1 - extra + extra * lost)
-        return math.ceil(math.log(0.99 * (1 - self.recall), 1 - together)) if together < 1 else 1
-
-    @property
-    def least_agreement(self) -> int:
-        """Equal signature tokens that make a candidate. Asking for them takes a hundredth of the allowed misses."""
-        n, p = SIGNATURE_TOKENS, self.threshold
-        chances = (math.comb(n, equal) * p**equal * (1 - p) ** (n - equal) for equal in range(n))
-        return sum(tail <= 0.01 * (1 - self.recall) for tail in accumulate(chances))
-
-
-def likeliest_pairs(documents: DataFrame, forest: Forest) -> DataFrame:
-    """From a few trees, each document's best partner in each leaf: few pairs that connect most of any group."""
-    members = _first_levels(documents, forest, range(-_SCOUTING_TREES, 0))
-    share = F.pmod(F.xxhash64("node", "id"), F.ceil(F.col("size") / forest.task_size))
-    members = lookup(members, _unconnected_nodes(members), "node").withColumn("node", F.xxhash64("node", share))
-    return _pairs_in_tasks(members.withColumn("depth", F.lit(LEVELS_PER_SHUFFLE)), documents, forest, best_only=True)
-
-
-def candidate_pairs(documents: DataFrame, forest: Forest) -> DataFrame:
-    """From all trees, every two unconnected documents that share a leaf and whose signatures agree enough."""
-    members, ready = _first_levels(documents, forest, range(forest.trees)), []
-    too_large = F.col("size") > forest.task_size
-    for depth in range(LEVELS_PER_SHUFFLE, MAX_DEPTH + 1, LEVELS_PER_SHUFFLE):
+
+# What a document weighs in a task besides its set, in shingles.
+_OVERHEAD = 128
+# Groups of suspects below this share of a task travel with the others that have the same first document.
+_LIGHT_SHARE = 1 / 16
+
+
+def spanning_links(sketches: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
+    """Links (``a``, ``b``) that connect exactly the documents that a chain of confirmed, similar pairs connects.
+
+    A node that is too large for a task usually holds a huge group of near copies, which no branching would part. If
+    there is one, a few trees first connect its bulk in random shares, and the search proper skips what is connected.
+    """
+    documents = sketches.withColumn("component_id", F.col("id"))
+    members = _first_levels(documents, forest, forest.trees)
+    nodes = _unconnected_nodes(members)
+    crowded, known = nodes.where(F.col("load") > forest.task_shingles), []
+    if crowded.count():
+        share = F.pmod(F.xxhash64("node", "id"), F.ceil(F.col("load") / forest.task_shingles))
+        scouts = lookup(_first_levels(documents, forest, _SCOUTING_TREES), crowded, "node")
+        scouts = scouts.withColumns({"node": F.xxhash64("node", share), "depth": F.lit(_LEVELS_PER_SHUFFLE)})
+        components = connected_components(_links_in_tasks(scouts, documents, texts, forest))
+        documents, known = materialize(with_component(sketches, components)), [components.toDF("a", "b")]
+        members = _first_levels(documents, forest, forest.trees)
         nodes = _unconnected_nodes(members)
-        members = lookup(members, nodes, "node").withColumn("depth", F.lit(depth))
-        ready.append(members.where(~too_large))
-        if not nodes.where(too_large).count():
-            break
-        if depth == MAX_DEPTH:
-            ready.append(_tiles(materialize(members.where(too_large)), forest.task_size))
-        else:
-            members = materialize(_branch(members.where(too_large).select("node", "id").join(documents, "id"), forest))
-    return _pairs_in_tasks(union_all(ready), documents, forest, best_only=False)
+    small_nodes = _down_to_task_size(members, nodes, documents, forest)
+    return union_all([*known, _links_in_tasks(small_nodes, documents, texts, forest)])
 
 
-def _first_levels(documents: DataFrame, forest: Forest, trees: range) -> DataFrame:
-    roots = F.array(*[F.xxhash64(F.lit(forest.seed), F.lit(tree)) for tree in trees])
+def _first_levels(documents: DataFrame, forest: Forest, trees: int) -> DataFrame:
+    roots = F.array(*[F.xxhash64(F.lit(forest.seed), F.lit(tree)) for tree in range(trees)])
     return _branch(documents.withColumn("node", F.explode(roots)), forest)
 
 
 def _branch(members: DataFrame, forest: Forest) -> DataFrame:
     """Move documents several levels down. Only the keys are returned, so that no signature is shuffled yet."""
-    branches = F.floor(1 / forest.threshold + F.pmod("node", F.lit(_ODDS)) / _ODDS)
+    branches = F.floor(1 / forest.threshold + F.pmod("node", F.lit(BRANCH_ODDS)) / BRANCH_ODDS)
     draw = F.xxhash64("node", "branch")
     position = F.pmod(draw, F.lit(SIGNATURE_TOKENS)).cast("int")
     child = F.xxhash64(draw, F.substring("signature", position * TOKEN_BYTES + 1, TOKEN_BYTES))
-    for _ in range(LEVELS_PER_SHUFFLE):
+    for _ in range(_LEVELS_PER_SHUFFLE):
         members = members.withColumn("branch", F.explode(F.sequence(F.lit(1), branches))).withColumn("node", child)
-    return members.select("node", "id", "component_id")
+    return members.select("node", "id", "component_id", (F.col("n_shingles") + _OVERHEAD).alias("weight"))
 
 
 def _unconnected_nodes(members: DataFrame) -> DataFrame:
-    """The ``size`` of each node that holds more than one component. No other node can yield a new link."""
+    """The ``load`` of each node that holds more than one component. No other node can yield a new link."""
     mixed = F.min("component_id") < F.max("component_id")
-    nodes = members.groupBy("node").agg(F.count("*").alias("size"), mixed.alias("mixed"))
+    nodes = members.groupBy("node").agg(F.sum("weight").alias("load"), mixed.alias("mixed"))
     return materialize(nodes.where("mixed").drop("mixed"))
 
 
-def _tiles(members: DataFrame, task_size: int) -> DataFrame:
+def _down_to_task_size(members: DataFrame, nodes: DataFrame, documents: DataFrame, forest: Forest) -> DataFrame:
+    ready, too_large = [], F.col("load") > forest.task_shingles
+    for depth in range(_LEVELS_PER_SHUFFLE, MAX_DEPTH + 1, _LEVELS_PER_SHUFFLE):
+        members = lookup(members, nodes, "node").withColumn("depth", F.lit(depth))
+        ready.append(members.where(~too_large))
+        if not nodes.where(too_large).count():
+            break
+        if depth == MAX_DEPTH:
+            ready.append(_tiles(materialize(members.where(too_large)), forest.task_shingles))
+        else:
+            members = materialize(_branch(members.where(too_large).select("node", "id").join(documents, "id"), forest))
+            nodes = _unconnected_nodes(members)
+    return union_all(ready)
+
+
+def _tiles(members: DataFrame, task_shingles: int) -> DataFrame:
     """Cut leaves that are too large for a task into tiles, in which every unconnected pair still meets.
 
     One of any such pair lies outside the leaf's main component. Those outsiders visit every part of the leaf, so a
     huge group with a few stragglers takes linear work.
     """
-    parts = members.groupBy("node", "component_id").count()
-    main = parts.groupBy("node").agg(F.max_by("component_id", "count").alias("main"), F.max("count").alias("inside"))
-    rows, columns = F.ceil(F.col("size") / task_size), F.ceil((F.col("size") - F.col("inside")) / task_size)
+    parts = members.groupBy("node", "component_id").agg(F.sum("weight").alias("part"))
+    main = parts.groupBy("node").agg(F.max_by("component_id", "part").alias("main"), F.max("part").alias("inside"))
+    rows, columns = F.ceil(F.col("load") / task_shingles), F.ceil((F.col("load") - F.col("inside")) / task_shingles)
     own_row, own_column = F.pmod(F.xxhash64("id"), rows), F.pmod(F.xxhash64("id"), columns)
     hosting = F.transform(F.sequence(F.lit(0), columns - 1), lambda column: F.xxhash64("node", own_row, column))
     visiting = F.transform(F.sequence(F.lit(0), rows - 1), lambda row: F.xxhash64("node", row, own_column))
@@ -125,72 +113,72 @@ def _tiles(members: DataFrame, task_size: int) -> DataFrame:
     return lookup(members, materialize(main), "node").withColumn("node", F.explode(tiles)).select(members.columns)
 
 
-def _pairs_in_tasks(members: DataFrame, documents: DataFrame, forest: Forest, best_only: bool) -> DataFrame:
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for nodes in _whole_nodes(batches):
-            yield from _similar_pairs(nodes, forest, best_only)
+def _links_in_tasks(members: DataFrame, documents: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_groups(batches, "node"):
+            yield from _suspects(table, forest).to_batches()
 
-    with_signatures = members.select("node", "depth", "id").join(documents, "id")
-    by_node = with_signatures.repartition("node").sortWithinPartitions("node")
-    return by_node.mapInArrow(compare, "a long, b long").distinct()
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_groups(small_batches(batches), "parcel"):
+            yield _confirmed_links(table, forest)
 
+    signed = members.select("node", "depth", "id").join(documents, "id")
+    schema = signed.withColumn("parcel", F.col("node")).schema
+    screened = signed.repartition("node").sortWithinPartitions("node").mapInArrow(screen, schema)
+    places = F.collect_list(F.struct("parcel", "node", "depth")).alias("places")
+    suspects = materialize(screened.groupBy(documents.columns).agg(places))
 
-def _whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup batches that are sorted by ``node``, so that no node is split between two."""
+    wanted_texts = lookup(texts, suspects.select("id"), "id", "left_semi").where(F.col("text").rlike(r"\S")).distinct()
+    return (
+        suspects.join(wanted_texts, "id")
+        .withColumn("parcel", F.explode(F.array_distinct("places.parcel")))
+        .withColumn("places", F.filter("places", lambda place: place["parcel"] == F.col("parcel")))
+        .repartition("parcel")
+        .sortWithinPartitions("parcel")
+        .mapInArrow(confirm, "a long, b long")
+    )
+
+
+def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Regroup batches that are sorted by `key`, so that the rows of one key are never split between two."""
     pending = []
     for batch in filter(len, batches):
-        nodes = batch["node"].to_numpy()
-        last_node = int(np.searchsorted(nodes, nodes[-1]))
-        if last_node or (pending and pending[-1]["node"][0].as_py() != nodes[0]):
-            yield pa.Table.from_batches([*pending, batch[:last_node]])
+        keys = batch[key].to_numpy()
+        last_group = int(np.searchsorted(keys, keys[-1]))
+        if last_group or (pending and pending[-1][key][0].as_py() != keys[0]):
+            yield pa.Table.from_batches([*pending, batch[:last_group]])
             pending = []
-        pending.append(batch[last_node:])
+        pending.append(batch[last_group:])
     if pending:
         yield pa.Table.from_batches(pending)
 
 
-def _similar_pairs(table: pa.Table, forest: Forest, best_only: bool) -> Iterator[pa.RecordBatch]:
-    """The pairs in the leaves below the table's nodes that their sizes and signatures do not rule out."""
-    ids, document = np.unique(table["id"].to_numpy(), return_inverse=True)
-    sizes, signatures = table["n_shingles"].to_numpy(), signature_matrix(table["signature"])
-    least_agreement = forest.least_agreement
-    for left, right, turn in _leaf_pairs(table, signatures, forest, nearby_only=best_only):
-        agreement = (signatures[left] == signatures[right]).sum(axis=1)
-        size_ratio = np.minimum(sizes[left], sizes[right]) / np.maximum(sizes[left], sizes[right])
-        chosen = np.flatnonzero((agreement >= least_agreement) & (size_ratio >= forest.threshold))
-        if best_only:
-            chosen = chosen[np.lexsort((-agreement[chosen], turn[chosen]))]
-            chosen = chosen[equal_runs(turn[chosen])[0]]
-        a, b = np.divmod(sorted_distinct(document[left[chosen]] * len(ids) + document[right[chosen]]), len(ids))
-        yield pa.record_batch({"a": ids[a], "b": ids[b]})
-
-
-def _leaf_pairs(
-    table: pa.Table, signatures: np.ndarray, forest: Forest, nearby_only: bool
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Grow the subtrees of the table's nodes level by level, and yield the unconnected pairs of rows in their leaves.
-
-    The third array is the same for the pairs that one document forms in one leaf. With `nearby_only`, a document
-    forms no more of them in a large leaf than it would in a small one.
+def _suspects(table: pa.Table, forest: Forest) -> pa.Table:
+    """The rows that their signatures would connect to another component in their node, each with a ``parcel``.
+
+    The same few documents are suspects together in many trees. Naming the parcel after the first of them sends
+    their texts once for all those trees.
     """
-    nodes, depths = table["node"].to_numpy().view(np.uint64), table["depth"].to_numpy()
+    ids, nodes, rows = table["id"].to_numpy(), table["node"].to_numpy(), np.arange(len(table))
+    before = first_of_equals(table["component_id"].to_numpy(), nodes)
+    groups = connect(table, Places(rows, nodes, table["depth"].to_numpy()), before, forest, confirm=None)
+
+    first_ids = ids.copy()
+    np.minimum.at(first_ids, groups, ids)
+    light = np.bincount(groups, table["n_shingles"].to_numpy() + _OVERHEAD) <= _LIGHT_SHARE * forest.task_shingles
+    parcels = np.where(light[groups], first_ids[groups], nodes)
+    return table.append_column("parcel", [parcels]).filter(np.isin(groups, groups[groups != before]))
+
+
+def _confirmed_links(table: pa.Table, forest: Forest) -> pa.RecordBatch:
+    """A link from each component to the first one that full sets connect it with."""
+    sets = [shingles for texts in table["text"].chunks for shingles in shingle_sets(texts, forest.shingle_words)]
+    where = pc.list_flatten(table["places"])
+    nodes, depths = (pc.struct_field(where, name).to_numpy() for name in ("node", "depth"))
+    places = Places(pc.list_parent_indices(table["places"]).to_numpy(), nodes, depths)
+
     components = table["component_id"].to_numpy()
-    rows = np.arange(len(nodes))
-    while len(rows):
-        order = np.lexsort((components[rows], nodes))
-        nodes, rows = nodes[order], rows[order]
-        starts, sizes = equal_runs(nodes)
-        # A document is paired with those of the earlier components in its node.
-        component_start = np.repeat(*equal_runs(nodes, components[rows]))
-        earlier = component_start - np.repeat(starts, sizes)
-        in_leaf = np.repeat(sizes <= forest.leaf_size, sizes) | (depths[rows] >= MAX_DEPTH)
-        partners = in_leaf * (np.minimum(earlier, forest.leaf_size) if nearby_only else earlier)
-        for part in bounded_slices(partners, _PAIRS_AT_ONCE):
-            turn, step = unroll(partners[part])
-            yield rows[part][turn], rows[component_start[part][turn] - 1 - step], turn
-
-        growing = ~in_leaf & np.repeat(earlier[starts + sizes - 1] > 0, sizes)
-        nodes, rows = nodes[growing], rows[growing]
-        parent, branch = unroll((1 / forest.threshold + nodes % _ODDS / _ODDS).astype(np.int64))
-        draws, rows = scramble(nodes[parent] + branch.astype(np.uint64)), rows[parent]
-        nodes, depths = scramble(draws + signatures[rows, draws % SIGNATURE_TOKENS]), depths + 1
+    before = first_of_equals(components)
+    after = connect(table, places, before, forest, exact_comparison(sets, forest.threshold))
+    joined = (before == np.arange(len(table))) & (after != before)
+    return pa.record_batch({"a": components[after[joined]], "b": components[joined]})

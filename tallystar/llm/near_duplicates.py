@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from fractions import Fraction
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.llm.chosen_path import Forest, candidate_pairs, likeliest_pairs
+from tallystar.llm.chosen_path import spanning_links
 from tallystar.llm.components import connected_components, with_component
-from tallystar.llm.shingles import shingle_sets, sketches
+from tallystar.llm.shingles import sketches
+from tallystar.llm.subtrees import Forest
 from tallystar.llm.words import ids_and_texts
 from tallystar.operators.joins import lookup
 from tallystar.sources.scratch import condensed, materialize
@@ -23,7 +22,7 @@ def near_duplicate_groups(
     threshold: float = 0.8,
     recall: float = 0.999,
     leaf_size: int = 32,
-    task_size: int = 20_000,
+    task_shingles: int = 2_000_000,
     seed: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -35,26 +34,21 @@ def near_duplicate_groups(
     `threshold`, and ``component_id`` is the smallest id that a chain of links reaches. Every link is confirmed on
     the full sets. A pair exactly at the threshold is found with probability `recall`, and a closer one more surely.
 
-    Equal sets are merged first. A few trees then connect the bulk of every group, so that the exhaustive search
-    that follows has only the pairs between components to confirm, and not the square of a group's size.
+    Equal sets are merged first, so exact copies cost no comparison. Nodes of up to `leaf_size` documents are compared
+    exhaustively, and a task holds about `task_shingles` shingles at a time, however large a group is.
 
     Texts are read whole. A null or blank text has no shingles and no links. Rows that share an id are one document,
     linked through any of its texts, and each row is returned. A row without an id has no component and is kept.
     Other columns are ignored, and an empty table gives an empty result.
     """
-    if not (0 < threshold <= 1 and 0 < recall < 1 and min(shingle_words, leaf_size, task_size) >= 1):
+    if not (0 < threshold <= 1 and 0 < recall < 1 and min(shingle_words, leaf_size, task_shingles) >= 1):
         raise ValueError("threshold must be in (0, 1], recall in (0, 1), and all sizes positive")
-    forest = Forest(threshold, recall, leaf_size, task_size, seed)
+    forest = Forest(shingle_words, threshold, recall, leaf_size, task_shingles, seed)
     texts = ids_and_texts(docs, id_column, text_column)
 
     sketched = materialize(sketches(texts, shingle_words, seed))
     distinct, links = _merge_equal_sets(sketched.where("id IS NOT NULL AND n_shingles > 0"))
-    likeliest = likeliest_pairs(distinct.withColumn("component_id", F.col("id")), forest)
-    links = links.unionByName(_confirmed(likeliest, texts, shingle_words, threshold))
-    components = connected_components(links)
-
-    remaining = candidate_pairs(materialize(with_component(distinct, components)), forest)
-    links = components.toDF("a", "b").unionByName(_confirmed(remaining, texts, shingle_words, threshold))
+    links = links.unionByName(spanning_links(distinct, texts, forest))
     return with_component(sketched.select("id", "n_shingles"), connected_components(links)).select(
         F.col("id").alias(id_column), "n_shingles", "component_id", F.expr("id <=> component_id").alias("kept")
     )
@@ -80,18 +74,3 @@ def _merge_equal_sets(sketched: DataFrame) -> tuple[DataFrame, DataFrame]:
     originals = materialize(distinct.where("copied").select("fingerprint", F.col("id").alias("a")))
     links = lookup(sketched.select("fingerprint", F.col("id").alias("b")), originals, "fingerprint")
     return distinct.select("id", "n_shingles", "signature"), links.select("a", "b")
-
-
-@condensed
-def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """The pairs whose full sets reach the threshold. Only documents that are in a pair are shingled again."""
-    pairs = materialize(pairs)
-    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    sets = materialize(shingle_sets(lookup(texts, wanted, "id", "left_semi").distinct(), shingle_words))
-    # Both sides of each join are plain shuffles, so Spark splits the share of a document with very many partners.
-    joined = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-
-    # shared / (sizes - shared) >= n / d, in whole numbers.
-    n, d = Fraction(threshold).limit_denominator(10**6).as_integer_ratio()
-    shared = F.size(F.array_intersect("left", "right")).cast("long")
-    return joined.where((n + d) * shared >= n * (F.size("left").cast("long") + F.size("right"))).select("a", "b")

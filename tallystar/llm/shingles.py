@@ -18,18 +18,6 @@ SIGNATURE_TOKENS = 128
 TOKEN_BYTES = 2
 
 
-def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
-    """For each ``id`` and ``text``: the ``id`` and the full set of ``shingles``."""
-
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            sets = _sets(batch["text"], width)
-            lists = pa.ListArray.from_arrays(offsets_of(list(map(len, sets))), np.concatenate(sets).view(np.int64))
-            yield pa.record_batch({"id": batch["id"], "shingles": lists})
-
-    return texts.mapInArrow(convert, "id long, shingles array<long>")
-
-
 def sketches(texts: DataFrame, width: int, seed: int) -> DataFrame:
     """For each ``id`` and ``text``: ``n_shingles``, a 128-bit ``fingerprint`` of the set and its ``signature``."""
     multipliers = np.random.default_rng(seed).integers(2**32, size=(SIGNATURE_TOKENS, 1), dtype=np.uint32) | 1
@@ -43,7 +31,7 @@ def sketches(texts: DataFrame, width: int, seed: int) -> DataFrame:
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            sets = _sets(batch["text"], width)
+            sets = shingle_sets(batch["text"], width)
             yield pa.record_batch(
                 {
                     "id": batch["id"],
@@ -61,7 +49,7 @@ def signature_matrix(signatures: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(signatures.to_numpy(zero_copy_only=False)), "<u2").reshape(-1, SIGNATURE_TOKENS)
 
 
-def _sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The sorted, distinct shingles of each text. Fewer words than `width` make one shingle, and no words none."""
     words = split_words(texts)
     hashes, lengths = hash_words(words.vocabulary)[words.codes], np.diff(words.offsets)
