@@ -11,6 +11,7 @@ from tallystar.operators.groups import join_groups
 from tallystar.operators.ranges import hot_keys
 from tallystar.session import BROADCAST_BYTES, DEFAULT_BROADCAST_BYTES
 from tallystar.sources.scratch import materialize
+from tallystar.sources.sizes import stored_bytes
 
 # A generous allowance for how much larger rows are in memory than in compressed files.
 _EXPANSION = 64
@@ -19,7 +20,7 @@ _ROW_OVERHEAD_BYTES = 32
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is within the broadcast limit. Its stored size decides, or in doubt its row count."""
-    limit, stored = _broadcast_limit(table), _stored_bytes(table)
+    limit, stored = _broadcast_limit(table), stored_bytes(table)
     if stored * _EXPANSION <= limit:
         return True
     return stored <= limit and table.count() * (table._jdf.schema().defaultSize() + _ROW_OVERHEAD_BYTES) <= limit
@@ -27,7 +28,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 def measured(table: DataFrame) -> DataFrame:
     """Write out a table that is derived from large input, so that its own size decides how it is joined."""
-    return table if _stored_bytes(table) * _EXPANSION <= _broadcast_limit(table) else materialize(table)
+    return table if stored_bytes(table) * _EXPANSION <= _broadcast_limit(table) else materialize(table)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -80,8 +81,3 @@ def _balanced(
 
 def _broadcast_limit(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
-
-
-def _stored_bytes(table: DataFrame) -> int:
-    """The size that Spark derives from the files behind a table; filters and aggregations do not lower it."""
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.numeric import ColumnOrName, computed_once
 from tallystar.operators.groups import join_groups
 from tallystar.session import ROWS_PER_RANGE
+from tallystar.sources.sizes import rough_rows
 
 RANGE = "_range"
 
@@ -43,9 +44,9 @@ def _range_rows(df: DataFrame) -> tuple[int, int]:
     """How many rows of `df` go into a normal range, and how many into a fine one.
 
     At 32 * sqrt(rows) both the size and the number of ranges stay moderate: a trillion rows make about 31,000
-    ranges of 32 million. Fine ranges are an eighth of that.
+    ranges of 32 million. Fine ranges are an eighth of that. Under the root, a rough number of rows is good enough.
     """
-    rows = df.count()
+    rows = rough_rows(df)
     wanted = df.sparkSession.conf.get(ROWS_PER_RANGE, None)
     smallest = max(math.ceil(rows / MAX_CUTS), 1)
     normal, fine = (max(int(wanted or scale * math.isqrt(rows)), smallest) for scale in (32, 4))
@@ -53,9 +54,10 @@ def _range_rows(df: DataFrame) -> tuple[int, int]:
 
 
 def _sample(df: DataFrame, range_rows: int) -> tuple[DataFrame, int]:
-    """A sample of `df`, of about a million rows at most, and how many of them stand for one range of the whole."""
+    """A sample of `df`, of a million rows at most, and how many of them stand for one range of the whole."""
     stride = min(_SAMPLES_PER_RANGE, range_rows)
-    return df.sample(stride / range_rows, seed=0), stride
+    # The limit binds only if the table is far larger than it seemed, and then makes all ranges larger alike.
+    return df.sample(stride / range_rows, seed=0).orderBy(F.rand(1)).limit(stride * MAX_CUTS), stride
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -85,7 +87,7 @@ class Ranges:
 
     @classmethod
     def plan(cls, df: DataFrame, order: Sequence[str], by: Sequence[str] = (), *, fine: bool = False) -> Ranges:
-        """Choose cuts from two narrow passes over `df`.
+        """Choose cuts from one narrow pass over `df`.
 
         `fine` ranges pay off when most will be skipped. A group that fits a normal range stays whole either way.
         """
@@ -117,24 +119,26 @@ class Ranges:
     def label(self, df: DataFrame, *, distinct: bool = False) -> DataFrame:
         """Add `RANGE`, which rises with the order within a group. With `distinct`, drop repeated rows too.
 
-        Repeats are normally dropped where they meet in `window`, which takes no shuffle of its own. Only if
-        one row has enough copies to crowd a task are they merged beforehand.
+        Repeats are dropped where they meet for `window`, which takes no shuffle of its own. Only if one row has
+        enough copies to crowd a task are they merged beforehand.
         """
-        if distinct and self.crowded:
-            return self._labelled(df.distinct(), "left")
-        rows = self._labelled(df, "left")
-        if distinct:
-            is_first = F.rank().over(self.window) == F.row_number().over(self.window)
-            rows = rows.withColumn("_first", is_first).where("_first").drop("_first")
-        return rows
+        if not distinct:
+            return self._labelled(df, "left").drop("_cut")
+        return self._distinct(df).drop("_cut")
 
     def cut_groups(self, df: DataFrame, *, distinct: bool = False) -> DataFrame:
-        """Like `label`, but only the rows of groups that have cuts, to be aggregated by range."""
-        rows = self._labelled(df, "inner")
-        return rows.distinct() if distinct else rows
+        """Like `label`, but only the rows of groups that have cuts, to be aggregated by range.
+
+        With `distinct` they come from the very shuffle that `label` makes, so the filter must stay above it.
+        """
+        if not distinct or self.cuts is None:
+            return self._labelled(df, "inner").drop("_cut")
+        return self._distinct(df).withColumn("_cut", computed_once("_cut")).where("_cut").drop("_cut")
 
-    def summary(self, df: DataFrame, amounts: Mapping[str, ColumnOrName], *, distinct: bool = False) -> DataFrame:
-        """One row per occupied range of the cut groups.
+    def summary(
+        self, df: DataFrame, amounts: Mapping[str, ColumnOrName], *more: Column, distinct: bool = False
+    ) -> DataFrame:
+        """One row per occupied range of the cut groups, with any `more` aggregates of it.
 
         For each named amount, ``<name>_here`` is its sum in the range, ``<name>_before`` its sum in the group's
         earlier ranges and ``<name>_overall`` its sum in the whole group.
@@ -145,7 +149,7 @@ class Ranges:
         return (
             self.cut_groups(df, distinct=distinct)
             .groupBy(*self.by, RANGE)
-            .agg(*[F.sum(amount).alias(f"{name}_here") for name, amount in amounts.items()])
+            .agg(*[F.sum(amount).alias(f"{name}_here") for name, amount in amounts.items()], *more)
             .withColumns(
                 {f"{name}_before": F.zeroifnull(F.sum(f"{name}_here").over(earlier)) for name in amounts}
                 | {f"{name}_overall": F.sum(f"{name}_here").over(overall) for name in amounts}
@@ -156,15 +160,20 @@ class Ranges:
         """Join one row per range, of which there are at most two per cut. Uncut groups get nulls."""
         return join_groups(labelled, F.broadcast(per_range), [*self.by, RANGE], "left")
 
+    def _distinct(self, df: DataFrame) -> DataFrame:
+        if self.crowded:
+            return self._labelled(df.distinct(), "left")
+        return self._labelled(df, "left").repartition(*self.by, RANGE).distinct()
+
     def _labelled(self, df: DataFrame, how: str) -> DataFrame:
         if self.cuts is None:
-            return df.withColumn(RANGE, F.lit(0)).where(F.lit(how == "left"))
+            return df.withColumns({RANGE: F.lit(0), "_cut": F.lit(False)}).where(F.lit(how == "left"))
         cuts = F.broadcast(self.cuts) if self.by else self.cuts
         rows = join_groups(df.withColumn("_key", _sort_key(self.order)), cuts, self.by, how)
         rows = count_reached(rows, RANGE, self.most_cuts, "_key >= get(_cuts, {i} - 1)")
         if self.isolated_cuts:
             rows = rows.withColumn(RANGE, F.expr(f"2 * {RANGE} - IF(_key = get(_cuts, {RANGE} - 1), 1, 0)"))
-        return rows.drop("_key", "_cuts")
+        return rows.withColumn("_cut", F.isnotnull("_cuts")).drop("_key", "_cuts")
 
 
 def _sort_key(order: Sequence[str]) -> Column:

@@ -73,19 +73,22 @@ def rank_values(
     `near` lists the percentile levels, or spans of levels, that will be asked for. The values at those levels
     and the distinct values on either side are certain to be returned. Other ranges of a large group are counted
     but never shuffled or sorted, so a median costs little more than scanning.
+
+    A value frequent enough to crowd a task is all but certain to be a cut, and cuts take their row from the range
+    summary. So the input is read three times, for the sample, the summary and the ranking, and shuffled once.
     """
     values = df.select(*by, column(value).alias("value"))
     floating = values.dtypes[-1][1] in ("float", "double")
     values = values.where(is_finite("value") if floating else F.isnotnull("value"))
     spans = [level if isinstance(level, tuple) else (level, level) for level in near]
-    ranges = Ranges.plan(values, ["value"], by, fine=(0, 1) not in spans)
+    ranges = replace(Ranges.plan(values, ["value"], by, fine=(0, 1) not in spans), isolated_cuts=True)
 
     wanted = " OR ".join(
         f"(_from <= {Percentile(high).ceiling_sql} AND {Percentile(low).floor_sql} < _to)" for low, high in spans
     )
     across = Window.partitionBy(*by).orderBy(RANGE)
     per_range = (
-        ranges.summary(values, {"_rows": F.lit(1)})
+        ranges.summary(values, {"_rows": F.lit(1)}, F.min("value").alias("_least"))
         .withColumns(
             {
                 "n": F.col("_rows_overall"),
@@ -93,24 +96,31 @@ def rank_values(
                 "_to": F.coalesce(F.lead("_rows_before", 2).over(across), "_rows_overall"),
             }
         )
-        .select(*by, RANGE, "_rows_before", "_rows_overall", F.expr(wanted).alias("_wanted"))
+        .selectExpr(*by, RANGE, "_least", "_rows_here", "_rows_before", "_rows_overall", f"{wanted} AS _wanted")
     )
+    if ranges.cuts is not None:
+        # At most two rows per cut, which are needed twice.
+        per_range = df.sparkSession.createDataFrame(per_range.toArrow(), per_range.schema)
 
+    on_cut = F.col(RANGE) % 2 == 1
     counted = (
         ranges.annotate(ranges.label(values), per_range)
-        .where("_wanted IS NOT FALSE")
+        .where(F.expr("_wanted IS NOT FALSE") & ~on_cut)
+        .repartition(*by, RANGE)
         .groupBy(*by, RANGE, "_rows_before", "_rows_overall", "value")
         .agg(F.count("*").alias("copies"))
     )
     earlier = F.sum("copies").over(ranges.window.rowsBetween(Window.unboundedPreceding, -1))
     whole = F.sum("copies").over(ranges.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return counted.select(
+    between_cuts = counted.select(
         *by,
         "value",
         "copies",
         (F.zeroifnull("_rows_before") + F.zeroifnull(earlier)).alias("below"),
         F.coalesce("_rows_overall", whole).alias("n"),
     )
+    cuts = per_range.where(F.col("_wanted") & on_cut)
+    return between_cuts.unionAll(cuts.select(*by, "_least", "_rows_here", "_rows_before", "_rows_overall"))
 
 
 def rank_rows(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
