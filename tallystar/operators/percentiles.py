@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 import operator
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.numeric import clamp, is_finite
@@ -15,7 +16,7 @@ from tallystar.operators.joins import attach, measured
 from tallystar.operators.ordered import number_rows
 from tallystar.operators.ranges import RANGE, Ranges
 from tallystar.operators.ranks import MEDIAN, Percentile, rank_values, summarize_ranks
-from tallystar.sources.scratch import materialize
+from tallystar.sources.scratch import condensed, materialize
 
 # Comparing with a percentile is the same as comparing with the observed value on the proper side of it.
 _COMPARISONS = {
@@ -115,31 +116,51 @@ def box_summary(df: DataFrame, value: str, by: Sequence[str] = (), reach: float
     )
 
 
+@condensed
 def checkpoint_medians(
     df: DataFrame, value: str, order: Sequence[str], by: Sequence[str] = (), points: int = 200
 ) -> DataFrame:
     """The exact ``median`` of each group's first ``k`` values, at up to `points` log-spaced values of k.
 
-    The prefixes overlap, so sorting each would handle every row many times. Instead the rows are counted once
-    by value range and by the checkpoint at which they enter. The counts tell which range holds each median, and
-    only the rows of that range are ranked for it.
+    The prefixes overlap, so sorting each would handle every row many times. Instead the rows of a large group are
+    counted by value range and by the checkpoint at which they enter, which tells the range that holds each median.
+    Such a range, or a small group as a whole, is then shuffled and sorted once for all its checkpoints.
     """
     entries = materialize(_checkpoint_entries(df, value, order, by, points))
-    rows = Ranges.plan(entries, ["value"], by, fine=True).label(entries)
-    middle_ranges = _middle_ranges(rows.groupBy(*by, "_size", RANGE, "_entry").count(), by, points)
+    ranges = replace(Ranges.plan(entries, ["value"], by, fine=True), isolated_cuts=True)
+    counts = ranges.cut_groups(entries).groupBy(*by, "_size", RANGE, "_entry").count()
+    middles = materialize(_middle_ranges(counts, by, points))
+
+    # A range on a cut holds one value, perhaps very often, so its rows need not be gathered.
+    between_cuts = F.when(F.col(RANGE) % 2 == 0, F.struct("value", "_entry"))
+    gathered = (
+        ranges.annotate(ranges.label(entries), middles.selectExpr(*by, RANGE, "size(_middles) > 0 AS _wanted"))
+        .where("_wanted IS NOT FALSE")
+        .groupBy(*by, RANGE, "_size")
+        .agg(F.sort_array(F.collect_list(between_cuts)).alias("_sorted"), F.min("value").alias("_least"))
+    )
 
-    earlier_values = Window.partitionBy(*by, "n").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    def of_whole_group(point: Column) -> Column:
+        n = log_point(point, F.col("_size"), points)
+        return F.struct(point.alias("_point"), n.alias("n"), F.lit(0).alias("_before"), n.alias("_here"))
+
+    def middle_values(checkpoint: Column) -> Column:
+        """The one or two values around a checkpoint's median, as far as this range holds them."""
+        first = F.greatest(F.shiftright(checkpoint["n"] - 1, 1) - checkpoint["_before"], F.lit(0))
+        last = F.least(F.shiftright(checkpoint["n"], 1) - checkpoint["_before"], checkpoint["_here"] - 1)
+        prefix = F.filter("_sorted", lambda row: row["_entry"] <= checkpoint["_point"])
+        found = F.slice(prefix, (first + 1).cast("int"), (last - first + 1).cast("int"))["value"]
+        values = F.when(F.col(RANGE) % 2 == 0, found).otherwise(F.array("_least"))
+        return F.struct(checkpoint["n"].alias("k"), values.cast("array<double>").alias("_values"))
+
+    own_points = F.filter(F.sequence(F.lit(0), F.lit(points - 1)), lambda point: _is_new_checkpoint(point, points))
+    checkpoints = F.coalesce("_middles", F.transform(own_points, of_whole_group))
+    lower, upper = F.min(F.array_min("_values")), F.max(F.array_max("_values"))
     return (
-        attach(rows, measured(middle_ranges), [*by, RANGE])
-        .where("_entry <= _point")
-        .groupBy(*by, "n", "value")
-        .agg(F.count("*").alias("copies"), F.min("_before").alias("_before"))
-        .withColumn(
-            "below",
-            F.coalesce(F.min("_before").over(earlier_values) + F.sum("copies").over(earlier_values), "_before"),
-        )
-        .groupBy(*by, F.col("n").alias("k"))
-        .agg(MEDIAN.value().alias("median"))
+        attach(gathered, middles, [*by, RANGE], "left")
+        .select(*by, F.inline(F.transform(checkpoints, middle_values)))
+        .groupBy(*by, "k")
+        .agg((lower + (upper - lower) / 2).alias("median"))
     )
 
 
@@ -156,18 +177,26 @@ def _checkpoint_entries(df: DataFrame, value: str, order: Sequence[str], by: Seq
 
 
 def _middle_ranges(counts: DataFrame, by: Sequence[str], points: int) -> DataFrame:
-    """For each checkpoint ``_point`` of ``n`` values: the ranges that hold its median, and the values ``_before``."""
+    """For each range, as ``_middles``: the checkpoints whose median it holds.
+
+    Each is a ``_point`` of ``n`` values, of which some lie ``_before`` the range and some ``_here``.
+    """
     over_time = Window.partitionBy(*by, RANGE).orderBy("_entry")
     earlier_ranges = Window.partitionBy(*by, "_point").orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    point, size = F.col("_point"), F.col("_size")
+    holds_median = F.expr(f"_before <= {MEDIAN.ceiling_sql} AND {MEDIAN.floor_sql} < _before + _here")
+    wanted = holds_median & _is_new_checkpoint(F.col("_point"), points)
     return (
         counts.withColumns(
             {"_here": F.sum("count").over(over_time), "_until": F.lead("_entry", 1, points).over(over_time) - 1}
         )
         .withColumn("_point", F.explode(F.sequence("_entry", "_until")))
-        .withColumn("n", log_point(point, size, points))
-        .where((point == 0) | (F.col("n") > log_point(point - 1, size, points)))
+        .withColumn("n", log_point(F.col("_point"), F.col("_size"), points))
         .withColumn("_before", F.zeroifnull(F.sum("_here").over(earlier_ranges)))
-        .where(f"_before <= {MEDIAN.ceiling_sql} AND {MEDIAN.floor_sql} < _before + _here")
-        .select(*by, RANGE, "_point", "n", "_before")
+        .groupBy(*by, RANGE)
+        .agg(F.collect_list(F.when(wanted, F.struct("_point", "n", "_before", "_here"))).alias("_middles"))
     )
+
+
+def _is_new_checkpoint(point: Column, points: int) -> Column:
+    """Early points can truncate to the same number of values, and only the first of those counts."""
+    return (point == 0) | (log_point(point, F.col("_size"), points) > log_point(point - 1, F.col("_size"), points))
