@@ -21,6 +21,8 @@ def histogram(
     bins: int,
     by: Sequence[str] = (),
     bounds: tuple[float, float] | DataFrame | None = None,
+    *,
+    fractional_edges: bool = False,
 ) -> DataFrame:
     """Equal-width bins per group: ``bin``, its edges, ``count``, ``density`` and ``cumulative`` share.
 
@@ -28,6 +30,9 @@ def histogram(
     keyed by some of the `by` columns so that groups share edges, and optionally with a smaller number of
     ``bins``. A range of one point is widened by 0.5 each way. A bin includes its lower edge and the last also
     its upper; values outside the bounds are not counted, and empty bins are kept.
+
+    Edge i lies i rounded widths above the first, or with `fractional_edges` at the fraction ``i / bins`` of the
+    range. The two can differ in the last digit.
     """
     values = df.select(*by, column(value).cast("double").alias("_x")).where(is_finite("_x"))
     if bounds is None:
@@ -46,11 +51,12 @@ def histogram(
     )
     rows = rows.withColumn("_width", F.expr("(_high - _low) / _bins"))
     # Searching the edges themselves is exact where dividing by the width would round a value across one.
-    binned = count_reached(rows, "_bin", bins - 1, "{i} < _bins AND _x >= _low + {i} * _width")
-    return _with_empty_bins(binned.groupBy(*by, "_low", "_high", "_width", "_bins", "_bin").count(), by)
+    edge = "_low + (_high - _low) * ({i} / _bins)" if fractional_edges else "_low + {i} * _width"
+    binned = count_reached(rows, "_bin", bins - 1, "{i} < _bins AND _x >= " + edge)
+    return _with_empty_bins(binned.groupBy(*by, "_low", "_high", "_width", "_bins", "_bin").count(), by, edge)
 
 
-def _with_empty_bins(occupied: DataFrame, by: Sequence[str]) -> DataFrame:
+def _with_empty_bins(occupied: DataFrame, by: Sequence[str], edge: str) -> DataFrame:
     """Let each occupied bin also stand for the empty ones up to the next, and the first for those before it."""
     across = Window.partitionBy(*by).orderBy("_bin")
     first = F.when(F.row_number().over(across) == 1, 0).otherwise(F.col("_bin"))
@@ -68,8 +74,8 @@ def _with_empty_bins(occupied: DataFrame, by: Sequence[str]) -> DataFrame:
         .select(
             *by,
             "bin",
-            F.expr("_low + bin * _width AS lower_edge"),
-            F.expr("IF(bin = _bins - 1, _high, _low + (bin + 1) * _width) AS upper_edge"),
+            F.expr(f"{edge.format(i='bin')} AS lower_edge"),
+            F.expr(f"IF(bin = _bins - 1, _high, {edge.format(i='(bin + 1)')}) AS upper_edge"),
             "count",
             F.expr("try_divide(count, _n * _width) AS density"),
             F.expr("IF(bin < _bin, 0, _so_far) / _n AS cumulative"),

@@ -22,7 +22,7 @@ def pit_calibration(
     By the probability integral transform, the right model gives density 1 in every bin. Groups without a model
     are left out.
     """
-    return histogram(_model_levels(df, value, group, models), "_level", bins, [group], (0, 1))
+    return histogram(_model_levels(df, value, group, models), "_level", bins, [group], (0, 1), fractional_edges=True)
 
 
 def kolmogorov_distance(df: DataFrame, value: str, group: str, models: Mapping[str, ContinuousModel]) -> DataFrame:
