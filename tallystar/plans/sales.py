@@ -13,7 +13,6 @@ from tallystar.operators.ledgers import cohort_outcomes
 from tallystar.operators.ranks import rank_rows
 from tallystar.operators.stratified import with_shares
 from tallystar.plans.inputs import read_star
-from tallystar.plans.reports import AS_OF
 from tallystar.sources.scratch import materialize
 from tallystar.warehouse.schema import ACTIVE, CANCELLED, COMPLETED
 
@@ -139,16 +138,14 @@ def commission_by_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def commission_year_on_year(spark: SparkSession, data_dir: str, year: int = AS_OF.year) -> DataFrame:
-    """Each adviser's commission in a year beside that of the year before; null for a year without contracts."""
-    contracts = read_star(spark, data_dir).contracts
-
-    def earned_in(year_num: int, name: str) -> DataFrame:
-        signed = contracts.where(F.col("signing_date_sk").between(year_num * 10_000, year_num * 10_000 + 9_999))
-        return signed.groupBy("adviser_sk").agg(money_sum("commission").alias(name))
-
-    both = earned_in(year - 1, "last_year_eur").join(earned_in(year, "this_year_eur"), "adviser_sk", "full")
-    return both.withColumn("change_eur", F.expr("this_year_eur - last_year_eur"))
+def commission_year_on_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each adviser's commission in every year beside that of the year before; null for a year without contracts."""
+    contracts = read_star(spark, data_dir).contracts.withColumn("year_num", key_year("signing_date_sk"))
+    earned = contracts.groupBy("adviser_sk", "year_num").agg(money_sum("commission").alias("this_year_eur"))
+    year_before = earned.selectExpr("adviser_sk", "year_num + 1 AS year_num", "this_year_eur AS last_year_eur")
+    both = year_before.join(earned, ["adviser_sk", "year_num"], "full")
+    has_begun = F.col("year_num") <= contracts.agg(F.max("year_num")).scalar()
+    return both.where(has_begun).withColumn("change_eur", F.expr("this_year_eur - last_year_eur"))
 
 
 def commission_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,9 +73,10 @@ ORDER BY list_position(['Junior', 'Mid', 'Senior'], experience_level) NULLS LAST
 """
 
 COMMISSION_YEAR_ON_YEAR = f"""
-SELECT adviser_sk, sum(commission) FILTER ({YEAR} = 2025) AS last_year_eur,
-       sum(commission) FILTER ({YEAR} = 2026) AS this_year_eur, this_year_eur - last_year_eur AS change_eur
-FROM fact_contracts WHERE {YEAR} IN (2025, 2026) GROUP BY adviser_sk
+SELECT adviser_sk, year_num, sum(commission) FILTER (signed < year_num) AS last_year_eur,
+       sum(commission) FILTER (signed = year_num) AS this_year_eur, this_year_eur - last_year_eur AS change_eur
+FROM (SELECT *, {YEAR} AS signed, unnest([signed, signed + 1]) AS year_num FROM fact_contracts)
+WHERE year_num <= (SELECT max({YEAR}) FROM fact_contracts) GROUP BY adviser_sk, year_num
 """
 
 COMMISSION_SCENARIOS = """
