@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -69,6 +70,18 @@ def compare_fractions(
     return F.signum(left - right).cast("int")
 
 
+def at_most_fraction(part: ColumnOrName, fraction: Fraction, whole: ColumnOrName) -> Column:
+    """Whether ``part <= fraction * whole``, for finite doubles read as the decimal numbers that they print as.
+
+    So 80.08 is exactly four fifths of 100.1. Values with too many digits for that are compared as doubles.
+    """
+    doubles = column(part), column(whole)
+    decimals = [value.try_cast("decimal(30,12)") for value in doubles]
+    faithful = (decimals[0].cast("double") == doubles[0]) & (decimals[1].cast("double") == doubles[1])
+    exact = decimals[0] * fraction.denominator <= decimals[1] * fraction.numerator
+    return F.when(faithful, exact).otherwise(doubles[0] / fraction.numerator <= doubles[1] / fraction.denominator)
+
+
 def clamp(value: ColumnOrName, low: Column | float | None = None, high: Column | float | None = None) -> Column:
     """Limit a value on one side or both. Null stays null, which `greatest` and `least` would not ensure."""
     limited = value = column(value)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.numeric import clamp, is_finite, ratio
-from tallystar.operators import histograms, inequality, pareto, percentiles, profiles
+from tallystar.functions.numeric import clamp, is_finite
+from tallystar.operators import histograms, inequality, panels, pareto, percentiles, profiles
 from tallystar.operators.joins import lookup, measured
-from tallystar.operators.ordered import first_per_group, top_per_group, with_previous
+from tallystar.operators.ordered import first_per_group, top_per_group
 from tallystar.operators.ranks import MEDIAN, rank_values, summarize_ranks
 from tallystar.operators.regression import linear_fit
 from tallystar.plans.inputs import read_table
@@ -23,7 +25,7 @@ CAPITAL_THRESHOLD = 20.0
 NOTABLE_BIAS = 0.1
 
 # Losing this fraction of one's wealth within a period counts as a heavy loss.
-HEAVY_LOSS = 0.2
+HEAVY_LOSS = Fraction(1, 5)
 
 PERCENTS = (5, 10, 25, 50, 75, 80, 90, 95, 99)
 
@@ -147,15 +149,15 @@ def saver_spender_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wealth_shocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crashes and private misfortune: the median growth since the period before, and who lost a fifth or more."""
-    held = _panel(spark, data_dir).drop("spending_bias").where(is_finite("wealth"))
-    paired = with_previous(held, {"last_period": "period_no", "last_wealth": "wealth"}, _PERIOD, ["household_id"])
-    comparable = paired.where("last_period = period_no - 1 AND last_wealth > 0")
-    growth = materialize(comparable.select("period_no", (ratio("wealth", "last_wealth") - 1).alias("growth")))
-    losses = growth.groupBy(_PERIOD).agg(
-        F.count("*").alias("households"), F.count_if(F.col("growth") <= -HEAVY_LOSS).alias("heavy_losses")
-    )
-    return losses.join(percentiles.medians(growth, "growth", _PERIOD, "median_growth"), _PERIOD)
+    """The median growth since the period before and who lost a fifth or more. If most did, it was a crash."""
+    found = panels.shocks(_panel(spark, data_dir), "household_id", "period_no", "wealth", HEAVY_LOSS)
+    return found.withColumnRenamed("members", "households")
+
+
+def wealth_mobility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How households move between the fifths of wealth from period to period: does an early lead last?"""
+    moves = panels.mobility(_panel(spark, data_dir), "household_id", "period_no", "wealth", tiers=5)
+    return moves.withColumnsRenamed({"from_tier": "from_fifth", "to_tier": "to_fifth", "members": "households"})
 
 
 def spending_effect(spark: SparkSession, data_dir: str) -> DataFrame:

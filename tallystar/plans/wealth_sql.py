@@ -147,11 +147,24 @@ SELECT cohort, household_id, period_no, wealth FROM examples JOIN {_FINITE} USIN
 """
 
 WEALTH_SHOCKS = f"""
-SELECT now.period_no, count(*) AS households, count(*) FILTER (now.wealth / old.wealth - 1 <= -0.2) AS heavy_losses,
-       median(now.wealth / old.wealth - 1) AS median_growth
+SELECT now.period_no, count(*) AS households,
+       count(*) FILTER (round((old.wealth - now.wealth) / old.wealth, 12) >= 0.2) AS heavy_losses,
+       median(now.wealth / old.wealth - 1) AS median_growth, heavy_losses > households / 2 AS crash
 FROM {_FINITE} AS now JOIN {_FINITE} AS old
   ON now.household_id = old.household_id AND now.period_no = old.period_no::BIGINT + 1
-WHERE old.wealth > 0 GROUP BY ALL
+WHERE old.wealth > 0 GROUP BY now.period_no
+"""
+
+WEALTH_MOBILITY = f"""
+WITH fifths AS (
+    SELECT *, (1 + 5 * (rank() OVER (period ORDER BY wealth) - 1) // count(*) OVER period)::INT AS fifth
+    FROM {_FINITE} WINDOW period AS (PARTITION BY period_no)
+)
+SELECT now.period_no, old.fifth AS from_fifth, now.fifth AS to_fifth, count(*) AS households,
+       count(*) / sum(count(*)) OVER (PARTITION BY now.period_no, old.fifth) AS share
+FROM fifths AS now JOIN fifths AS old
+  ON now.household_id = old.household_id AND now.period_no = old.period_no::BIGINT + 1
+GROUP BY now.period_no, old.fifth, now.fifth
 """
 
 SPENDING_EFFECT = f"""
