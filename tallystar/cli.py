@@ -15,16 +15,17 @@ from pyspark.sql import functions as F
 from tallystar.plans.catalog import all_jobs
 from tallystar.plans.inputs import SCHEMAS
 from tallystar.session import build_session
+from tallystar.sources.csv_files import export_csv
 from tallystar.sources.deliveries import LINES_SCHEMA, read_delivery
 from tallystar.sources.scratch import scratch_scope
 from tallystar.sources.snapshots import Snapshot, publish, save_result
 from tallystar.warehouse import validation
 from tallystar.warehouse.intake import append_contracts, merge_changes
-from tallystar.warehouse.layout import write_clustered
-from tallystar.warehouse.loading import FAILED_OUTCOMES, reload_warehouse
+from tallystar.warehouse.layout import CLUSTER_KEYS, write_clustered
+from tallystar.warehouse.loading import FAILED_OUTCOMES, load_csv, reload_warehouse
 from tallystar.warehouse.reports import report_pack, write_reports
 from tallystar.warehouse.schema import DELIVERED_TABLES
-from tallystar.warehouse.storage import Warehouse, export_csv
+from tallystar.warehouse.storage import Warehouse
 
 Command = Callable[[SparkSession, Namespace], int | None]
 
@@ -32,19 +33,18 @@ Command = Callable[[SparkSession, Namespace], int | None]
 def load(spark: SparkSession, args: Namespace) -> int:
     """Reload the warehouse from CSV. The exit status is 1 if the newest delivery could not be loaded."""
     warehouse = Warehouse(spark, args.warehouse)
-    following = max(warehouse.deliveries(), default=0) + 1
-    log = reload_warehouse(_delivered_lines(spark, args, following), warehouse)
+    log = load_csv(args.csv, warehouse) if args.csv else reload_warehouse(_delivered_lines(spark, args), warehouse)
     newest_first = log.orderBy(F.desc("delivery_id"), "table_name")
     newest_first.show(args.rows, truncate=False)
     if args.database:
-        warehouse.register(args.database)
+        print("database", warehouse.register(args.database))
     newest = newest_first.first()
     return int(newest is None or newest.outcome in FAILED_OUTCOMES)
 
 
 def check(spark: SparkSession, args: Namespace) -> int:
     """Store what is wrong with deliveries, without loading them. The exit status is 1 if anything is."""
-    lines = _delivered_lines(spark, args, 1)
+    lines = _delivered_lines(spark, args)
     findings = {
         "incomplete_deliveries": validation.delivery_contents(lines).where("NOT complete"),
         "column_faults": validation.column_faults(lines),
@@ -75,8 +75,14 @@ def report(spark: SparkSession, args: Namespace) -> None:
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
-    """Write the five warehouse tables as CSV."""
-    _print_paths(export_csv(Warehouse(spark, args.warehouse).star(), args.output))
+    """Write the five warehouse tables as CSV, in place of an earlier export and ready to be loaded again."""
+    for name, folder in export_csv(Warehouse(spark, args.warehouse).star().by_name(), args.output).items():
+        print(name, folder)
+
+
+def find(spark: SparkSession, args: Namespace) -> None:
+    """Show the contracts of one adviser, client, product or signing day."""
+    Warehouse(spark, args.warehouse).contracts_of(args.key, args.value).show(args.rows, truncate=False)
 
 
 def cluster(spark: SparkSession, args: Namespace) -> None:
@@ -115,13 +121,17 @@ def build_parser() -> ArgumentParser:
         source = options.add_mutually_exclusive_group(required=True)
         source.add_argument("--csv", metavar="PATH", help="a folder with the CSV files of one delivery")
         source.add_argument("--lines", metavar="PATH", help="a Parquet table with the lines of any deliveries")
-    loading.add_argument("--database", help="also register the tables in this SQL database")
+    loading.add_argument("--database", help="also register the tables as the SQL database DATABASE_v<version>")
 
     add(append, "warehouse", "messages")
     add(merge, "warehouse", "messages", "output")
     add(export, "warehouse", "output")
     add(cluster, "warehouse", "output")
 
+    finding = add(find, "warehouse")
+    finding.add_argument("key", choices=CLUSTER_KEYS)
+    finding.add_argument("value", type=int)
+
     reporting = add(report, "warehouse", "output")
     reporting.add_argument("--as-of", type=date.fromisoformat, default=date.today(), metavar="YYYY-MM-DD")
     reporting.add_argument("--only", nargs="+", choices=list(report_pack(date.today())), metavar="REPORT")
@@ -156,10 +166,10 @@ def _job_name(text: str) -> str:
     return text
 
 
-def _delivered_lines(spark: SparkSession, args: Namespace, delivery_id: int) -> DataFrame:
+def _delivered_lines(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.lines:
         return spark.read.schema(LINES_SCHEMA).parquet(args.lines)
-    return read_delivery(spark, args.csv, delivery_id, DELIVERED_TABLES)
+    return read_delivery(spark, args.csv, 1, DELIVERED_TABLES)
 
 
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -12,15 +12,17 @@ from tallystar.functions.numeric import MONEY_TOTAL, money_sum
 from tallystar.operators.constraints import constraint_violations, reconcile_counts
 from tallystar.operators.unions import row_counts, union_all
 from tallystar.plans.inputs import read_star, read_table
+from tallystar.sources.csv_files import export_csv, read_csv
 from tallystar.sources.deliveries import typed_records
 from tallystar.sources.scratch import fresh_folder
 from tallystar.sources.snapshots import publish, result_location, save_result
 from tallystar.sources.specs import TableSpec
-from tallystar.warehouse import validation
-from tallystar.warehouse.layout import read_clustered, write_clustered
-from tallystar.warehouse.loading import PUBLISHED, REJECTED, reload_warehouse
+from tallystar.warehouse import loading, validation
+from tallystar.warehouse.intake import append_contracts
+from tallystar.warehouse.layout import CLUSTER_KEYS, read_clustered, write_clustered
+from tallystar.warehouse.loading import PUBLISHED, REJECTED, load_csv, reload_warehouse
 from tallystar.warehouse.schema import CLIENTS, CONTRACTS, DATES, STAR_TABLES, Star
-from tallystar.warehouse.storage import Warehouse, export_csv
+from tallystar.warehouse.storage import Warehouse
 
 
 def staged_contracts_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +77,37 @@ def reload_then_report(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
+def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The advisers, clients, products and contracts that each sound delivery adds, alters or removes."""
+    return loading.delivery_changes(read_table(spark, data_dir, "staging_lines"))
+
+
+def export_then_reload(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export the five tables as CSV, load those files as a delivery, and count the rows that arrive unchanged."""
+    location, source = output or fresh_folder(spark, "round-trip"), read_star(spark, data_dir)
+    export_csv(source.by_name(), f"{location}/csv")
+    warehouse = Warehouse(spark, f"{location}/warehouse")
+    log = load_csv(f"{location}/csv", warehouse).select("table_name", "outcome", "records_read")
+    stored = warehouse.star()
+    arrivals = union_all(_arrivals(stored.table(spec.name), source.table(spec.name), spec) for spec in STAR_TABLES)
+    return log.join(arrivals, "table_name")
+
+
+def warehouse_drilldown(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load and append, then fetch all contracts that share the newest one's day, adviser, client or product."""
+    warehouse = _warehouse(spark, output)
+    warehouse.replace(read_star(spark, data_dir).by_name())
+    append_contracts(read_table(spark, data_dir, "contract_intake"), warehouse.star(), warehouse.location)
+    newest = warehouse.star().contracts.agg(*[F.max_by(key, CONTRACTS.key) for key in CLUSTER_KEYS]).first()
+    shown = ["contract_sk", "contract_id", "contract_value", "commission", "status"]
+    return union_all(
+        warehouse.contracts_of(key, value).selectExpr(
+            f"'{key}' AS filter_column", f"bigint({key}) AS filter_value", *shown
+        )
+        for key, value in zip(CLUSTER_KEYS, newest)
+    )
+
+
 def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of the typed warehouse tables that break a column, unique or foreign-key constraint."""
     return constraint_violations(read_star(spark, data_dir).by_name(), STAR_TABLES)
@@ -95,8 +128,8 @@ def create_database(spark: SparkSession, data_dir: str, output: str | None = Non
     """Store the five tables as a SQL database, and count each table's rows through the catalog."""
     warehouse = _warehouse(spark, output)
     warehouse.replace(read_star(spark, data_dir).by_name())
-    warehouse.register(_database(warehouse))
-    return row_counts({spec.name: spark.table(f"{_database(warehouse)}.{spec.name}") for spec in STAR_TABLES})
+    database = warehouse.register(_database(warehouse))
+    return row_counts({spec.name: spark.table(f"{database}.{spec.name}") for spec in STAR_TABLES})
 
 
 def reconciled_backup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -108,14 +141,15 @@ def reconciled_backup(spark: SparkSession, data_dir: str, output: str | None = N
 
 def warehouse_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the five tables as CSV, and compute control totals from the files as they read back."""
-    export = export_csv(read_star(spark, data_dir), result_location(spark, "csv_export", output))
-    return union_all(_control_totals(export.table(spec.name), spec) for spec in STAR_TABLES)
+    folders = export_csv(read_star(spark, data_dir).by_name(), result_location(spark, "csv_export", output))
+    return union_all(_control_totals(read_csv(spark, folders[spec.name], spec.ddl), spec) for spec in STAR_TABLES)
 
 
 def contracts_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the contracts alone as CSV, and return the rows that the files hold."""
     contracts = {CONTRACTS.name: read_star(spark, data_dir).contracts}
-    return publish(contracts, result_location(spark, "contracts_csv", output), file_format="csv").table(CONTRACTS.name)
+    folders = export_csv(contracts, result_location(spark, "contracts_csv", output))
+    return read_csv(spark, folders[CONTRACTS.name], CONTRACTS.ddl)
 
 
 def date_dimension(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -152,6 +186,21 @@ def _database(warehouse: Warehouse) -> str:
     return f"warehouse_{zlib.crc32(warehouse.location.encode()):08x}"
 
 
+def _arrivals(stored: DataFrame, source: DataFrame, spec: TableSpec) -> DataFrame:
+    """How many rows are stored, and how many of them equal the source's row with the same key."""
+    sent = source.select(spec.key, F.struct(spec.names).alias("sent"))
+    return stored.join(sent, spec.key, "left").selectExpr(
+        f"'{spec.name}' AS table_name",
+        "count(*) AS rows_stored",
+        f"count_if(struct({', '.join(spec.names)}) <=> sent) AS rows_identical",
+        _total_value(spec),
+    )
+
+
+def _total_value(spec: TableSpec) -> str:
+    return f"CAST({'sum(contract_value)' if spec is CONTRACTS else 'NULL'} AS {MONEY_TOTAL}) AS total_value"
+
+
 def _control_totals(table: DataFrame, spec: TableSpec) -> DataFrame:
     nulls = " + ".join(f"int({name} IS NULL)" for name in spec.names)
     characters = " + ".join(f"zeroifnull(length({c.name}))" for c in spec.columns if c.type == "string")
@@ -160,5 +209,5 @@ def _control_totals(table: DataFrame, spec: TableSpec) -> DataFrame:
         "count(*) AS row_count",
         f"zeroifnull(sum({nulls})) AS null_fields",
         f"zeroifnull(sum({characters})) AS text_chars",
-        f"CAST({'sum(contract_value)' if spec is CONTRACTS else 'NULL'} AS {MONEY_TOTAL}) AS total_value",
+        _total_value(spec),
     )

@@ -1,6 +1,7 @@
 """Delivery checks, reloads and exports in DuckDB SQL."""
 
 from tallystar.plans.common_sql import CALENDAR
+from tallystar.plans.intake_sql import CONTRACT_APPEND
 from tallystar.sources.specs import TableSpec
 from tallystar.warehouse.schema import ADVISERS, CLIENTS, CONTRACTS, DELIVERED_TABLES, PRODUCTS, STAR_TABLES
 
@@ -131,6 +132,38 @@ JOIN {_typed_rows(PRODUCTS)} USING (delivery_id, product_sk)
 WHERE delivery_id = (SELECT max(delivery_id) FROM verdicts WHERE outcome = 'published') GROUP BY ALL
 """
 
+DELIVERY_CHANGES = f"""{_VERDICTS}, sound AS (
+    SELECT delivery_id AS newer, lag(delivery_id) OVER (ORDER BY delivery_id) AS older
+    FROM verdicts WHERE outcome = 'published'
+), settled AS (
+    SELECT delivery_id, table_name, column_name,
+           CASE WHEN absent AND has_default THEN IF(type = 'boolean', '1', 'Germany')
+                WHEN type LIKE 'decimal%' THEN TRY_CAST(value AS DECIMAL(18, 2))::VARCHAR ELSE value END AS held,
+           max(value) FILTER (is_key AND type = 'string')
+               OVER (PARTITION BY delivery_id, table_name, file_no, line_no) AS business_key
+    FROM cells
+), compared AS (
+    SELECT newer, older, table_name, business_key, column_name, min(delivery_id) AS since, max(delivery_id) AS until,
+           max(held) FILTER (delivery_id = newer) IS DISTINCT FROM max(held) FILTER (delivery_id = older) AS differs
+    FROM sound JOIN settled ON delivery_id IN (newer, older) GROUP BY ALL
+)
+SELECT newer AS delivery_id, older AS previous_delivery_id, table_name, business_key,
+       CASE WHEN since = newer THEN 'inserted' WHEN until = older THEN 'deleted' ELSE 'updated' END AS change_type,
+       string_agg(column_name, ',' ORDER BY column_name) FILTER (since < until) AS changed_columns
+FROM compared WHERE differs GROUP BY ALL
+"""
+
+WAREHOUSE_DRILLDOWN = f"""
+WITH book AS (FROM fact_contracts UNION ALL BY NAME ({CONTRACT_APPEND})), keyed AS (
+    SELECT unnest(['adviser_sk', 'client_sk', 'product_sk', 'signing_date_sk']) AS filter_column,
+           unnest([adviser_sk, client_sk, product_sk, signing_date_sk]) AS filter_value,
+           contract_sk, contract_id, contract_value, commission, status
+    FROM book
+)
+FROM keyed SEMI JOIN (FROM keyed WHERE contract_sk = (SELECT max(contract_sk) FROM book))
+USING (filter_column, filter_value)
+"""
+
 _WITH_CALENDAR = f"WITH dim_date AS {CALENDAR}"
 
 
@@ -152,12 +185,14 @@ def _violations(spec: TableSpec) -> list[str]:
     return found
 
 
-WAREHOUSE_INTEGRITY = f"""{_WITH_CALENDAR}
+_VIOLATIONS = f"""
 SELECT * FROM ({" UNION ALL ".join(check for spec in STAR_TABLES for check in _violations(spec))})
     AS checks(table_name, column_name, rule, violations)
 WHERE violations > 0
 """
 
+WAREHOUSE_INTEGRITY = _WITH_CALENDAR + _VIOLATIONS
+
 CREATE_DATABASE = _WITH_CALENDAR + " UNION ALL ".join(
     f" SELECT '{spec.name}' AS table_name, count(*) AS row_count FROM {spec.name}" for spec in STAR_TABLES
 )
@@ -172,6 +207,26 @@ SELECT table_name, row_count AS rows_read, row_count AS rows_stored, true AS rec
 """
 
 
+def _round_trip(spec: TableSpec) -> str:
+    def vanishes(required: bool) -> str:
+        texts = [c.name for c in spec.columns if c.type == "string" and c.required == required]
+        return f"list_has_any([{', '.join(texts)}]::VARCHAR[], ['', 'NaN', 'NaT'])"
+
+    return f"""
+SELECT '{spec.name}' AS table_name, count(*) AS n, count(*) FILTER ({vanishes(True)}) AS spoiled,
+       count(*) FILTER ({vanishes(False)}) AS altered, {"sum(contract_value)" if spec is CONTRACTS else "NULL"} AS total
+FROM {spec.name}
+"""
+
+
+EXPORT_THEN_RELOAD = f"""{_WITH_CALENDAR}
+SELECT table_name, IF(sound, 'published', 'rejected') AS outcome, n AS records_read, IF(sound, n, 0) AS rows_stored,
+       IF(sound, n - altered, 0) AS rows_identical, IF(sound, total, NULL) AS total_value
+FROM (SELECT *, sum(spoiled) OVER () = 0 AND NOT EXISTS ({_VIOLATIONS}) AS sound
+      FROM ({"UNION ALL".join(map(_round_trip, STAR_TABLES))}))
+"""
+
+
 def _control_totals(spec: TableSpec) -> str:
     nulls = " + ".join(f"count(*) FILTER (coalesce({name}::VARCHAR, '') = '')" for name in spec.names)
     texts = ", ".join(c.name for c in spec.columns if c.type == "string")

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 # Largest table, in bytes of memory, that a lookup sends to every executor.
 BROADCAST_BYTES = "spark.tallystar.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
@@ -18,6 +23,20 @@ ROWS_PER_RANGE = "spark.tallystar.rowsPerRange"
 FIRST_DAY, DEFAULT_FIRST_DAY = "spark.tallystar.calendar.firstDay", "2020-01-01"
 LAST_DAY, DEFAULT_LAST_DAY = "spark.tallystar.calendar.lastDay", "2026-12-31"
 
+# Stored bytes that one batch of a replayed table takes in. A larger file is a batch by itself.
+STREAM_BATCH_BYTES, DEFAULT_STREAM_BATCH_BYTES = "spark.tallystar.streamBatchBytes", 16 * 2**30
+
+# Keeps the state of streams on disk and not on the heap.
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+_CONCURRENT_JOBS = 8
+
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression makes plans several times slower to build.
@@ -27,11 +46,6 @@ _STARTUP_SETTINGS = {
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -54,6 +68,13 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def side_by_side(spark: SparkSession, job: Callable[[str], T], names: Iterable[str]) -> dict[str, T]:
+    """Run a job for each name at the same time, so that small ones do not leave the cluster idle."""
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
+    return {name: future.result() for name, future in running.items()}
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then give the session its own back."""

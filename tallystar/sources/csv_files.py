@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, ByteType, StructField, StructType
 
+from tallystar.session import side_by_side
+from tallystar.sources.filesystem import FileSystem
+
 # Spark's defaults would trim outer spaces, escape with a backslash, and lose carriage returns and NULs in values.
 _DIALECT = {
     "header": True,
@@ -30,6 +36,28 @@ def write_csv(df: DataFrame, folder: str) -> None:
     numeric.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_RECORDS_PER_FILE).csv(folder)
 
 
+def export_csv(tables: Mapping[str, DataFrame], output: str) -> dict[str, str]:
+    """Write each table as ``<output>/<table>/<table>-<number>.csv`` in place of an earlier export; return the folders.
+
+    All tables are finished in a staging folder before any file is replaced. Where an earlier export had more files,
+    those are left with only a header, so any CSV reader finds each row once. Other files are never touched.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    files, staging = FileSystem(spark, output), f"_staging-{uuid.uuid4().hex}"
+    try:
+        side_by_side(spark, lambda name: write_csv(tables[name], f"{files.root}/{staging}/{name}"), tables)
+        for name, table in tables.items():
+            parts = sorted(files.matches(f"{staging}/{name}/*.csv"))
+            targets = [f"{name}/{name}-{number:07d}.csv" for number in range(len(parts))]
+            for part, target in zip(parts, targets):
+                files.install(part, target)
+            for surplus in set(files.matches(f"{name}/{name}-{'[0-9]' * 7}.csv")) - set(targets):
+                files.write_text(surplus, ",".join(table.columns) + "\n")
+    finally:
+        FileSystem(spark, f"{files.root}/{staging}").discard()
+    return {name: f"{files.root}/{name}" for name in tables}
+
+
 def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str) -> DataFrame:
     """Read CSV files with a declared schema. A wrong header or an unreadable value fails the job."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.labels import mapped
 from tallystar.operators.joins import lookup, measured
+from tallystar.operators.ordered import running_sums
 from tallystar.operators.unions import union_all
 from tallystar.sources.filesystem import FileSystem
 from tallystar.sources.scratch import materialize
-from tallystar.sources.specs import TableSpec
+from tallystar.sources.specs import ColumnSpec, TableSpec
 
 LINES_SCHEMA = "delivery_id bigint, table_name string, file_no bigint, line_no bigint, line_text string"
 FILE_KEY = ["delivery_id", "table_name", "file_no"]
@@ -37,6 +38,9 @@ CASE WHEN NOT contains(line_text, '"') THEN split(line_text, ',')
 END
 """
 
+# No record that keeps to the column lengths has this many lines. Only a stray quote can seem to open one.
+_MOST_LINES_PER_RECORD = 10_000
+
 _INTEGER = "-?[0-9]+"
 
 # The written form of each type. A cast then rules out numbers that are too large and days that do not exist.
@@ -44,30 +48,36 @@ TYPE_FORMS = {
     "bigint": _INTEGER,
     "int": _INTEGER,
     "smallint": _INTEGER,
+    "tinyint": _INTEGER,
     "decimal(18,2)": "-?[0-9]{1,16}(?:[.][0-9]{1,2})?",
     "date": "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
     "boolean": "[01]",
 }
 
 
+def is_delivered(spark: SparkSession, folder: str, spec: TableSpec) -> bool:
+    return bool(_places(FileSystem(spark, folder), spec))
+
+
+def _places(files: FileSystem, spec: TableSpec) -> list[tuple[str, str]]:
+    """The subfolders and name patterns under which a table has files."""
+    possible = [("", f"{spec.name}*.csv"), (f"{spec.name}/", "*.csv")]
+    return [(subfolder, pattern) for subfolder, pattern in possible if files.has_match(subfolder + pattern)]
+
+
 def read_delivery(spark: SparkSession, folder: str, delivery_id: int, specs: Sequence[TableSpec]) -> DataFrame:
     """The lines of one delivery on disk, where a table is the files ``<table>*.csv`` or ``<table>/*.csv``.
 
     A file's number is a hash of its path. A large file is read in splits, and its lines are numbered from the
-    sizes of those splits without being shuffled.
+    sizes of those splits without being shuffled. A line break inside quotes is part of its value and ends no line.
     """
     files = FileSystem(spark, folder)
-    places = [
-        (spec.name, subfolder, pattern)
-        for spec in specs
-        for subfolder, pattern in (("", f"{spec.name}*.csv"), (f"{spec.name}/", "*.csv"))
-        if files.last_match(subfolder + pattern)
-    ]
+    places = [(spec.name, *place) for spec in specs for place in _places(files, spec)]
     if not places:
         raise FileNotFoundError(f"{files.root} has no CSV file of any table")
 
     def lines_of(table: str, subfolder: str, pattern: str) -> DataFrame:
-        return spark.read.text(f"{files.root}/{subfolder}", pathGlobFilter=pattern).select(
+        return spark.read.text(f"{files.root}/{subfolder}", pathGlobFilter=pattern, lineSep="\n").select(
             F.lit(delivery_id).cast("bigint").alias("delivery_id"),
             F.lit(table).alias("table_name"),
             F.xxhash64("_metadata.file_path").alias("file_no"),
@@ -80,15 +90,45 @@ def read_delivery(spark: SparkSession, folder: str, delivery_id: int, specs: Seq
     lines = materialize(union_all(lines_of(*place) for place in places))
     split = [*FILE_KEY, "_split"]
     lines_so_far = F.sum(F.count("*")).over(Window.partitionBy(*FILE_KEY).orderBy("_split"))
-    shifts = lines.groupBy(*split).agg((lines_so_far - F.max("_row")).alias("_shift"))
-    numbered = lookup(lines, measured(shifts), split)
-    return materialize(numbered.selectExpr(*FILE_KEY, "_row + _shift AS line_no", "line_text"))
+    lines = lines.withColumn("_flips", F.expr("""(length(line_text) - length(replace(line_text, '"'))) % 2"""))
+    splits = materialize(
+        lines.groupBy(*split).agg((lines_so_far - F.max("_row")).alias("_shift"), F.max("_flips").alias("_wraps"))
+    )
+    numbered = lookup(lines, splits, split).selectExpr(*FILE_KEY, "_row + _shift AS line_no", "line_text", "_flips")
+
+    wrapping = splits.where("_wraps > 0").select(FILE_KEY)
+    if not wrapping.isEmpty():
+        plain, wrapped = (lookup(numbered, wrapping, FILE_KEY, how) for how in ("left_anti", "left_semi"))
+        numbered = plain.drop("_flips").unionByName(_join_quoted_breaks(wrapped))
+    without_return = F.regexp_replace("line_text", r"\r\z", "").alias("line_text")
+    return materialize(numbered.select(*FILE_KEY, "line_no", without_return))
+
+
+def _join_quoted_breaks(lines: DataFrame) -> DataFrame:
+    """Join each line that ends inside quotes with the next. ``_flips`` is 1 for a line with an odd number of quotes.
+
+    Lines that would make an impossibly long record stay apart, and the first of them is then malformed.
+    """
+    counted = materialize(running_sums(lines, {"_so_far": "_flips"}, ["line_no"], FILE_KEY))
+    wrapped = F.expr("_flips = 1 OR _so_far % 2 = 1")
+    parts, record = counted.where(wrapped).withColumn("_record", F.expr("(_so_far + 1) DIV 2")), [*FILE_KEY, "_record"]
+    runaways = measured(parts.groupBy(record).count().where(F.col("count") > _MOST_LINES_PER_RECORD))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"], "\n")
+    joined = lookup(parts, runaways, record, "left_anti").groupBy(record)
+    joined = joined.agg(F.min("line_no").alias("line_no"), text.alias("line_text"))
+    pieces = (counted.where(~wrapped), joined, lookup(parts, runaways, record, "left_semi"))
+    return union_all(piece.select(*FILE_KEY, "line_no", "line_text") for piece in pieces)
+
+
+def all_columns(specs: Sequence[TableSpec]) -> list[ColumnSpec]:
+    """The columns of several tables, each name once. Columns of one name have one type, length and default."""
+    return list({column.name: column for spec in specs for column in spec.columns}.values())
 
 
 def split_records(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """The records of the given tables, each with its unquoted ``fields``, or null there if it is malformed.
 
-    ``positions`` tells for each declared column which field holds it, or -1 if the file lacks it. A record is
+    ``positions`` tells for each of `all_columns` which field holds it, or -1 if the file lacks it. A record is
     malformed if its quoting is broken, if its field count differs from the header's, or if that header is
     missing, repeats a name or has an unknown one.
     """
@@ -97,10 +137,11 @@ def split_records(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     headers = (
         lines.where("line_no = 1")
         .select(*FILE_KEY, F.expr(_FIELDS).alias("names"), declared.alias("declared"))
+        .withColumn("wanted", F.lit([column.name for column in all_columns(specs)]))
         .selectExpr(
             *FILE_KEY,
             "IF(array_intersect(names, declared) = names, size(names), NULL) AS width",
-            "transform(declared, name -> int(array_position(names, name)) - 1) AS positions",
+            "transform(wanted, name -> int(array_position(names, name)) - 1) AS positions",
         )
     )
     return (
@@ -137,6 +178,29 @@ def typed_records(lines: DataFrame, spec: TableSpec) -> DataFrame:
     return typed.select("delivery_id", "file_no", "line_no", *spec.names, *checks, *flags)
 
 
+def checked_records(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+    """The records of several tables from one pass: `all_columns`, typed and with defaults, and a flag ``broken``.
+
+    A record is broken if it is malformed, lacks a required value or has an ill-typed or over-long one. The columns of
+    other tables are null in it.
+    """
+    texts, typed, faults = [], [], ["fields IS NULL"]
+    for slot, column in enumerate(all_columns(specs)):
+        name, tables = column.name, ", ".join(f"'{spec.name}'" for spec in specs if column.name in spec.names)
+        belongs = f"table_name IN ({tables})"
+        texts.append(f"get(fields, positions[{slot}]) AS _{name}")
+        value = F.expr(typed_value(f"_{name}", column.type))
+        if column.default is not None:
+            value = F.when(F.expr(f"positions[{slot}] < 0 AND {belongs}"), column.default).otherwise(value)
+        typed.append(value.alias(name))
+        faults.append(f"{name} IS NULL AND " + (belongs if column.required else is_present(f"_{name}")))
+        if column.max_length is not None:
+            faults.append(f"length({name}) > {column.max_length}")
+    records = split_records(lines, specs).selectExpr("*", *texts).select("*", *typed)
+    broken = f"array_contains(array({', '.join(faults)}), true) IS TRUE AS broken"
+    return records.selectExpr("delivery_id", "table_name", *[column.name for column in all_columns(specs)], broken)
+
+
 def is_present(text: str) -> str:
     """SQL for whether a field holds a value; null if there is no such field."""
     return f"NOT array_contains(array{MISSING_MARKERS}, {text})"

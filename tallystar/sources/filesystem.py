@@ -15,15 +15,17 @@ class FileSystem:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         path = self._path_class(folder)
         self._client = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._gateway = spark.sparkContext._gateway
         self.root: str = self._client.makeQualified(path).toString()
 
     def matches(self, pattern: str) -> list[str]:
         return [self._relative(status) for status in self._glob(pattern)]
 
-    def last_match(self, pattern: str) -> str | None:
-        """The match that sorts last, if there is one."""
-        found = self._glob(pattern)
-        return self._relative(found[len(found) - 1]) if found else None
+    def has_match(self, pattern: str) -> bool:
+        return len(self._glob(pattern)) > 0
+
+    def exists(self, path: str) -> bool:
+        return self._client.exists(self._absolute(path))
 
     def read_text(self, path: str) -> str:
         stream = self._client.open(self._absolute(path))
@@ -34,13 +36,9 @@ class FileSystem:
 
     def create(self, path: str, text: str) -> bool:
         """Make a file appear with its whole content at once. Returns False if it exists already."""
-        target = self._absolute(path)
-        pending = self._absolute(posixpath.join(posixpath.dirname(path), f"pending-{uuid.uuid4().hex}"))
-        stream = self._client.create(pending, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        draft = posixpath.join(posixpath.dirname(path), f"pending-{uuid.uuid4().hex}")
+        self.write_text(draft, text)
+        pending, target = self._absolute(draft), self._absolute(path)
         if not self._client.exists(target) and self._client.rename(pending, target):
             return True
         self._client.delete(pending, False)
@@ -48,8 +46,24 @@ class FileSystem:
             raise OSError(f"could not create {self.root}/{path}")
         return False
 
+    def write_text(self, path: str, text: str) -> None:
+        stream = self._client.create(self._absolute(path), True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def install(self, source: str, target: str) -> None:
+        """Give a finished file its final name, as the new content of any file that has that name."""
+        fs = self._gateway.jvm.org.apache.hadoop.fs
+        options = self._gateway.new_array(fs.Options.Rename, 1)
+        options[0] = fs.Options.Rename.OVERWRITE
+        self._client.mkdirs(self._absolute(target).getParent())
+        context = fs.FileContext.getFileContext(self._client.getUri(), self._client.getConf())
+        context.rename(self._absolute(source), self._absolute(target), options)
+
     def discard(self) -> None:
-        """Remove the folder. This is only for scratch tables that the running job has written itself."""
+        """Remove the folder. This is only for folders that the running job has made itself."""
         self._client.delete(self._path_class(self.root), True)
 
     def _glob(self, pattern: str):

@@ -43,12 +43,12 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/scratch/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `df` once into the shared folder and return the written table.
 
     This cuts the lineage in a way that outlives any executor, and gives the table a measured size.
     """
-    return _materialize(df, _materialized.get())
+    return _materialize(df, _materialized.get(), partition_by)
 
 
 def condensed(operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
@@ -68,13 +68,13 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
-def _materialize(df: DataFrame, scope: list[FileSystem] | None) -> DataFrame:
+def _materialize(df: DataFrame, scope: list[FileSystem] | None, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = df.sparkSession
     folder = fresh_folder(spark, "table")
     if scope is not None:
         scope.append(FileSystem(spark, folder))
     with freeing_shuffles(spark):
-        df.write.parquet(folder)
+        df.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 

@@ -8,23 +8,20 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallystar.sources.csv_files import read_csv, write_csv
+from tallystar.session import side_by_side
 from tallystar.sources.filesystem import FileSystem
 from tallystar.sources.scratch import shared_folder
 
 ALL_WRITES, LAST_WRITE = slice(None), slice(-1, None)
 
-_CONCURRENT_WRITES = 8
-
 
 class ConcurrentWriteError(RuntimeError):
     """Another job committed to the location after this one had read it."""
@@ -34,7 +31,6 @@ class ConcurrentWriteError(RuntimeError):
 class StoredTable:
     schema: str
     folders: list[str] = field(default_factory=list)
-    file_format: str = "parquet"
 
 
 @dataclass(frozen=True)
@@ -55,11 +51,11 @@ class Snapshot:
     def latest(cls, spark: SparkSession, location: str) -> Snapshot:
         """The current state, which is version 0 without tables if nothing was ever committed."""
         files = FileSystem(spark, location)
-        newest = files.last_match("_versions/[0-9]*.json")
-        if newest is None:
+        newest = _newest_version(files)
+        if not newest:
             return cls(spark, files.root)
-        manifest = json.loads(files.read_text(newest))
-        tables = {name: StoredTable(**table) for name, table in manifest["tables"].items()}
+        manifest = json.loads(files.read_text(_manifest(newest)))
+        tables = {name: StoredTable(table["schema"], table["folders"]) for name, table in manifest["tables"].items()}
         return cls(spark, files.root, manifest["version"], tables, manifest["notes"])
 
     def paths(self, name: str) -> list[str]:
@@ -74,37 +70,25 @@ class Snapshot:
         """A table's rows, or only those that some of its `writes` added, counted from the oldest."""
         if name not in self.tables:
             raise FileNotFoundError(f"no table {name} has been published at {self.location}")
-        stored, paths = self.tables[name], self.paths(name)[writes]
-        if stored.file_format == "csv":
-            return read_csv(self.spark, paths, stored.schema)
-        return self.spark.read.schema(stored.schema).parquet(*paths)
+        return self.spark.read.schema(self.tables[name].schema).parquet(*self.paths(name)[writes])
 
     def with_empty(self, schemas: Mapping[str, str]) -> Snapshot:
         """A draft that also holds these tables, typed but without rows. Existing tables stay as they are."""
         return replace(self, tables={name: StoredTable(ddl) for name, ddl in schemas.items()} | self.tables)
 
-    def with_tables(
-        self, frames: Mapping[str, DataFrame], file_format: str = "parquet", **write_options: Any
-    ) -> Snapshot:
+    def with_tables(self, frames: Mapping[str, DataFrame], **write_options: Any) -> Snapshot:
         """A draft in which `frames`, written side by side, replace the tables of the same names."""
-        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            writes = {
-                name: pool.submit(
-                    inheritable_thread_target(self.spark)(self._write), name, frame, file_format, write_options
-                )
-                for name, frame in frames.items()
-            }
-        written = {name: write.result() for name, write in writes.items()}
+        written = side_by_side(self.spark, lambda name: self._write(name, frames[name], write_options), frames)
         return replace(self, tables={**self.tables, **written})
 
-    def with_rows(self, name: str, rows: DataFrame, **write_options: Any) -> Snapshot:
-        """A draft with `rows` appended to a table, matched by column name. Stored rows are not rewritten."""
+    def with_rows(self, name: str, rows: DataFrame, keep: slice = ALL_WRITES, **write_options: Any) -> Snapshot:
+        """A draft with `rows` appended, by column name, to the writes of a table to `keep`. None is rewritten."""
         stored = self.tables.get(name) or StoredTable(rows.schema.toNullable().toDDL())
         schema = StructType.fromDDL(stored.schema)
         if sorted(rows.columns) != sorted(schema.names):
             raise ValueError(f"{name} has the columns {schema.names}, not {rows.columns}")
-        added = self._write(name, rows.to(schema), stored.file_format, write_options)
-        grown = replace(stored, folders=stored.folders + added.folders)
+        added = self._write(name, rows.to(schema), write_options)
+        grown = replace(stored, folders=stored.folders[keep] + added.folders)
         return replace(self, tables={**self.tables, name: grown})
 
     def commit(self, **notes: Any) -> Snapshot:
@@ -112,7 +96,7 @@ class Snapshot:
         done = replace(self, version=self.version + 1, notes={**self.notes, **notes})
         tables = {name: asdict(table) for name, table in done.tables.items()}
         manifest = json.dumps({"version": done.version, "tables": tables, "notes": done.notes}, indent=1)
-        if not FileSystem(self.spark, self.location).create(f"_versions/{done.version:012d}.json", manifest):
+        if not FileSystem(self.spark, self.location).create(_manifest(done.version), manifest):
             raise ConcurrentWriteError(f"version {done.version} of {self.location} already exists")
         return done
 
@@ -123,14 +107,22 @@ class Snapshot:
         found = [f"{self.location}/{path}" for name in self.tables for path in files.matches(f"{name}/*")]
         return [path for path in found if path not in used]
 
-    def _write(self, name: str, df: DataFrame, file_format: str, options: Mapping[str, Any]) -> StoredTable:
+    def _write(self, name: str, df: DataFrame, options: Mapping[str, Any]) -> StoredTable:
         folder = uuid.uuid4().hex
-        path = f"{self.location}/{name}/{folder}"
-        if file_format == "csv":
-            write_csv(df, path)
-        else:
-            df.write.save(path, file_format, **options)
-        return StoredTable(df.schema.toNullable().toDDL(), [folder], file_format)
+        df.write.save(f"{self.location}/{name}/{folder}", "parquet", **options)
+        return StoredTable(df.schema.toNullable().toDDL(), [folder])
+
+
+def _manifest(version: int) -> str:
+    return f"_versions/{version:012d}.json"
+
+
+def _newest_version(files: FileSystem) -> int:
+    """Versions count up from 1 without gaps, so a few probes find the last without listing them all."""
+    beyond = 1
+    while files.exists(_manifest(beyond)):
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, beyond // 2, key=lambda version: not files.exists(_manifest(version)))
 
 
 def publish(frames: Mapping[str, DataFrame], location: str, **write_options: Any) -> Snapshot:

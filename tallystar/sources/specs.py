@@ -34,6 +34,11 @@ class TableSpec:
     def key(self) -> str:
         return self.columns[0].name
 
+    @property
+    def business_key(self) -> str:
+        """The unique column by which the outside world knows a row."""
+        return next(column.name for column in self.columns[1:] if column.unique)
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{column.name} {column.type}" for column in self.columns)

@@ -16,6 +16,7 @@ from tallystar.sources.keyed_tables import KeyedTable
 from tallystar.sources.scratch import materialize, scratch_scope
 from tallystar.sources.snapshots import LAST_WRITE, Snapshot
 from tallystar.warehouse.calendar import calendar_span
+from tallystar.warehouse.layout import CLUSTERED_PARQUET, clustered
 from tallystar.warehouse.rules import derive_measures
 from tallystar.warehouse.schema import CONTRACTS, Star
 
@@ -58,7 +59,8 @@ def append_contracts(messages: DataFrame, star: Star, location: str) -> AppendRe
     """Add each contract that the fact table at `location` lacks, from its first sound message.
 
     Keys continue after the highest stored one, in order of arrival. The rows appear in one commit and stored
-    contracts are passed over, so running again, or after a stop, adds nothing twice.
+    contracts are passed over, so running again, or after a stop, adds nothing twice. The commit's notes record how
+    many contracts were ``appended`` and how many messages were ``unsound``.
     """
     current = Snapshot.latest(messages.sparkSession, location)
     stored = current.table(CONTRACTS.name)
@@ -74,12 +76,13 @@ def append_contracts(messages: DataFrame, star: Star, location: str) -> AppendRe
         {"contract_sk": highest_key + F.col("_arrival"), "signing_date_sk": date_key("signing_date")}
     )
 
-    draft = current.with_rows(CONTRACTS.name, keyed.select(CONTRACTS.names))
+    arranged = clustered(materialize(keyed.select(CONTRACTS.names)))
+    draft = current.with_rows(CONTRACTS.name, arranged, **CLUSTERED_PARQUET)
     rows = draft.table(CONTRACTS.name, LAST_WRITE)
     report = AppendReport(rows, rows.count(), unsound)
-    if report.appended:
-        draft.commit()
-    logger.info("appended %d contracts; %d messages were unsound", report.appended, report.unsound)
+    (draft if report.appended else current).commit(appended=report.appended, unsound=unsound)
+    level = logging.WARNING if unsound else logging.INFO
+    logger.log(level, "appended %d contracts; %d messages were unsound", report.appended, unsound)
     return report
 
 

@@ -1,39 +1,45 @@
 """A file layout for the fact table that does the work of indexes on its foreign keys.
 
-Years are folders, and within a year the rows are sorted by month. Within a month they follow a Z-order curve over
-the three dimension keys, so that each row group covers a narrow span of every key and Parquet's statistics let a
-filter skip the others. Bloom filters help further with single advisers and clients.
+The rows follow a Z-order curve over the signing day and the three dimension keys. Each file, row group and page then
+covers a narrow span of all four, and Parquet's statistics let a filter on any of them skip the others. Bloom filters
+help further with single advisers and clients.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
 from typing import Any
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.dates import key_month, key_year
-from tallystar.operators.ranges import count_reached
+from tallystar.functions.dates import key_year
 from tallystar.sources.snapshots import Snapshot, publish
 from tallystar.warehouse.schema import CONTRACTS
 
-_CLUSTER_KEYS = ("adviser_sk", "client_sk", "product_sk")
-_BITS_PER_KEY = 5
-_PARQUET_OPTIONS = {
+CLUSTER_KEYS = ("signing_date_sk", "adviser_sk", "client_sk", "product_sk")
+CLUSTERED_PARQUET = {
+    "parquet.page.row.count.limit": 1024,
     "parquet.bloom.filter.enabled#adviser_sk": True,
     "parquet.bloom.filter.enabled#client_sk": True,
     "parquet.bloom.filter.adaptive.enabled": True,
 }
 
+_BITS_PER_KEY = 7
 
-def write_clustered(contracts: DataFrame, location: str, **parquet_options: Any) -> Snapshot:
-    """Store the contracts in this layout, in place of an earlier copy."""
-    placed = _with_z_order(contracts, _CLUSTER_KEYS).withColumn("signing_year", key_year("signing_date_sk"))
+
+def clustered(contracts: DataFrame, *leading: str) -> DataFrame:
+    """The contracts in the order of the curve, within any `leading` columns, to be written as `CLUSTERED_PARQUET`."""
     # The contract key comes last so that even one crowded cell of the curve is split over several files.
-    order = ["signing_year", key_month("signing_date_sk"), "_z", CONTRACTS.key]
-    arranged = placed.repartitionByRange(*order).sortWithinPartitions(*order).select(*contracts.columns, "signing_year")
-    options = _PARQUET_OPTIONS | parquet_options
+    order = [*leading, "_z", CONTRACTS.key]
+    return _with_z_order(contracts).repartitionByRange(*order).sortWithinPartitions(*order).select(contracts.columns)
+
+
+def write_clustered(contracts: DataFrame, location: str, **parquet_options: Any) -> Snapshot:
+    """Store a copy of the contracts in this layout with a folder per year, in place of an earlier copy."""
+    arranged = clustered(contracts.withColumn("signing_year", key_year("signing_date_sk")), "signing_year")
+    options = CLUSTERED_PARQUET | parquet_options
     return publish({CONTRACTS.name: arranged}, location, partitionBy="signing_year", **options)
 
 
@@ -47,16 +53,18 @@ def read_clustered(stored: Snapshot, signed_between: tuple[int, int] | None = No
     return contracts.drop("signing_year")
 
 
-def _with_z_order(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _with_z_order(df: DataFrame) -> DataFrame:
     """Add ``_z``, which interleaves the bits of each key's percentile band, so gaps and skew in ids do not matter."""
-    bands = 2**_BITS_PER_KEY
-    edges = df.approxQuantile(list(keys), [band / bands for band in range(1, bands)], 0.25 / bands)
-    for key, cuts in zip(keys, edges):
-        literal = ", ".join(f"{cut!r}D" for cut in cuts)
-        df = count_reached(df, f"_{key}", len(cuts), f"{key} > get(array({literal}), {{i}} - 1)")
-    bits = [
-        f"shiftleft(int(getbit(_{key}, {bit})), {bit * len(keys) + lane})"
-        for bit in range(_BITS_PER_KEY)
-        for lane, key in enumerate(keys)
-    ]
-    return df.withColumn("_z", F.expr(" + ".join(bits))).drop(*[f"_{key}" for key in keys])
+    keys, bands = list(CLUSTER_KEYS), 2**_BITS_PER_KEY
+    quantiles = df.approxQuantile(keys, [band / bands for band in range(1, bands)], 0.25 / bands)
+    edges = [[-math.inf, *sorted(set(cuts) or {0.0}), math.inf] for cuts in quantiles]
+    banded = Bucketizer(splitsArray=edges, inputCols=keys, outputCols=[f"_{key}" for key in keys]).transform(df)
+
+    def spread_out(band: int) -> int:
+        return sum((band >> bit & 1) << bit * len(keys) for bit in range(_BITS_PER_KEY))
+
+    z = F.lit(0)
+    for key, own in zip(keys, edges):
+        bits = ", ".join(str(spread_out(band * bands // (len(own) - 1))) for band in range(len(own) - 1))
+        z = 2 * z + F.expr(f"get(array({bits}), int(_{key}))")
+    return banded.withColumn("_z", z)

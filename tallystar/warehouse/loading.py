@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallystar.sources.deliveries import typed_records
-from tallystar.sources.scratch import inline_table, scratch_scope
+from tallystar.sources.deliveries import all_columns, is_delivered, read_delivery
+from tallystar.sources.scratch import condensed, inline_table, scratch_scope
 from tallystar.sources.snapshots import publish
-from tallystar.warehouse.schema import DELIVERED_TABLES
+from tallystar.sources.specs import TableSpec
+from tallystar.warehouse.schema import DATES, DELIVERED_TABLES, STAR_TABLES
 from tallystar.warehouse.storage import Warehouse
-from tallystar.warehouse.validation import assess_deliveries
+from tallystar.warehouse.validation import delivery_contents, faulty_deliveries, stage_records
 
 PUBLISHED, MISSING_FILE, REJECTED, SUPERSEDED = "published", "missing_file", "rejected", "superseded"
 FAILED_OUTCOMES = (MISSING_FILE, REJECTED)
@@ -23,46 +25,104 @@ logger = logging.getLogger(__name__)
 
 
 @scratch_scope()
-def reload_warehouse(lines: DataFrame, warehouse: Warehouse, *, only_newest: bool = False) -> DataFrame:
+def load_csv(folder: str, warehouse: Warehouse) -> DataFrame:
+    """`reload_warehouse` from a folder of CSV files, as the next delivery. It may bring its own calendar."""
+    specs = STAR_TABLES if is_delivered(warehouse.spark, folder, DATES) else DELIVERED_TABLES
+    lines = read_delivery(warehouse.spark, folder, max(warehouse.deliveries(), default=0) + 1, specs)
+    return reload_warehouse(lines, warehouse, specs)
+
+
+def reload_warehouse(
+    lines: DataFrame, warehouse: Warehouse, specs: Sequence[TableSpec] = DELIVERED_TABLES, *, only_newest: bool = False
+) -> DataFrame:
     """Attempt each delivery in turn, oldest first, and store and return a log with a row per delivery and table.
 
     A delivery that has all its files and breaks no rule replaces the whole warehouse; any other changes nothing.
-    The warehouse remembers what it has published, so a second run, or a restart, does only the remaining work and
-    never goes back to older data. With `only_newest`, sound deliveries other than the last are passed over too.
+    The warehouse remembers a fingerprint of what it has published, so a second run, or a restart, does only the
+    remaining work and never goes back to older data. A published delivery whose lines have changed is checked anew.
+    With `only_newest`, deliveries are tried from the newest back, and those before the first sound one are not read.
     """
     warehouse.create()
-    # Each delivery is a transaction of its own, so their verdicts, one row each, steer the loop below.
-    verdicts = assess_deliveries(lines, trusted=list(warehouse.deliveries())).collect()
-    verdicts.sort(key=lambda verdict: verdict.delivery_id)
-    sound = [verdict.delivery_id for verdict in verdicts if verdict.complete and not verdict.faulty]
-    wanted = sound[-1:] if only_newest else sound
-    records = {spec: typed_records(lines, spec) for spec in DELIVERED_TABLES}
-
-    for verdict in verdicts:
-        number = verdict.delivery_id
-        if number in wanted and all(number > published for published in warehouse.deliveries()):
-            own = F.col("delivery_id") == number
-            tables = {spec.name: rows.where(own).select(spec.names) for spec, rows in records.items()}
-            warehouse.publish_delivery(number, tables, {name: verdict[name] for name in tables})
-    return _store_log(verdicts, warehouse)
-
-
-def _store_log(verdicts: list[Row], warehouse: Warehouse) -> DataFrame:
+    # Each delivery is a transaction of its own, so their summaries, one row each, steer the loops below.
+    contents = sorted(delivery_contents(lines, specs).collect(), key=lambda delivery: delivery.delivery_id)
+    complete = [delivery for delivery in contents if delivery.complete]
+    outcomes = {delivery.delivery_id: SUPERSEDED if delivery.complete else MISSING_FILE for delivery in contents}
+    for attempt in [[delivery] for delivery in reversed(complete)] if only_newest else [complete]:
+        outcomes |= _attempt(attempt, lines, warehouse, specs)
+        if PUBLISHED in outcomes.values():
+            break
+    return _store_log(contents, outcomes, warehouse, specs)
+
+
+@condensed
+def delivery_changes(lines: DataFrame) -> DataFrame:
+    """What each sound delivery changes against the sound one before it, by table and ``business_key``.
+
+    ``change_type`` is inserted, deleted or updated, and ``changed_columns`` names what an update altered. Values
+    are compared as typed, so another spelling of the same number is no change.
+    """
+    staged = stage_records(lines)
+    complete = delivery_contents(lines).where("complete").select("delivery_id").collect()
+    sound = sorted({row.delivery_id for row in complete} - faulty_deliveries(staged))
+    keys = ["delivery_id", "table_name", "business_key"]
+    names = sorted(column.name for column in all_columns(DELIVERED_TABLES))
+    business_key = F.coalesce(*[spec.business_key for spec in DELIVERED_TABLES]).alias("business_key")
+    records = staged.select("delivery_id", "table_name", business_key, F.struct(names).alias("record"))
+
+    newer = records.where(F.col("delivery_id").isin(sound)).toDF(*keys, "new")
+    older = records.where(F.col("delivery_id").isin(sound[:-1])).toDF(*keys, "old")
+    chain = F.lit(sound).cast("array<bigint>")
+    place = F.array_position(chain, F.col("delivery_id")).cast("int") - 1
+    both = newer.join(older.withColumn("delivery_id", F.get(chain, place + 1)), keys, "full")
+
+    altered = ", ".join(f"IF(old.{name} <=> new.{name}, NULL, '{name}')" for name in names)
+    return both.where("NOT old <=> new").select(
+        "delivery_id",
+        F.get(chain, place - 1).alias("previous_delivery_id"),
+        "table_name",
+        "business_key",
+        F.expr("IF(old IS NULL, 'inserted', IF(new IS NULL, 'deleted', 'updated')) AS change_type"),
+        F.expr(f"IF(old IS NULL OR new IS NULL, NULL, concat_ws(',', {altered})) AS changed_columns"),
+    )
+
+
+@scratch_scope()
+def _attempt(
+    deliveries: list[Row], lines: DataFrame, warehouse: Warehouse, specs: Sequence[TableSpec]
+) -> dict[int, str]:
+    """Check complete deliveries together, publish the sound ones in order, and return the outcome of each."""
+    known = warehouse.fingerprints()
+    outcomes = {d.delivery_id: PUBLISHED for d in deliveries if known.get(d.delivery_id) == d.fingerprint}
+    pending = {d.delivery_id: d for d in deliveries if d.delivery_id not in outcomes}
+    if not pending:
+        return outcomes
+
+    staged = stage_records(lines.where(F.col("delivery_id").isin(*pending)), specs)
+    faulty = faulty_deliveries(staged, specs)
+    for number, delivery in pending.items():
+        if number in faulty:
+            outcomes[number] = REJECTED
+        elif number < max(warehouse.deliveries(), default=number):
+            outcomes[number] = SUPERSEDED
+        else:
+            own = staged.where(F.col("delivery_id") == number)
+            tables = {spec.name: own.where(F.col("table_name") == spec.name).select(spec.names) for spec in specs}
+            warehouse.publish_delivery(number, tables, {name: delivery[name] for name in tables}, delivery.fingerprint)
+            outcomes[number] = PUBLISHED
+    return outcomes
+
+
+def _store_log(
+    contents: list[Row], outcomes: dict[int, str], warehouse: Warehouse, specs: Sequence[TableSpec]
+) -> DataFrame:
     """What became of each delivery, and what the warehouse held once it had been dealt with."""
     published = warehouse.deliveries()
     log = []
-    for verdict in verdicts:
-        number = verdict.delivery_id
-        outcome = PUBLISHED if number in published else _reason_for_refusal(verdict)
+    for delivery in contents:
+        number, outcome = delivery.delivery_id, outcomes[delivery.delivery_id]
         logger.log(logging.WARNING if outcome in FAILED_OUTCOMES else logging.INFO, "delivery %d: %s", number, outcome)
         in_force = max((earlier for earlier in published if earlier <= number), default=None)
         stored = published.get(in_force, {})
-        log += [(number, spec.name, outcome, verdict[spec.name], stored.get(spec.name, 0)) for spec in DELIVERED_TABLES]
-    attempts = inline_table(warehouse.spark, log, _LOG_SCHEMA)
+        log += [(number, spec.name, outcome, delivery[spec.name], stored.get(spec.name, 0)) for spec in specs]
+    attempts = inline_table(warehouse.spark, log, _LOG_SCHEMA).coalesce(1)
     return publish({"attempts": attempts}, f"{warehouse.location}/load_log").table("attempts")
-
-
-def _reason_for_refusal(verdict: Row) -> str:
-    if not verdict.complete:
-        return MISSING_FILE
-    return REJECTED if verdict.faulty else SUPERSEDED

@@ -6,11 +6,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallystar.operators.unions import row_counts
-from tallystar.sources.snapshots import Snapshot, publish
+from tallystar.sources.snapshots import Snapshot
 from tallystar.warehouse.calendar import build_calendar
-from tallystar.warehouse.schema import DATES, DELIVERED_TABLES, STAR_TABLES, Star
+from tallystar.warehouse.layout import CLUSTER_KEYS, CLUSTERED_PARQUET, clustered
+from tallystar.warehouse.schema import CONTRACTS, DATES, STAR_TABLES, Star
 
 
 class ReconciliationError(RuntimeError):
@@ -29,6 +31,12 @@ class Warehouse:
         """The current tables. They stay as they are even if a reload finishes while they are being read."""
         return Star(self.snapshot().table)
 
+    def contracts_of(self, key: str, value: int) -> DataFrame:
+        """The contracts of one adviser, client, product or signing day. The stored layout lets the scan skip others."""
+        if key not in CLUSTER_KEYS:
+            raise ValueError(f"contracts are looked up by one of {CLUSTER_KEYS}, not by {key}")
+        return self.star().contracts.where(F.col(key) == value)
+
     def create(self) -> Snapshot:
         """Create the five typed tables, empty. A warehouse that exists is left as it is."""
         current = self.snapshot()
@@ -40,41 +48,45 @@ class Warehouse:
         """The deliveries that have been published so far, each with the rows that were stored per table."""
         return {int(number): counts for number, counts in self.snapshot().notes.get("deliveries", {}).items()}
 
+    def fingerprints(self) -> dict[int, str]:
+        """The fingerprint that each delivery had when it was published."""
+        return {int(number): value for number, value in self.snapshot().notes.get("fingerprints", {}).items()}
+
     def replace(self, tables: Mapping[str, DataFrame]) -> Snapshot:
-        """Replace the four delivered tables and the calendar, all or none."""
+        """Replace all five tables or none. The calendar is built anew unless it is among `tables`."""
         return self._draft(tables).commit()
 
-    def publish_delivery(self, number: int, tables: Mapping[str, DataFrame], records: Mapping[str, int]) -> Snapshot:
+    def publish_delivery(
+        self, number: int, tables: Mapping[str, DataFrame], records: Mapping[str, int], fingerprint: str
+    ) -> Snapshot:
         """Like `replace`, but only if the stored tables turn out to have as many rows as there were `records`."""
         draft = self._draft(tables)
         stored = dict(row_counts({name: draft.table(name) for name in records}).collect())
         if stored != records:
             raise ReconciliationError(f"delivery {number}: read {dict(records)} but stored {stored}")
-        return draft.commit(delivery_id=number, deliveries=self.deliveries() | {number: stored})
+        deliveries, fingerprints = self.deliveries() | {number: stored}, self.fingerprints() | {number: fingerprint}
+        return draft.commit(delivery_id=number, deliveries=deliveries, fingerprints=fingerprints)
 
-    def register(self, database: str) -> None:
-        """Make the current state available to SQL as five tables of `database`, which is created if absent.
+    def register(self, prefix: str) -> str:
+        """Make the current state available to SQL as the database ``<prefix>_v<version>``, and return that name.
 
-        The catalog only points at the stored files, so call this again after the warehouse has changed.
+        A database only ever shows one state, so whoever is given its name sees five tables that belong together.
+        Call this again after the warehouse has changed, or to finish a registration that was stopped.
         """
         current = self.create()
+        database = f"{prefix}_v{current.version}"
         name = "`" + database.replace("`", "``") + "`"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(f'{current.location}/_catalog')}")
         for spec in STAR_TABLES:
             table, location = f"{name}.{spec.name}", _quoted(current.pattern(spec.name))
-            if self.spark.catalog.tableExists(table):
-                self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
-            else:
-                self.spark.sql(f"CREATE TABLE {table} ({spec.ddl}) USING parquet LOCATION {location}")
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({spec.ddl}) USING parquet LOCATION {location}")
+        return database
 
     def _draft(self, tables: Mapping[str, DataFrame]) -> Snapshot:
-        frames = {spec.name: spec.conform(tables[spec.name]) for spec in DELIVERED_TABLES}
-        return self.snapshot().with_tables(frames | {DATES.name: build_calendar(self.spark)})
-
-
-def export_csv(star: Star, output: str) -> Snapshot:
-    """Write each of the five tables as a folder of CSV files, together and in place of an earlier export."""
-    return publish(star.by_name(), output, file_format="csv")
+        tables = tables if DATES.name in tables else {**tables, DATES.name: build_calendar(self.spark)}
+        frames = {spec.name: spec.conform(tables[spec.name]) for spec in STAR_TABLES}
+        frames[CONTRACTS.name] = clustered(frames[CONTRACTS.name])
+        return self.snapshot().with_tables(frames, **CLUSTERED_PARQUET)
 
 
 def _quoted(text: str) -> str:

@@ -1,7 +1,7 @@
 """Checking deliveries before anything is loaded.
 
-Records are taken apart into cells, which lets one pass cover all tables of all deliveries. A foreign key has the
-name of the key it points to, so counting each key value's holders and users in one aggregation finds repeated
+One pass covers all tables of all deliveries. A load needs only a flag per record, while the reports that explain a
+refusal take records apart into cells. Counting each key value's holders and users in one aggregation finds repeated
 keys and orphans together, without a join and without minding how often one key is used.
 """
 
@@ -10,13 +10,15 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.labels import mapped
-from tallystar.sources.deliveries import IS_RECORD, TYPE_FORMS, is_present, split_records, typed_value
-from tallystar.sources.specs import ColumnSpec
-from tallystar.warehouse.calendar import build_calendar
+from tallystar.session import overridden
+from tallystar.sources.deliveries import IS_RECORD, TYPE_FORMS, checked_records, is_present, split_records, typed_value
+from tallystar.sources.scratch import materialize
+from tallystar.sources.specs import ColumnSpec, TableSpec
+from tallystar.warehouse.calendar import build_calendar, calendar_span
 from tallystar.warehouse.schema import DATES, DELIVERED_TABLES, FOREIGN_KEYS
 
 _COLUMN_RULES = (
@@ -65,20 +67,49 @@ def orphaned_contracts(lines: DataFrame) -> DataFrame:
     )
 
 
-def delivery_contents(lines: DataFrame) -> DataFrame:
-    """One row per delivery: whether it is ``complete``, and under each table's name the number of its records."""
-    tables = [spec.name for spec in DELIVERED_TABLES]
+def delivery_contents(lines: DataFrame, specs: Sequence[TableSpec] = DELIVERED_TABLES) -> DataFrame:
+    """One row per delivery: whether it is ``complete``, and under each table's name the number of its records.
+
+    Its ``fingerprint`` changes with any line, but not with the order in which the lines are stored.
+    """
+    tables = [spec.name for spec in specs]
     complete = " AND ".join(f"bool_or(table_name = '{table}')" for table in tables)
     records = [F.expr(f"count_if(table_name = '{table}' AND {IS_RECORD}) AS {table}") for table in tables]
-    return lines.groupBy("delivery_id").agg(F.expr(complete).alias("complete"), *records)
+    fingerprint = F.expr("string(sum(CAST(xxhash64(table_name, file_no, line_no, line_text) AS decimal(20,0))))")
+    figures = [F.expr(complete).alias("complete"), fingerprint.alias("fingerprint"), *records]
+    return lines.groupBy("delivery_id").agg(*figures)
+
+
+def stage_records(lines: DataFrame, specs: Sequence[TableSpec] = DELIVERED_TABLES) -> DataFrame:
+    """Parse the lines once into stored `checked_records`, from which one table of one delivery can be read alone."""
+    # Fused into one method, the code for so many columns would be too large for the JVM to compile.
+    with overridden(lines.sparkSession, {"spark.sql.codegen.maxFields": "20"}):
+        return materialize(checked_records(lines, specs), partition_by=["delivery_id", "table_name"])
+
+
+def faulty_deliveries(staged: DataFrame, specs: Sequence[TableSpec] = DELIVERED_TABLES) -> set[int]:
+    """The deliveries among `stage_records` that have a broken record, a repeated key or a reference to nothing."""
+
+    def mention(spec: TableSpec, column: ColumnSpec) -> str:
+        key = FOREIGN_KEYS[column.name].key if column.refers_to else column.name
+        fields = f"'{key}' AS key, string({column.name}) AS value, {int(column.unique)} AS holders"
+        return f"IF(table_name = '{spec.name}', struct({fields}), NULL)"
+
+    delivered = [spec.name for spec in specs]
+    mentions = [mention(spec, c) for spec in specs for c in spec.columns if c.unique or c.refers_to in delivered]
+    if DATES not in specs:
+        staged = staged.withColumn("broken", F.col("broken") | _off_calendar(staged))
+    # A broken record counts as the use of a key that nothing holds.
+    mentions.append("IF(broken, struct('' AS key, '' AS value, 0 AS holders), NULL)")
+    used = staged.selectExpr("delivery_id", f"explode(array({', '.join(mentions)})) AS it").where("it IS NOT NULL")
+    keys = used.groupBy("delivery_id", "it.key", "it.value").agg(F.sum("it.holders").alias("holders"))
+    return {row.delivery_id for row in keys.where("holders != 1").select("delivery_id").distinct().collect()}
 
 
-def assess_deliveries(lines: DataFrame, trusted: Sequence[int] = ()) -> DataFrame:
-    """`delivery_contents`, and whether any record is ``faulty``. The `trusted` deliveries are not checked again."""
-    unchecked = lines.where(~F.col("delivery_id").isin(list(trusted)))
-    usage = _with_calendar(_key_usage(_cells(unchecked, lambda column: True)))
-    faults = usage.groupBy("delivery_id").agg(F.expr(f"bool_or(broken > 0 OR holders > 1 OR {_ORPHAN}) AS faulty"))
-    return delivery_contents(lines).join(faults, "delivery_id", "left").fillna({"faulty": False})
+def _off_calendar(staged: DataFrame) -> Column:
+    key = F.col("signing_date_sk")
+    day = F.concat_ws("-", F.floor(key / 10_000), F.floor(key / 100) % 100, key % 100).try_cast("date")
+    return key.isNotNull() & ~F.coalesce(day.between(*calendar_span(staged.sparkSession)), F.lit(False))
 
 
 def _cells(lines: DataFrame, wanted: Callable[[ColumnSpec], bool]) -> DataFrame:

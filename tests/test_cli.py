@@ -20,7 +20,7 @@ def deliver(folder, files):
     return folder
 
 
-def test_a_faulty_delivery_is_refused_and_explained_while_reports_go_on(spark, tmp_path):
+def test_a_faulty_delivery_is_refused_and_explained_while_reports_go_on(spark, tmp_path, capsys):
     sound = deliver(tmp_path / "sound", SOUND_FILES)
     faulty = deliver(tmp_path / "faulty", [*SOUND_FILES, FAULTY_FILES["unknown client"]])
     warehouse, output = ("--warehouse", tmp_path / "warehouse"), ("--output", tmp_path / "out")
@@ -29,12 +29,17 @@ def test_a_faulty_delivery_is_refused_and_explained_while_reports_go_on(spark, t
     assert run("load", "--csv", faulty, *warehouse) == 1
     assert run("check", "--csv", faulty, *output) == 1
     assert run("report", *warehouse, *output, "--as-of", "2019-06-01", "--only", "client_age_groups") == 0
-    assert run("export", *warehouse, *output) == 0
+    assert run("export", *warehouse, "--output", tmp_path / "csv") == 0
+    assert run("load", "--csv", tmp_path / "csv", "--warehouse", tmp_path / "copy") == 0
+    capsys.readouterr()
+    assert run("find", "--warehouse", tmp_path / "copy", "signing_date_sk", 20261231) == 0
+    assert "|c1 " in (shown := capsys.readouterr().out) and "|C1 " not in shown
 
     stored = Snapshot.latest(spark, str(tmp_path / "out"))
     assert tuples(stored.table("orphaned_contracts"), "key_column", "orphans") == [("client_sk", 1)]
     assert tuples(stored.table("client_age_groups"), "age_group", "contracts_signed") == [("60+", 1), ("< 30", 1)]
-    assert values(stored.table("fact_contracts"), "contract_id", "contract_sk") == ["C1", "c1"]
+    copy = Snapshot.latest(spark, str(tmp_path / "copy"))
+    assert values(copy.table("fact_contracts"), "contract_id", "contract_sk") == ["C1", "c1"]
     assert "book_snapshot" not in stored.tables
 
 

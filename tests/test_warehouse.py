@@ -6,9 +6,10 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallystar.operators import constraints
-from tallystar.plans import intake, reports, reports_sql, sales, sales_sql
+from tallystar.plans import intake, listings, loading, reports, reports_sql, sales, sales_sql
 from tallystar.plans.inputs import read_star, read_table
 from tallystar.plans.intake_sql import CONTRACT_UPSERT
 from tallystar.session import LAST_DAY
@@ -18,13 +19,15 @@ from tallystar.sources.snapshots import Snapshot
 from tallystar.sources.specs import ColumnSpec, TableSpec
 from tallystar.warehouse.calendar import build_calendar
 from tallystar.warehouse.intake import append_contracts, merge_changes
-from tallystar.warehouse.layout import read_clustered, write_clustered
-from tallystar.warehouse.loading import reload_warehouse
+from tallystar.warehouse.layout import CLUSTER_KEYS, read_clustered, write_clustered
+from tallystar.warehouse.loading import delivery_changes, reload_warehouse
 from tallystar.warehouse.reports import advisers_without_cancellations
 from tallystar.warehouse.schema import CONTRACTS, STAR_TABLES, Star
 from tallystar.warehouse.storage import ReconciliationError, Warehouse
-from tallystar.warehouse.validation import assess_deliveries
+from tallystar.warehouse.validation import faulty_deliveries, stage_records
+from tests.support.awkward import NAMES, write_tables
 from tests.support.deliveries import FAULTY_FILES, SOUND_FILES, contract, delivery
+from tests.support.plans import rows_scanned
 from tests.support.results import assert_same_table, run_sql, tuples, values
 
 
@@ -42,16 +45,16 @@ def test_calendar_covers_seven_years(spark):
 def test_a_longer_calendar_admits_later_contracts(spark):
     session = spark.newSession()
     lines = inline_table(session, delivery(1, [*SOUND_FILES, contract(signing_date_sk="20270101")]), LINES_SCHEMA)
-    assert values(assess_deliveries(lines), "faulty") == [True]
+    assert faulty_deliveries(stage_records(lines)) == {1}
     session.conf.set(LAST_DAY, "2027-12-31")
-    assert values(assess_deliveries(lines), "faulty") == [False]
+    assert not faulty_deliveries(stage_records(lines))
 
 
 def test_each_fault_alone_spoils_a_delivery(table):
     extras = {"nothing wrong": contract(), **FAULTY_FILES}
     lines = [line for number, extra in enumerate(extras.values()) for line in delivery(number, [*SOUND_FILES, extra])]
-    faulty = values(assess_deliveries(table(lines, LINES_SCHEMA)), "faulty", "delivery_id")
-    assert [name for name, found in zip(extras, faulty, strict=True) if not found] == ["nothing wrong"]
+    faulty = faulty_deliveries(stage_records(table(lines, LINES_SCHEMA)))
+    assert [name for number, name in enumerate(extras) if number not in faulty] == ["nothing wrong"]
 
 
 def test_a_stopped_load_changes_nothing_and_a_restart_finishes_it(table, warehouse, monkeypatch):
@@ -84,21 +87,95 @@ def test_a_stopped_load_changes_nothing_and_a_restart_finishes_it(table, warehou
     assert warehouse.snapshot() == finished
 
 
+def test_a_delivery_that_changes_under_a_published_number_is_checked_again(table, warehouse):
+    def attempt(*extra_files):
+        log = reload_warehouse(table(delivery(1, [*SOUND_FILES, *extra_files]), LINES_SCHEMA), warehouse)
+        return tuples(log.where(f"table_name = '{CONTRACTS.name}'"), "outcome", "records_read", "rows_stored")
+
+    assert attempt() == [("published", 2, 2)]
+    assert attempt(FAULTY_FILES["unclosed quote"]) == [("rejected", 3, 2)]
+    assert attempt(contract()) == [("published", 3, 3)]
+    assert attempt(FAULTY_FILES["unknown client"]) == [("rejected", 3, 3)]
+
+
+def test_the_newest_sound_delivery_is_found_without_parsing_older_ones(table, warehouse, monkeypatch):
+    books = [SOUND_FILES, [*SOUND_FILES, contract()], [*SOUND_FILES, FAULTY_FILES["extra field"]], SOUND_FILES[:1]]
+    lines = table([line for number, files in enumerate(books) for line in delivery(number, files)], LINES_SCHEMA)
+    parsed = []
+
+    def watched(chosen, specs):
+        parsed.extend(set(values(chosen, "delivery_id")))
+        return stage_records(chosen, specs)
+
+    monkeypatch.setattr("tallystar.warehouse.loading.stage_records", watched)
+    outcomes = dict(tuples(reload_warehouse(lines, warehouse, only_newest=True), "delivery_id", "outcome"))
+    assert outcomes == {0: "superseded", 1: "published", 2: "rejected", 3: "missing_file"} and parsed == [2, 1]
+
+
+def test_changes_are_between_sound_deliveries_and_ignore_spelling(table):
+    extras = [[], [contract()], [contract(status='"')], [contract(commission="1", contract_sk="009")]]
+    extras += [[contract(status="active", premium_monthly="", contract_sk="8")], []]
+    lines = [line for number, extra in enumerate(extras) for line in delivery(number, [*SOUND_FILES, *extra])]
+    assert tuples(delivery_changes(table(lines, LINES_SCHEMA)).where("delivery_id > 0").drop("table_name")) == [
+        (1, 0, "C9", "inserted", None),
+        (4, 3, "C9", "updated", "contract_sk,premium_monthly,status"),
+        (5, 4, "C9", "deleted", None),
+    ]
+
+
+def test_exported_tables_load_back_unchanged_also_a_second_time(spark, tmp_path):
+    names, day = [*filter(None, NAMES), "\n\n", 'a"\n"b', "ends\r", "lone\rreturn", "\ufeff"], date(2020, 1, 1)
+    tables = {
+        "dim_adviser": [(key, f"A{key}", name, name, "Ulm", "Mid", day, False) for key, name in enumerate(names)],
+        "dim_client": [(key, f"K{key}", "a", "b", day, g, "c", "d", "e") for key, g in enumerate([None, "NaN", "f"])],
+        "dim_product": [(key, name, "Plan", "Pension", "X", name) for key, name in enumerate(names)],
+        "fact_contracts": [(1, "C\n1", 0, 0, 0, 20200101, Decimal("1.50"), Decimal(0), None, 12, "Active")],
+    }
+    data_dir = write_tables(tmp_path, tables, files=2)
+    for _ in range(2):
+        assert tuples(loading.export_then_reload(spark, data_dir, str(tmp_path / "out"))) == [
+            ("dim_adviser", "published", len(names), len(names), len(names), None),
+            ("dim_client", "published", 3, 3, 2, None),
+            ("dim_date", "published", 2557, 2557, 2557, None),
+            ("dim_product", "published", len(names), len(names), len(names), None),
+            ("fact_contracts", "published", 1, 1, 1, Decimal("1.50")),
+        ]
+
+
+def test_lookups_in_the_warehouse_skip_most_loaded_and_appended_contracts(spark, warehouse, awkward_dir):
+    def drawn(count: int, *columns: str):
+        keys = [f"pmod(xxhash64(id, '{key}'), {n}) AS {key}" for key, n in [("adviser_sk", 30), ("client_sk", 30)]]
+        rows = spark.range(0, count, numPartitions=2).selectExpr("id", "date'2020-01-01' + int(id % 2000) AS day")
+        terms = ["CAST(id AS decimal(18,2)) AS contract_value", "12S AS duration_months", "'Active' AS status"]
+        return rows.selectExpr(*keys, "array(0L, 1, 2, 3, 6, 7, 8, 9)[hash(id) & 7] AS product_sk", *terms, *columns)
+
+    date_key = "int(date_format(day, 'yyyyMMdd')) AS signing_date_sk"
+    loaded = drawn(300_000, "id AS contract_sk", "string(id) AS contract_id", "0 AS commission", date_key)
+    warehouse.replace(read_star(spark, awkward_dir).by_name() | {CONTRACTS.name: loaded})
+    messages = drawn(100_000, "id AS message_id", "'N' || id AS contract_id", "day AS signing_date")
+    messages = messages.withColumn("commission_factor", F.lit(Decimal(1)))
+    assert append_contracts(messages, warehouse.star(), warehouse.location).appended == 100_000
+    for key, value in zip(CLUSTER_KEYS, [20220517, 11, 17, 2]):
+        found = warehouse.contracts_of(key, value)
+        assert 0 < found.count() <= rows_scanned(found) < 0.42 * 400_000
+    with pytest.raises(ValueError, match="status"):
+        warehouse.contracts_of("status", 1)
+
+
 def test_counts_that_do_not_add_up_stop_a_publication(spark, warehouse, awkward_dir):
     before = warehouse.create()
     with pytest.raises(ReconciliationError):
-        warehouse.publish_delivery(1, read_star(spark, awkward_dir).by_name(), {CONTRACTS.name: 1})
+        warehouse.publish_delivery(1, read_star(spark, awkward_dir).by_name(), {CONTRACTS.name: 1}, "")
     assert warehouse.create() == before
 
 
 def test_the_sql_database_follows_the_warehouse(spark, warehouse, awkward_dir):
     def contracts_in_catalog():
-        warehouse.register("book")
-        return spark.sql("SELECT count(*) FROM book.fact_contracts").first()[0]
+        return spark.sql(f"SELECT count(*) FROM {warehouse.register('book')}.fact_contracts").first()[0]
 
     assert contracts_in_catalog() == 0
     for spec in STAR_TABLES:
-        assert spark.table(f"book.{spec.name}").dtypes == [(column.name, column.type) for column in spec.columns]
+        assert spark.table(f"book_v1.{spec.name}").dtypes == [(column.name, column.type) for column in spec.columns]
 
     star = read_star(spark, awkward_dir)
     warehouse.replace(star.by_name())
@@ -109,9 +186,29 @@ def test_the_sql_database_follows_the_warehouse(spark, warehouse, awkward_dir):
     assert contracts_in_catalog() == star.contracts.count() + report.appended
 
 
+def test_a_stop_during_registration_leaves_the_database_in_use_whole(spark, warehouse, awkward_dir, monkeypatch):
+    def sizes(database):
+        return [spark.table(f"{database}.{spec.name}").count() for spec in STAR_TABLES]
+
+    def stop_at_the_facts(snapshot, name):
+        if name == CONTRACTS.name:
+            raise InterruptedError
+        return pattern(snapshot, name)
+
+    in_use, pattern = warehouse.register("stopped"), Snapshot.pattern
+    warehouse.replace(read_star(spark, awkward_dir).by_name())
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Snapshot, "pattern", stop_at_the_facts)
+        warehouse.register("stopped")
+    assert not any(sizes(in_use)) and all(sizes(warehouse.register("stopped")))
+
+
 def test_a_second_append_adds_nothing(spark, awkward_dir, tmp_path):
     added = intake.contract_append(spark, awkward_dir, str(tmp_path))
+    notes = Snapshot.latest(spark, str(tmp_path)).notes
+    assert notes["appended"] == added.count() > 0 and notes["unsound"] > 0
     assert intake.contract_append(spark, awkward_dir, str(tmp_path)).isEmpty()
+    assert Snapshot.latest(spark, str(tmp_path)).notes == notes | {"appended": 0}
     stored = Snapshot.latest(spark, str(tmp_path)).table(CONTRACTS.name)
     assert tuples(stored) == tuples(read_star(spark, awkward_dir).contracts.unionByName(added))
 
@@ -172,6 +269,34 @@ def test_advisers_are_listed_in_dictionary_order(table):
     assert listed == ["A Sander", "A Sänger", "A schulz", "A Stein"]
 
 
+def test_the_client_directory_goes_by_town_surname_and_youth(spark, tmp_path):
+    in_order = [("aachen", "Zorn", 1980), ("Ägeri", "sander", 1980), ("Ägeri", "Sänger", 1999)]
+    in_order += [("Ägeri", "Sänger", 1950), ("Ägeri", "Stein", 2001), ("Bonn", "Abel", 1980)]
+    clients = [
+        (-place, str(place), "A", surname, date(born, 1, 1), None, town, "Germany", "Web")
+        for place, (town, surname, born) in enumerate(in_order)
+    ]
+    data_dir = write_tables(tmp_path, {"dim_client": clients}, files=3)
+    assert values(listings.client_directory(spark, data_dir), "client_id") == list("012345")
+
+
+def test_every_year_of_commission_is_aligned_with_the_one_before(spark, tmp_path):
+    earned = [(1, 2020, 10), (1, 2021, 4), (1, 2021, 8), (2, 2020, 5), (2, 2022, 7)]
+    contracts = [
+        (key, str(key), adviser, 1, 1, year * 10_000 + 101, Decimal(0), Decimal(amount), None, 1, "Active")
+        for key, (adviser, year, amount) in enumerate(earned)
+    ]
+    data_dir = write_tables(tmp_path, {"fact_contracts": contracts}, files=1)
+    assert tuples(sales.commission_year_on_year(spark, data_dir)) == [
+        (1, 2020, None, 10, None),
+        (1, 2021, 10, 12, 2),
+        (1, 2022, 12, None, None),
+        (2, 2020, None, 5, None),
+        (2, 2021, 5, None, None),
+        (2, 2022, None, 7, None),
+    ]
+
+
 def test_typed_columns_are_checked_for_nulls_range_and_length(table):
     spec = TableSpec("t", (ColumnSpec("n", "smallint"), ColumnSpec("text", "string", 2, required=False)))
     rows = table([(1, "𝒳𝒳"), (None, None), (40_000, "abc"), (-40_000, "")], "n bigint, text string")
