@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.numeric import MONEY_TOTAL, ColumnOrName, column, ratio
@@ -79,6 +79,54 @@ def first_shortfall(df: DataFrame, ledger: Ledger) -> DataFrame:
     )
 
 
+def survival_curve(outcomes: DataFrame, cohort: Sequence[str]) -> DataFrame:
+    """The Kaplan-Meier estimate from `first_shortfall`: each cohort's chance of ``survival`` through ``step_no``.
+
+    A session ends at the step that ``ruined`` it, or it ``stopped`` after its last one. ``at_risk`` counts those that
+    got that far. N steps allow at most √(2N) different lengths of sessions, which bounds the windows.
+    """
+    ends = outcomes.groupBy(*cohort, F.expr("steps_completed + int(ruined) AS step_no")).agg(
+        F.count_if("ruined").alias("ruined"), F.count_if(~F.col("ruined")).alias("stopped")
+    )
+    in_cohort = Window.partitionBy(*cohort)
+    at_risk = F.sum(F.col("ruined") + F.col("stopped")).over(in_cohort.orderBy(F.desc("step_no")))
+    table = ends.select(*cohort, "step_no", at_risk.alias("at_risk"), "ruined", "stopped")
+    return table.withColumn("survival", F.product(1 - ratio("ruined", "at_risk")).over(in_cohort.orderBy("step_no")))
+
+
+def doubling_backtest(
+    bets: DataFrame, by: Sequence[str], step: str, won: str, bankroll: Decimal, base: Decimal
+) -> DataFrame:
+    """How each sequence of recorded bets would have ended for a player who stakes `base` and doubles after a loss.
+
+    Play stops, ``ruined``, before a stake that exceeds the balance. Also returns the bets ``played``, the ``wins``,
+    and the ``final_balance`` and ``peak_balance``.
+
+    No bet is replayed in turn. A win makes good all losses since the last one and gains `base`, so the wins so far
+    fix the balance, and with it how long a run of bets the player can afford. The first longer run is the ruin.
+    """
+    counted = running_sums(bets, {"_number": F.lit(1), "_wins": F.col(won).cast("int")}, [step], by)
+    # A run is some losses and the win that ends them, if one does.
+    runs = counted.groupBy(*by, F.expr(f"_wins - int({won}) AS _earlier")).agg(
+        F.expr("min(_number) - 1 AS _before"), F.count("*").alias("_length"), F.max(won).alias("_won")
+    )
+    # With the worth of n base stakes in hand, a player can place k bets in a row if 2^k - 1 <= n.
+    affordable = F.expr(f"length(bin({int(bankroll // base)} + _earlier + 1)) - 1")
+    ruined, placed = F.col("_length") > affordable, F.least("_length", affordable)
+    recovered = F.col("_won") & ~ruined
+    wins = F.col("_earlier") + recovered.cast("int")
+    behind = F.when(recovered, 0).otherwise(F.pow(2, placed).cast("long") - 1)
+    ending = F.struct(
+        ruined.alias("ruined"),
+        (F.col("_before") + placed).alias("played"),
+        wins.alias("wins"),
+        ((wins - behind) * base + bankroll).cast(MONEY_TOTAL).alias("final_balance"),
+        (wins * base + bankroll).cast(MONEY_TOTAL).alias("peak_balance"),
+    )
+    last = F.coalesce(F.min_by(ending, F.when(ruined, F.col("_earlier"))), F.max_by(ending, "_earlier"))
+    return runs.groupBy(*by).agg(last.alias("_ending")).select(*by, "_ending.*")
+
+
 def example_histories(df: DataFrame, ledger: Ledger, cohort: Sequence[str], survivors: int, ruined: int) -> DataFrame:
     """The ``balance`` after 0 or more completed steps, for the first few surviving and ruined sessions per cohort."""
     outcomes = first_shortfall(df, ledger).select(*ledger.session, "ruined", "steps_completed")

@@ -19,9 +19,12 @@ from tallystar.sources.snapshots import save_result
 from tallystar.streaming.shortfalls import live_shortfall_alerts
 
 BANKROLL = Decimal("1000.00")
+BASE_STAKE = Decimal("0.10")
 SESSION = ["strategy", "bettor_id"]
 BETS = ledgers.Ledger(SESSION, step="step_no", required="stake", change="net_change", opening=BANKROLL)
 
+_RUIN_TERMS = {"failures": "ruined", "failure_rate": "ruin_rate"}
+
 # How far each measure's histogram reaches beyond its largest value.
 _HEADROOM = {"ruin_steps": 100.0, "survivor_balance": 50.0}
 
@@ -37,15 +40,33 @@ def betting_strategy_study(spark: SparkSession, data_dir: str, output: str | Non
     """Each strategy's ruin rate, time to ruin and final balances. The sessions are stored beside the result."""
     sessions = materialize(first_shortfall(spark, data_dir))
     result = ledgers.cohort_outcomes(sessions, ["strategy"], "ruined", "steps_completed", "final_balance")
-    names = {
-        "members": "sessions",
-        "failures": "ruined",
-        "failure_rate": "ruin_rate",
-        "mean_steps_failed": "mean_steps_ruined",
-    }
+    names = _RUIN_TERMS | {"members": "sessions", "mean_steps_failed": "mean_steps_ruined"}
     return save_result("betting_strategy_study", result.withColumnsRenamed(names), output, sessions=sessions)
 
 
+def ruin_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each strategy's chance of lasting any number of bets, allowing for sessions that stop before ruin."""
+    outcomes = ledgers.first_shortfall(_bets(spark, data_dir), BETS)
+    return ledgers.survival_curve(outcomes, ["strategy"]).withColumnRenamed("step_no", "bet_no")
+
+
+@scratch_scope()
+def martingale_backtest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Both doubling rules on every bettor's recorded flips, so that they face the same luck.
+
+    The classic rule always calls heads and the modified one the side that lags. A summary ``by_rule`` is stored
+    beside the result.
+    """
+    flips = ledgers.with_prior_lead(_flips(spark, data_dir), ["bettor_id"], "step_no", F.col("landed") == "heads")
+    calls = "stack(2, 'classic', hit, 'modified', hit = (lead <= 0)) AS (rule, won)"
+    bets = materialize(flips.selectExpr(calls, "bettor_id", "step_no"))
+    played = ledgers.doubling_backtest(bets, ["rule", "bettor_id"], "step_no", "won", BANKROLL, BASE_STAKE)
+    played = materialize(played.withColumnRenamed("played", "flips_played"))
+    by_rule = ledgers.cohort_outcomes(played, ["rule"], "ruined", "flips_played", "final_balance")
+    names = _RUIN_TERMS | {"members": "bettors", "mean_steps_failed": "mean_flips_ruined"}
+    return save_result("martingale_backtest", played, output, by_rule=by_rule.withColumnsRenamed(names))
+
+
 def running_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's balance before and after every bet, including those placed on credit."""
     balances = ledgers.running_balances(_bets(spark, data_dir), BETS)
@@ -113,7 +134,7 @@ def heads_rate_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
 def shortfall_alert_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the bets into a list of the sessions that have placed a bet they could not cover."""
     location = output or fresh_folder(spark, "shortfall-stream")
-    alerts = live_shortfall_alerts(stream_table(spark, data_dir, "bet_ledger", location), BETS, location).catch_up()
+    alerts = live_shortfall_alerts(stream_table(spark, data_dir, "bet_ledger"), BETS, location).catch_up()
     return alerts.withColumnsRenamed({"amount_required": "stake_required", "final_balance": "balance"})
 
 

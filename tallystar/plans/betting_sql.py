@@ -31,6 +31,46 @@ SELECT strategy, count(*) AS sessions, count(*) FILTER (s.ruined) AS ruined,
 FROM ({FIRST_SHORTFALL}) AS s GROUP BY strategy
 """
 
+RUIN_SURVIVAL_CURVE = f"""
+WITH ends AS (
+    SELECT strategy, coalesce(max(steps_done) FILTER (step_no = shortfall_step), count(*)) AS bet_no,
+           shortfall_step IS NOT NULL AS lost
+    FROM {_STEPS} GROUP BY strategy, bettor_id, shortfall_step
+), counted AS (
+    SELECT strategy, mark.bet_no, count(*) AS at_risk, count(*) FILTER (ends.bet_no = mark.bet_no AND lost) AS ruined,
+           count(*) FILTER (ends.bet_no = mark.bet_no AND NOT lost) AS stopped
+    FROM (SELECT DISTINCT strategy, bet_no FROM ends) AS mark JOIN ends USING (strategy)
+    WHERE ends.bet_no >= mark.bet_no GROUP BY ALL
+)
+SELECT *, product(1 - ruined / at_risk) OVER (PARTITION BY strategy ORDER BY bet_no) AS survival FROM counted
+"""
+
+# Amounts are in units of the base stake of 0.10.
+MARTINGALE_BACKTEST = f"""
+WITH called AS (
+    SELECT rule, bettor_id, row_number() OVER turn AS number,
+           landed = IF(rule = 'modified' AND sum(IF(landed = 'heads', 1, -1)) OVER earlier > 0, 'tails', 'heads') AS won
+    FROM {_FLIPS}, (VALUES ('classic'), ('modified')) AS rules(rule)
+    WINDOW turn AS (PARTITION BY rule, bettor_id ORDER BY step_no),
+           earlier AS (PARTITION BY rule, bettor_id ORDER BY step_no ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW)
+), staked AS (
+    SELECT *, pow(2, least(40, number - 1 - coalesce(max(number) FILTER (won) OVER earlier, 0)))::BIGINT AS stake,
+           IF(won, stake, -stake) AS change
+    FROM called
+    WINDOW earlier AS (PARTITION BY rule, bettor_id ORDER BY number ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW)
+), booked AS (
+    SELECT *, (10000 + sum(change) OVER (PARTITION BY rule, bettor_id ORDER BY number))::BIGINT AS balance FROM staked
+), judged AS (
+    SELECT *, bool_and(stake <= balance - change) OVER (PARTITION BY rule, bettor_id ORDER BY number) AS played
+    FROM booked
+)
+SELECT rule, bettor_id, NOT bool_and(played) AS ruined, count(*) FILTER (played) AS flips_played,
+       count(*) FILTER (played AND won) AS wins,
+       (0.1 * arg_max(balance, number) FILTER (played))::DECIMAL(38, 2) AS final_balance,
+       (0.1 * greatest(10000, max(balance) FILTER (played)))::DECIMAL(38, 2) AS peak_balance
+FROM judged GROUP BY rule, bettor_id
+"""
+
 RUNNING_BALANCES = f"""
 SELECT strategy, bettor_id, step_no, balance_before, balance FROM {_STEPS}
 """

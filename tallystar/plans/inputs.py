@@ -30,6 +30,7 @@ SCHEMAS = {spec.name: spec.ddl for spec in DELIVERED_TABLES} | {
         " landed string"
     ),
     "batting_lines": "player_id bigint, league_id bigint, season int, week_no int, hits int, at_bats int",
+    "player_pairs": "pair_id bigint, league_id bigint, player_a bigint, player_b bigint",
     "lineitem": "l_suppkey bigint, l_returnflag string",
 }
 
@@ -38,9 +39,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, location: str) -> DataFrame:
-    """The table as a stream of several batches, for a job that keeps its progress at `location`."""
-    return replay_table(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name], location)
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return replay_table(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:

@@ -43,7 +43,10 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contract_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Append the newly reported, sound contracts to a stored copy of the fact table, and return them."""
+    """Append the newly reported, sound contracts to a stored copy of the fact table, and return them.
+
+    The numbers of appended contracts and of unsound messages are kept in the notes of the stored table.
+    """
     star, location = read_star(spark, data_dir), output or fresh_folder(spark, "contracts")
     if CONTRACTS.name not in Snapshot.latest(spark, location).tables:
         publish({CONTRACTS.name: star.contracts}, location)
@@ -70,7 +73,7 @@ def archive_messages(spark: SparkSession, data_dir: str, output: str | None = No
 def contract_intake_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the messages into a table of each contract's latest state, and total it by category and status."""
     location = output or fresh_folder(spark, "contract-stream")
-    states = live_contract_states(stream_table(spark, data_dir, _MESSAGES, location), location).catch_up()
+    states = live_contract_states(stream_table(spark, data_dir, _MESSAGES), location).catch_up()
     categories = read_star(spark, data_dir).products.select("product_sk", "product_category")
     return (
         lookup(states, categories, "product_sk", "left")

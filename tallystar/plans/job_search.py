@@ -86,7 +86,7 @@ def outcome_likelihood_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def belief_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the outcomes into a table of each search's current belief of a strong fit."""
     location = output or fresh_folder(spark, "belief-stream")
-    events = _with_prior(stream_table(spark, data_dir, _OUTCOMES, location))
+    events = _with_prior(stream_table(spark, data_dir, _OUTCOMES))
     return live_beliefs(events, MODEL, SEARCH, "event_id", "occurred_at", location).catch_up()
 
 

@@ -125,7 +125,7 @@ def retest_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def screening_monitor_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the test results into a table of each lab's daily positive and false-positive rates."""
     location = output or fresh_folder(spark, "screening-stream")
-    return live_screening_rates(stream_table(spark, data_dir, _TESTS, location), location).catch_up()
+    return live_screening_rates(stream_table(spark, data_dir, _TESTS), location).catch_up()
 
 
 def _prior() -> Column:

@@ -1,69 +1,116 @@
-"""A stored table with one current row per key, which can be updated without being rewritten each time."""
+"""Stored tables that grow by small writes and are read by key, at a cost that follows what is touched."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.operators.groups import join_groups
-from tallystar.operators.joins import fits_broadcast
+from tallystar.operators.joins import attach, fits_broadcast
 from tallystar.operators.ordered import first_per_group
-from tallystar.sources.snapshots import Snapshot
+from tallystar.sources.filesystem import FileSystem
+from tallystar.sources.sizes import stored_bytes
+from tallystar.sources.snapshots import LAST_WRITE, Snapshot
 
 _TABLE = "rows"
-_WRITES_BETWEEN_COMPACTIONS = 8
+_BUCKETS = 4096
+_MOST_WRITES = 8
 
 
-@dataclass(frozen=True)
-class KeyedTable:
-    """The table at `location`. Of two rows for a key, the one higher in `newest` wins, and then the later write.
+class KeyedLog:
+    """All rows ever appended at `location`.
 
-    An upsert stores only its own rows and reading picks the winners, so a small change costs a small write. Every
-    few upserts the winners are rewritten as one, which keeps the rows per key, and so the cost of reading, bounded.
+    Files are sorted by a hash bucket of the `keys`, so Parquet's statistics let a reader of a few keys skip the
+    rest. When there are too many writes the newest are merged, and an older one only once the newer ones together
+    are as large, so a row is rewritten a few times in all.
+
+    Folders that this object wrote and then merged are removed at its next merge, which leaves their readers time to
+    finish. Those of earlier runs stay; `Snapshot.unused_paths` lists them.
     """
 
-    spark: SparkSession
-    location: str
-    schema: str
-    keys: Sequence[str]
-    newest: Sequence[str] = ()
+    def __init__(self, spark: SparkSession, location: str, schema: str, keys: Sequence[str]) -> None:
+        self.spark, self.location, self.schema, self.keys = spark, location, schema, keys
+        self._own_folders: set[str] = set()
 
     def exists(self) -> bool:
         return self._snapshot().version > 0
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or `only` those whose keys occur in another table."""
-        return self._winners(self._snapshot(), only).drop("_version")
+        """The rows, or `only` those whose keys occur in another table."""
+        return self._stored(self._snapshot(), only).drop("_bucket", "_version")
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Merge `rows`, at most one per key, all or nothing. Repeating an upsert changes nothing."""
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add `rows`, all or nothing, and return them as stored. They are computed once and not shuffled."""
         current = self._snapshot()
-        draft = current.with_rows(_TABLE, rows.withColumn("_version", F.lit(current.version + 1)))
-        if len(draft.paths(_TABLE)) > _WRITES_BETWEEN_COMPACTIONS:
-            draft = draft.with_tables({_TABLE: self._winners(draft)})
-        draft.commit()
+        marked = rows.withColumns({"_bucket": self._bucket(), "_version": F.lit(current.version + 1)})
+        draft = current.with_rows(_TABLE, marked.sortWithinPartitions("_bucket"))
+        self._own_folders.add(draft.paths(_TABLE)[-1])
+        if len(draft.paths(_TABLE)) <= _MOST_WRITES:
+            draft.commit()
+        else:
+            merged = self._with_newest_merged(draft).commit()
+            self._discard_own(keep=set(draft.paths(_TABLE)))
+            self._own_folders.add(merged.paths(_TABLE)[-1])
+        return draft.table(_TABLE, LAST_WRITE).drop("_bucket", "_version")
 
     def _snapshot(self) -> Snapshot:
-        return Snapshot.latest(self.spark, self.location).with_empty({_TABLE: f"{self.schema}, _version bigint"})
+        schema = f"{self.schema}, _bucket int, _version bigint"
+        return Snapshot.latest(self.spark, self.location).with_empty({_TABLE: schema})
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*[F.col(key).cast("string") for key in self.keys]), F.lit(_BUCKETS))
+
+    def _stored(self, snapshot: Snapshot, only: DataFrame | None) -> DataFrame:
+        rows = snapshot.table(_TABLE)
+        if only is None or not snapshot.paths(_TABLE):
+            return rows
+        buckets = only.select(self._bucket()).distinct().toArrow()[0].to_pylist()
+        if len(buckets) < _BUCKETS / 4:
+            rows = rows.where(f"_bucket IN ({', '.join(map(str, buckets))})" if buckets else "false")
+        return attach(rows, only.select(*self.keys), self.keys, "left_semi")
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _with_newest_merged(self, draft: Snapshot) -> Snapshot:
+        sizes = [stored_bytes(draft.table(_TABLE, slice(n, n + 1))) for n in range(len(draft.paths(_TABLE)))]
+        first = next((n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :])), len(sizes) - 2)
+        rows = self._merged(draft.table(_TABLE, slice(first, None)))
+        # The hash of the whole row splits a bucket that one key crowds.
+        arranged = rows.repartitionByRange("_bucket", F.hash(*rows.columns)).sortWithinPartitions("_bucket")
+        return draft.with_rows(_TABLE, arranged, keep=slice(first))
+
+    def _discard_own(self, keep: set[str]) -> None:
+        for folder in self._own_folders - keep:
+            FileSystem(self.spark, folder).discard()
+        self._own_folders &= keep
+
+
+class KeyedTable(KeyedLog):
+    """One current row per key. Of two rows for a key, the one higher in `newest` wins, and then the later write."""
+
+    def __init__(
+        self, spark: SparkSession, location: str, schema: str, keys: Sequence[str], newest: Sequence[str] = ()
+    ) -> None:
+        super().__init__(spark, location, schema, keys)
+        self.newest = newest
 
-    def _winners(self, snapshot: Snapshot, only: DataFrame | None = None) -> DataFrame:
-        base, changes = snapshot.table(_TABLE, slice(1)), snapshot.table(_TABLE, slice(1, None))
-        if only is not None:
-            base, changes = self._matching(base, only), self._matching(changes, only)
+    def upsert(self, rows: DataFrame) -> None:
+        """Merge `rows`, at most one per key, all or nothing. Repeating an upsert changes nothing."""
+        self.append(rows)
+
+    def _stored(self, snapshot: Snapshot, only: DataFrame | None) -> DataFrame:
+        rows = super()._stored(snapshot, only)
         if len(snapshot.paths(_TABLE)) <= 1:
-            return base
-        if only is None and fits_broadcast(changed := changes.select(*self.keys)):
-            # With few changes, most of the base has no rival and need not be shuffled.
-            rivals = self._matching(base, F.broadcast(changed))
-            return self._newest(rivals, changes).unionByName(self._matching(base, F.broadcast(changed), "left_anti"))
-        return self._newest(base, changes)
-
-    def _matching(self, rows: DataFrame, other: DataFrame, how: str = "left_semi") -> DataFrame:
-        return join_groups(rows, other.select(*self.keys), self.keys, how)
-
-    def _newest(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        newest_first = [F.desc(name) for name in (*self.newest, "_version")]
-        return first_per_group(base.unionByName(changes), newest_first, self.keys)
+            return rows
+        base, changes = snapshot.table(_TABLE, slice(1)), snapshot.table(_TABLE, slice(1, None))
+        if only is not None or not fits_broadcast(changed := changes.select(*self.keys)):
+            return self._merged(rows)
+        # With few changes, most of the base has no rival and need not be shuffled.
+        rivals, others = (join_groups(base, F.broadcast(changed), self.keys, how) for how in ("left_semi", "left_anti"))
+        return self._merged(rivals.unionByName(changes)).unionByName(others)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return first_per_group(rows, [F.desc(name) for name in (*self.newest, "_version")], self.keys)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallystar.session import ROCKSDB_STATE, overridden
 from tallystar.sources.keyed_tables import KeyedTable
 from tallystar.sources.scratch import scratch_scope
 
@@ -32,10 +33,15 @@ class LiveTable:
         return cls(aggregate, location, table.upsert, table.read)
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop, or with an interval such as ``"1 minute"`` keep running."""
+        """Process what has arrived and stop, or with an interval such as ``"1 minute"`` keep running.
+
+        State is kept in RocksDB unless the session has chosen otherwise.
+        """
         writer = self.stream.writeStream.outputMode("update").option("checkpointLocation", f"{self.location}/progress")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.foreachBatch(self._process).start()
+        spark = self.stream.sparkSession
+        with overridden(spark, {key: spark.conf.get(key, value) for key, value in ROCKSDB_STATE.items()}):
+            return writer.foreachBatch(self._process).start()
 
     def catch_up(self) -> DataFrame:
         """Process what has arrived and return the stored table."""

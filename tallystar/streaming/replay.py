@@ -1,32 +1,20 @@
-"""Reading a stored table as a stream, to fill a live table from history."""
+"""Reading a stored table as a stream, to fill a live table from history and keep it current."""
 
 from __future__ import annotations
 
-import math
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.sources.snapshots import Snapshot
+from tallystar.session import DEFAULT_STREAM_BATCH_BYTES, STREAM_BATCH_BYTES
 
-_TABLE = "files"
 
+def replay_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet file or folder at `path` as a stream, read where it lies, with any files that are added later.
 
-def replay_table(spark: SparkSession, path: str, schema: str, location: str, batches: int = 3) -> DataFrame:
-    """The Parquet table at `path` as a stream of about `batches` batches.
-
-    A table with enough files is streamed where it lies. Otherwise its files are cut into pieces under `location`,
-    each only once, so that a restarted stream finds the pieces its checkpoint knows. Either way, a later run picks
-    up the files that have been added since.
+    A batch is bounded by the setting `STREAM_BATCH_BYTES`, however large the table is.
     """
-    files = spark.read.schema(schema).parquet(path).inputFiles()
-    inbox = Snapshot.latest(spark, f"{location}/inbox")
-    if inbox.tables or len(files) < max(batches, 2):
-        taken = inbox.notes.get("taken", [])
-        new = sorted(set(files) - set(taken))
-        if new or not inbox.tables:
-            rows = spark.read.schema(schema).parquet(*new)
-            pieces = inbox.with_rows(_TABLE, rows, maxRecordsPerFile=math.ceil(rows.count() / batches))
-            inbox = pieces.commit(taken=taken + new)
-        files, path = inbox.table(_TABLE).inputFiles(), inbox.pattern(_TABLE)
-    files_per_batch = max(math.ceil(len(files) / batches), 1)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    limit = spark.conf.get(STREAM_BATCH_BYTES, str(DEFAULT_STREAM_BATCH_BYTES))
+    # A plain path must name a folder, but a pattern may also match a single file.
+    pattern = re.sub(r"([^/]+)/*$", r"{\1}", path)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit).parquet(pattern)

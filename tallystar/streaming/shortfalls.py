@@ -12,13 +12,10 @@ from tallystar.functions.numeric import MONEY_TOTAL
 from tallystar.operators.groups import join_groups
 from tallystar.operators.joins import attach, measured
 from tallystar.operators.ledgers import Ledger, first_shortfall
-from tallystar.sources.keyed_tables import KeyedTable
+from tallystar.sources.keyed_tables import KeyedLog, KeyedTable
 from tallystar.sources.scratch import materialize
-from tallystar.sources.snapshots import LAST_WRITE, Snapshot
 from tallystar.streaming.live_tables import LiveTable
 
-_STEPS = "steps"
-
 
 def live_shortfall_alerts(steps: DataFrame, ledger: Ledger, location: str) -> LiveTable:
     """The ruined sessions, with their ``shortfall_step``, the ``amount_required`` and the ``final_balance``.
@@ -36,23 +33,23 @@ def live_shortfall_alerts(steps: DataFrame, ledger: Ledger, location: str) -> Li
     }
     schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
     sessions = KeyedTable(steps.sparkSession, location, schema, ledger.session)
+    steps = steps.select(ledger.columns)
+    history = KeyedLog(steps.sparkSession, f"{location}/history", steps.schema.toNullable().toDDL(), ledger.session)
     return LiveTable(
-        steps.select(ledger.columns),
+        steps,
         location,
-        partial(_apply_steps, ledger=ledger, sessions=sessions),
+        partial(_apply_steps, ledger=ledger, sessions=sessions, history=history),
         lambda: sessions.read().where("ruined").drop("ruined", "last_step"),
     )
 
 
-def _apply_steps(batch: DataFrame, ledger: Ledger, sessions: KeyedTable) -> None:
+def _apply_steps(batch: DataFrame, ledger: Ledger, sessions: KeyedTable, history: KeyedLog) -> None:
     """Store a batch and bring the sessions it touches up to date, reading as little history as possible.
 
     Steps at or after a session's shortfall change nothing. Steps after its last known one continue from its stored
     balance. Only a session with an earlier step, which includes one from a repeated batch, is worked out afresh.
     """
-    before = Snapshot.latest(sessions.spark, f"{sessions.location}/history")
-    arrived = before.with_rows(_STEPS, batch).commit().table(_STEPS, LAST_WRITE)
-
+    arrived = history.append(batch)
     touched = measured(arrived.groupBy(*ledger.session).agg(F.min(ledger.step).alias("_first_new")))
     affected = materialize(
         join_groups(touched, sessions.read(only=touched), ledger.session, "left")
@@ -62,9 +59,8 @@ def _apply_steps(batch: DataFrame, ledger: Ledger, sessions: KeyedTable) -> None
         )
     )
 
-    rows = attach(arrived, affected, ledger.session)
-    afresh = affected.where("_afresh")
+    rows, afresh = attach(arrived, affected.where("_afresh IS NOT TRUE"), ledger.session), affected.where("_afresh")
     if not afresh.isEmpty():
-        rows = materialize(rows.unionByName(attach(before.table(_STEPS), afresh, ledger.session)))
+        rows = materialize(rows.unionByName(history.read(only=afresh), allowMissingColumns=True))
     opened = rows.withColumn("_opening", F.coalesce("_carried", ledger.opening_balance))
     sessions.upsert(first_shortfall(opened, replace(ledger, opening="_opening")).drop("steps_completed"))

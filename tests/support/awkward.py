@@ -69,6 +69,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "bet_ledger": _repeated(rng, _bets(rng)),
         "batting_lines": _repeated(rng, _batting(rng)),
         "lineitem": _supplies(rng),
+        "player_pairs": _pairs(rng),
     }
 
 
@@ -269,3 +270,9 @@ def _batting(rng: Random) -> list[tuple]:
 
 def _supplies(rng: Random) -> list[tuple]:
     return [(rng.choice([None, 0, 1, 1, BIG]), rng.choice(["R", "N", "r", None])) for _ in range(60)] + [(9, "N")]
+
+
+def _pairs(rng: Random) -> list[tuple]:
+    requests = [[_or_null(rng, value) for value in (_hot(rng, 3), *rng.choices(range(18), k=2))] for _ in range(120)]
+    requests += [(9, 30, 31)] * 60 + [(9, 31, 30), (8, 21, 20), (8, 20, 30)]
+    return [(BIG + number, *request) for number, request in enumerate(requests)]

@@ -2,7 +2,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from tallystar.session import BROADCAST_BYTES, ROWS_PER_RANGE, build_session
+from tallystar.session import BROADCAST_BYTES, ROWS_PER_RANGE, STREAM_BATCH_BYTES, build_session
 
 # The session and the folder of tables, as fixture names, that whole jobs are tried with.
 SCENARIOS = {
@@ -30,5 +30,6 @@ def as_if_large(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     session.conf.set(ROWS_PER_RANGE, "7")
     session.conf.set(BROADCAST_BYTES, "0")
+    session.conf.set(STREAM_BATCH_BYTES, "1")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session

@@ -1,3 +1,4 @@
+import csv
 from datetime import date
 from decimal import Decimal
 from itertools import product
@@ -8,12 +9,13 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tallystar.sources.csv_files import read_csv, write_csv
+from tallystar.sources.csv_files import export_csv, read_csv, write_csv
 from tallystar.sources.deliveries import read_delivery
-from tallystar.sources.keyed_tables import KeyedTable
-from tallystar.sources.scratch import fresh_folder, materialize, scratch_scope, shared_folder
+from tallystar.sources.keyed_tables import KeyedLog, KeyedTable
+from tallystar.sources.scratch import condensed, fresh_folder, materialize, scratch_scope, shared_folder
 from tallystar.sources.snapshots import ConcurrentWriteError, Snapshot, publish
 from tallystar.warehouse.schema import ADVISERS, DELIVERED_TABLES
+from tests.support.plans import rows_scanned
 from tests.support.results import tuples, values
 
 
@@ -34,6 +36,24 @@ def test_csv_has_iso_dates_numeric_flags_and_two_decimals(table, tmp_path):
     assert file.read_text() == 'day,ok,eur,note\n2020-02-09,1,5.00,"a,b"\n,0,,\n'
 
 
+def test_a_smaller_export_replaces_a_larger_one_for_any_reader(spark, tmp_path):
+    (tmp_path / "t").mkdir()
+    (tmp_path / "t/notes.txt").write_text("kept")
+    for rows, parts in [(100, 5), (7, 2)]:
+        folders = export_csv({"t": spark.range(0, rows, numPartitions=parts)}, str(tmp_path))
+        found = [row for file in tmp_path.rglob("*.csv") for row in csv.DictReader(file.read_text().splitlines())]
+        assert sorted(int(row["id"]) for row in found) == list(range(rows))
+        assert read_csv(spark, f"{folders['t']}/*.csv", "id bigint").count() == rows
+    assert (tmp_path / "t/notes.txt").read_text() == "kept" and [path.name for path in tmp_path.iterdir()] == ["t"]
+
+
+def test_a_failing_export_leaves_the_earlier_one(spark, tmp_path):
+    export_csv({"a": spark.range(3), "b": spark.range(3)}, str(tmp_path))
+    with pytest.raises(Exception, match="lost"):
+        export_csv({"a": spark.range(9), "b": spark.range(1).where(F.raise_error("lost").isNull())}, str(tmp_path))
+    assert read_csv(spark, str(tmp_path / "a"), "id bigint").count() == 3
+
+
 # These files are made up and corrupted for the test.
 @pytest.mark.parametrize("text", ["n,ok\nx,1\n", "n,ok\n1,2\n", "n,ok\n1\n", "ok,n\n1,1\n"])
 def test_an_unreadable_csv_file_fails_the_job(spark, tmp_path, text):
@@ -54,6 +74,18 @@ def test_lines_of_delivered_files_are_numbered_across_splits(spark, tmp_path):
     assert lines[2:] == [("dim_client", number, text) for number, text in enumerate(long_file, start=1)]
 
 
+def test_quoted_line_breaks_stay_in_their_record_across_splits(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    records = [f'{n},"a\r\n\n""b","\nc"' if n % 3 else f'{n},"plain"' for n in range(600)]
+    (tmp_path / "dim_client.csv").write_bytes("\r\n".join(records).encode())
+    # This file is corrupted on purpose: its quote is never closed.
+    (tmp_path / "dim_adviser.csv").write_text('h\n"' + "x\n" * 10_001)
+    lines = read_delivery(session, str(tmp_path), 1, DELIVERED_TABLES)
+    assert values(lines.where("table_name = 'dim_client'"), "line_text", "line_no") == records
+    assert lines.where("table_name = 'dim_adviser'").count() == 10_002
+
+
 def test_defaults_fill_absent_columns_but_not_nulls(spark):
     adviser = spark.range(1).select(*[F.lit("2020").alias(name) for name in reversed(ADVISERS.names[:-1])])
     assert ADVISERS.conform(adviser).dtypes == [(column.name, column.type) for column in ADVISERS.columns]
@@ -107,6 +139,40 @@ def test_keyed_table_keeps_the_newest_row_through_compaction(spark, table, tmp_p
     assert len(Snapshot.latest(spark, str(tmp_path)).paths("rows")) == 2
 
 
+def test_reading_one_key_of_a_large_log_skips_most_of_it(spark, table, tmp_path):
+    history = KeyedLog(spark, str(tmp_path), "key bigint, step bigint", ["key"])
+    for _ in range(2):
+        history.append(spark.range(0, 500_000, numPartitions=1).selectExpr("id % 10000 AS key", "id AS step"))
+    found = history.read(only=table([(7,)], "key int"))
+    assert found.count() == 100 and rows_scanned(found) < 0.05 * 1_000_000
+
+
+def test_folders_stay_few_over_many_writes_and_a_large_base_is_left_alone(spark, tmp_path):
+    def write(table, first, count):
+        table.upsert(spark.range(first, first + count, numPartitions=1).selectExpr("id AS key", "hash(id) AS value"))
+
+    write(KeyedTable(spark, str(tmp_path), "key bigint, value int", ["key"]), 0, 100_000)
+    (base,) = (tmp_path / "rows").iterdir()
+    stored = KeyedTable(spark, str(tmp_path), "key bigint, value int", ["key"])
+    for batch in range(30):
+        write(stored, 99_999 + batch, 2)
+        assert len(list((tmp_path / "rows").iterdir())) <= 17
+    assert Snapshot.latest(spark, str(tmp_path)).paths("rows")[0].endswith(base.name)
+    assert stored.read().count() == 100_030
+
+
+def test_a_condensed_operator_leaves_only_its_result(spark):
+    steps = []
+
+    @condensed
+    def doubled():
+        steps.append(materialize(spark.range(3)))
+        return steps[0].selectExpr("2 * id AS id")
+
+    assert values(doubled(), "id", "id") == [0, 2, 4]
+    assert not Path(urlparse(steps[0].inputFiles()[0]).path).parent.exists()
+
+
 def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_removes_only_its_own(spark):
     def first_file(df):
         return Path(urlparse(df.inputFiles()[0]).path)

@@ -17,6 +17,7 @@ from tallystar.plans import (
     screening_sql,
 )
 from tallystar.plans.inputs import SCHEMAS
+from tallystar.session import STREAM_BATCH_BYTES, overridden
 from tallystar.sources.keyed_tables import KeyedTable
 from tallystar.streaming.live_tables import LiveTable
 from tallystar.streaming.replay import replay_table
@@ -31,6 +32,12 @@ STREAMS = {
 }
 
 
+@pytest.fixture(autouse=True)
+def one_file_per_batch(spark):
+    with overridden(spark, {STREAM_BATCH_BYTES: "1"}):
+        yield
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_resumes_without_losing_or_repeating_rows(spark, awkward_dir, tmp_path, monkeypatch, name):
     """The second batch fails once before its result is stored, and once after that but before progress is saved."""
@@ -71,20 +78,37 @@ def test_late_steps_raise_move_and_withdraw_an_alert(spark, table, tmp_path):
     assert after(step=10, stake=1, change=4000) == []
 
 
-def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, tmp_path):
-    spark.range(0, 10, numPartitions=1).write.parquet(str(tmp_path / "table"))
+@pytest.mark.parametrize(("pattern", "expected"), [("table", [3, 3, 4]), ("table/part-00000*", [3])])
+def test_a_folder_or_a_file_is_replayed_in_bounded_batches_and_only_once(spark, tmp_path, pattern, expected):
+    spark.range(0, 10, numPartitions=3).write.parquet(str(tmp_path / "table"))
     sizes = []
     for _ in range(2):
-        stream = replay_table(spark, str(tmp_path / "table"), "id bigint", str(tmp_path / "job"), batches=3)
+        stream = replay_table(spark, str(*tmp_path.glob(pattern)), "id bigint")
         LiveTable(stream, str(tmp_path / "job"), lambda batch: sizes.append(batch.count()), list).catch_up()
-    assert sorted(sizes) == [2, 4, 4]
+    assert sorted(sizes) == expected
+
 
+@pytest.mark.parametrize("files", [1, 2, 3])
+def test_a_running_stream_and_a_later_one_take_up_the_files_added_since(spark, tmp_path, files):
+    def add(first, parts):
+        spark.range(first, first + 10, numPartitions=parts).write.mode("append").parquet(str(tmp_path / "table"))
 
-@pytest.mark.parametrize("files", [1, 3])
-def test_a_later_replay_takes_only_the_files_added_since(spark, tmp_path, files):
     seen = []
-    for first in (0, 10):
-        spark.range(first, first + 10, numPartitions=files).write.mode("append").parquet(str(tmp_path / "table"))
-        stream = replay_table(spark, str(tmp_path / "table"), "id bigint", str(tmp_path / "job"), batches=3)
-        LiveTable(stream, str(tmp_path / "job"), lambda batch: seen.extend(tuples(batch)), list).catch_up()
-    assert sorted(seen) == [(number,) for number in range(20)]
+    add(0, files)
+    stream = replay_table(spark, str(tmp_path / "table"), "id bigint")
+    live = LiveTable(stream, str(tmp_path / "job"), lambda batch: seen.extend(tuples(batch)), list)
+    running = live.start(every="100 milliseconds")
+    running.processAllAvailable()
+    add(10, 1)
+    running.processAllAvailable()
+    running.stop()
+    assert len(seen) == 20
+    add(20, files)
+    live.catch_up()
+    assert sorted(seen) == [(number,) for number in range(30)]
+
+
+def test_state_goes_to_rocksdb_in_a_session_that_has_not_chosen(spark, awkward_dir, tmp_path):
+    job_search.belief_stream(spark, awkward_dir, str(tmp_path))
+    assert "RocksDB" in (tmp_path / "progress/offsets/0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
