@@ -6,10 +6,12 @@ trials. Strata are few, so a record is small however many raw rows went into it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.numeric import compare_fractions, ratio
+from tallystar.functions.numeric import compare_fractions, computed_once, ratio
 from tallystar.operators.grids import spread
 from tallystar.operators.joins import lookup, with_group_figures
 from tallystar.sources.scratch import materialize
@@ -51,14 +53,15 @@ def pool_matchups(records: DataFrame, pool: str, members_per_tile: int = _MEMBER
     return paired.where("member_a < member_b").drop("_tile_a", "_tile_b")
 
 
-def stratum_winners(matchups: DataFrame, pool: str) -> DataFrame:
+def stratum_winners(matchups: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Both members' trials and rates in every ``stratum`` that either has, and the ``winner``.
 
     Member a wins only with a strictly higher rate; a tie or a missing rate goes to member b.
     """
     a_wins = compare_fractions("a.successes", "a.trials", "b.successes", "b.trials") > 0
-    return _by_stratum(matchups, "array_union").select(
-        pool,
+    strata = matchups.withColumn("stratum", F.expr("explode(array_union(map_keys(record_a), map_keys(record_b)))"))
+    return strata.withColumns({side: F.expr(f"try_element_at(record_{side}, stratum)") for side in "ab"}).select(
+        *keys,
         "member_a",
         "member_b",
         "stratum",
@@ -70,33 +73,31 @@ def stratum_winners(matchups: DataFrame, pool: str) -> DataFrame:
     )
 
 
-def simpson_reversals(matchups: DataFrame, pool: str) -> DataFrame:
+def simpson_reversals(matchups: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Wins and pooled rates over the ``shared`` strata of each matchup that has at least two.
 
-    ``reversal`` is true if one member wins every shared stratum and yet has the strictly lower pooled rate.
+    ``reversal`` is true if one member wins every shared stratum and yet has the strictly lower pooled rate. A
+    matchup holds both records, so nothing is shuffled here.
     """
-    counts = ("a.successes", "a.trials", "b.successes", "b.trials")
-    sums = [F.sum(name) for name in counts]
-    return (
-        _by_stratum(matchups, "array_intersect")
-        .withColumn("_lead", compare_fractions(*counts))
-        .groupBy(pool, "member_a", "member_b")
-        .agg(
-            F.count("*").alias("shared"),
-            F.expr("count_if(_lead > 0) AS wins_a"),
-            F.expr("count_if(_lead < 0) AS wins_b"),
-            ratio(*sums[:2]).alias("pooled_a"),
-            ratio(*sums[2:]).alias("pooled_b"),
-            (F.sum("_lead") * compare_fractions(*sums) == -F.count("*")).alias("reversal"),
-        )
-        .where("shared > 1")
-    )
+    counts = [f"{count}_{side}" for side in "ab" for count in ("successes", "trials")]
+    fields = ["shared", "wins_a", "wins_b", *counts]
+
+    def add(totals: Column, stratum: Column) -> Column:
+        here = [F.col(f"record_{side}")[stratum][count] for side in "ab" for count in ("successes", "trials")]
+        lead = compare_fractions(*here)
+        amounts = [F.lit(1), lead > 0, lead < 0, *here]
+        return F.struct(*[(totals[name] + amount.cast("long")).alias(name) for name, amount in zip(fields, amounts)])
+
+    nothing = F.struct(*[F.lit(0).cast("long").alias(name) for name in fields])
+    totals = F.aggregate(F.expr("array_intersect(map_keys(record_a), map_keys(record_b))"), nothing, add)
+    summed = matchups.withColumn("_totals", computed_once(totals)).select(*keys, "member_a", "member_b", "_totals.*")
+    figures = {
+        "pooled_a": ratio(*counts[:2]),
+        "pooled_b": ratio(*counts[2:]),
+        "reversal": F.expr("wins_b - wins_a") * compare_fractions(*counts) == F.col("shared"),
+    }
+    return summed.where("shared > 1").withColumns(figures).drop(*counts)
 
 
 def _as_side(records: DataFrame, side: str) -> DataFrame:
     return records.withColumnsRenamed({"member": f"member_{side}", "record": f"record_{side}"})
-
-
-def _by_stratum(matchups: DataFrame, combine: str) -> DataFrame:
-    strata = matchups.withColumn("stratum", F.expr(f"explode({combine}(map_keys(record_a), map_keys(record_b)))"))
-    return strata.withColumns({side: F.expr(f"try_element_at(record_{side}, stratum)") for side in "ab"})

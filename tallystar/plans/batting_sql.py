@@ -27,12 +27,7 @@ REVERSALS_AGAINST_REGULARS = _reversals(
 )"""
 )
 
-STRATUM_WINNERS = f"""
-WITH meetings AS (
-    SELECT DISTINCT league_id, least(a.player_id, b.player_id) AS player_a,
-           greatest(a.player_id, b.player_id) AS player_b, a.season
-    FROM {_SEASONS} AS a JOIN {_SEASONS} AS b USING (league_id) WHERE a.player_id <> b.player_id
-)
+_SIDE_BY_SIDE = f"""
 SELECT m.*, a.n::BIGINT AS at_bats_a, a.h / a.n AS rate_a, b.n::BIGINT AS at_bats_b, b.h / b.n AS rate_b,
        IF(a.h * b.n > b.h * a.n, player_a, player_b) AS winner
 FROM meetings AS m
@@ -40,6 +35,25 @@ LEFT JOIN {_SEASONS} AS a ON a.league_id = m.league_id AND a.season = m.season A
 LEFT JOIN {_SEASONS} AS b ON b.league_id = m.league_id AND b.season = m.season AND b.player_id = player_b
 """
 
+STRATUM_WINNERS = f"""
+WITH meetings AS (
+    SELECT DISTINCT league_id, least(a.player_id, b.player_id) AS player_a,
+           greatest(a.player_id, b.player_id) AS player_b, a.season
+    FROM {_SEASONS} AS a JOIN {_SEASONS} AS b USING (league_id) WHERE a.player_id <> b.player_id
+){_SIDE_BY_SIDE}"""
+
+NAMED_PAIR_REVERSALS = f"""
+SELECT pair_id, found.*
+FROM player_pairs JOIN ({_reversals("a.player_id <> b.player_id")}) AS found USING (league_id, player_a, player_b)
+"""
+
+NAMED_PAIR_WINNERS = f"""
+WITH meetings AS (
+    SELECT DISTINCT pair_id, league_id, player_a, player_b, season
+    FROM player_pairs JOIN {_SEASONS} USING (league_id) WHERE player_id IN (player_a, player_b)
+    QUALIFY count(DISTINCT player_id) OVER (PARTITION BY pair_id) = 2
+){_SIDE_BY_SIDE}"""
+
 POOLED_AND_EQUAL_WEIGHT_RATES = f"""
 SELECT league_id, player_id, count(*) AS seasons, sum(h)::BIGINT AS hits, sum(n)::BIGINT AS at_bats,
        hits / at_bats AS pooled_rate, avg(h / n) AS equal_weight_rate,

@@ -6,13 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallystar.operators.joins import fits_broadcast, lookup
-from tallystar.operators.matchups import member_records, pool_matchups
-from tallystar.operators.ordered import number_rows
+from tallystar.operators.matchups import member_records, pool_matchups, simpson_reversals
+from tallystar.operators.ordered import number_rows, running_sums
+from tallystar.operators.percentiles import checkpoint_medians
 from tallystar.operators.ranges import MAX_CUTS, Ranges
 from tallystar.operators.ranks import rank_rows, rank_values
 from tallystar.plans import listings, loading, readings, reports
 from tallystar.session import BROADCAST_BYTES, ROWS_PER_RANGE
+from tallystar.sources import scratch
 from tallystar.sources.scratch import materialize
+from tests.support.plans import rows_shuffled
 
 ROWS = 300_000
 
@@ -58,13 +61,49 @@ def test_the_most_cuts_that_any_table_can_get_are_bounded_and_manageable(spark):
 
 
 def test_repeats_cost_a_shuffle_of_their_own_only_when_one_row_has_too_many(skewed):
-    def merged_before_the_window(df):
-        labelled = Ranges.plan(df, ["key"]).label(df, distinct=True)
-        assert labelled.count() == 10_000
-        return "HashAggregate" in plan_of(labelled)
+    def shuffles_before_the_window(df):
+        ranges = Ranges.plan(df, ["key"])
+        numbered = ranges.label(df, distinct=True).withColumn("number", F.row_number().over(ranges.window))
+        assert numbered.count() == 10_000
+        return plan_of(numbered).count("Exchange hashpartitioning")
 
-    assert merged_before_the_window(skewed.select("key"))
-    assert not merged_before_the_window(skewed.selectExpr("id % 10000 AS key"))
+    assert shuffles_before_the_window(skewed.select("key")) == 2
+    assert shuffles_before_the_window(skewed.selectExpr("id % 10000 AS key")) == 1
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda df: rank_values(df, "id", ["key"]),
+        lambda df: running_sums(df, {"sum": "id"}, ["id"], ["key"]),
+        lambda df: running_sums(df, {"sum": "id"}, ["id"], ["key"], distinct=True),
+    ],
+    ids=["ranks", "sums", "distinct sums"],
+)
+def test_a_ranking_evaluates_its_input_at_most_three_times_and_shuffles_it_once(spark, operator):
+    seen = spark.sparkContext.accumulator(0)
+
+    def watch(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = spark.range(0, ROWS, numPartitions=4).selectExpr("id", "IF(id % 3 = 0, 0, id % 100) AS key")
+    shuffled = rows_shuffled(operator(rows.mapInArrow(watch, rows.schema)).agg(F.max(F.xxhash64("*"))))
+    assert seen.value <= 3 * ROWS and sum(shuffled) < 1.01 * ROWS
+
+
+@pytest.mark.parametrize("series", [3, 7000])
+def test_checkpoint_medians_shuffle_a_small_multiple_of_their_input(spark, monkeypatch, series):
+    shuffled, write = [], scratch._materialize
+
+    def watched(df, *arguments):
+        shuffled.extend(rows_shuffled(df.agg(F.max(F.xxhash64("*")))))
+        return write(df, *arguments)
+
+    monkeypatch.setattr(scratch, "_materialize", watched)
+    checkpoint_medians(spark.range(ROWS).selectExpr("id", f"id % {series} AS g", "hash(id) AS x"), "x", ["id"], ["g"])
+    assert sum(shuffled) < 3.2 * ROWS
 
 
 def test_ranking_spreads_a_frequent_value(skewed):
@@ -94,6 +133,7 @@ def test_the_matchups_of_one_large_pool_are_complete_and_spread(cluster):
     pairs = pool_matchups(member_records(materialize(cells), "pool", "id", "season"), "pool", members_per_tile=30)
     assert pairs.count() == pairs.select("member_a", "member_b").distinct().count() == 300 * 299 // 2
     assert largest_task_share(pairs) < 0.2
+    assert "Exchange" not in plan_of(simpson_reversals(pairs, ["pool"])).split("SortMergeJoin")[0]
 
 
 def test_scans_read_only_what_a_job_needs(spark, sample_dir):
