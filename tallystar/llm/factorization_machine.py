@@ -14,6 +14,9 @@ _WEIGHT_RATE = 1.0
 _FACTOR_RATE = 0.1
 _INITIAL_SPREAD = 0.05
 
+# Hiding this share of each example's terms makes a term earn a weight even if it mostly comes with a stronger one.
+_DROPOUT = 0.3
+
 # The penalty on half the squared length of each factor, in units of one example's loss.
 _FACTOR_PENALTY = 3.0
 
@@ -29,6 +32,9 @@ class TermSets:
         row, place = unroll(self.sizes[rows])
         return TermSets(self.sizes[rows], self.terms[offsets[rows][row] + place])
 
+    def only(self, entries: np.ndarray) -> TermSets:
+        return TermSets(np.diff(offsets_of(entries)[offsets_of(self.sizes)]), self.terms[entries])
+
     def sum_per_set(self, per_entry: np.ndarray) -> np.ndarray:
         """Sum along the last axis, which has one entry for each of `terms`."""
         sums = np.zeros((*per_entry.shape[:-1], len(self.sizes)))
@@ -84,7 +90,8 @@ def fit_factorization_machine(
     offsets, squares = offsets_of(sets.sizes), [1e-8, 1e-8, 1e-8]
     for _ in range(_STEPS if len(labels) else 0):
         rows = random.choice(len(labels), min(_BATCH_ROWS, len(labels)), replace=False)
-        gradients = model._gradients(sets.take(rows, offsets), labels[rows])
+        batch = sets.take(rows, offsets)
+        gradients = model._gradients(batch.only(random.random(len(batch.terms)) >= _DROPOUT), labels[rows])
         squares = [total + gradient**2 for total, gradient in zip(squares, gradients)]
         steps = [rate / np.sqrt(total) for rate, total in zip((_WEIGHT_RATE, _WEIGHT_RATE, _FACTOR_RATE), squares)]
         moved = (model.bias, model.weights, model.factors)
