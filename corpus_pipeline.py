@@ -7,6 +7,8 @@ tables are treated as each stage's operator describes.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from tallystar.llm.near_duplicates import drop_near_duplicates
 from tallystar.llm.packing import pack_pieces
 from tallystar.llm.personal_data import mask_personal_data
 from tallystar.llm.toxicity import drop_toxic
-from tallystar.sources.scratch import condensed, materialize
+from tallystar.session import build_session
+from tallystar.sources.scratch import condensed, materialize, scratch_scope
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -74,3 +77,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir))
     return last_stage(spark, docs, sf_dir)
+
+
+@scratch_scope()
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, metavar="PATH", help="the folder with documents and labels")
+    parser.add_argument("--output", required=True, metavar="PATH", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

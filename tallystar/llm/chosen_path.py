@@ -128,6 +128,7 @@ def _links_in_tasks(members: DataFrame, documents: DataFrame, texts: DataFrame,
     places = F.collect_list(F.struct("parcel", "node", "depth")).alias("places")
     suspects = materialize(screened.groupBy(documents.columns).agg(places))
 
+    # An id may stand on several rows, some of them blank or repeated.
     wanted_texts = lookup(texts, suspects.select("id"), "id", "left_semi").where(F.col("text").rlike(r"\S")).distinct()
     return (
         suspects.join(wanted_texts, "id")

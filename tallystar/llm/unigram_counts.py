@@ -29,10 +29,11 @@ _UNKNOWN_PENALTY = 10.0
 class UnigramCounter:
     """The length of the best-scoring segmentation of normalized text into the given pieces.
 
-    Scores add up in double precision. As in the SentencePiece and Hugging Face unigram encoders, a path replaces
-    another only if it is strictly better, and paths to one position are tried by their last piece's start: of equal
-    ones the longest last piece wins. A character that is no piece counts as its UTF-8 bytes with `byte_fallback`;
-    without, a run of such characters counts as one token.
+    As in the unigram encoders of SentencePiece and ``tokenizers``, a path replaces another only if it is strictly
+    better, and paths to one position are tried by their last piece's start: of equal ones the longest last piece
+    wins. Scores add up in double precision, like the latter's; SentencePiece rounds large sums and may then differ.
+    A character that is no piece counts as its UTF-8 bytes with `byte_fallback`; without, a run of such characters
+    counts as one token.
     """
 
     def __init__(self, scores: Mapping[str, float], byte_fallback: bool) -> None:

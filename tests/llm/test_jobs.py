@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tallystar.llm import jobs, jobs_sql
+from tallystar.llm.__main__ import main
 from tallystar.sources.scratch import materialize
 from tests.llm import brute_force
 from tests.llm.texts import ODD_TEXTS, with_clashing_columns
@@ -53,6 +54,11 @@ def test_job_equals_its_sql(spark, sample_dir, job, statement):
         assert_same_table(job(spark, sample_dir).toArrow(), connection.sql(statement).to_arrow_table())
 
 
+def test_the_command_line_stores_the_result_of_a_job(spark, sample_dir, tmp_path):
+    main(["url_verdicts", "--data", sample_dir, "--output", str(tmp_path / "out")])
+    assert tuples(spark.read.parquet(str(tmp_path / "out"))) == tuples(jobs.url_verdicts(spark, sample_dir))
+
+
 def test_the_personal_data_report_digests_the_core_spans(spark, sample_dir, texts):
     report = jobs.personal_data_report(spark, sample_dir).collect()
     assert len(report) == len(texts)
@@ -102,8 +108,10 @@ def test_the_decisions_of_each_stage_take_effect(spark, sample_dir, tokenizer_di
         assert docs.dtypes == documents.dtypes and docs.where("n_chars != length(text)").isEmpty()
         kept[name] = dict(docs.select("doc_id", "text").collect())
 
-    labels = jobs.read_table(spark, sample_dir, "labels").collect()
-    assert np.mean([(doc_id in kept["toxicity"]) != toxic for doc_id, toxic in labels]) > 0.97
+    accepted = jobs.toxicity_scores(spark, sample_dir).where("predicted = 0").collect()
+    assert kept["toxicity"] == {row.doc_id: texts[row.doc_id] for row in accepted} != texts
+    clean = jobs.read_table(spark, sample_dir, "labels").where("toxic = 0").collect()
+    assert np.mean([row.doc_id in kept["toxicity"] for row in clean]) > 0.99
     groups = brute_force.duplicate_groups(kept["toxicity"].items(), 5)
     assert kept["near_duplicates"] == {doc_id: texts[doc_id] for doc_id, *_, first in groups if first}
     for doc_id, text in kept["near_duplicates"].items():

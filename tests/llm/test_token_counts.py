@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -48,5 +49,14 @@ def test_whole_texts_count_as_a_library_encoder_segments_them(table, model_path)
     assert values(counted, "n_tokens") == [len(encoder.tokenize(model.normalize(text or ""))) for text in texts]
 
 
+def test_ties_go_as_in_sentencepiece_while_its_sums_are_exact(model_path):
+    # The appended fields make it a unigram model that adds no leading space, whose score of -1e9 would be rounded.
+    model = SentencePieceProcessor(model_proto=Path(model_path).read_bytes() + b"\x12\x02\x18\x01" + b"\x1a\x02\x18\x00")
+    rng, scores = random.Random(1), piece_scores(model)
+    counter, letters = UnigramCounter(scores, True), [piece for piece in scores if piece.isalpha()]
+    texts = ["".join(rng.choices(letters, k=20)) for _ in range(500)]
+    assert [counter.count(model.normalize(text)) for text in texts] == [len(model.encode(text)) for text in texts]
+
+
 def test_an_empty_table_has_no_counts(table, model_path):
     assert count_tokens(table([], DOCS), model_path).collect() == []
