@@ -59,13 +59,16 @@ def contract_details(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def standard_commissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each contract's commission beside the standard one of its category; null if the category has no rule."""
+def standard_commissions(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
+    """Each contract's commission beside the standard one of its category.
+
+    A category without a rule gives null, or with `strict` fails the job.
+    """
     contracts = read_star(spark, data_dir).contracts_with(
         "contract_sk", "product_category", "contract_value", "commission"
     )
     standard = F.round(F.expr("contract_value * rate"), 2).cast(MONEY)
-    return with_rules(contracts).select(
+    return with_rules(contracts, strict=strict).select(
         "contract_sk", "product_category", "commission", standard.alias("standard_commission")
     )
 

@@ -11,7 +11,7 @@ from tallystar.operators.attribution import observed_sources
 from tallystar.operators.histograms import frequency_table
 from tallystar.operators.ordered import first_per_group, running_sums
 from tallystar.plans.inputs import read_table, stream_table
-from tallystar.sources.scratch import fresh_folder, materialize, scratch_scope
+from tallystar.sources.scratch import condensed, fresh_folder, materialize, scratch_scope
 from tallystar.sources.snapshots import save_result
 from tallystar.streaming.monitors import live_screening_rates
 
@@ -99,6 +99,7 @@ def replicate_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread.withColumnsRenamed({"replicates": "rounds", "mean": "mean_precision", "std_dev": "std_precision"})
 
 
+@condensed
 def retest_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many persons are infected after each number of opening positives, beside what Bayes' rule predicts.
 

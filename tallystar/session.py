@@ -78,10 +78,10 @@ def side_by_side(spark: SparkSession, job: Callable[[str], T], names: Iterable[s
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then give the session its own back."""
-    before = {key: spark.conf.get(key, None) for key in settings}
+    before = {key: own for key, value in settings.items() if (own := spark.conf.get(key, None)) != value}
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        for key in before:
+            spark.conf.set(key, settings[key])
         yield
     finally:
         for key, value in before.items():

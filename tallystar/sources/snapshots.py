@@ -1,7 +1,7 @@
 """All-or-nothing output: tables go to new folders, and one small manifest then makes them current.
 
 A location holds ``<table>/<id>/`` folders of data and numbered manifests in ``_versions/``. Readers follow the
-highest manifest, so a job that stops half way changes nothing, and nothing is ever overwritten or deleted.
+highest manifest, so a job that stops half way changes nothing, and no published file is ever overwritten.
 """
 
 from __future__ import annotations

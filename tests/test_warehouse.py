@@ -297,6 +297,11 @@ def test_every_year_of_commission_is_aligned_with_the_one_before(spark, tmp_path
     ]
 
 
+def test_a_strict_lookup_fails_on_a_category_without_a_rule(spark, awkward_dir):
+    with pytest.raises(Exception, match="unknown key"):
+        listings.standard_commissions(spark, awkward_dir, strict=True).collect()
+
+
 def test_typed_columns_are_checked_for_nulls_range_and_length(table):
     spec = TableSpec("t", (ColumnSpec("n", "smallint"), ColumnSpec("text", "string", 2, required=False)))
     rows = table([(1, "𝒳𝒳"), (None, None), (40_000, "abc"), (-40_000, "")], "n bigint, text string")
