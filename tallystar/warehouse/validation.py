@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.labels import mapped
 from tallystar.session import overridden
-from tallystar.sources.deliveries import IS_RECORD, TYPE_FORMS, checked_records, is_present, split_records, typed_value
+from tallystar.sources.deliveries import (
+    IS_RECORD,
+    TYPE_FORMS,
+    all_columns,
+    checked_records,
+    is_present,
+    split_records,
+    typed_value,
+)
 from tallystar.sources.scratch import materialize
 from tallystar.sources.specs import ColumnSpec, TableSpec
 from tallystar.warehouse.calendar import build_calendar, calendar_span
@@ -114,11 +122,12 @@ def _off_calendar(staged: DataFrame) -> Column:
 
 def _cells(lines: DataFrame, wanted: Callable[[ColumnSpec], bool]) -> DataFrame:
     """One row per record and wanted column, with the ``rule`` it breaks and, for a key, its ``key_value``."""
+    slots = [column.name for column in all_columns(DELIVERED_TABLES)]
     rules = {
         spec.name: [
             {
                 "column_name": column.name,
-                "slot": slot,
+                "slot": slots.index(column.name),
                 "type": column.type,
                 "max_length": column.max_length,
                 "required": column.required,
@@ -126,7 +135,7 @@ def _cells(lines: DataFrame, wanted: Callable[[ColumnSpec], bool]) -> DataFrame:
                 "holds": column.unique,
                 "uses": column.refers_to is not None,
             }
-            for slot, column in enumerate(spec.columns)
+            for column in spec.columns
             if wanted(column)
         ]
         for spec in DELIVERED_TABLES
