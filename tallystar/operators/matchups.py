@@ -6,8 +6,6 @@ trials. Strata are few, so a record is small however many raw rows went into it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,7 +51,7 @@ def pool_matchups(records: DataFrame, pool: str, members_per_tile: int = _MEMBER
     return paired.where("member_a < member_b").drop("_tile_a", "_tile_b")
 
 
-def stratum_winners(matchups: DataFrame, keys: Sequence[str]) -> DataFrame:
+def stratum_winners(matchups: DataFrame, *keys: str) -> DataFrame:
     """Both members' trials and rates in every ``stratum`` that either has, and the ``winner``.
 
     Member a wins only with a strictly higher rate; a tie or a missing rate goes to member b.
@@ -73,7 +71,7 @@ def stratum_winners(matchups: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def simpson_reversals(matchups: DataFrame, keys: Sequence[str]) -> DataFrame:
+def simpson_reversals(matchups: DataFrame, *keys: str) -> DataFrame:
     """Wins and pooled rates over the ``shared`` strata of each matchup that has at least two.
 
     ``reversal`` is true if one member wins every shared stratum and yet has the strictly lower pooled rate. A

@@ -32,7 +32,7 @@ _BASEBALL_TERMS = {
 @scratch_scope()
 def simpson_paradox_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every two players of a league who share two seasons or more, flagged if pooling reverses their comparison."""
-    result = matchups.simpson_reversals(matchups.pool_matchups(_records(spark, data_dir), _LEAGUE), [_LEAGUE])
+    result = matchups.simpson_reversals(matchups.pool_matchups(_records(spark, data_dir), _LEAGUE), _LEAGUE)
     return save_result("simpson_paradox_study", result.withColumnsRenamed(_BASEBALL_TERMS), output)
 
 
@@ -44,24 +44,24 @@ def reversals_against_regulars(spark: SparkSession, data_dir: str) -> DataFrame:
     regulars = measured(busiest.selectExpr(_LEAGUE, "member AS member_a"))
     pairs = lookup(records.selectExpr(_LEAGUE, "member AS member_b"), regulars, _LEAGUE)
     chosen = matchups.named_matchups(records, pairs.where("member_a != member_b"), _LEAGUE)
-    return matchups.simpson_reversals(chosen, [_LEAGUE]).withColumnsRenamed(_BASEBALL_TERMS)
+    return matchups.simpson_reversals(chosen, _LEAGUE).withColumnsRenamed(_BASEBALL_TERMS)
 
 
 def stratum_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every two players of a league side by side in each season, and who had the better average."""
     pairs = matchups.pool_matchups(_records(spark, data_dir), _LEAGUE)
-    return matchups.stratum_winners(pairs, [_LEAGUE]).withColumnsRenamed(_BASEBALL_TERMS)
+    return matchups.stratum_winners(pairs, _LEAGUE).withColumnsRenamed(_BASEBALL_TERMS)
 
 
 def named_pair_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requested pair that shares two seasons or more in its league: does pooling reverse the comparison?"""
-    found = matchups.simpson_reversals(_requested_matchups(spark, data_dir), ["pair_id", _LEAGUE])
+    found = matchups.simpson_reversals(_requested_matchups(spark, data_dir), "pair_id", _LEAGUE)
     return found.withColumnsRenamed(_BASEBALL_TERMS)
 
 
 def named_pair_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested pair side by side in every season that either played in its league, and who did better."""
-    found = matchups.stratum_winners(_requested_matchups(spark, data_dir), ["pair_id", _LEAGUE])
+    found = matchups.stratum_winners(_requested_matchups(spark, data_dir), "pair_id", _LEAGUE)
     return found.withColumnsRenamed(_BASEBALL_TERMS)
 
 

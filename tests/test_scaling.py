@@ -133,7 +133,7 @@ def test_the_matchups_of_one_large_pool_are_complete_and_spread(cluster):
     pairs = pool_matchups(member_records(materialize(cells), "pool", "id", "season"), "pool", members_per_tile=30)
     assert pairs.count() == pairs.select("member_a", "member_b").distinct().count() == 300 * 299 // 2
     assert largest_task_share(pairs) < 0.2
-    assert "Exchange" not in plan_of(simpson_reversals(pairs, ["pool"])).split("SortMergeJoin")[0]
+    assert "Exchange" not in plan_of(simpson_reversals(pairs, "pool")).split("SortMergeJoin")[0]
 
 
 def test_scans_read_only_what_a_job_needs(spark, sample_dir):
