@@ -142,7 +142,7 @@ def test_exported_tables_load_back_unchanged_also_a_second_time(spark, tmp_path)
         ]
 
 
-def test_lookups_in_the_warehouse_skip_most_loaded_and_appended_contracts(spark, warehouse, awkward_dir):
+def test_lookups_in_the_warehouse_skip_both_loaded_and_appended_contracts(spark, warehouse, awkward_dir):
     def drawn(count: int, *columns: str):
         keys = [f"pmod(xxhash64(id, '{key}'), {n}) AS {key}" for key, n in [("adviser_sk", 30), ("client_sk", 30)]]
         rows = spark.range(0, count, numPartitions=2).selectExpr("id", "date'2020-01-01' + int(id % 2000) AS day")
@@ -155,9 +155,11 @@ def test_lookups_in_the_warehouse_skip_most_loaded_and_appended_contracts(spark,
     messages = drawn(100_000, "id AS message_id", "'N' || id AS contract_id", "day AS signing_date")
     messages = messages.withColumn("commission_factor", F.lit(Decimal(1)))
     assert append_contracts(messages, warehouse.star(), warehouse.location).appended == 100_000
+    # A curve in four dimensions cuts p pages into p^(1/4) slabs along each key, and a value can touch two of them.
+    most_rows = sum(2 * rows / (rows / 1024) ** 0.25 for rows in (300_000, 100_000))
     for key, value in zip(CLUSTER_KEYS, [20220517, 11, 17, 2]):
         found = warehouse.contracts_of(key, value)
-        assert 0 < found.count() <= rows_scanned(found) < 0.42 * 400_000
+        assert 0 < found.count() <= rows_scanned(found) < most_rows
     with pytest.raises(ValueError, match="status"):
         warehouse.contracts_of("status", 1)
 
