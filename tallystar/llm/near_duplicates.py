@@ -60,7 +60,7 @@ def drop_near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", **option
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.struct("*").alias("row"))
     place = F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64(F.col("row").cast("string"))))
     single = rows.where("id IS NOT NULL").withColumn("place", place).where("place = 1")
-    kept = single.join(groups.where("NOT kept").select(F.col(id_column).alias("id")), "id", "left_anti")
+    kept = single.join(groups.where("NOT kept").select(F.col(id_column).alias("id")).distinct(), "id", "left_anti")
     return kept.select("row").unionAll(rows.where("id IS NULL").select("row")).select("row.*")
 
 

@@ -51,7 +51,7 @@ def test_whole_texts_count_as_a_library_encoder_segments_them(table, model_path)
 
 def test_ties_go_as_in_sentencepiece_while_its_sums_are_exact(model_path):
     # The appended fields make it a unigram model that adds no leading space, whose score of -1e9 would be rounded.
-    model = SentencePieceProcessor(model_proto=Path(model_path).read_bytes() + b"\x12\x02\x18\x01" + b"\x1a\x02\x18\x00")
+    model = SentencePieceProcessor(model_proto=Path(model_path).read_bytes() + b"\x12\x02\x18\x01\x1a\x02\x18\x00")
     rng, scores = random.Random(1), piece_scores(model)
     counter, letters = UnigramCounter(scores, True), [piece for piece in scores if piece.isalpha()]
     texts = ["".join(rng.choices(letters, k=20)) for _ in range(500)]
