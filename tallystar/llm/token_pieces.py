@@ -3,22 +3,28 @@
 from __future__ import annotations
 
 import json
+import re
 from array import array
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tallystar.llm.arrays import offsets_of, row_slices, unroll
+from tallystar.llm.arrays import offsets_of, unroll
 from tallystar.llm.words import cut_words, ids_and_texts, remembered, small_batches
 
 ID_BYTES = 4
 
 # UTF-8 bytes that can open a white-space character outside ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
-_WORDS_PER_CALL = 2048
+
+# A byte-level vocabulary writes a visible Latin-1 byte as itself, and the others as the characters from 256 on.
+_INVISIBLE_BYTES = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_SYMBOLS = [256 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte for byte in range(256)]
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
 
 def token_pieces(
@@ -47,19 +53,14 @@ def token_pieces(
     openers = _word_openers(json.loads(tokenizer.to_str()))
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
-    def encode(texts: Sequence[str]) -> Iterator[bytes]:
-        for part in row_slices(len(texts), 1, _WORDS_PER_CALL):
-            for encoding in shared.value.encode_batch_fast(texts[part], add_special_tokens=False):
-                yield array("I", encoding.ids).tobytes()
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = {}
         for batch in small_batches(batches):
             if openers is None:
-                lengths, ids = _ragged(list(encode(batch["text"].to_pylist())))
+                lengths, ids = _ragged([_encode_text(shared.value, text) for text in batch["text"].to_pylist()])
             else:
                 words = cut_words(batch["text"], lambda data: _word_starts(data, openers))
-                sizes, ids = _ragged(remembered(words.vocabulary, memo, encode))
+                sizes, ids = _ragged(remembered(words.vocabulary, memo, partial(_encode_words, shared.value)))
                 ids = pa.LargeListArray.from_arrays(offsets_of(sizes), ids).take(words.codes).flatten().to_numpy()
                 lengths = words.sum_per_text(sizes)
             yield _pieces(batch["id"], lengths + 1, np.insert(ids, offsets_of(lengths)[1:], end_id), max_tokens)
@@ -68,6 +69,21 @@ def token_pieces(
     return ids_and_texts(docs, id_column, text_column).mapInArrow(cut, schema).withColumnRenamed("id", id_column)
 
 
+def _encode_text(tokenizer: Tokenizer, text: str) -> bytes:
+    return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+
+def _encode_words(tokenizer: Tokenizer, words: Sequence[str]) -> Iterator[bytes]:
+    """A word of letters alone is one match of the split pattern, so it can go straight to the merges."""
+    merge = tokenizer.model.tokenize
+    for word in words:
+        if _LATIN_WORD.fullmatch(word):
+            symbols = word.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+            yield array("I", [token.id for token in merge(symbols)]).tobytes()
+        else:
+            yield _encode_text(tokenizer, word)
+
+
 def _ragged(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_BYTES
     return lengths, np.frombuffer(b"".join(encoded), np.uint32)
@@ -100,8 +116,9 @@ def _word_openers(spec: dict) -> np.ndarray | None:
     splitter = spec["pre_tokenizer"] or {}
     plain = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
     added = spec["added_tokens"]
+    # An added token must be a marker such as <|end|>, which no cut falls into and no word of letters holds.
     intrusive = any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \n,.")
+        token["lstrip"] or token["rstrip"] or token["single_word"] or not re.fullmatch(r"<[^\s,.]+>", token["content"])
         for token in added
     )
     if not plain or intrusive or spec["normalizer"] or spec["model"].get("dropout"):
