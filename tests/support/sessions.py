@@ -15,6 +15,8 @@ SCENARIOS = {
 def local_session(folder: Path) -> SparkSession:
     settings = {
         "spark.driver.memory": "6g",
+        # Thousands of tiny queries never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "catalog"),
