@@ -98,4 +98,6 @@ def fit_factorization_machine(
         bias, weights, factors = (value - step * gradient for value, step, gradient in zip(moved, steps, gradients))
         weights = np.sign(weights) * np.maximum(np.abs(weights) - steps[1] * penalties / len(labels), 0)
         model = FactorizationMachine(bias, weights, factors / (1 + steps[2] * _FACTOR_PENALTY / len(labels)))
-    return model
+    # Whole sets have more terms than the thinned ones, and many more pairs. Unscaled, long ones would score too high.
+    shown = 1 - _DROPOUT
+    return FactorizationMachine(model.bias, model.weights * shown, model.factors * shown**0.75)
