@@ -18,16 +18,21 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.numeric import ColumnOrName
 from tallystar.functions.randomness import keyed_uniform
-from tallystar.llm.arrays import offsets_of, scramble, sorted_distinct, unroll
+from tallystar.llm.arrays import equal_runs, offsets_of, scramble, sorted_distinct, unroll
 from tallystar.llm.factorization_machine import FactorizationMachine, TermSets, fit_factorization_machine
 from tallystar.llm.words import hash_words, ids_and_texts, readable, small_batches, split_words, text_slices
 from tallystar.operators.joins import lookup
+from tallystar.operators.unions import union_all
 from tallystar.sources.scratch import freeing_shuffles, materialize, scratch_scope
 
 THRESHOLD = 0.3
 
 _STEM_CHARACTERS = 5
 _COMMON_TERMS = 128
+# The lowest bit of a hash marks the term that a text has when several of its distinct words share the plain one.
+_SEVERAL = np.uint64(1)
+# A text has one more term for each of these numbers of distinct words that it reaches. The number is the term's hash.
+_LENGTH_TERMS = 2 ** np.arange(3, 20, dtype=np.uint64)
 # The G statistic that a term and the label exceed by chance once in a thousand times.
 _SIGNIFICANT = 10.83
 _BORDERLINE_PENALTY = 0.5
@@ -69,9 +74,12 @@ def fit_toxicity(
     """Learn from the texts of a seeded sample of at most `max_examples` labelled documents. A label not 0 is toxic.
 
     A term is a run of letters or digits in lower case, or the first five characters of a longer one, which covers
-    its inflections. Spark counts the terms of the sample. The model keeps the `max_terms` that say most about the
-    label, and the most common ones, which may matter only in pairs. Just those reach the fitting process, so its
-    memory is bounded by the two limits, however long the texts are.
+    its inflections. Further terms say that several words share one, and how many words there are: a doubtful word
+    turns up in a long text by chance, but hardly in a short one, or in two forms.
+
+    Spark counts the terms of the sample. The model keeps the `max_terms` that say most about the label, and the
+    lengths and the most common terms, which may matter only beside others. Just those reach the fitting process, so
+    its memory is bounded by the two limits, however long the texts are.
 
     Rows with a null id or label are not learned from, and a null text is empty. An id counts once, with its greatest
     text, and as toxic if any of its labels says so; so does a text that has copies. Other columns are ignored.
@@ -117,7 +125,7 @@ def _sample(texts: DataFrame, marks: DataFrame, max_examples: int, seed: int) ->
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the terms most tied to the label and of the most common ones, and their G statistics."""
+    """The sorted hashes of the terms that the model keeps, and their G statistics. Lengths count as significant."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -137,28 +145,50 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.
     counted = materialize(counted.agg((toxic + clean).alias("texts"), evidence.alias("evidence")).where("texts > 1"))
     telling = counted.where(F.col("evidence") > _SIGNIFICANT).orderBy(F.desc("evidence"), "term").limit(max_terms)
     common = counted.orderBy(F.desc("texts"), "term").limit(_COMMON_TERMS)
-    chosen = telling.unionAll(common).toArrow()
+    lengths = counted.where(F.col("term").isin(_LENGTH_TERMS.tolist()))
+    chosen = union_all([telling, common, lengths]).toArrow()
     terms, rows = np.unique(chosen["term"].to_numpy().view(np.uint64), return_index=True)
-    return terms, chosen["evidence"].to_numpy()[rows]
+    return terms, np.maximum(chosen["evidence"].to_numpy()[rows], _SIGNIFICANT * np.isin(terms, _LENGTH_TERMS))
 
 
 def _term_sets(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray, TermSets]:
     """Sorted term hashes, either `known` or all that occur, and the numbers among them of each text's terms."""
     words = split_words(texts)
-    runs = pc.split_pattern_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pM\pN]+")
+    plain, of_words = _word_terms(words.vocabulary, None if known is None else sorted_distinct(known & ~_SEVERAL))
+    text_of_word, word, _ = _counted_pairs(unroll(np.diff(words.offsets))[0], words.codes)
+    found = of_words.take(word, offsets_of(of_words.sizes))
+    text, term, forms = _counted_pairs(np.repeat(text_of_word, found.sizes), found.terms)
+    long_text, length = np.nonzero(np.bincount(text_of_word)[:, None] >= _LENGTH_TERMS)
+
+    owners = np.concatenate([text, text[forms > 1], long_text])
+    hashes = np.concatenate([plain[term], plain[term[forms > 1]] | _SEVERAL, _LENGTH_TERMS[length]])
+    return _numbered(owners, hashes, len(texts), known)
+
+
+def _word_terms(vocabulary: pa.Array, known: np.ndarray | None) -> tuple[np.ndarray, TermSets]:
+    """Like `_term_sets`, for the runs and stems of single words."""
+    runs = pc.split_pattern_regex(pc.utf8_lower(vocabulary), r"[^\pL\pM\pN]+")
     word, runs = pc.list_parent_indices(runs).to_numpy(), runs.flatten()
     lengths = pc.utf8_length(runs).to_numpy()
     whole, stemmed = lengths > 0, lengths > _STEM_CHARACTERS
     stems = pc.utf8_slice_codeunits(runs.filter(stemmed), 0, _STEM_CHARACTERS).dictionary_encode()
     stem_hashes = scramble(hash_words(stems.dictionary))[stems.indices.to_numpy()]
-    hashes = np.concatenate([hash_words(runs.filter(whole)), stem_hashes])
-    word = np.concatenate([word[whole], word[stemmed]])
+    hashes = np.concatenate([hash_words(runs.filter(whole)), stem_hashes]) & ~_SEVERAL
+    return _numbered(np.concatenate([word[whole], word[stemmed]]), hashes, len(vocabulary), known)
 
+
+def _numbered(
+    owners: np.ndarray, hashes: np.ndarray, n_owners: int, known: np.ndarray | None
+) -> tuple[np.ndarray, TermSets]:
+    """Gather hashes by owner, as places in the `known` ones. Those are returned too, and default to all."""
     known = sorted_distinct(hashes) if known is None else known
     numbers = pc.index_in(hashes, pa.array(known)).fill_null(-1).to_numpy()
-    word, numbers = word[numbers >= 0], numbers[numbers >= 0]
-    of_words = TermSets(np.bincount(word, minlength=len(words.vocabulary)), numbers[np.argsort(word, kind="stable")])
-    of_tokens = of_words.take(words.codes, offsets_of(of_words.sizes))
-    text, _ = unroll(words.sum_per_text(of_words.sizes))
-    text, terms = np.divmod(sorted_distinct(text * len(known) + of_tokens.terms), max(len(known), 1))
-    return known, TermSets(np.bincount(text, minlength=len(texts)), terms)
+    owners, numbers = owners[numbers >= 0], numbers[numbers >= 0]
+    return known, TermSets(np.bincount(owners, minlength=n_owners), numbers[np.argsort(owners, kind="stable")])
+
+
+def _counted_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of two arrays of 31-bit numbers, in order, and how often each occurs."""
+    pairs = np.sort(first.astype(np.int64) << 32 | second)
+    starts, counts = equal_runs(pairs)
+    return pairs[starts] >> 32, pairs[starts] & 2**32 - 1, counts

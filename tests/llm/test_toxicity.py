@@ -45,6 +45,22 @@ def test_pairs_catch_what_additive_weights_cannot(table):
     assert held_out_accuracy(docs) > 0.97 and held_out_accuracy(docs, rank=0) < 0.65
 
 
+def test_a_doubtful_word_counts_in_a_short_text_but_not_in_a_long_one(table):
+    rng, rows = random.Random(3), []
+    for doc_id in range(800):
+        words, doubtful = rng.choice([20, 600]), rng.random() < 0.4
+        rows.append((doc_id, prose(rng, words) + " turnip" * doubtful, int(doubtful and words == 20)))
+    assert held_out_accuracy(table(rows, LABELLED)) > 0.98
+
+
+def test_two_forms_of_a_stem_count_for_more_than_one_form_twice(table):
+    rng, rows = random.Random(4), []
+    for doc_id in range(800):
+        toxic = rng.random() < 0.3
+        rows.append((doc_id, f"{prose(rng, 20)} turnip{doc_id} turnip{doc_id}{'s' * toxic}", int(toxic)))
+    assert held_out_accuracy(table(rows, LABELLED)) > 0.98
+
+
 def test_odd_rows_in_training_and_in_filtering(table):
     rng = random.Random(2)
     rows = [(n, prose(rng, 30) + " blockhead" * (n % 5 == 0), int(n % 5 == 0)) for n in range(400)]
