@@ -17,9 +17,10 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.llm.boilerplate import Thinning, thin_out
 from tallystar.llm.components import connected_components, with_component
 from tallystar.llm.shingles import SIGNATURE_TOKENS, TOKEN_BYTES, shingle_sets
 from tallystar.llm.subtrees import BRANCH_ODDS, MAX_DEPTH, Forest, Places, connect, exact_comparison, first_of_equals
@@ -31,6 +32,8 @@ from tallystar.sources.scratch import materialize
 _LEVELS_PER_SHUFFLE = 3
 _SCOUTING_TREES = 4
 
+# A node with more documents than this many leaves is worth a look at their rare shingles.
+_BUSY_LEAVES = 8
 # What a document weighs in a task besides its set, in shingles.
 _OVERHEAD = 128
 # Groups of suspects below this share of a task travel with the others that have the same first document.
@@ -40,28 +43,43 @@ _LIGHT_SHARE = 1 / 16
 def spanning_links(sketches: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
     """Links (``a``, ``b``) that connect exactly the documents that a chain of confirmed, similar pairs connects.
 
-    A node that is too large for a task usually holds a huge group of near copies, which no branching would part. If
-    there is one, a few trees first connect its bulk in random shares, and the search proper skips what is connected.
+    No branching would part the documents of a very full node. Those that only share a passage are thinned out. If a
+    node is still too large for a task, it usually holds a huge group of near copies: a few trees then first connect
+    its bulk in random shares, and the search proper skips what is connected.
     """
-    documents = sketches.withColumn("component_id", F.col("id"))
-    members = _first_levels(documents, forest, forest.trees)
+    documents, thinning, known = sketches.withColumn("component_id", F.col("id")), None, []
+    members = _first_levels(documents, forest, forest.trees, thinning)
     nodes = _unconnected_nodes(members)
-    crowded, known = nodes.where(F.col("load") > forest.task_shingles), []
+
+    busy = nodes.where(F.col("size") > _BUSY_LEAVES * forest.leaf_size).select("node")
+    if not busy.isEmpty():
+        gathered = lookup(members.select("node", "id", "n_shingles"), materialize(busy), "node")
+        thinning = thin_out(gathered, texts, forest)
+    if thinning:
+        members = _first_levels(documents, forest, forest.trees, thinning)
+        nodes = _unconnected_nodes(members)
+
+    crowded = nodes.where(F.col("load") > forest.task_shingles)
     if crowded.count():
         share = F.pmod(F.xxhash64("node", "id"), F.ceil(F.col("load") / forest.task_shingles))
-        scouts = lookup(_first_levels(documents, forest, _SCOUTING_TREES), crowded, "node")
+        scouts = lookup(_first_levels(documents, forest, _SCOUTING_TREES, thinning), crowded, "node")
         scouts = scouts.withColumns({"node": F.xxhash64("node", share), "depth": F.lit(_LEVELS_PER_SHUFFLE)})
         components = connected_components(_links_in_tasks(scouts, documents, texts, forest))
         documents, known = materialize(with_component(sketches, components)), [components.toDF("a", "b")]
-        members = _first_levels(documents, forest, forest.trees)
+        members = _first_levels(documents, forest, forest.trees, thinning)
         nodes = _unconnected_nodes(members)
-    small_nodes = _down_to_task_size(members, nodes, documents, forest)
-    return union_all([*known, _links_in_tasks(small_nodes, documents, texts, forest)])
 
+    small_nodes = _down_to_task_size(members, nodes, documents, forest, _LEVELS_PER_SHUFFLE)
+    if thinning:
+        leaves = thinning.leaves.join(documents, "id").select(members.columns)
+        small_nodes += _down_to_task_size(leaves, _unconnected_nodes(leaves), documents, forest, MAX_DEPTH)
+    return union_all([*known, _links_in_tasks(union_all(small_nodes), documents, texts, forest)])
 
-def _first_levels(documents: DataFrame, forest: Forest, trees: int) -> DataFrame:
+
+def _first_levels(documents: DataFrame, forest: Forest, trees: int, thinning: Thinning | None) -> DataFrame:
     roots = F.array(*[F.xxhash64(F.lit(forest.seed), F.lit(tree)) for tree in range(trees)])
-    return _branch(documents.withColumn("node", F.explode(roots)), forest)
+    members = _branch(documents.withColumn("node", F.explode(roots)), forest)
+    return lookup(members, thinning.excused, ["node", "id"], "left_anti") if thinning else members
 
 
 def _branch(members: DataFrame, forest: Forest) -> DataFrame:
@@ -72,19 +90,25 @@ def _branch(members: DataFrame, forest: Forest) -> DataFrame:
     child = F.xxhash64(draw, F.substring("signature", position * TOKEN_BYTES + 1, TOKEN_BYTES))
     for _ in range(_LEVELS_PER_SHUFFLE):
         members = members.withColumn("branch", F.explode(F.sequence(F.lit(1), branches))).withColumn("node", child)
-    return members.select("node", "id", "component_id", (F.col("n_shingles") + _OVERHEAD).alias("weight"))
+    return members.select("node", "id", "component_id", "n_shingles")
+
+
+def _load() -> Column:
+    return F.sum(F.col("n_shingles") + _OVERHEAD)
 
 
 def _unconnected_nodes(members: DataFrame) -> DataFrame:
-    """The ``load`` of each node that holds more than one component. No other node can yield a new link."""
+    """The ``size`` and ``load`` of each node that holds more than one component. No other can yield a new link."""
     mixed = F.min("component_id") < F.max("component_id")
-    nodes = members.groupBy("node").agg(F.sum("weight").alias("load"), mixed.alias("mixed"))
+    nodes = members.groupBy("node").agg(F.count("*").alias("size"), _load().alias("load"), mixed.alias("mixed"))
     return materialize(nodes.where("mixed").drop("mixed"))
 
 
-def _down_to_task_size(members: DataFrame, nodes: DataFrame, documents: DataFrame, forest: Forest) -> DataFrame:
+def _down_to_task_size(
+    members: DataFrame, nodes: DataFrame, documents: DataFrame, forest: Forest, first_depth: int
+) -> list[DataFrame]:
     ready, too_large = [], F.col("load") > forest.task_shingles
-    for depth in range(_LEVELS_PER_SHUFFLE, MAX_DEPTH + 1, _LEVELS_PER_SHUFFLE):
+    for depth in range(first_depth, MAX_DEPTH + 1, _LEVELS_PER_SHUFFLE):
         members = lookup(members, nodes, "node").withColumn("depth", F.lit(depth))
         ready.append(members.where(~too_large))
         if not nodes.where(too_large).count():
@@ -94,7 +118,7 @@ def _down_to_task_size(members: DataFrame, nodes: DataFrame, documents: DataFram
         else:
             members = materialize(_branch(members.where(too_large).select("node", "id").join(documents, "id"), forest))
             nodes = _unconnected_nodes(members)
-    return union_all(ready)
+    return ready
 
 
 def _tiles(members: DataFrame, task_shingles: int) -> DataFrame:
@@ -103,7 +127,7 @@ def _tiles(members: DataFrame, task_shingles: int) -> DataFrame:
     One of any such pair lies outside the leaf's main component. Those outsiders visit every part of the leaf, so a
     huge group with a few stragglers takes linear work.
     """
-    parts = members.groupBy("node", "component_id").agg(F.sum("weight").alias("part"))
+    parts = members.groupBy("node", "component_id").agg(_load().alias("part"))
     main = parts.groupBy("node").agg(F.max_by("component_id", "part").alias("main"), F.max("part").alias("inside"))
     rows, columns = F.ceil(F.col("load") / task_shingles), F.ceil((F.col("load") - F.col("inside")) / task_shingles)
     own_row, own_column = F.pmod(F.xxhash64("id"), rows), F.pmod(F.xxhash64("id"), columns)
@@ -180,6 +204,6 @@ def _confirmed_links(table: pa.Table, forest: Forest) -> pa.RecordBatch:
 
     components = table["component_id"].to_numpy()
     before = first_of_equals(components)
-    after = connect(table, places, before, forest, exact_comparison(sets, forest.threshold))
+    after = connect(table, places, before, forest, exact_comparison(sets, forest))
     joined = (before == np.arange(len(table))) & (after != before)
     return pa.record_batch({"a": components[after[joined]], "b": components[joined]})

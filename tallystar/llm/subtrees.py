@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,9 @@ _REMEMBERED_PAIRS = 1_000_003
 # Takes the two rows of each pair, sorted by the first, and tells which pairs are links.
 Confirm = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
+# An array inside a task, or a column outside.
+Counts = TypeVar("Counts")
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -54,6 +58,11 @@ class Forest:
         chances = (math.comb(n, equal) * p**equal * (1 - p) ** (n - equal) for equal in range(n))
         return sum(tail <= 0.01 * (1 - self.recall) for tail in accumulate(chances))
 
+    def reached(self, shared: Counts, union: Counts) -> Counts:
+        """Whether `shared` of `union` shingles reach the threshold, decided in whole numbers."""
+        top, bottom = Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+        return bottom * shared >= top * union
+
 
 @dataclass(frozen=True)
 class Places:
@@ -102,12 +111,11 @@ def connect(table: pa.Table, places: Places, roots: np.ndarray, forest: Forest,
     return roots
 
 
-def exact_comparison(sets: list[np.ndarray], threshold: float) -> Confirm:
-    """Confirm the pairs whose full sets have a Jaccard similarity of at least `threshold`, in whole numbers."""
+def exact_comparison(sets: list[np.ndarray], forest: Forest) -> Confirm:
+    """Confirm the pairs whose full sets have a Jaccard similarity that reaches the threshold."""
     sizes, coded = np.array(list(map(len, sets))), pa.array(np.concatenate(sets)).dictionary_encode()
     sets = np.split(coded.indices.to_numpy(), offsets_of(sizes)[1:-1])
     held = np.zeros(len(coded.dictionary), np.int32)
-    top, bottom = Fraction(threshold).limit_denominator(10**6).as_integer_ratio()
 
     def confirm(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         shared = np.empty(len(left), np.int64)
@@ -117,7 +125,7 @@ def exact_comparison(sets: list[np.ndarray], threshold: float) -> Confirm:
             found = held.take(np.concatenate([sets[partner] for partner in partners.tolist()]))
             shared[start : start + count] = np.add.reduceat(found, offsets_of(sizes[partners])[:-1], dtype=np.int32)
             held[own] = 0
-        return bottom * shared >= top * (sizes[left] + sizes[right] - shared)
+        return forest.reached(shared, sizes[left] + sizes[right] - shared)
 
     return confirm
 

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from tallystar.llm.boilerplate import thin_out
 from tallystar.llm.chosen_path import spanning_links
 from tallystar.llm.components import connected_components
 from tallystar.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -65,6 +66,30 @@ def test_a_large_group_of_near_copies_is_connected_by_a_linear_number_of_links(t
     assert tuples(connected_components(links).groupBy("component_id").count()) == [(0, 2000)]
 
 
+def test_pages_of_one_template_lose_no_link(table):
+    rng, texts = random.Random(5), []
+    for least_own_words in (8, 22):
+        template = prose(rng, 120)
+        pages = [f"{template} {prose(rng, rng.randrange(least_own_words, 70))}" for _ in range(130)]
+        texts += pages + [edited(rng, page, rng.randrange(1, 6)) for page in pages[:40] + pages[:3] * 6]
+    rows = list(enumerate(texts))
+    rows += [rows[0], (1, texts[2] + " again")]
+    groups = near_duplicate_groups(table(rows, DOCS), leaf_size=4)
+    links = [(doc_id, first) for doc_id, _, first, _ in brute_force.duplicate_groups(rows[:-2], 5)]
+    expected = brute_force.components(range(len(texts)), [*links, (1, 2)])
+    assert dict(groups.select("doc_id", "component_id").collect()) == expected
+
+
+def test_thinning_keeps_who_reaches_the_threshold_by_the_template_and_pairs_off_twins(table):
+    template = numbered(0, 84, "t")
+    own_words = {0: 10, 1: 10, 2: 11, 3: 30, 4: 30, 5: 30}
+    rows = [(number, f"{template} {numbered(0, words, f'own{number}_')}") for number, words in own_words.items()]
+    texts = table([*rows, (6, rows[5][1] + " more")], "id long, text string")
+    members = sketches(texts, 5, 0).selectExpr("0L AS node", "id", "n_shingles")
+    excused, leaves = thin_out(members, texts, Forest(5, 0.8, 0.999, 4, 10**6, 0))
+    assert tuples(excused, "id") == [(2,), (3,), (4,), (5,), (6,)] and tuples(leaves, "id") == [(5,), (6,)]
+
+
 def test_nulls_repeated_rows_and_clashing_columns(table):
     rows = [(1, "a b"), (1, "a b"), (2, "A  b"), (2, "c"), (3, "c"), (None, "a b"), (None, None), (4, None), (5, None)]
     docs = with_clashing_columns(table(rows, DOCS))
