@@ -8,6 +8,7 @@ everyone in a node may leave it, and no link is lost.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.llm.arrays import equal_runs, unroll
+from tallystar.llm.arrays import equal_runs, offsets_of, scramble, unroll
 from tallystar.llm.shingles import shingle_sets
 from tallystar.llm.subtrees import Forest
 from tallystar.llm.words import small_batches
@@ -37,8 +38,10 @@ def thin_out(members: DataFrame, texts: DataFrame, forest: Forest) -> Thinning |
     An id that stands on several rows of `texts` always stays.
     """
     members = materialize(members)
-    held = lookup(texts, materialize(members.select("id").distinct()), "id", "left_semi")
-    owners = materialize(_owners_of_rare_shingles(held, forest)).withColumn("id", F.explode("ids"))
+    sizes = materialize(members.groupBy("id").agg(F.max("n_shingles").alias("n_shingles")))
+    shards = math.ceil(sizes.agg(F.sum("n_shingles")).first()[0] / forest.task_shingles)
+    held = lookup(texts, sizes.select("id"), "id", "left_semi")
+    owners = materialize(_owners_of_rare_shingles(held, shards, forest)).withColumn("id", F.explode("ids"))
     single = held.groupBy("id").count().where("count = 1").select("id")
     rare = materialize(owners.groupBy("id").agg(F.sum("shingles").alias("rare")).join(single, "id"))
     members = with_group_figures(lookup(members, rare, "id", "left").fillna(0, "rare"), ["node"], fewest=F.min("rare"))
@@ -51,26 +54,50 @@ def thin_out(members: DataFrame, texts: DataFrame, forest: Forest) -> Thinning |
     return Thinning(excused.select("node", "id"), materialize(_rarest_leaves(owners, forest)))
 
 
-def _owners_of_rare_shingles(texts: DataFrame, forest: Forest) -> DataFrame:
+def _owners_of_rare_shingles(texts: DataFrame, shards: int, forest: Forest) -> DataFrame:
     """Each list of ``ids`` that are the only owners of some rare shingles, and the number of those ``shingles``.
 
-    One owner too many proves that a shingle is not rare, so no task passes on more than that.
+    Shingles travel as arrays, one row per batch and shard. One owner too many proves that a shingle is not rare, so
+    no task passes on or holds on to more than that.
     """
 
-    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             sets = shingle_sets(batch["text"], forest.shingle_words)
-            shingles, ids = np.concatenate(sets), np.repeat(batch["id"].to_numpy(), list(map(len, sets)))
-            order = np.argsort(shingles)
-            _, place = unroll(equal_runs(shingles[order])[1])
-            first = order[place <= forest.leaf_size]
-            yield pa.record_batch({"shingle": shingles[first].view(np.int64), "id": ids[first]})
-
-    listed = texts.mapInArrow(list_shingles, "shingle long, id long")
-    listed = listed.withColumn("owner", F.row_number().over(Window.partitionBy("shingle").orderBy("id")))
-    by_shingle = listed.where(F.col("owner") <= forest.leaf_size + 1).groupBy("shingle")
-    rare = by_shingle.agg(F.sort_array(F.collect_list("id")).alias("ids")).where(F.size("ids") <= forest.leaf_size)
-    return rare.groupBy("ids").agg(F.count("*").alias("shingles"))
+            owners = np.repeat(batch["id"].to_numpy(), list(map(len, sets)))
+            held = _first_owners(np.stack([np.concatenate(sets).view(np.int64), owners]), forest.leaf_size + 1)
+            shingles, ids = held[:, np.argsort(held[0] % shards, kind="stable")]
+            starts, lengths = equal_runs(shingles % shards)
+            arrays = [pa.ListArray.from_arrays(offsets_of(lengths), values) for values in (shingles, ids)]
+            yield pa.record_batch([shingles[starts] % shards, *arrays], names=["shard", "shingles", "ids"])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.empty((2, 0), np.int64)
+        for batch in batches:
+            held = np.hstack([held, [batch[name].flatten().to_numpy() for name in ("shingles", "ids")]])
+            if held.shape[1] > 2 * forest.task_shingles:
+                held = _first_owners(held, forest.leaf_size + 1)
+        yield _owner_lists(held, forest.leaf_size)
+
+    dealt = texts.mapInArrow(deal, "shard long, shingles array<long>, ids array<long>")
+    lists = dealt.groupBy("shard").applyInArrow(gather, "ids array<long>, shingles long")
+    return lists.groupBy("ids").agg(F.sum("shingles").alias("shingles"))
+
+
+def _first_owners(held: np.ndarray, most: int) -> np.ndarray:
+    """Sort a row of shingles above a row of their owners, and keep `most` owners of each shingle."""
+    held = held[:, np.lexsort(held[::-1])]
+    return held[:, unroll(equal_runs(held[0])[1])[1] < most]
+
+
+def _owner_lists(held: np.ndarray, most: int) -> pa.RecordBatch:
+    """The distinct lists of up to `most` owners, told apart by a 64-bit hash, and how many shingles have each."""
+    shingles, ids = _first_owners(held, most + 1)
+    starts, sizes = equal_runs(shingles)
+    hashes, rare = np.add.reduceat(scramble(ids.astype(np.uint64)), starts), np.flatnonzero(sizes <= most)
+    _, first, counts = np.unique(hashes[rare], return_index=True, return_counts=True)
+    lists = pa.ListArray.from_arrays(offsets_of(sizes), ids)
+    return pa.record_batch({"ids": lists.take(rare[first]), "shingles": counts})
 
 
 def _rarest_leaves(owners: DataFrame, forest: Forest) -> DataFrame:
