@@ -18,6 +18,7 @@ from tallystar.llm.near_duplicates import drop_near_duplicates
 from tallystar.llm.packing import pack_pieces
 from tallystar.llm.personal_data import mask_personal_data
 from tallystar.llm.toxicity import drop_toxic
+from tallystar.llm.words import small_transfers
 from tallystar.session import build_session
 from tallystar.sources.scratch import condensed, materialize, scratch_scope
 
@@ -26,7 +27,9 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, learned from the folder's labels, finds toxic. A null text is judged as empty."""
-    return drop_toxic(docs.select(*DOCUMENT_COLUMNS), jobs.toxicity_model(spark, sf_dir))
+    with small_transfers(spark):
+        model = jobs.toxicity_model(spark, sf_dir)
+    return drop_toxic(docs.select(*DOCUMENT_COLUMNS), model)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +58,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's token ids in pieces, each with its checksum and its place in a sequence. A null text is empty."""
-    packed = pack_pieces(jobs.sequence_pieces(docs), jobs.SEQUENCE)
+    with small_transfers(spark):
+        packed = pack_pieces(jobs.sequence_pieces(docs), jobs.SEQUENCE)
     checksum = F.crc32("ids").alias("ids_crc32")
     return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
 

@@ -9,9 +9,8 @@ from tallystar.llm.chosen_path import spanning_links
 from tallystar.llm.components import connected_components, with_component
 from tallystar.llm.shingles import sketches
 from tallystar.llm.subtrees import Forest
-from tallystar.llm.words import SLICE_BYTES, ids_and_texts
+from tallystar.llm.words import ids_and_texts, small_transfers
 from tallystar.operators.joins import lookup
-from tallystar.session import overridden
 from tallystar.sources.scratch import condensed, materialize
 
 
@@ -47,8 +46,7 @@ def near_duplicate_groups(
     forest = Forest(shingle_words, threshold, recall, leaf_size, task_shingles, seed)
     texts = ids_and_texts(docs, id_column, text_column)
 
-    # Tasks work on small slices anyway, and a larger batch would only sit in memory on both sides of the transfer.
-    with overridden(docs.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * SLICE_BYTES)}):
+    with small_transfers(docs.sparkSession):
         sketched = materialize(sketches(texts, shingle_words, seed))
         distinct, links = _merge_equal_sets(sketched.where("id IS NOT NULL AND n_shingles > 0"))
         components = connected_components(links.unionByName(spanning_links(distinct, texts, forest)))

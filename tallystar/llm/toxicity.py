@@ -27,6 +27,8 @@ from tallystar.sources.scratch import freeing_shuffles, materialize, scratch_sco
 
 THRESHOLD = 0.3
 
+# Text that a task turns into terms at once. A word has several, so they take more memory than words do.
+_SLICE_BYTES = 2**20
 _STEM_CHARACTERS = 5
 _COMMON_TERMS = 128
 # The lowest bit of a hash marks the term that a text has when several of its distinct words share the plain one.
@@ -51,7 +53,7 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
             scores = np.empty(len(texts))
-            for part in text_slices(texts):
+            for part in text_slices(texts, _SLICE_BYTES):
                 scores[part] = self.machine.probabilities(_term_sets(texts[part], self.terms)[1])
             return pa.array(scores)
 
@@ -94,7 +96,7 @@ def fit_toxicity(
         terms, evidence = _telling_terms(examples, max_terms)
 
     def number_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, _SLICE_BYTES):
             _, sets = _term_sets(batch["text"], terms)
             lists = pa.ListArray.from_arrays(offsets_of(sets.sizes), sets.terms.astype(np.int32))
             yield batch.select(["id", "toxic"]).append_column("terms", lists)
@@ -128,7 +130,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.
     """The sorted hashes of the terms that the model keeps, and their G statistics. Lengths count as significant."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, _SLICE_BYTES):
             hashes, sets = _term_sets(batch["text"])
             toxic = np.repeat(batch["toxic"].to_numpy(zero_copy_only=False), sets.sizes)
             counts = (np.bincount(sets.terms[chosen], minlength=len(hashes)) for chosen in (toxic, ~toxic))

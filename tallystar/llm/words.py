@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.numeric import ColumnOrName
 from tallystar.llm.arrays import bounded_slices, offsets_of
+from tallystar.session import overridden
 
 # Text that a task works on at once. Its arrays take some twenty times as much memory.
 SLICE_BYTES = 4 * 2**20
@@ -44,6 +46,11 @@ def ids_and_texts(docs: DataFrame, id_column: str, text_column: str, *more: Colu
     return docs.select(F.col(id_column).cast("long").alias("id"), readable(text_column).alias("text"), *more)
 
 
+def small_transfers(spark: SparkSession) -> AbstractContextManager[None]:
+    """Hand texts to Python in small batches. Tasks work on slices anyway, so more would only sit in memory twice."""
+    return overridden(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * SLICE_BYTES)})
+
+
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
     """Slices of about `limit` bytes. A longer text stays whole."""
     return bounded_slices(pc.binary_length(texts).to_numpy() + 1, limit)
