@@ -19,6 +19,9 @@ DEFAULT_BROADCAST_BYTES = 128 * 2**20
 # Rows of one group that a task gets before the group is split. Unset, it follows the size of the table.
 ROWS_PER_RANGE = "spark.tallystar.rowsPerRange"
 
+# Compressed bytes that one task takes in while deliveries are parsed and their keys are checked.
+TASK_BYTES, DEFAULT_TASK_BYTES = "spark.tallystar.taskBytes", 16 * 2**20
+
 # The first and the last day of the warehouse's calendar. Contracts signed outside it are not loaded.
 FIRST_DAY, DEFAULT_FIRST_DAY = "spark.tallystar.calendar.firstDay", "2020-01-01"
 LAST_DAY, DEFAULT_LAST_DAY = "spark.tallystar.calendar.lastDay", "2026-12-31"

@@ -18,6 +18,7 @@ from tallystar.operators.ordered import running_sums
 from tallystar.operators.unions import union_all
 from tallystar.sources.filesystem import FileSystem
 from tallystar.sources.scratch import materialize
+from tallystar.sources.sizes import small_tasks
 from tallystar.sources.specs import ColumnSpec, TableSpec
 
 LINES_SCHEMA = "delivery_id bigint, table_name string, file_no bigint, line_no bigint, line_text string"
@@ -101,7 +102,8 @@ def read_delivery(spark: SparkSession, folder: str, delivery_id: int, specs: Seq
         plain, wrapped = (lookup(numbered, wrapping, FILE_KEY, how) for how in ("left_anti", "left_semi"))
         numbered = plain.drop("_flips").unionByName(_join_quoted_breaks(wrapped))
     without_return = F.regexp_replace("line_text", r"\r\z", "").alias("line_text")
-    return materialize(numbered.select(*FILE_KEY, "line_no", without_return))
+    with small_tasks(spark):
+        return materialize(numbered.select(*FILE_KEY, "line_no", without_return))
 
 
 def _join_quoted_breaks(lines: DataFrame) -> DataFrame:

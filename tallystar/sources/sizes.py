@@ -1,12 +1,23 @@
-"""What Spark knows about the size of a table without running anything."""
+"""What Spark knows about the size of a table without running anything, and how much of it a task gets."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallystar.session import DEFAULT_TASK_BYTES, TASK_BYTES, overridden
 
 _BYTES_PER_STORED_VALUE = 4
 _UNKNOWN_BYTES = 2**63 - 1
 
+_PARTITION_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize",
+)
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def stored_bytes(table: DataFrame) -> int:
     """The size that Spark derives from the files behind a table; filters and aggregations do not lower it."""
@@ -25,3 +36,18 @@ def rough_rows(table: DataFrame) -> int:
         else:
             return table.count()
     return max(estimates)
+
+
+def small_tasks(spark: SparkSession, shuffled_bytes: int = 0) -> AbstractContextManager[None]:
+    """Let actions in a block read, shuffle and write in pieces of `TASK_BYTES`, so more input makes only more tasks.
+
+    This is for steps whose rows are many times larger in memory than compressed. Shuffles get enough partitions for
+    `shuffled_bytes`. A session that asks for smaller or more partitions keeps its own.
+    """
+    limit = int(spark.conf.get(TASK_BYTES, str(DEFAULT_TASK_BYTES)))
+    as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    settings = {key: min(as_bytes(spark.conf.get(key)), limit) for key in _PARTITION_SIZES}
+    settings[_SHUFFLE_PARTITIONS] = max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), shuffled_bytes // limit + 1)
+    # A row group is read by one task, however small the splits are.
+    settings["parquet.block.size"] = limit // 2
+    return overridden(spark, {key: str(value) for key, value in settings.items()})

@@ -25,6 +25,7 @@ from tallystar.sources.deliveries import (
     typed_value,
 )
 from tallystar.sources.scratch import materialize
+from tallystar.sources.sizes import small_tasks, stored_bytes
 from tallystar.sources.specs import ColumnSpec, TableSpec
 from tallystar.warehouse.calendar import build_calendar, calendar_span
 from tallystar.warehouse.schema import DATES, DELIVERED_TABLES, FOREIGN_KEYS
@@ -35,6 +36,13 @@ _COLUMN_RULES = (
 )
 _ORPHAN = "users > 0 AND holders = 0"
 
+_STAGING_SETTINGS = {
+    # Fused into one method, the code for so many columns would be too large for the JVM to compile.
+    "spark.sql.codegen.maxFields": "20",
+    # With a file open per table, a task need not hold its records to sort them, unless it meets several deliveries.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+
 
 def column_faults(lines: DataFrame) -> DataFrame:
     """The ``violations`` per delivery, table, column and ``rule``: not_null, type, length or malformed.
@@ -90,8 +98,7 @@ def delivery_contents(lines: DataFrame, specs: Sequence[TableSpec] = DELIVERED_T
 
 def stage_records(lines: DataFrame, specs: Sequence[TableSpec] = DELIVERED_TABLES) -> DataFrame:
     """Parse the lines once into stored `checked_records`, from which one table of one delivery can be read alone."""
-    # Fused into one method, the code for so many columns would be too large for the JVM to compile.
-    with overridden(lines.sparkSession, {"spark.sql.codegen.maxFields": "20"}):
+    with small_tasks(lines.sparkSession), overridden(lines.sparkSession, _STAGING_SETTINGS):
         return materialize(checked_records(lines, specs), partition_by=["delivery_id", "table_name"])
 
 
@@ -111,7 +118,9 @@ def faulty_deliveries(staged: DataFrame, specs: Sequence[TableSpec] = DELIVERED_
     mentions.append("IF(broken, struct('' AS key, '' AS value, 0 AS holders), NULL)")
     used = staged.selectExpr("delivery_id", f"explode(array({', '.join(mentions)})) AS it").where("it IS NOT NULL")
     keys = used.groupBy("delivery_id", "it.key", "it.value").agg(F.sum("it.holders").alias("holders"))
-    return {row.delivery_id for row in keys.where("holders != 1").select("delivery_id").distinct().collect()}
+    # Most keys occur once, so on both sides of the shuffle a task holds about as many as it reads.
+    with small_tasks(staged.sparkSession, stored_bytes(staged)):
+        return {row.delivery_id for row in keys.where("holders != 1").select("delivery_id").distinct().collect()}
 
 
 def _off_calendar(staged: DataFrame) -> Column:

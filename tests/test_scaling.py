@@ -12,12 +12,16 @@ from tallystar.operators.percentiles import checkpoint_medians
 from tallystar.operators.ranges import MAX_CUTS, Ranges
 from tallystar.operators.ranks import rank_rows, rank_values
 from tallystar.plans import listings, loading, readings, reports
-from tallystar.session import BROADCAST_BYTES, ROWS_PER_RANGE
+from tallystar.session import BROADCAST_BYTES, ROWS_PER_RANGE, TASK_BYTES
 from tallystar.sources import scratch
+from tallystar.sources.deliveries import read_delivery
 from tallystar.sources.scratch import materialize
-from tests.support.plans import rows_shuffled
+from tallystar.warehouse.schema import DELIVERED_TABLES, PRODUCTS
+from tallystar.warehouse.validation import faulty_deliveries, stage_records
+from tests.support.plans import executed_nodes, rows_shuffled
 
 ROWS = 300_000
+RECORDS_PER_TASK = 5_000
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +40,16 @@ def skewed(cluster):
     return cluster.range(0, ROWS, numPartitions=16).withColumn("key", F.expr("IF(id % 3 = 0, 0, id % 10000)"))
 
 
+@pytest.fixture(scope="module", params=[10_000, 50_000])
+def delivery(spark, tmp_path_factory, request):
+    """The number of records in one file of made-up products, and those records staged. The last repeats a key."""
+    session, folder, records = spark.newSession(), tmp_path_factory.mktemp("delivery"), request.param
+    session.conf.set(TASK_BYTES, "32768")
+    lines = [f"{n % (records - 1)},P{n},Plan {n},Pension,X,Low" for n in range(records)]
+    (folder / "dim_product.csv").write_text("\n".join([",".join(PRODUCTS.names), *lines]))
+    return records, stage_records(read_delivery(session, str(folder), 1, DELIVERED_TABLES))
+
+
 def largest_task_share(df):
     """The share of the rows that the busiest task of the last shuffle produces. All columns are computed."""
     tasks = df.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max(F.to_json(F.struct("*"))))
@@ -136,6 +150,27 @@ def test_the_matchups_of_one_large_pool_are_complete_and_spread(cluster):
     assert "Exchange" not in plan_of(simpson_reversals(pairs, "pool")).split("SortMergeJoin")[0]
 
 
+def test_a_task_parses_a_bounded_number_of_records_however_long_the_file_is(delivery):
+    records, staged = delivery
+    written = [file["count"] for file in staged.groupBy(F.input_file_name()).count().collect()]
+    assert sum(written) == records and max(written) <= RECORDS_PER_TASK
+
+
+def test_the_key_check_gets_more_tasks_for_more_records_and_finds_a_repeat_across_them(delivery, monkeypatch):
+    records, staged = delivery
+    queries, collect, settings = [], type(staged).collect, staged.sparkSession.conf.getAll
+
+    def watched(df):
+        queries.append(df)
+        return collect(df)
+
+    monkeypatch.setattr(type(staged), "collect", watched)
+    assert faulty_deliveries(staged) == {1}
+    merging, reading = [node.numMappers() for node in executed_nodes(queries[-1]) if node.nodeName() == "Exchange"]
+    assert records / reading <= RECORDS_PER_TASK and records / merging <= RECORDS_PER_TASK
+    assert staged.sparkSession.conf.getAll == settings
+
+
 def test_scans_read_only_what_a_job_needs(spark, sample_dir):
     assert "ReadSchema: struct<product_sk:bigint,status:string>" in plan_of(reports.status_mix(spark, sample_dir))
     assert "EqualTo(status,Active)" in plan_of(listings.lapsed_clients(spark, sample_dir))
