@@ -3,9 +3,11 @@ import math
 import numpy as np
 import pytest
 
+from tallystar.llm import embedding_duplicates
 from tallystar.llm.embedding_duplicates import embedding_duplicate_groups
 from tallystar.llm.multi_index import MultiIndex, fit_multi_index, unit_rows
 from tallystar.llm.threshold_search import _within_reach, top_inner_products
+from tallystar.sources.scratch import inline_table
 from tests.llm import brute_force
 from tests.llm.texts import with_clashing_columns
 from tests.support.results import tuples
@@ -51,6 +53,38 @@ def test_crowded_cells_in_tiles_count_every_link_once(large_table):
     assert tuples(groups) == brute_force.cosine_groups(rows, 0.9)
 
 
+def test_a_vector_travels_home_and_once_per_core_while_the_tiles_have_room(spark, table, monkeypatch):
+    dealt, verify, cores = [], embedding_duplicates._verify, 4
+
+    def watched(tiles, *arguments):
+        dealt.append(tiles.count())
+        return verify(tiles, *arguments)
+
+    monkeypatch.setattr(embedding_duplicates, "_verify", watched)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+    rows = with_neighbours(np.random.default_rng(5), 2500, 64, (0.89, 0.92))
+    embedding_duplicate_groups(table(rows, VECTORS), tile_rows=200)
+    assert len(rows) < sum(dealt) <= (1 + cores) * len(rows)
+
+
+def test_a_crowded_cell_is_shared_among_many_tiles(spark):
+    located = spark.range(5000).selectExpr("array(int(IF(id < 1000, 7, id % 400))) AS cells")
+    index = MultiIndex(np.zeros((20, 1)), np.zeros((20, 1)))
+    region_of, resident_shares, visitor_shares = embedding_duplicates._regions(located, index, tile_rows=50)
+    assert (resident_shares * visitor_shares)[region_of[7]] >= 20
+
+
+def test_chains_and_odd_rows_when_a_tile_arrives_in_many_batches(spark):
+    session, rng = spark.newSession(), np.random.default_rng(6)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    vectors = rng.normal(size=(300, 5)).tolist()
+    usable = list(zip(rng.permutation(1000).tolist(), vectors + vectors[:20]))
+    unusable = list(enumerate([*UNUSABLE, [], [0.0]], 1000))
+    rows = inline_table(session, [*usable, *usable[:9], *unusable, (None, vectors[0])], VECTORS)
+    groups = embedding_duplicate_groups(rows, recall=1.0, max_codewords=2, tile_rows=20)
+    assert tuples(groups) == brute_force.cosine_groups(usable, 0.9) + [(i, 0, i, True) for i, _ in unusable]
+
+
 def test_duplicates_among_odd_vectors_repeated_rows_and_clashing_columns(table):
     rows = [(1, [1.0]), (1, [1.0]), (2, [9.0, 3.0, 3.0, 1.0]), (3, [1e200, -0.0]), (4, [-1.0, 0.0]), (None, [1.0])]
     rows += enumerate([*UNUSABLE, *UNUSABLE, [], [0.0, 0.0], [0.0, 0.0]], 5)
