martingale_backtest: play both rules where the flips are sorted

Symptom: A ledger of under 4 MB caused 80 MB of shuffle writes and 93 MB of reads.
Evidence: After the 13 MB shuffle that orders each bettor's flips, they were stored once per rule and shuffled again as bets (36 MB), as runs of losses (22 MB) and as endings (8 MB).
Fix: Count both rules side by side in the ranges of that first shuffle. Only the runs that can end a game move on: those at the edge of a range and those too long to afford. Large bettors are still cut into ranges.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 618 -> 301 s, shuffle 0.86 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.07 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 1735 -> 797 s, shuffle 5.52 -> 0.86 GB, spill 0.16 -> 0.00 GB, read 1.29 -> 0.40 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 2248 -> 2181 MB; with hot keys, at 1 GB of input CPU 463 -> 320 s, shuffle 0.86 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.07 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -14,11 +14,15 @@ from tallystar.operators.groups import join_groups
 from tallystar.operators.joins import attach
 from tallystar.operators.ordered import running_sums, top_per_group
 from tallystar.operators.percentiles import medians
+from tallystar.operators.ranges import RANGE, Ranges
 from tallystar.sources.scratch import materialize
 
 # After this many doublings even one cent exceeds any amount of money, and a power of two still fits a long.
 _DECISIVE_DOUBLINGS = 61
 
+# What a backtest counts: all bets, those with a known outcome, and those that were won.
+_COUNTS = ("_number", "_settled", "_wins")
+
 
 @dataclass(frozen=True)
 class Ledger:
@@ -95,23 +99,21 @@ def survival_curve(outcomes: DataFrame, cohort: Sequence[str]) -> DataFrame:
 
 
 def doubling_backtest(
-    bets: DataFrame, by: Sequence[str], step: str, won: str, bankroll: Decimal, base: Decimal
+    bets: DataFrame, by: Sequence[str], step: str, won: str | Sequence[str], bankroll: Decimal, base: Decimal
 ) -> DataFrame:
     """How each sequence of recorded bets would have ended for a player who stakes `base` and doubles after a loss.
 
     Play stops, ``ruined``, before a stake that exceeds the balance. Also returns the bets ``played``, the ``wins``,
-    and the ``final_balance`` and ``peak_balance``.
+    and the ``final_balance`` and ``peak_balance``. If `won` is a list of columns, each is played by itself and named
+    in ``rule``. Bets that still have their `RANGE` from `with_prior_lead` are not shuffled again.
 
     No bet is replayed in turn. A win makes good all losses since the last one and gains `base`, so the wins so far
     fix the balance, and with it how long a run of bets the player can afford. The first longer run is the ruin.
     """
-    counted = running_sums(bets, {"_number": F.lit(1), "_wins": F.col(won).cast("int")}, [step], by)
-    # A run is some losses and the win that ends them, if one does.
-    runs = counted.groupBy(*by, F.expr(f"_wins - int({won}) AS _earlier")).agg(
-        F.expr("min(_number) - 1 AS _before"), F.count("*").alias("_length"), F.max(won).alias("_won")
-    )
-    # With the worth of n base stakes in hand, a player can place k bets in a row if 2^k - 1 <= n.
-    affordable = F.expr(f"length(bin({int(bankroll // base)} + _earlier + 1)) - 1")
+    single, stakes, game = isinstance(won, str), int(bankroll // base), ["_rule", *by]
+    pieces = materialize(_deciding_runs(bets, by, step, [won] if single else won, stakes))
+    runs = _whole_runs(pieces, game)
+    affordable = _affordable(stakes, "_earlier")
     ruined, placed = F.col("_length") > affordable, F.least("_length", affordable)
     recovered = F.col("_won") & ~ruined
     wins = F.col("_earlier") + recovered.cast("int")
@@ -124,7 +126,63 @@ def doubling_backtest(
         (wins * base + bankroll).cast(MONEY_TOTAL).alias("peak_balance"),
     )
     last = F.coalesce(F.min_by(ending, F.when(ruined, F.col("_earlier"))), F.max_by(ending, "_earlier"))
-    return runs.groupBy(*by).agg(last.alias("_ending")).select(*by, "_ending.*")
+    endings = runs.groupBy(*game).agg(last.alias("_ending")).select(*game, "_ending.*")
+    return endings.drop("_rule") if single else endings.withColumnRenamed("_rule", "rule")
+
+
+def _affordable(stakes: int, wins: str) -> Column:
+    """With the worth of n base stakes in hand, a player can place k bets in a row if 2^k - 1 <= n."""
+    return F.expr(f"length(bin({stakes} + {wins} + 1)) - 1")
+
+
+def _deciding_runs(bets: DataFrame, by: Sequence[str], step: str, rules: Sequence[str], stakes: int) -> DataFrame:
+    """The few runs of each range that can end a game. A run is some losses and the win that ends them, if one does.
+
+    These are the runs at its edges, which may go on next door, and those too long for the wins within the range.
+    Each has the `_COUNTS` of its range up to its end and ``_before`` its start. All rules share one sort.
+    """
+    if RANGE not in bets.columns:
+        bets = Ranges.plan(bets, [step], by).label(bets)
+    in_range = Ranges(by, [step]).window
+    so_far, earlier = (in_range.rowsBetween(Window.unboundedPreceding, end) for end in (Window.currentRow, -1))
+
+    running, at_start, stacked = {"_last": F.lead(F.lit(False), default=True).over(in_range)}, {}, []
+    for i, rule in enumerate(rules):
+        won, opens = F.col(rule), f"_opens_{i}"
+        running[opens] = won.isNotNull() & F.coalesce(F.last(won, ignorenulls=True).over(earlier), F.lit(True))
+        stacked.append(F.lit(rule))
+        for name, counts in zip(_COUNTS, [F.lit(True), won.isNotNull(), won]):
+            now, before = f"{name}_{i}", f"{name}_before_{i}"
+            running[now] = F.count_if(counts).over(so_far)
+            at_start[before] = F.max(F.when(F.col(opens), F.col(now) - counts.cast("int"))).over(so_far)
+            stacked += [now, before]
+
+    names = [name + suffix for name in _COUNTS for suffix in ("", "_before")]
+    per_rule = F.stack(F.lit(len(rules)), *stacked).alias("_rule", *names)
+    counted = bets.withColumns(running).withColumns(at_start).withColumnRenamed(RANGE, "_part")
+    ended, continued = F.expr("_wins > _wins_before"), F.expr("_part > 0 AND _wins_before = 0")
+    too_long = F.expr("_settled - _settled_before") > _affordable(stakes, "_wins_before")
+    return counted.select(*by, "_part", "_last", per_rule).where(F.col("_last") | ended & (continued | too_long))
+
+
+def _whole_runs(pieces: DataFrame, game: Sequence[str]) -> DataFrame:
+    """Join `_deciding_runs` across ranges. Each has the bets ``_before`` it and the ``_earlier`` wins of its game."""
+    totals = {f"{name}_ranges": F.expr(f"IF(_last, {name}, 0)") for name in _COUNTS}
+    carried = {
+        name + suffix: F.col(name + suffix) + F.col(f"{name}_ranges") - totals[f"{name}_ranges"]
+        for name in _COUNTS
+        for suffix in ("", "_before")
+    }
+    return (
+        running_sums(pieces, totals, ["_part", "_number"], game)
+        .withColumns(carried)
+        .groupBy(*game, F.col("_wins_before").alias("_earlier"))
+        .agg(
+            F.expr("min(_number_before) AS _before"),
+            F.expr("max(_settled) - min(_settled_before) AS _length"),
+            F.expr("max(_wins > _wins_before) AS _won"),
+        )
+    )
 
 
 def example_histories(df: DataFrame, ledger: Ledger, cohort: Sequence[str], survivors: int, ruined: int) -> DataFrame:
@@ -196,8 +254,15 @@ def loss_streaks(df: DataFrame, by: Sequence[str], step: str, change: str, budge
     )
 
 
-def with_prior_lead(df: DataFrame, by: Sequence[str], step: str, hit: Column) -> DataFrame:
-    """Each step with its ``hit`` and the ``lead`` of hits over misses among the strictly earlier steps."""
+def with_prior_lead(df: DataFrame, by: Sequence[str], step: str, hit: Column, *, ranged: bool = False) -> DataFrame:
+    """Each step with its ``hit`` and the ``lead`` of hits over misses among the strictly earlier steps.
+
+    With `ranged`, the steps keep the `RANGE` in which they were sorted, so a further window on it needs no shuffle.
+    """
     swing = F.expr("IF(hit, 1, -1)")
-    tallied = running_sums(df.select(*by, step, hit.alias("hit")), {"lead": swing}, [step], by, distinct=True)
+    steps = df.select(*by, step, hit.alias("hit"))
+    if ranged:
+        # `running_sums` fills this column in, and returns all the columns that it was given.
+        steps = steps.withColumn(RANGE, F.lit(0))
+    tallied = running_sums(steps, {"lead": swing}, [step], by, distinct=True)
     return tallied.withColumn("lead", F.col("lead") - swing)

@@ -57,10 +57,10 @@ def martingale_backtest(spark: SparkSession, data_dir: str, output: str | None =
     The classic rule always calls heads and the modified one the side that lags. A summary ``by_rule`` is stored
     beside the result.
     """
-    flips = ledgers.with_prior_lead(_flips(spark, data_dir), ["bettor_id"], "step_no", F.col("landed") == "heads")
-    calls = "stack(2, 'classic', hit, 'modified', hit = (lead <= 0)) AS (rule, won)"
-    bets = materialize(flips.selectExpr(calls, "bettor_id", "step_no"))
-    played = ledgers.doubling_backtest(bets, ["rule", "bettor_id"], "step_no", "won", BANKROLL, BASE_STAKE)
+    heads = F.col("landed") == "heads"
+    flips = ledgers.with_prior_lead(_flips(spark, data_dir), ["bettor_id"], "step_no", heads, ranged=True)
+    won = {"classic": F.col("hit"), "modified": F.expr("hit = (lead <= 0)")}
+    played = ledgers.doubling_backtest(flips.withColumns(won), ["bettor_id"], "step_no", [*won], BANKROLL, BASE_STAKE)
     played = materialize(played.withColumnRenamed("played", "flips_played"))
     by_rule = ledgers.cohort_outcomes(played, ["rule"], "ruined", "flips_played", "final_balance")
     names = _RUIN_TERMS | {"members": "bettors", "mean_steps_failed": "mean_flips_ruined"}

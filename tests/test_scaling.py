@@ -11,7 +11,7 @@ from tallystar.operators.ordered import number_rows, running_sums
 from tallystar.operators.percentiles import checkpoint_medians
 from tallystar.operators.ranges import MAX_CUTS, Ranges
 from tallystar.operators.ranks import rank_rows, rank_values
-from tallystar.plans import listings, loading, readings, reports
+from tallystar.plans import betting, listings, loading, readings, reports
 from tallystar.session import BROADCAST_BYTES, ROWS_PER_RANGE, TASK_BYTES
 from tallystar.sources import scratch
 from tallystar.sources.deliveries import read_delivery
@@ -120,6 +120,21 @@ def test_checkpoint_medians_shuffle_a_small_multiple_of_their_input(spark, monke
     assert sum(shuffled) < 3.2 * ROWS
 
 
+@pytest.mark.parametrize("bettor", ["IF(id % 3 = 0, 0, id % 1000)"], ids=["skewed"])
+def test_a_backtest_shuffles_the_flips_once_for_both_rules(spark, monkeypatch, tmp_path, bettor):
+    shuffled, write = [], scratch._materialize
+
+    def watched(df, *arguments):
+        shuffled.extend(rows_shuffled(df.agg(F.max(F.xxhash64("*")))))
+        return write(df, *arguments)
+
+    columns = [f"{bettor} AS bettor_id", "id AS step_no", "IF(hash(id) > 0, 'heads', 'tails') AS landed"]
+    spark.range(ROWS).selectExpr(*columns).write.parquet(str(tmp_path / "bet_ledger.parquet"))
+    monkeypatch.setattr(scratch, "_materialize", watched)
+    assert betting.martingale_backtest(spark, str(tmp_path), str(tmp_path / "out")).count() == 2000
+    assert ROWS <= sum(shuffled) < 1.1 * ROWS
+
+
 def test_ranking_spreads_a_frequent_value(skewed):
     assert largest_task_share(rank_rows(skewed, "key")) < 0.2
 

@@ -23,6 +23,7 @@ from tallystar.operators import (
     stability,
     stratified,
 )
+from tallystar.plans import betting
 from tallystar.warehouse import rules
 from tests.support.results import tuples, values
 
@@ -202,6 +203,36 @@ def test_a_backtest_equals_playing_every_bet_in_turn(large_table):
     assert tuples(found) == [(who, *play(results)) for who, results in enumerate(games)]
 
 
+@pytest.mark.parametrize("tables", ["table", "large_table"])
+def test_a_backtest_with_a_null_player_unknown_outcomes_and_runs_over_many_ranges(request, tables):
+    games = {None: "WL?W?", 1: "??", 2: "W?L?", 3: "W" * 30 + "L" * 30 + "W"}
+    games |= {4: "LLL" + "?" * 30 + "W??", 5: "?" * 30 + "W"}
+    outcomes = {"W": True, "L": False, "?": None}
+    rows = [(who, step, outcomes[mark]) for who, marks in games.items() for step, mark in enumerate(marks)]
+    bets = request.getfixturevalue(tables)(rows, "who int, step int, won boolean")
+    assert tuples(ledgers.doubling_backtest(bets, ["who"], "step", "won", Decimal(7), Decimal(1))) == [
+        (None, False, 3, 2, 9, 9),
+        (1, None, None, None, None, None),
+        (2, False, 3, 1, 7, 8),
+        (3, True, 35, 30, 6, 37),
+        (4, True, 3, 0, 0, 7),
+        (5, False, 31, 1, 8, 8),
+    ]
+
+
+def test_both_doubling_rules_skip_repeated_and_unreadable_flips(large_spark, large_table, tmp_path):
+    games = {None: ["tails"] * 14, 1: [None, "Heads", *["heads"] * 40], 2: ["edge", ""]}
+    rows = [(who, step, landed) for who, flips in games.items() for step, landed in enumerate(flips)]
+    ledger = large_table(rows * 2, "bettor_id bigint, step_no bigint, landed string")
+    ledger.write.parquet(str(tmp_path / "bet_ledger.parquet"))
+    assert tuples(betting.martingale_backtest(large_spark, str(tmp_path), str(tmp_path / "out"))) == [
+        ("classic", None, True, 13, 0, Decimal("180.90"), 1000),
+        ("classic", 1, False, 40, 40, 1004, 1004),
+        ("modified", None, True, 13, 0, Decimal("180.90"), 1000),
+        ("modified", 1, True, 14, 1, 181, Decimal("1000.10")),
+    ]
+
+
 def test_derived_amounts_round_halves_away_from_zero(table):
     products = table([(1, "Pension"), (2, "Investment"), (3, "Leasing")], "product_sk int, product_category string")
     messages = [(1, "0.10", None, 4), (1, "-0.10", None, 4), (1, "9.00", "1.250", 0)]
