martingale_backtest: drop repeats in one shuffle when all groups are small

Symptom: On a ledger without a large bettor, the flips were shuffled three times before the first running sum.
Evidence: With no group to cut, the range number is a constant. Spark folds it out of the grouping and window keys, and the plan gets an exchange each for the repartition, the distinct and the window.
Fix: In that case, drop repeated rows in the sort that the window needs anyway. The other ledger jobs and belief_trajectory share this step.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 618 -> 301 s, shuffle 0.86 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.07 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 1735 -> 797 s, shuffle 5.52 -> 0.86 GB, spill 0.16 -> 0.00 GB, read 1.29 -> 0.40 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 2248 -> 2181 MB; with hot keys, at 1 GB of input CPU 463 -> 320 s, shuffle 0.86 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.07 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -163,7 +163,13 @@ class Ranges:
     def _distinct(self, df: DataFrame) -> DataFrame:
         if self.crowded:
             return self._labelled(df.distinct(), "left")
-        return self._labelled(df, "left").repartition(*self.by, RANGE).distinct()
+        rows = self._labelled(df, "left")
+        if self.cuts is not None:
+            return rows.repartition(*self.by, RANGE).distinct()
+        # Spark folds a constant range away and would then shuffle twice more. A sort puts repeats side by side too.
+        others = [name for name in df.columns if name not in (*self.by, *self.order)]
+        alike = self.window.orderBy(*self.order, *others)
+        return rows.withColumn("_new", F.row_number().over(alike) == F.rank().over(alike)).where("_new").drop("_new")
 
     def _labelled(self, df: DataFrame, how: str) -> DataFrame:
         if self.cuts is None:

@@ -19,6 +19,7 @@ from tallystar.sources.scratch import materialize
 from tallystar.warehouse.schema import DELIVERED_TABLES, PRODUCTS
 from tallystar.warehouse.validation import faulty_deliveries, stage_records
 from tests.support.plans import executed_nodes, rows_shuffled
+from tests.support.results import tuples
 
 ROWS = 300_000
 RECORDS_PER_TASK = 5_000
@@ -85,6 +86,14 @@ def test_repeats_cost_a_shuffle_of_their_own_only_when_one_row_has_too_many(skew
     assert shuffles_before_the_window(skewed.selectExpr("id % 10000 AS key")) == 1
 
 
+def test_small_groups_lose_their_repeats_in_the_one_shuffle_and_sort_of_their_window(table):
+    rows = [(None, 1, 5), (None, 2, None), (None, 3, 5), (7, None, 1), (7, 1, 2), (8, 1, None), (8, 1, 0)]
+    summed = running_sums(table(rows * 3, "key int, step int, x int"), {"sum": "x"}, ["step"], ["key"], distinct=True)
+    assert tuples(summed) == [(*row, total) for row, total in zip(rows, [5, 5, 10, 1, 3, 0, 0])]
+    steps = [node.nodeName() for node in executed_nodes(summed)]
+    assert steps.count("Exchange") == steps.count("Sort") == 1
+
+
 @pytest.mark.parametrize(
     "operator",
     [
@@ -120,7 +129,7 @@ def test_checkpoint_medians_shuffle_a_small_multiple_of_their_input(spark, monke
     assert sum(shuffled) < 3.2 * ROWS
 
 
-@pytest.mark.parametrize("bettor", ["IF(id % 3 = 0, 0, id % 1000)"], ids=["skewed"])
+@pytest.mark.parametrize("bettor", ["id % 1000", "IF(id % 3 = 0, 0, id % 1000)"], ids=["even", "skewed"])
 def test_a_backtest_shuffles_the_flips_once_for_both_rules(spark, monkeypatch, tmp_path, bettor):
     shuffled, write = [], scratch._materialize
 
