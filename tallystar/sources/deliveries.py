@@ -18,13 +18,19 @@ from tallystar.operators.ordered import running_sums
 from tallystar.operators.unions import union_all
 from tallystar.sources.filesystem import FileSystem
 from tallystar.sources.scratch import materialize
-from tallystar.sources.sizes import small_tasks
+from tallystar.sources.sizes import small_tasks, task_per_split
 from tallystar.sources.specs import ColumnSpec, TableSpec
 
 LINES_SCHEMA = "delivery_id bigint, table_name string, file_no bigint, line_no bigint, line_text string"
 FILE_KEY = ["delivery_id", "table_name", "file_no"]
 IS_RECORD = "line_no > 1 AND line_text != ''"
 
+# A stored mark on line 1, which tells headers from records where the line numbers would have to be computed.
+_HEADER = "_header"
+
+# Spark's row ids count the rows of a task in their lower 33 bits.
+_IDS_PER_TASK = 2**33
+
 # Field contents that mean "no value", whether quoted or not.
 MISSING_MARKERS = ("", "NaN", "NaT")
 
@@ -39,6 +45,12 @@ CASE WHEN NOT contains(line_text, '"') THEN split(line_text, ',')
 END
 """
 
+# Few lines end in a carriage return, have faulty bytes to replace or hold quotes, and only those are searched.
+_WITHOUT_RETURN = r"""
+IF(endswith(line_text, '\r') OR NOT is_valid_utf8(line_text), regexp_replace(line_text, r'\r\z', ''), line_text)
+"""
+_FLIPS = """IF(contains(line_text, '"'), (length(line_text) - length(replace(line_text, '"'))) % 2, 0)"""
+
 # No record that keeps to the column lengths has this many lines. Only a stray quote can seem to open one.
 _MOST_LINES_PER_RECORD = 10_000
 
@@ -70,7 +82,8 @@ def read_delivery(spark: SparkSession, folder: str, delivery_id: int, specs: Seq
     """The lines of one delivery on disk, where a table is the files ``<table>*.csv`` or ``<table>/*.csv``.
 
     A file's number is a hash of its path. A large file is read in splits, and its lines are numbered from the
-    sizes of those splits without being shuffled. A line break inside quotes is part of its value and ends no line.
+    sizes of those splits without being shuffled or stored twice. A line break inside quotes is part of its value and
+    ends no line. Beside the columns of `LINES_SCHEMA`, ``_header`` marks line 1.
     """
     files = FileSystem(spark, folder)
     places = [(spec.name, *place) for spec in specs for place in _places(files, spec)]
@@ -87,23 +100,35 @@ def read_delivery(spark: SparkSession, folder: str, delivery_id: int, specs: Seq
             F.col("value").alias("line_text"),
         )
 
+    text, without_return = union_all(lines_of(*place) for place in places), F.expr(_WITHOUT_RETURN)
+    stored = {
+        "line_text": without_return,
+        "_return": F.col("line_text").endswith("\r"),
+        "_flips": F.expr(_FLIPS),
+        _HEADER: (F.col("_split") == 0) & (F.col("_row") % _IDS_PER_TASK == 0),
+    }
     # Row ids count up within a split but depend on how the files are read, so they are fixed before being reused.
-    lines = materialize(union_all(lines_of(*place) for place in places))
+    with small_tasks(spark), task_per_split(text):
+        lines = materialize(text.withColumns(stored))
     split = [*FILE_KEY, "_split"]
     lines_so_far = F.sum(F.count("*")).over(Window.partitionBy(*FILE_KEY).orderBy("_split"))
-    lines = lines.withColumn("_flips", F.expr("""(length(line_text) - length(replace(line_text, '"'))) % 2"""))
     splits = materialize(
         lines.groupBy(*split).agg((lines_so_far - F.max("_row")).alias("_shift"), F.max("_flips").alias("_wraps"))
     )
-    numbered = lookup(lines, splits, split).selectExpr(*FILE_KEY, "_row + _shift AS line_no", "line_text", "_flips")
-
-    wrapping = splits.where("_wraps > 0").select(FILE_KEY)
-    if not wrapping.isEmpty():
-        plain, wrapped = (lookup(numbered, wrapping, FILE_KEY, how) for how in ("left_anti", "left_semi"))
-        numbered = plain.drop("_flips").unionByName(_join_quoted_breaks(wrapped))
-    without_return = F.regexp_replace("line_text", r"\r\z", "").alias("line_text")
+    # Told that a split has one row, Spark leaves this join out for readers that need no line numbers.
+    key = F.xxhash64(*split).alias("_key")
+    shifts = splits.select(key, "_shift").dropDuplicates(["_key"])
+    numbered = lookup(lines.select("*", key), shifts, "_key", "left").withColumn("line_no", F.expr("_row + _shift"))
+
+    columns, wrapping = [*FILE_KEY, "line_no", "line_text", _HEADER], splits.where("_wraps > 0").select(FILE_KEY)
+    if wrapping.isEmpty():
+        return numbered.select(columns)
+    plain, wrapped = (lookup(numbered, wrapping, FILE_KEY, how) for how in ("left_anti", "left_semi"))
+    # Inside quotes, a carriage return before the line break belongs to the value too.
+    as_read = wrapped.selectExpr(*FILE_KEY, "line_no", r"line_text || IF(_return, '\r', '') AS line_text", "_flips")
+    joined = _join_quoted_breaks(as_read).withColumns({"line_text": without_return, _HEADER: F.col("line_no") == 1})
     with small_tasks(spark):
-        return materialize(numbered.select(*FILE_KEY, "line_no", without_return))
+        return plain.select(columns).unionByName(materialize(joined))
 
 
 def _join_quoted_breaks(lines: DataFrame) -> DataFrame:
@@ -136,8 +161,11 @@ def split_records(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """
     lines = lines.where(F.col("table_name").isin([spec.name for spec in specs]))
     declared = F.split(mapped("table_name", {spec.name: ",".join(spec.names) for spec in specs}), ",")
+    is_header, is_record = "line_no = 1", IS_RECORD
+    if _HEADER in lines.columns:
+        is_header, is_record = _HEADER, f"NOT {_HEADER} AND line_text != ''"
     headers = (
-        lines.where("line_no = 1")
+        lines.where(is_header)
         .select(*FILE_KEY, F.expr(_FIELDS).alias("names"), declared.alias("declared"))
         .withColumn("wanted", F.lit([column.name for column in all_columns(specs)]))
         .selectExpr(
@@ -147,7 +175,7 @@ def split_records(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
         )
     )
     return (
-        lookup(lines.where(IS_RECORD), measured(headers), FILE_KEY, "left")
+        lookup(lines.where(is_record), measured(headers), FILE_KEY, "left")
         .withColumn("fields", F.expr(_FIELDS))
         .selectExpr(*FILE_KEY, "line_no", "positions", "IF(size(fields) = width, fields, NULL) AS fields")
     )

@@ -11,8 +11,9 @@ from tallystar.session import DEFAULT_TASK_BYTES, TASK_BYTES, overridden
 _BYTES_PER_STORED_VALUE = 4
 _UNKNOWN_BYTES = 2**63 - 1
 
+_SPLIT_SIZE, _OPEN_COST = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
 _PARTITION_SIZES = (
-    "spark.sql.files.maxPartitionBytes",
+    _SPLIT_SIZE,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize",
 )
@@ -45,9 +46,20 @@ def small_tasks(spark: SparkSession, shuffled_bytes: int = 0) -> AbstractContext
     `shuffled_bytes`. A session that asks for smaller or more partitions keeps its own.
     """
     limit = int(spark.conf.get(TASK_BYTES, str(DEFAULT_TASK_BYTES)))
-    as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
-    settings = {key: min(as_bytes(spark.conf.get(key)), limit) for key in _PARTITION_SIZES}
+    settings = {key: min(_bytes(spark, key), limit) for key in _PARTITION_SIZES}
     settings[_SHUFFLE_PARTITIONS] = max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), shuffled_bytes // limit + 1)
     # A row group is read by one task, however small the splits are.
     settings["parquet.block.size"] = limit // 2
     return overridden(spark, {key: str(value) for key, value in settings.items()})
+
+
+def task_per_split(table: DataFrame) -> AbstractContextManager[None]:
+    """Let a block read a table's files in splits of the usual size, but never pack several into one task."""
+    spark = table.sparkSession
+    per_core = stored_bytes(table) // spark.sparkContext.defaultParallelism
+    size = str(min(_bytes(spark, _SPLIT_SIZE), max(_bytes(spark, _OPEN_COST), per_core, 1)))
+    return overridden(spark, {_SPLIT_SIZE: size, _OPEN_COST: size, "spark.sql.files.maxPartitionNum": str(2**31 - 1)})
+
+
+def _bytes(spark: SparkSession, setting: str) -> int:
+    return getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(spark.conf.get(setting))

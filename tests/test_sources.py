@@ -9,13 +9,14 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from tallystar.sources import scratch
 from tallystar.sources.csv_files import export_csv, read_csv, write_csv
-from tallystar.sources.deliveries import read_delivery
+from tallystar.sources.deliveries import read_delivery, split_records
 from tallystar.sources.keyed_tables import KeyedLog, KeyedTable
 from tallystar.sources.scratch import condensed, fresh_folder, materialize, scratch_scope, shared_folder
 from tallystar.sources.snapshots import ConcurrentWriteError, Snapshot, publish
 from tallystar.warehouse.schema import ADVISERS, DELIVERED_TABLES
-from tests.support.plans import rows_scanned
+from tests.support.plans import executed_nodes, rows_scanned
 from tests.support.results import tuples, values
 
 
@@ -86,6 +87,51 @@ def test_quoted_line_breaks_stay_in_their_record_across_splits(spark, tmp_path):
     assert lines.where("table_name = 'dim_adviser'").count() == 10_002
 
 
+@pytest.mark.parametrize("city", ["Ulm", '"Neu\nUlm"'], ids=["plain", "line break in another file"])
+def test_delivered_lines_are_stored_once_and_not_scanned_again_for_headers(spark, tmp_path, monkeypatch, city):
+    stored, write, records = [], scratch._materialize, 200_000
+
+    def watched(*arguments):
+        stored.append(write(*arguments))
+        return stored[-1]
+
+    monkeypatch.setattr(scratch, "_materialize", watched)
+    monkeypatch.setattr("tallystar.sources.deliveries.measured", lambda headers: headers)
+    (tmp_path / "dim_adviser.csv").write_text("\n".join(["adviser_sk", *map(str, range(records))]))
+    (tmp_path / "dim_client.csv").write_text(f"city\n{city}\n")
+    lines = read_delivery(spark, str(tmp_path), 1, DELIVERED_TABLES)
+    readable = split_records(lines, DELIVERED_TABLES).agg(F.count("fields"))
+    assert sum(table.count() for table in stored) < 1.1 * records
+    assert rows_scanned(readable) < 1.5 * records and tuples(readable) == [(records + 1,)]
+
+
+def test_each_small_empty_or_repetitive_file_keeps_its_own_header(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionNum", "1")
+    # These files are made up for the test, and the last has no header on purpose.
+    texts = ["city\r\nUlm\r\nUlm\r\n", "gender,city\n,\n\ngender,city", 'city\n"a\r\nb"\r\n', "", "city\n", "\ncity"]
+    for number, text in enumerate(texts):
+        (tmp_path / f"dim_client_{number}.csv").write_bytes(text.encode())
+    records = split_records(read_delivery(session, str(tmp_path), 1, DELIVERED_TABLES), DELIVERED_TABLES)
+    assert tuples(records, "line_no", "fields") == [
+        (2, None),
+        (2, ["", ""]),
+        (2, ["Ulm"]),
+        (2, ["a\r\nb"]),
+        (3, ["Ulm"]),
+        (4, ["gender", "city"]),
+    ]
+
+
+def test_faulty_bytes_are_replaced_and_parsing_joins_no_line_numbers(spark, tmp_path):
+    # This file is corrupted on purpose: it is not UTF-8.
+    (tmp_path / "dim_client.csv").write_bytes(b"city\nK\xf6ln\nUlm\r\r\n")
+    lines = read_delivery(spark, str(tmp_path), 1, DELIVERED_TABLES)
+    assert values(lines, "line_text", "line_no") == ["city", "K\ufffdln", "Ulm\r"]
+    steps = [node.nodeName() for node in executed_nodes(split_records(lines, DELIVERED_TABLES).select("fields"))]
+    assert sum("Join" in step for step in steps) == 1
+
+
 def test_defaults_fill_absent_columns_but_not_nulls(spark):
     adviser = spark.range(1).select(*[F.lit("2020").alias(name) for name in reversed(ADVISERS.names[:-1])])
     assert ADVISERS.conform(adviser).dtypes == [(column.name, column.type) for column in ADVISERS.columns]
