@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.operators.unions import row_counts
+from tallystar.session import overridden
 from tallystar.sources.snapshots import Snapshot
 from tallystar.warehouse.calendar import build_calendar
 from tallystar.warehouse.layout import CLUSTER_KEYS, CLUSTERED_PARQUET, clustered
 from tallystar.warehouse.schema import CONTRACTS, DATES, STAR_TABLES, Star
 
+# A Parquet file's footer holds its number of rows, but only Spark's newer reader answers a count from there.
+_COUNT_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+
 
 class ReconciliationError(RuntimeError):
     """The rows that were written do not add up to the rows that were read."""
@@ -61,7 +65,10 @@ class Warehouse:
     ) -> Snapshot:
         """Like `replace`, but only if the stored tables turn out to have as many rows as there were `records`."""
         draft = self._draft(tables)
-        stored = dict(row_counts({name: draft.table(name) for name in records}).collect())
+        with overridden(self.spark, _COUNT_FROM_FOOTERS):
+            counts = row_counts({name: draft.table(name) for name in records}).collect()
+        # The footers of an empty table add up to null.
+        stored = {name: rows or 0 for name, rows in counts}
         if stored != records:
             raise ReconciliationError(f"delivery {number}: read {dict(records)} but stored {stored}")
         deliveries, fingerprints = self.deliveries() | {number: stored}, self.fingerprints() | {number: fingerprint}

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallystar.operators import constraints
+from tallystar.operators.unions import row_counts
 from tallystar.plans import intake, listings, loading, reports, reports_sql, sales, sales_sql
 from tallystar.plans.inputs import read_star, read_table
 from tallystar.plans.intake_sql import CONTRACT_UPSERT
@@ -112,6 +113,22 @@ def test_the_newest_sound_delivery_is_found_without_parsing_older_ones(table, wa
     assert outcomes == {0: "superseded", 1: "published", 2: "rejected", 3: "missing_file"} and parsed == [2, 1]
 
 
+def test_stored_rows_are_counted_from_the_footers_also_for_an_empty_table(spark, warehouse, awkward_dir, monkeypatch):
+    star, counted, settings = read_star(spark, awkward_dir), [], spark.conf.getAll
+
+    def watched(tables):
+        counted.append(row_counts(tables))
+        return counted[-1]
+
+    monkeypatch.setattr("tallystar.warehouse.storage.row_counts", watched)
+    tables = star.by_name() | {CONTRACTS.name: star.contracts.limit(0)}
+    records = {name: rows.count() for name, rows in tables.items()}
+    warehouse.publish_delivery(1, tables, records, "any")
+    assert warehouse.deliveries() == {1: records} and spark.conf.getAll == settings
+    assert rows_scanned(counted[0]) == 0
+    assert "PushedAggregation: [COUNT(*)]" in counted[0]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_changes_are_between_sound_deliveries_and_ignore_spelling(table):
     extras = [[], [contract()], [contract(status='"')], [contract(commission="1", contract_sk="009")]]
     extras += [[contract(status="active", premium_monthly="", contract_sk="8")], []]
